@@ -1,0 +1,82 @@
+"""Copies of the facts laid out for lookups by date, product or customer.
+
+Parquet has no indexes. Instead a lookup opens only the folders that can hold its keys, and in those
+skips the files and pages whose sorted key range misses them. Files are cut by range on the whole
+fact key, so a busy day, product or customer is spread over many files and many writing tasks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.sources.files import FileSystem
+from tillhouse.warehouse.mart import FACTS
+
+
+@dataclass(frozen=True)
+class DateLayout:
+    """Facts in one folder per month, sorted by date."""
+
+    spark: SparkSession
+    folder: str
+
+    def write(self, facts: DataFrame) -> None:
+        """Write all facts. The folder must not exist yet."""
+        _write(facts, self.folder, self._shard(F.col("order_date")), "order_date")
+
+    def between(self, first: date | Column, last: date | Column) -> DataFrame:
+        """The facts dated from `first` to `last`, both included."""
+        first, last = F.lit(first), F.lit(last)
+        in_months = F.col("shard").between(self._shard(first), self._shard(last))
+        return _read(self.spark, self.folder, in_months & F.col("order_date").between(first, last))
+
+    def latest(self, days: int) -> DataFrame:
+        """The facts of the `days` days that end on the latest fact date."""
+        folders = FileSystem(self.spark, self.folder).names(f"{self.folder}/shard=*")
+        last_month = max((int(name.removeprefix("shard=")) for name in folders), default=0)
+        newest = _read(self.spark, self.folder, F.col("shard") == last_month)
+        last = F.date_from_unix_date(F.lit(newest.agg(F.unix_date(F.max("order_date"))).first()[0]))
+        return self.between(last - (days - 1), last)
+
+    @staticmethod
+    def _shard(day: Column) -> Column:
+        return F.year(day) * 100 + F.month(day)
+
+
+@dataclass(frozen=True)
+class KeyLayout:
+    """Facts in `shards` folders by the hash of an id column, sorted by that id."""
+
+    spark: SparkSession
+    folder: str
+    column: str
+    shards: int = 16
+
+    def write(self, facts: DataFrame) -> None:
+        """Write all facts, also those whose id is null. The folder must not exist yet."""
+        _write(facts, self.folder, self._shard(F.col(self.column)), self.column)
+
+    def fetch(self, ids: Iterable[int]) -> DataFrame:
+        """The facts with one of a few ids."""
+        wanted = [F.lit(one).cast("bigint") for one in ids]
+        in_shards = F.col("shard").isin([self._shard(one) for one in wanted])
+        return _read(self.spark, self.folder, in_shards & F.col(self.column).isin(wanted))
+
+    def _shard(self, key: Column) -> Column:
+        return F.pmod(F.hash(key), F.lit(self.shards))
+
+
+def _write(facts: DataFrame, folder: str, shard: Column, column: str) -> None:
+    order = list(dict.fromkeys(["shard", column, *FACTS.key]))
+    sharded = facts.withColumn("shard", shard).repartitionByRange(*order)
+    sharded.sortWithinPartitions(*order).write.partitionBy("shard").parquet(folder)
+
+
+def _read(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
+    stored = spark.read.schema(f"{FACTS.ddl}, shard int").parquet(folder)
+    return stored.where(wanted).select(*FACTS.columns)
