@@ -80,6 +80,7 @@ def table_violations(
     rows: DataFrame, table: Table, read_parent: Callable[[Table], DataFrame]
 ) -> DataFrame:
     """Breaches of the table's primary key, unique columns and references."""
+    rows = rows.coalesce(1) if table.small else rows
     found = [key_violations(rows, table)]
     for column in table.unique:
         found.append(_violations(repeated_values(rows, column), table, "unique", [column]))

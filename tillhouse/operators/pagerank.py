@@ -1,10 +1,10 @@
 """PageRank of items that are linked, with weight, by the baskets they share.
 
-The links are never listed. What an item receives from its partners is what its baskets hold in
-total, less its own part, so one pass costs time in proportion to the basket members.
+The links within a bulk basket are never listed: what an item receives through one is what the
+basket holds in total, less its own part. So a pass costs time in proportion to the basket members.
 
 The scores solve (I - damping * P) x = (1 - damping) / n. Links go both ways, so that system is
-symmetric when products are weighted by 1 / link weight, and conjugate gradients solve it in a third
+symmetric when items are weighted by 1 / link weight, and conjugate gradients solve it in a third
 of the passes that power iteration needs. The variant of Chronopoulos and Gear (1989) is used, whose
 two inner products come from the same pass.
 """
@@ -14,30 +14,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import join_summary
+from tillhouse.operators.frames import join_summary, union_all
+from tillhouse.operators.pairs import ordinary_links
 from tillhouse.scratch import materialize, materialize_measured
 
 _MAX_PASSES = 200
 
 
-def basket_pagerank(
-    members: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
-) -> DataFrame:
-    """item, total link `weight` and `score` of each item of distinct `members` that has a link.
+def basket_pagerank(tiered: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """item, total link `weight` and `score` of each item of `tier_baskets` that has a link.
 
     The scores sum to 1, and each is within `tolerance` of its exact value, relatively.
     """
-    sizes = members.groupBy("basket").count().where("count > 1")
-    linked = materialize(join_summary(members.select("basket", "item"), sizes, "basket"))
+    links = materialize(ordinary_links(tiered))
+    bulk = materialize(tiered.where("tier > 0").drop("tier"))
+    ones = tiered.select("item").distinct().selectExpr("item", "1L AS share")
     weights, graph = materialize_measured(
-        linked.groupBy("item").agg(F.expr("sum(count - 1) AS weight")),
+        _received(ones, links, bulk).selectExpr("item", "received AS weight"),
         items=F.count("*"),
-        weight=F.sum("weight"),
+        weight=F.expr("sum(double(weight))"),
     )
     if not graph["items"]:
         return weights.withColumn("score", F.lit(0.0))
 
-    # Scores in proportion to weight are what the links alone would settle on.
+    # Start from scores in proportion to weight, on which the links alone would settle.
     uniform, lowest_density = 1 / graph["items"], 1 / graph["weight"]
     state = weights.withColumn("score", F.col("weight") * lowest_density).withColumns(
         {
@@ -48,12 +48,14 @@ def basket_pagerank(
     )
     previous_norm = step = None
     for _ in range(_MAX_PASSES):
-        allowance = (1 - damping) * (uniform + lowest_density * F.col("weight"))
+        received = _received(state.selectExpr("item", "residual / weight AS share"), links, bulk)
+        image = f"residual - {damping}D * received AS image"
+        allowance = f"{1 - damping}D * ({uniform}D + {lowest_density}D * weight)"
         state, seen = materialize_measured(
-            _with_residual_image(state, linked, damping),
+            state.join(received, "item").selectExpr(*state.columns, image),
             norm=F.expr("sum(residual * residual / weight)"),
             curvature=F.expr("sum(residual * image / weight)"),
-            excess=F.max(F.abs("residual") / allowance),
+            excess=F.expr(f"max(abs(residual) / ({allowance}))"),
             lowest_density=F.expr("min(score / weight)"),
         )
         # The inverse of the system has no negative entry and takes `allowance` to the exact scores
@@ -70,18 +72,14 @@ def basket_pagerank(
     raise ArithmeticError(f"scores are not within {tolerance} after {_MAX_PASSES} passes")
 
 
-def _with_residual_image(state: DataFrame, linked: DataFrame, damping: float) -> DataFrame:
-    """Add `image`: the system's matrix times the residual."""
-    shares = state.selectExpr("item", "residual / weight AS share")
-    pooled = linked.join(shares, "item").groupBy("basket").agg(F.expr("sum(share) AS pool"))
-    received = (
-        join_summary(linked, pooled, "basket")
-        .groupBy("item")
-        .agg(F.expr("sum(pool) AS pools"), F.expr("count(*) AS baskets"))
-    )
-    return state.join(received, "item").selectExpr(
-        *state.columns, f"residual - {damping}D * (pools - baskets * residual / weight) AS image"
-    )
+def _received(shares: DataFrame, links: DataFrame, bulk: DataFrame) -> DataFrame:
+    """What each item has `received` when all send their `share` along every link, per weight."""
+    senders = shares.withColumnRenamed("item", "partner")
+    along_links = links.join(senders, "partner").selectExpr("item", "together * share AS received")
+    paid_in = bulk.join(shares, "item")
+    pools = paid_in.groupBy("basket").agg(F.expr("sum(share) AS pool"))
+    from_pools = join_summary(paid_in, pools, "basket").selectExpr("item", "pool - share AS received")
+    return union_all([along_links, from_pools]).groupBy("item").agg(F.expr("sum(received) AS received"))
 
 
 def _advance(state: DataFrame, carry: float, step: float) -> DataFrame:

@@ -4,3 +4,24 @@ A plan only wires inputs to the library. What it stores goes to a scratch folder
 analyses and trial runs; the command line runs the same jobs against permanent locations.
 `sql/` holds independent statements of their results in DuckDB's SQL, which the tests compare with.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+_MODULES = "ingest loads tables quality reports analytics baskets streams models".split()
+
+
+def available_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The plans by name. They are the public functions of this package's plan modules."""
+    modules = [import_module(f"{__name__}.{name}") for name in _MODULES]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }

@@ -16,7 +16,7 @@ from tillhouse.scratch import scratch_folder
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.store import Release, read_release
 from tillhouse.warehouse.backfill import backfill
-from tillhouse.warehouse.dimensions import look_up
+from tillhouse.warehouse.dimensions import join_calendar
 from tillhouse.warehouse.load import LOAD_LOG, WarehouseLoad
 from tillhouse.warehouse.mart import WarehouseMart
 
@@ -118,7 +118,7 @@ def _load(spark: SparkSession, *extracts: Extract) -> Release:
 def _described_facts(warehouse: Release) -> DataFrame:
     mart = WarehouseMart(warehouse)
     return (
-        look_up(warehouse.read(FACT_SALES), warehouse, DIM_DATE, "date_id")
+        join_calendar(warehouse.read(FACT_SALES), warehouse, "date_id")
         .join(mart.customers(), "customer_id", "left")
         .join(mart.products(), "product_id", "left")
         .select(

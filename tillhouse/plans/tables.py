@@ -85,8 +85,8 @@ def load_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     draft = open_draft(spark, draft.publish().root)
     dimensions.load_customers(draft, later.customers)
     stored = draft.publish()
-    named = dimensions.look_up(stored.read(DIM_CUSTOMER), stored, DIM_REGION, "region_id")
-    return named.drop("region_id")
+    region_name = dimensions.Lookup(stored, DIM_REGION).name()
+    return stored.read(DIM_CUSTOMER).select("customer_id", "customer_name", "email", region_name)
 
 
 def load_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def load_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
     before, after = _load_in_turn(spark, data_dir, load)
     merged = facts.merge_actions(before, after, next_extract(spark, data_dir))
-    return dimensions.look_up(merged, after, DIM_DATE, "date_id").select(
+    return dimensions.join_calendar(merged, after, "date_id").select(
         *LINE_KEY, "customer_id", "full_date", "total_amount", "total_quantity", "action"
     )
 

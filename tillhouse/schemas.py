@@ -12,6 +12,7 @@ class Table:
 
     `references` maps a column to the table whose key of the same name it must match. `small`
     marks a table that does not grow with the sales volume, such as a lookup or a calendar.
+    A `clustered` table is stored in files of disjoint key ranges, so that upserts touch few files.
     """
 
     name: str
@@ -21,6 +22,7 @@ class Table:
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     references: Mapping[str, Table] = field(default_factory=dict)
     small: bool = False
+    clustered: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -132,5 +134,7 @@ FACT_SALES = Table(
     },
     key=LINE_KEY,
     references={"date_id": DIM_DATE},
+    clustered=True,
 )
-WAREHOUSE_TABLES = (DIM_REGION, DIM_CATEGORY, DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES)
+DIMENSIONS = (DIM_REGION, DIM_CATEGORY, DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT)
+WAREHOUSE_TABLES = (*DIMENSIONS, FACT_SALES)

@@ -9,9 +9,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# By default Spark leaves a skewed join whole when the next step could reuse its partitioning.
-# With a best seller or a house account in the data, the extra shuffle is the lesser cost.
-_RUNTIME_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# Have Spark split the join partition of a best seller, a house account or a wholesale order. By
+# default it does not when the next step could reuse the partitioning, nor below 256 MB, which is
+# some thirty million of these narrow rows.
+_RUNTIME_DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+}
 
 
 def build_session(

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import join_summary
 from tillhouse.schemas import SOURCE_TABLES, Table
 from tillhouse.scratch import materialize
 
@@ -54,7 +53,8 @@ def number_lines(located: DataFrame) -> DataFrame:
     shifts = blocks.select(
         "path", "block_start", (last_line_no - F.col("last_position")).alias("shift")
     )
-    return lines.join(materialize(shifts), ["path", "block_start"]).selectExpr(
+    # There is one shift per input split, and Spark has just held the list of those in one place.
+    return lines.join(F.broadcast(shifts), ["path", "block_start"]).selectExpr(
         *_FILE, "position + shift AS line_no", "line_text"
     )
 

@@ -63,7 +63,7 @@ class Release:
     def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
         """The part of the table that can share a key with `rows`.
 
-        Files are sorted by key, so Parquet statistics skip those outside the range of `rows`.
+        Parquet statistics skip the files and pages outside the range of their first key column.
         """
         leading = table.key[0]
         low, high = (rows.agg(extreme(leading)).scalar() for extreme in (F.min, F.max))
@@ -92,13 +92,15 @@ class Draft(Release):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._write(table, rows, kept_files=[], kept_rows=0)
+        self._write(table, _arranged(table, rows), kept_files=[], kept_rows=0)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows` to the table. A small table is kept in one file."""
+        rows = rows.select(*table.columns)
         if table.small:
-            self.replace(table, self.read(table).unionByName(rows.select(*table.columns)))
+            self.replace(table, self.read(table).unionByName(rows))
         else:
+            rows = rows.sortWithinPartitions(*table.key) if table.key else rows
             self._write(table, rows, self.files.get(table.name, []), self.row_count(table))
 
     def merge(self, table: Table, changes: DataFrame, combine: Combine = upsert) -> None:
@@ -111,7 +113,8 @@ class Draft(Release):
         stored = self._read_files(table, sorted(touched))
         kept_files = [file for file in files if file not in touched]
         kept_rows = self.row_count(table) - stored.count() if kept_files else 0
-        self._write(table, combine(stored, changes, table.key), kept_files, kept_rows)
+        merged = combine(stored, changes, table.key)
+        self._write(table, _arranged(table, merged), kept_files, kept_rows)
 
     def save(self, label: str) -> None:
         """Record the work so far for `open_draft(..., resume=label)`, without publishing it."""
@@ -136,21 +139,16 @@ class Draft(Release):
         return {file for file in self.files[table.name] if file.rpartition("/")[2] in names}
 
     def _write(self, table: Table, rows: DataFrame, kept_files: list[str], kept_rows: int) -> None:
-        """Write `rows` as new files in key order. A value too large for its column is an error."""
-        laid_out = rows.select(*table.columns)
-        if table.small:
-            laid_out = laid_out.repartition(1)
-        elif table.key:
-            laid_out = laid_out.repartitionByRange(*table.key).sortWithinPartitions(*table.key)
+        """Write `rows` as new files. A value too large for its column is an error."""
         observation = Observation()
-        laid_out = laid_out.observe(
+        observed = rows.observe(
             observation,
             F.count("*").alias("rows"),
             F.count_if(constraints.overflows(rows, table.types)).alias("overflows"),
         )
         folder = f"{table.name}/{uuid4().hex}"
         casts = [f"try_cast({name} AS {kind}) AS {name}" for name, kind in table.types.items()]
-        laid_out.selectExpr(*casts).write.parquet(f"{self.root}/{folder}")
+        observed.selectExpr(*casts).write.parquet(f"{self.root}/{folder}")
         seen = observation.get
         if seen["overflows"]:
             constraints.require_none(constraints.type_violations(rows, table))
@@ -188,6 +186,13 @@ def publish_table(rows: DataFrame, root: str, name: str, key: Sequence[str] = ()
     return draft.publish().read(table)
 
 
+def _arranged(table: Table, rows: DataFrame) -> DataFrame:
+    rows = rows.select(*table.columns)
+    if table.clustered:
+        return rows.repartitionByRange(*table.key).sortWithinPartitions(*table.key)
+    return rows.coalesce(1) if table.small else rows
+
+
 def _release_path(root: str, number: int) -> str:
     return f"{root}/_releases/{number:010d}.json"
 

@@ -10,13 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.dates import hour_of
 from tillhouse.functions.rules import CATEGORY_RULES, CategoryRules, category_of
-from tillhouse.operators.merge import add_up, is_newer, paired
-from tillhouse.schemas import EVENT_ORDER, LINE_KEY, Table
+from tillhouse.operators.merge import add_up
+from tillhouse.schemas import Table
 from tillhouse.scratch import materialize
 from tillhouse.session import in_parallel
 from tillhouse.sources.store import Draft, Release
 from tillhouse.streaming.batches import publishing_writer
-from tillhouse.streaming.upserts import LIVE_FACTS, latest_facts, price_events
+from tillhouse.streaming.upserts import LIVE_FACTS, fact_revisions, price_events
 from tillhouse.warehouse.summaries import SalesSummary
 
 _DAILY_SALES = SalesSummary("daily_sales", {"full_date": ("date", "order_date")}, small=True)
@@ -36,9 +36,8 @@ def track_daily_sales(events: DataFrame, root: str, products: DataFrame) -> Data
     """Keep revenue and units per day, a correction replacing the line it corrects."""
 
     def track_batch(batch: DataFrame, draft: Draft) -> None:
-        incoming = latest_facts(price_events(batch, products))
-        both = paired(draft.matching(LIVE_FACTS, batch), incoming, LINE_KEY, "right")
-        _DAILY_SALES.upsert_facts(draft, LIVE_FACTS, both.where(is_newer(EVENT_ORDER)))
+        revisions = fact_revisions(draft, materialize(price_events(batch, products)))
+        _DAILY_SALES.upsert_facts(draft, LIVE_FACTS, revisions)
 
     return publishing_writer(events, root, track_batch)
 

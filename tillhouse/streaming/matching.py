@@ -30,6 +30,7 @@ MATCHED_SALES = Table(
         **_TOTALS,
     },
     key=LINE_KEY,
+    clustered=True,
 )
 
 

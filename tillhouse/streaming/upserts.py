@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.rules import CATEGORY_RULES, CategoryRules, category_of
-from tillhouse.operators.merge import latest_per_key, upsert_newer
+from tillhouse.operators.merge import is_newer, latest_per_key, paired, upsert_newer
 from tillhouse.schemas import EVENT_ORDER, EVENT_TYPES, LINE_KEY, MONEY, ORDER_FEED, PRICE, Table
 from tillhouse.scratch import materialize
 from tillhouse.session import in_parallel
@@ -22,7 +22,7 @@ from tillhouse.streaming.batches import publishing_writer, start_from
 from tillhouse.warehouse.mart import FACTS
 
 # The event columns are null in rows that no event has touched.
-LIVE_FACTS = Table("live_facts", {**FACTS.types, **EVENT_TYPES}, key=LINE_KEY)
+LIVE_FACTS = Table("live_facts", {**FACTS.types, **EVENT_TYPES}, key=LINE_KEY, clustered=True)
 LIVE_PRODUCTS = Table(
     "live_products",
     {
@@ -38,8 +38,6 @@ EVENT_QUARANTINE = Table(
     "event_quarantine", {**ORDER_FEED.types, "reason": "string"}, key=ORDER_FEED.key
 )
 
-_keep_latest = partial(upsert_newer, version=EVENT_ORDER)
-
 
 def price_events(events: DataFrame, products: DataFrame) -> DataFrame:
     """Order events with `amount` and `units`, and the `reason` why one cannot become a fact."""
@@ -53,10 +51,12 @@ def price_events(events: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def latest_facts(priced_events: DataFrame) -> DataFrame:
-    """Each line's latest usable event, as a row of `LIVE_FACTS`."""
+def fact_revisions(stored: Release, priced_events: DataFrame) -> DataFrame:
+    """Each line's latest usable event as struct `new`, if it is newer than the stored `old`."""
     usable = priced_events.where("reason IS NULL").select(*LIVE_FACTS.columns)
-    return latest_per_key(usable, LINE_KEY, EVENT_ORDER)
+    latest = latest_per_key(usable, LINE_KEY, EVENT_ORDER)
+    both = paired(stored.matching(LIVE_FACTS, usable), latest, LINE_KEY, "right")
+    return both.where(is_newer(EVENT_ORDER))
 
 
 def upsert_facts(
@@ -68,14 +68,15 @@ def upsert_facts(
     """
 
     def upsert_batch(batch: DataFrame, draft: Draft) -> None:
-        priced = price_events(batch, products)
+        priced = materialize(price_events(batch, products))
 
         def quarantine() -> None:
-            unusable = materialize(priced.where("reason IS NOT NULL").distinct())
-            draft.append(EVENT_QUARANTINE, draft.absent(EVENT_QUARANTINE, unusable))
+            unusable = priced.where("reason IS NOT NULL")
+            draft.append(EVENT_QUARANTINE, draft.absent(EVENT_QUARANTINE, unusable).distinct())
 
         def merge() -> None:
-            draft.merge(LIVE_FACTS, materialize(latest_facts(priced)), _keep_latest)
+            revised = fact_revisions(draft, priced).select(*LINE_KEY, "new.*")
+            draft.merge(LIVE_FACTS, materialize(revised))
 
         in_parallel(draft.spark, quarantine, merge)
 
@@ -92,7 +93,7 @@ def upsert_products(
         latest = latest_per_key(batch, LIVE_PRODUCTS.key, EVENT_ORDER).withColumns(
             {"product_name": F.col("name"), "category_name": category_of("name", rules)}
         )
-        draft.merge(LIVE_PRODUCTS, latest.select(*LIVE_PRODUCTS.columns), _keep_latest)
+        draft.merge(LIVE_PRODUCTS, latest, partial(upsert_newer, version=EVENT_ORDER))
 
     start_from(loaded_products, LIVE_PRODUCTS, root)
     return publishing_writer(events, root, upsert_batch)

@@ -29,15 +29,23 @@ def add_members(draft: Draft, table: Table, members: DataFrame, order_by: Column
 
 
 def upsert_changed(
-    draft: Draft, table: Table, incoming: DataFrame, combine: Combine = upsert
+    draft: Draft,
+    table: Table,
+    incoming: DataFrame,
+    combine: Combine = upsert,
+    compare_with: DataFrame | None = None,
 ) -> Changes:
-    """Merge the incoming rows that differ from the stored ones. Resent rows cause no writing."""
+    """Merge the incoming rows that differ from the stored ones. Resent rows cause no writing.
+
+    `compare_with` narrows the stored rows to those that can have an incoming key.
+    """
     if draft.is_empty(table):
         draft.merge(table, incoming, combine)
         return Changes(inserted=draft.row_count(table), updated=0)
 
+    stored = draft.read(table) if compare_with is None else compare_with
     changed, seen = materialize_measured(
-        changed_rows(draft.read(table), incoming, table.key),
+        changed_rows(stored, incoming, table.key),
         inserted=F.expr("count_if(action = 'inserted')"),
         updated=F.expr("count_if(action = 'updated')"),
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import weekday_of
@@ -16,18 +16,48 @@ from tillhouse.functions.rules import (
     category_of,
     region_of,
 )
+from tillhouse.operators.constraints import key_violations, require_none
 from tillhouse.operators.frames import literal_frame
 from tillhouse.operators.merge import update_from, upsert_columns
-from tillhouse.schemas import DIM_CATEGORY, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_REGION, Table
+from tillhouse.schemas import (
+    DIM_CATEGORY,
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_PRODUCT,
+    DIM_REGION,
+    REGION_OVERRIDES,
+    Table,
+)
 from tillhouse.sources.store import Draft, Release
 from tillhouse.warehouse.changes import Changes, add_members, upsert_changed
 
 
-def look_up(rows: DataFrame, warehouse: Release, table: Table, on: str) -> DataFrame:
-    """Add the columns of a lookup or of the calendar, which are small enough to broadcast."""
-    if not table.small:
-        raise ValueError(f"{table.name} grows with the data and cannot be broadcast")
-    return rows.join(F.broadcast(warehouse.read(table)), on, "left")
+class Lookup:
+    """The handful of stored regions or categories, for translating between ids and names.
+
+    Translating by expression rather than by join keeps Spark's size estimate of the customers or
+    products right, so that it does not shuffle the facts when it could broadcast those.
+    """
+
+    def __init__(self, warehouse: Release, table: Table):
+        self._id_column, self._name_column = table.columns
+        members = [] if warehouse.is_empty(table) else warehouse.read(table).collect()
+        self.ids = {name: member_id for member_id, name in members}
+
+    def id_of(self, name: Column) -> Column:
+        """The id column for a name; null if no member has it."""
+        ids = _translate(name, list(self.ids), list(self.ids.values()))
+        return ids.cast("int").alias(self._id_column)
+
+    def name(self) -> Column:
+        """The name column for the row's id column; null if no member has that id."""
+        names = _translate(F.col(self._id_column), list(self.ids.values()), list(self.ids))
+        return names.cast("string").alias(self._name_column)
+
+
+def join_calendar(rows: DataFrame, warehouse: Release, on: str) -> DataFrame:
+    """Add the columns of dim_date, which is broadcast since it has at most one row per day."""
+    return rows.join(F.broadcast(warehouse.read(DIM_DATE)), on, "left")
 
 
 def load_dates(draft: Draft, orders: DataFrame) -> dict[str, Changes]:
@@ -48,56 +78,58 @@ def load_customers(draft: Draft, customers: DataFrame) -> dict[str, Changes]:
 
     A stored customer keeps their region, and a new one gets it by the id rule.
     """
+    seeded, regions = _seed(draft, DIM_REGION, REGIONS)
+    by_rule = regions.id_of(region_of("customer_id"))
 
     def upsert_and_place(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
-        return assign_regions(upsert_columns(stored, changed, key), draft)
+        merged = upsert_columns(stored, changed, key)
+        return merged.withColumn("region_id", F.coalesce("region_id", by_rule))
 
     incoming = customers.selectExpr("customer_id", "name AS customer_name", "email")
     return {
-        DIM_REGION.name: _seed(draft, DIM_REGION, REGIONS),
+        DIM_REGION.name: seeded,
         DIM_CUSTOMER.name: upsert_changed(draft, DIM_CUSTOMER, incoming, upsert_and_place),
     }
 
 
-def assign_regions(dim_customer: DataFrame, warehouse: Release) -> DataFrame:
-    """Fill in null regions by the id rule."""
-    ruled = dim_customer.withColumnRenamed("region_id", "chosen_id").withColumn(
-        "region_name", region_of("customer_id")
-    )
-    placed = look_up(ruled, warehouse, DIM_REGION, "region_name")
-    filled = placed.withColumn("region_id", F.coalesce("chosen_id", "region_id"))
-    return filled.select(*DIM_CUSTOMER.columns)
-
-
 def override_regions(draft: Draft, overrides: DataFrame) -> None:
-    """Move stored customers to regions chosen by hand. Unknown regions and customers are ignored."""
+    """Move stored customers to regions chosen by hand, ignoring unknown regions and customers."""
 
     def move(stored: DataFrame, chosen: DataFrame, key: Sequence[str]) -> DataFrame:
         return update_from(stored, chosen, key, where=F.isnotnull("new.region_id"))
 
-    chosen = look_up(overrides, draft, DIM_REGION, "region_name")
-    draft.merge(DIM_CUSTOMER, chosen.select("customer_id", "region_id"), move)
+    require_none(key_violations(overrides, REGION_OVERRIDES))
+    region_id = Lookup(draft, DIM_REGION).id_of(F.col("region_name"))
+    draft.merge(DIM_CUSTOMER, overrides.select("customer_id", region_id), move)
 
 
 def load_products(
     draft: Draft, products: DataFrame, rules: CategoryRules = CATEGORY_RULES
 ) -> dict[str, Changes]:
     """Seed the categories, then upsert names and prices with the category of the current name."""
-    seeded = _seed(draft, DIM_CATEGORY, [*rules, DEFAULT_CATEGORY])
-    classified = products.select(
+    seeded, categories = _seed(draft, DIM_CATEGORY, [*rules, DEFAULT_CATEGORY])
+    incoming = products.select(
         "product_id",
         F.col("name").alias("product_name"),
-        category_of("name", rules).alias("category_name"),
+        categories.id_of(category_of("name", rules)),
         "price",
     )
-    incoming = look_up(classified, draft, DIM_CATEGORY, "category_name").drop("category_name")
     return {
         DIM_CATEGORY.name: seeded,
         DIM_PRODUCT.name: upsert_changed(draft, DIM_PRODUCT, incoming),
     }
 
 
-def _seed(draft: Draft, table: Table, names: Sequence[str]) -> Changes:
+def _seed(draft: Draft, table: Table, names: Sequence[str]) -> tuple[Changes, Lookup]:
+    stored = Lookup(draft, table)
+    if stored.ids.keys() >= set(names):
+        return Changes(inserted=0, updated=0), stored
     members = literal_frame(draft.spark, table.unique, [[name] for name in names])
     listed_order = F.array_position(F.lit(list(names)), F.col(table.unique[0]))
-    return add_members(draft, table, members, order_by=listed_order)
+    return add_members(draft, table, members, order_by=listed_order), Lookup(draft, table)
+
+
+def _translate(value: Column, keys: list, results: list) -> Column:
+    if not keys:
+        return F.lit(None)
+    return F.try_element_at(F.map_from_arrays(F.lit(keys), F.lit(results)), value)

@@ -3,31 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.ingest.staging import consolidate_order_lines
 from tillhouse.operators.merge import merge_action, paired
-from tillhouse.schemas import DIM_DATE, FACT_SALES, LINE_KEY, WIDE_MONEY
+from tillhouse.schemas import FACT_SALES, LINE_KEY, WIDE_MONEY
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.store import Draft, Release
 from tillhouse.warehouse.changes import Changes, upsert_changed
-from tillhouse.warehouse.dimensions import look_up
+from tillhouse.warehouse.dimensions import join_calendar
 
 
 def transformed_sales(extract: Extract) -> DataFrame:
     """Order lines totalled per order and product, at the extract's prices.
 
     Lines of unknown orders or products drop out; orders without a date or a customer stay.
-    Repeated lines are added up before the joins, so that each join can be split on a busy key.
+    Orders are joined last, so that the totalling needs no shuffle of its own.
     """
-    lines = consolidate_order_lines(extract.order_items)
-    priced = lines.join(extract.prices, "product_id")
-    return priced.join(extract.orders, "order_id").selectExpr(
-        "order_id",
-        "customer_id",
-        "product_id",
-        "order_date",
-        f"CAST(quantity * price AS {WIDE_MONEY}) AS total_amount",
-        "quantity AS total_quantity",
+    return (
+        extract.order_items.join(extract.prices, "product_id")
+        .join(extract.orders, "order_id")
+        .groupBy("order_id", "customer_id", "product_id", "order_date", "price")
+        .agg(F.sum("quantity").alias("total_quantity"))
+        .selectExpr(
+            "order_id",
+            "customer_id",
+            "product_id",
+            "order_date",
+            f"CAST(total_quantity * price AS {WIDE_MONEY}) AS total_amount",
+            "total_quantity",
+        )
     )
 
 
@@ -41,13 +45,19 @@ def register_sales_view(extract: Extract, name: str = "transformed_sales") -> Da
 def fact_rows(extract: Extract, warehouse: Release) -> DataFrame:
     """The extract's dated sales as rows of fact_sales. Its dates must be loaded already."""
     sales = transformed_sales(extract).withColumnRenamed("order_date", "full_date")
-    dated = look_up(sales.where("full_date IS NOT NULL"), warehouse, DIM_DATE, "full_date")
+    dated = join_calendar(sales.where("full_date IS NOT NULL"), warehouse, "full_date")
     return dated.select(*FACT_SALES.columns)
 
 
+def facts_of_orders(warehouse: Release, orders: DataFrame) -> DataFrame:
+    """The stored facts of some orders."""
+    return warehouse.matching(FACT_SALES, orders, on=["order_id"])
+
+
 def load_facts(draft: Draft, extract: Extract) -> dict[str, Changes]:
     """Upsert the extract's facts. Resent ones are repriced, and those it lacks are kept."""
-    return {FACT_SALES.name: upsert_changed(draft, FACT_SALES, fact_rows(extract, draft))}
+    incoming, stored = fact_rows(extract, draft), facts_of_orders(draft, extract.orders)
+    return {FACT_SALES.name: upsert_changed(draft, FACT_SALES, incoming, compare_with=stored)}
 
 
 def merge_actions(before: Release, after: Release, extract: Extract) -> DataFrame:

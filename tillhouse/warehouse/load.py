@@ -6,13 +6,11 @@ leaves the published warehouse as it was.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import CATEGORY_RULES, CategoryRules
-from tillhouse.ingest.staging import staged_extract
+from tillhouse.ingest.staging import read_staging, staged_extract
 from tillhouse.operators.constraints import (
     ConstraintViolation,
     key_violations,
@@ -22,11 +20,8 @@ from tillhouse.operators.constraints import (
 from tillhouse.operators.frames import literal_frame
 from tillhouse.quality.audits import load_totals
 from tillhouse.schemas import (
-    DIM_CATEGORY,
-    DIM_CUSTOMER,
     DIM_DATE,
-    DIM_PRODUCT,
-    DIM_REGION,
+    DIMENSIONS,
     FACT_SALES,
     ORDER_ITEMS,
     WAREHOUSE_TABLES,
@@ -100,8 +95,7 @@ class WarehouseLoad:
             if self._strict:
                 require_none(key_violations(self._extract.order_items, ORDER_ITEMS))
             self.write_dimensions()
-            self._changes.update(facts.load_facts(self._draft, self._extract))
-            self._verify_and_record()
+            in_parallel(self._spark, self._verify_dimensions, self._write_facts)
         except ConstraintViolation as rejection:
             report_root = f"{self._draft.root}/_rejected"
             rejection.violations = publish_table(rejection.violations, report_root, "violations")
@@ -125,20 +119,32 @@ class WarehouseLoad:
         if self._extract_id is not None:
             draft.save(self._extract_id)
 
-    def _verify_and_record(self) -> None:
-        """Check the tables that changed, and write the log and the audit at the same time."""
+    def _write_facts(self) -> None:
+        """The second half. The facts are verified while the log and the audit are written."""
         draft = self._draft
+        is_first = draft.is_empty(FACT_SALES)
+        self._changes.update(facts.load_facts(draft, self._extract))
+        # The facts of other orders were verified by the loads that brought them.
+        unverified = (
+            draft.read(FACT_SALES)
+            if is_first
+            else facts.facts_of_orders(draft, self._extract.orders)
+        )
         load_no = draft.notes["load_no"] = draft.notes.get("load_no", 0) + 1
-        changed = [table for table in WAREHOUSE_TABLES if any(self._changes[table.name])]
         in_parallel(
             self._spark,
-            *(partial(self._verify, table) for table in changed),
+            lambda: self._verify(FACT_SALES, unverified),
             lambda: draft.append(LOAD_LOG, self._log(load_no)),
             lambda: draft.append(LOAD_AUDIT, self._audit(load_no)),
         )
 
-    def _verify(self, table: Table) -> None:
-        require_none(table_violations(self._draft.read(table), table, self._draft.read))
+    def _verify_dimensions(self) -> None:
+        for table in DIMENSIONS:
+            self._verify(table, self._draft.read(table))
+
+    def _verify(self, table: Table, rows: DataFrame) -> None:
+        if any(self._changes[table.name]):
+            require_none(table_violations(rows, table, self._draft.read))
 
     def _log(self, load_no: int) -> DataFrame:
         entries = [
@@ -155,9 +161,21 @@ class WarehouseLoad:
 
 def load_from_staging(spark: SparkSession, staging_root: str, warehouse_root: str) -> Release:
     """Load what staging holds now, finishing a stopped load of it if there is one."""
-    staging = read_release(spark, staging_root)
-    if not staging.number:
-        raise FileNotFoundError(f"nothing is staged under {staging_root}")
+    staging = read_staging(spark, staging_root)
     extract_id = staging.notes["extract_id"]
     load = WarehouseLoad(spark, staged_extract(staging), warehouse_root, extract_id=extract_id)
     return load.run()
+
+
+def read_warehouse(spark: SparkSession, root: str) -> Release:
+    """The warehouse published under `root`. A mistyped location must not pass for an empty one."""
+    warehouse = read_release(spark, root)
+    if "load_no" not in warehouse.notes:
+        raise FileNotFoundError(f"no warehouse is published under {root}")
+    return warehouse
+
+
+def register_views(warehouse: Release) -> None:
+    """Make the tables of one release, its log and its audits available to SQL by name."""
+    for table in (*WAREHOUSE_TABLES, LOAD_LOG, LOAD_AUDIT):
+        warehouse.read(table).createOrReplaceTempView(table.name)

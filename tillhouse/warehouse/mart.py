@@ -11,7 +11,6 @@ from tillhouse.functions.rules import CATEGORY_RULES, REGIONS, CategoryRules, ca
 from tillhouse.schemas import (
     DIM_CATEGORY,
     DIM_CUSTOMER,
-    DIM_DATE,
     DIM_PRODUCT,
     DIM_REGION,
     FACT_SALES,
@@ -21,7 +20,7 @@ from tillhouse.schemas import (
 )
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.store import Release
-from tillhouse.warehouse.dimensions import look_up
+from tillhouse.warehouse.dimensions import Lookup, join_calendar
 from tillhouse.warehouse.facts import transformed_sales
 
 FACTS = Table(
@@ -35,6 +34,7 @@ FACTS = Table(
         "units": "bigint",
     },
     key=LINE_KEY,
+    clustered=True,
 )
 
 
@@ -94,6 +94,11 @@ class Mart(ABC):
         bought = self.lines().groupBy("customer_id").agg(*totals())
         return bought.join(self.customers(), "customer_id")
 
+    def region_category_totals(self) -> DataFrame:
+        """region_name, category_name, amount and units of the sales to known customers."""
+        placed = self.category_lines().join(self.customers(), "customer_id")
+        return placed.groupBy("region_name", "category_name").agg(*totals())
+
 
 class WarehouseMart(Mart):
     """The mart of a published warehouse."""
@@ -109,14 +114,13 @@ class WarehouseMart(Mart):
         )
 
     def customers(self) -> DataFrame:
-        stored = self._warehouse.read(DIM_CUSTOMER)
-        named = look_up(stored, self._warehouse, DIM_REGION, "region_id")
-        return named.select("customer_id", "customer_name", "region_name")
+        region_name = Lookup(self._warehouse, DIM_REGION).name()
+        return self._warehouse.read(DIM_CUSTOMER).select("customer_id", "customer_name", region_name)
 
     def products(self) -> DataFrame:
+        category_name = Lookup(self._warehouse, DIM_CATEGORY).name()
         stored = self._warehouse.read(DIM_PRODUCT)
-        named = look_up(stored, self._warehouse, DIM_CATEGORY, "category_id")
-        return named.select("product_id", "product_name", "category_name", "price")
+        return stored.select("product_id", "product_name", category_name, "price")
 
     def facts(self) -> DataFrame:
         return self._dated(self._facts).select(*FACTS.columns)
@@ -126,7 +130,7 @@ class WarehouseMart(Mart):
         return self._dated(days).select("order_date", "amount", "units")
 
     def _dated(self, rows: DataFrame) -> DataFrame:
-        dated = look_up(rows, self._warehouse, DIM_DATE, "date_id")
+        dated = join_calendar(rows, self._warehouse, "date_id")
         return dated.withColumnRenamed("full_date", "order_date")
 
 

@@ -36,7 +36,8 @@ class SalesSummary:
 
     def __init__(self, name: str, groups: Mapping[str, tuple[str, str]], small: bool = False):
         key_types = {column: kind for column, (kind, _) in groups.items()}
-        self.table = Table(name, {**key_types, **_FIGURES}, key=tuple(groups), small=small)
+        types = {**key_types, **_FIGURES}
+        self.table = Table(name, types, key=tuple(groups), small=small, clustered=not small)
         self._groups = [f"{sql} AS {column}" for column, (_, sql) in groups.items()]
 
     def read(self, release: Release) -> DataFrame:
