@@ -32,10 +32,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to an aggregate over the same key, where one key may hold many of the rows.
+    """Join rows, of which one key may hold many, to a summary computed over that same key.
 
     Spark splits a skewed join only if both sides come straight from a shuffle, which an aggregate
-    on the join key does not. Rebalancing the aggregate allows the split. It also reveals the
-    aggregate's true size, so that a small one is broadcast instead.
+    or a join on the same key does not. Rebalancing the summary allows the split. It also reveals
+    the summary's true size, so that a small one is broadcast instead.
     """
     return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)

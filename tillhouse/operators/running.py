@@ -30,7 +30,25 @@ def running_sums(
     def plus(local: Column, carried: Column) -> Column:
         return local + F.coalesce(carried, F.lit(0))
 
-    return _running(rows, partition_by, order_by, terms, F.sum, plus)
+    return _running(rows, partition_by, order_by, terms, F.sum, plus, up_to=Window.currentRow)
+
+
+def greatest_before(
+    rows: DataFrame,
+    partition_by: Sequence[str],
+    order_by: Sequence[Column | str],
+    **terms: Column,
+) -> DataFrame:
+    """Add, for each term, its greatest value in the group's earlier rows; null in the first."""
+    return _running(rows, partition_by, order_by, terms, F.max, F.greatest, up_to=-1)
+
+
+def least_after(
+    rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], **terms: Column
+) -> DataFrame:
+    """Add, for each term, its least value in the group's later rows; null in the last."""
+    backwards = [F.desc(name) for name in order_by]
+    return _running(rows, partition_by, backwards, terms, F.min, F.least, up_to=-1)
 
 
 def descending_ranks(counts: DataFrame, partition_by: Sequence[str], value: str) -> DataFrame:
@@ -69,8 +87,7 @@ def as_of_join(
             ),
         ]
     )
-    terms = {"version": F.col("_version")}
-    filled = _running(timeline, [on], ["_position"], terms, F.max, F.greatest)
+    filled = greatest_before(timeline, [on], ["_position"], version=F.col("_version"))
     return filled.where("_position.is_row").select(*rows.columns, "version")
 
 
@@ -81,6 +98,7 @@ def _running(
     terms: Mapping[str, Column],
     aggregate: Callable[[Column | str], Column],
     combine: Callable[[Column, Column], Column],
+    up_to: int,
 ) -> DataFrame:
     # Slice bounds come from a sample, so they are written down before two plans rely on them.
     # The group is a struct because structs with null fields still match in a join.
@@ -105,7 +123,7 @@ def _running(
     so_far = (
         Window.partitionBy("_group", "_slice")
         .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rowsBetween(Window.unboundedPreceding, up_to)
     )
     results = [
         combine(aggregate(term).over(so_far), F.col(f"_carried.{name}")).alias(name)

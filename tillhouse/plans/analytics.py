@@ -28,6 +28,11 @@ def category_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.category_monthly_growth(first_mart(spark, data_dir))
 
 
+def category_monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's returned units, refunds and return rate, by month."""
+    return trends.monthly_returns(first_extract(spark, data_dir))
+
+
 def rolling_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue without gaps, with trailing and year-to-date totals."""
     return trends.rolling_daily_sales(first_mart(spark, data_dir))
@@ -60,6 +65,12 @@ def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(features, scratch_folder(spark, "features"), "product_features")
 
 
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period of one price that the first extract and the product feed tell of."""
+    feed = input_table(spark, data_dir, PRODUCT_FEED)
+    return products.price_history(first_extract(spark, data_dir).products, feed)
+
+
 def revenue_at_order_time_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order feed's lines at the price when ordered, and at the current price."""
     return products.revenue_at_order_time_price(

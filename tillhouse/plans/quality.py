@@ -11,9 +11,13 @@ from tillhouse.plans.inputs import (
     both_extracts,
     first_extract,
     first_mart,
+    input_table,
+    next_extract,
 )
 from tillhouse.quality import audits, checks
 from tillhouse.quality.identity import identity_groups
+from tillhouse.quality.profile import profile_extract
+from tillhouse.schemas import ORDER_FEED
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +45,14 @@ def check_type_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.values_out_of_bounds(first_extract(spark, data_dir))
 
 
+def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls and value ranges of every source column, for both extracts side by side."""
+    return union_all(
+        profile_extract(extract).selectExpr(f"{load_no} AS load_no", "*")
+        for load_no, extract in enumerate(both_extracts(spark, data_dir), start=1)
+    )
+
+
 def extract_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next extract adds, changes or no longer has."""
     return audits.extract_changes(*both_extracts(spark, data_dir))
@@ -71,6 +83,17 @@ def audit_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.date_gaps(first_extract(spark, data_dir).orders)
 
 
+def audit_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that were entered a week or more after their date."""
+    return audits.late_orders(first_extract(spark, data_dir).orders)
+
+
+def audit_feed_against_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order feed's lines that the next extract lacks or states differently."""
+    feed = input_table(spark, data_dir, ORDER_FEED)
+    return audits.feed_disagreements(feed, next_extract(spark, data_dir))
+
+
 def audit_merged_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names under which the top-customers report merges different customers."""
     return audits.merged_customer_names(first_mart(spark, data_dir))

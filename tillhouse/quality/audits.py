@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_or_zero, money_sum
+from tillhouse.ingest.staging import consolidate_order_lines
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.merge import paired, upsert
-from tillhouse.schemas import CUSTOMERS, LINE_KEY, MONEY, ORDERS, PRODUCTS, WIDE_MONEY, Table
+from tillhouse.operators.merge import latest_per_key, paired, upsert
+from tillhouse.operators.running import greatest_before
+from tillhouse.schemas import CUSTOMERS, EVENT_ORDER, LINE_KEY, ORDERS, PRODUCTS, WIDE_MONEY, Table
 from tillhouse.sources.extract import Extract
 from tillhouse.warehouse.mart import ExtractMart, Mart
 
@@ -154,19 +156,53 @@ def extract_changes(loaded: Extract, later: Extract) -> DataFrame:
 
     def differences(table: Table, how: str) -> DataFrame:
         values = [name for name in table.columns if name not in table.key]
-        differing = ", ".join(f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in values)
         both = paired(loaded.read(table), later.read(table), table.key, how)
         return both.where("NOT old <=> new").selectExpr(
             f"'{table.name}' AS entity",
             f"{table.key[0]} AS id",
             "if(old IS NULL, 'added', if(new IS NULL, 'missing', 'changed')) AS change_type",
-            f"if(old IS NULL OR new IS NULL, NULL, concat_ws(',', {differing})) AS changed_columns",
+            f"if(old IS NULL OR new IS NULL, NULL, {_differing(values)}) AS changed_columns",
         )
 
     joins = {CUSTOMERS: "full", PRODUCTS: "full", ORDERS: "right"}
     return union_all(differences(table, how) for table, how in joins.items())
 
 
+def feed_disagreements(order_feed: DataFrame, extract: Extract) -> DataFrame:
+    """The feed's lines whose latest state an extract does not confirm.
+
+    These are the facts on which the streaming and the batch load would differ. `finding` is
+    'order_missing', 'line_missing', or the names of the columns that differ.
+    """
+    values = ["customer_id", "order_date", "quantity"]
+    fed = latest_per_key(order_feed, LINE_KEY, EVENT_ORDER)
+    orders = extract.orders.selectExpr("*", "true AS order_known")
+    return (
+        fed.select(*LINE_KEY, F.struct(*values).alias("old"))
+        .join(consolidate_order_lines(extract.order_items), list(LINE_KEY), "left")
+        .join(orders, "order_id", "left")
+        .withColumn("new", F.struct(*values))
+        .selectExpr(
+            *LINE_KEY,
+            f"""CASE WHEN order_known IS NULL THEN 'order_missing'
+                     WHEN source_rows IS NULL THEN 'line_missing'
+                     ELSE {_differing(values)} END AS finding""",
+        )
+        .where("finding != ''")
+    )
+
+
+def late_orders(orders: DataFrame, min_days: int = 7) -> DataFrame:
+    """Orders dated at least `min_days` before one that was entered earlier, going by their ids.
+
+    They change days that reports have shown already. `entered_after` is the latest date so far.
+    """
+    dated = orders.where("order_date IS NOT NULL").select("order_id", "order_date")
+    entered = greatest_before(dated, [], ["order_id"], entered_after=F.col("order_date"))
+    delays = entered.withColumn("days_late", F.datediff("entered_after", "order_date"))
+    return delays.where(F.col("days_late") >= min_days)
+
+
 def date_gaps(orders: DataFrame) -> DataFrame:
     """Runs of days without any order, between the first and the last order date."""
     days = orders.where("order_date IS NOT NULL").select("order_date").distinct()
@@ -190,6 +226,12 @@ def merged_customer_names(mart: Mart) -> DataFrame:
     return names.where("customers > 1")
 
 
+def _differing(columns: Sequence[str]) -> str:
+    """SQL for the comma-separated names of the columns in which structs `old` and `new` differ."""
+    names = ", ".join(f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in columns)
+    return f"concat_ws(',', {names})"
+
+
 def _facts_of_resent_orders(loaded: Extract, later: Extract) -> DataFrame:
     lines = loaded.order_items.join(later.orders, "order_id", "left_semi")
     return ExtractMart(loaded.replacing(order_items=lines)).facts()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import money_or_zero, or_zero, ratio
 from tillhouse.operators.merge import latest_per_key, upsert
-from tillhouse.operators.running import as_of_join, running_sums
+from tillhouse.operators.running import as_of_join, greatest_before, least_after, running_sums
 from tillhouse.schemas import EVENT_ORDER, LINE_KEY, MONEY
 from tillhouse.scratch import materialize_measured
 from tillhouse.warehouse.mart import Mart
@@ -96,6 +96,25 @@ def product_features(mart: Mart) -> DataFrame:
     )
 
 
+def price_history(products: DataFrame, product_feed: DataFrame) -> DataFrame:
+    """Each period in which a product had one price, from `valid_from` until before `valid_to`.
+
+    The period of the price in `products` has no start, and that of the current price no end.
+    Events that leave the price as it was, such as renames, begin no new period.
+    """
+    events = product_feed.select("product_id", *EVENT_ORDER, "price")
+    states = latest_per_key(events, ["product_id", "event_time"], EVENT_ORDER).unionByName(
+        products.select("product_id", "price"), allowMissingColumns=True
+    )
+    state = F.struct("event_time", "price")
+    starts = (
+        greatest_before(states, ["product_id"], ["event_time"], previous=state)
+        .where("previous IS NULL OR NOT previous.price <=> price")
+        .selectExpr("product_id", "price", "event_time AS valid_from")
+    )
+    return least_after(starts, ["product_id"], ["valid_from"], valid_to=F.col("valid_from"))
+
+
 def revenue_at_order_time_price(
     order_feed: DataFrame, product_feed: DataFrame, products: DataFrame
 ) -> DataFrame:

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_number, month_of, weekday_of
 from tillhouse.functions.money import money_or_zero, or_zero, percent_change, ratio
 from tillhouse.functions.rules import first_label
+from tillhouse.operators.frames import join_summary
 from tillhouse.schemas import MONEY
-from tillhouse.warehouse.mart import Mart, totals
+from tillhouse.sources.extract import Extract
+from tillhouse.warehouse.mart import ExtractMart, Mart, totals
 
 
 def daily_revenue(mart: Mart) -> DataFrame:
@@ -80,6 +82,25 @@ def category_monthly_growth(mart: Mart) -> DataFrame:
     )
 
 
+def monthly_returns(extract: Extract) -> DataFrame:
+    """Units sold and returned, and the amount refunded, per category and month.
+
+    A return is a line with a negative quantity. Facts net it against its order's other lines, so
+    this report needs the lines as they were entered.
+    """
+    return (
+        ExtractMart(extract)
+        .category_lines()
+        .groupBy("category_name", month_of("order_date").alias("month"))
+        .agg(
+            F.expr("sum(greatest(units, 0)) AS units_sold"),
+            F.expr("sum(greatest(-units, 0)) AS units_returned"),
+            money_or_zero(F.expr("-sum(amount) FILTER (WHERE units < 0)")).alias("refunded"),
+        )
+        .withColumn("return_rate", ratio("units_returned", "units_sold"))
+    )
+
+
 def monthly_order_metrics(mart: Mart) -> DataFrame:
     """Orders, buyers, first-time buyers and averages per order, for each month.
 
@@ -113,9 +134,9 @@ def monthly_order_metrics(mart: Mart) -> DataFrame:
 
 def weekday_sales_by_region(mart: Mart) -> DataFrame:
     """Orders and revenue of known customers by region and weekday, 0 being Sunday."""
+    regions = mart.customers().select("customer_id", "region_name")
     region_days = (
-        mart.order_totals()
-        .join(mart.customers(), "customer_id")
+        join_summary(mart.order_totals(), regions, "customer_id")
         .groupBy("region_name", "order_date")
         .agg(F.count("*").alias("orders"), *totals())
     )

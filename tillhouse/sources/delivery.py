@@ -26,7 +26,7 @@ CSV_LINES = Table(
 )
 
 _FILE = ["entity", "file_name"]
-_LINES_PER_PART = 2_000_000
+_LINES_PER_PART = 500_000
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
