@@ -145,7 +145,7 @@ def _extract(pick, order_ids):
     def most(ids):
         return [one for one in ids if pick.random() < 0.9]
 
-    lines = [(order, _popular_product(pick)) for order in order_ids for _ in range(pick.randrange(6))]
+    lines = [(one, _popular_product(pick)) for one in order_ids for _ in range(pick.randrange(6))]
     for order, size in zip(pick.sample(order_ids, 3), (150, 90, 85)):
         lines += [(order, product) for product in pick.sample(_PRODUCT_IDS, size)]
     return {

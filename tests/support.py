@@ -6,7 +6,6 @@ import duckdb
 
 from tests.rough_shop import INPUT_TABLES, arrow_table
 from tillhouse.plans.sql import with_shared_relations
-from tillhouse.schemas import SOURCE_TABLES
 from tillhouse.sources.extract import Extract
 
 
@@ -19,7 +18,7 @@ def frame(spark, types, values):
 
 def extract(spark, **values):
     """An extract of tuples by table name. Tables that are not given are empty."""
-    return Extract.of(**{t.name: frame(spark, t.types, values.get(t.name, [])) for t in SOURCE_TABLES})
+    return Extract(lambda table: frame(spark, table.types, values.get(table.name, [])))
 
 
 def rows(result, *columns):

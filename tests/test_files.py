@@ -1,21 +1,23 @@
 """CSV files in and out, and the command line."""
 
 import csv
+import shutil
 from collections import Counter
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from tests.support import assert_same_rows, in_fixed_order, rows, run_sql
+from tests.support import assert_same_rows, frame, in_fixed_order, rows, run_sql
 from tillhouse.cli import main
 from tillhouse.ingest.csv_import import import_delivery, quarantine_of, screen_lines
 from tillhouse.plans.sql import statement
 from tillhouse.reports.export import REPORTS, exported_figures, read_report
 from tillhouse.schemas import CUSTOMERS, ORDERS
-from tillhouse.sources.delivery import CSV_LINES, file_headers, read_csv_folder, write_csv_parts
+from tillhouse.sources.delivery import CSV_LINES, read_csv_folder
 from tillhouse.sources.extract import read_table
 from tillhouse.sources.store import read_release
+from tillhouse.streaming.catalogue import STREAMING_JOBS
 
 # A delivery made up for the test, with one deliberately broken line.
 DELIVERY = {
@@ -62,14 +64,13 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, configure, tmp_pa
     ]
 
 
-def test_delivery_survives_a_round_trip_through_headed_parts(spark, rough_dir, root):
-    lines = read_table(spark, rough_dir, CSV_LINES)
-    write_csv_parts(lines, file_headers(lines), root, lines_per_part=5)
-    read_back = read_csv_folder(spark, root)
+def test_parts_in_a_folder_count_as_one_named_file(spark, root):
+    name, types = "lot/1 a+b%20=?.csv", dict.fromkeys(["entity", "file_name", "text"], "string")
+    part = frame(spark, types, [("orders", name, "")])
+    for _ in range(2):
+        part.write.mode("append").partitionBy("entity", "file_name").text(root)
 
-    columns = ["entity", "file_name", "line_text"]
-    assert rows(read_back.where("line_no > 1"), *columns) == rows(lines.where("line_no > 1"), *columns)
-    assert set(rows(read_back.where("line_no = 1"), *columns)) <= set(rows(file_headers(lines)))
+    assert rows(read_csv_folder(spark, root)) == [("orders", name, 1, "")] * 2
 
 
 def test_every_record_is_either_imported_or_quarantined(spark, rough_dir, root):
@@ -93,7 +94,8 @@ def test_every_record_is_either_imported_or_quarantined(spark, rough_dir, root):
 
 def test_undated_orders_are_dated_today_by_default(spark, csv_folder):
     started = date.today()
-    dates = dict(rows(screen_lines(read_csv_folder(spark, csv_folder), ORDERS), "order_id", "order_date"))
+    orders = screen_lines(read_csv_folder(spark, csv_folder), ORDERS)
+    dates = dict(rows(orders, "order_id", "order_date"))
     assert dates[1] == date(2024, 5, 1)
     assert started <= dates[2] <= date.today()
 
@@ -117,7 +119,7 @@ def test_whole_job_gives_the_same_files_when_run_again(spark, csv_folder, root):
     assert run() == first
 
 
-def test_exported_files_hold_the_reports_verbatim_and_in_order(spark, rough_dir, warehouse_root, root):
+def test_exported_reports_are_verbatim_and_in_order(spark, rough_dir, warehouse_root, root):
     assert main(["export", warehouse_root, root]) == 0
     export, figures = read_release(spark, root), []
 
@@ -143,6 +145,23 @@ def test_sql_and_plans_run_from_the_command_line(spark, rough_dir, warehouse_roo
     assert all(isinstance(total, Decimal) for _, total in years)
 
 
+@pytest.mark.parametrize("job", STREAMING_JOBS)
+def test_streaming_jobs_run_from_the_command_line(spark, rough_dir, warehouse_root, tmp_path, job):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    for table in ("order_feed", "product_feed", "next_orders", "next_order_items"):
+        folder = inbox / table.removeprefix("next_")
+        folder.mkdir(parents=True)
+        shutil.copy(f"{rough_dir}/{table}.parquet", folder)
+    (inbox / "csv").mkdir()
+    (inbox / "csv" / "order_items.csv").write_text(DELIVERY["order_items.csv"])
+
+    assert main(["stream", job, str(inbox), output, "--warehouse", warehouse_root]) == 0
+
+    stored = read_release(spark, output)
+    assert stored.notes["batch_id"] == 0
+    assert any(stored.row_counts.values())
+
+
 @pytest.mark.parametrize("command", ["load", "backfill", "export", "set-regions"])
 def test_a_mistyped_location_is_an_error(spark, tmp_path, command):
     assert main([command, str(tmp_path / "nothing"), str(tmp_path / "here")]) == 1

@@ -37,7 +37,8 @@ def test_first_matching_keyword_rule_wins(spark):
         "Mo use": ("Other", 0),
         None: ("Other", 0),
     }
-    assert_maps(spark, "string", F.struct(rules.category_of("x"), rules.rules_matched("x")), expected)
+    verdict = F.struct(rules.category_of("x"), rules.rules_matched("x"))
+    assert_maps(spark, "string", verdict, expected)
 
 
 def test_keywords_are_plain_text_and_can_be_exchanged(spark):

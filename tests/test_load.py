@@ -16,6 +16,7 @@ from tillhouse.schemas import (
     FACT_SALES,
     REGION_OVERRIDES,
 )
+from tillhouse.sources import revisions
 from tillhouse.sources.store import open_draft, read_release
 from tillhouse.warehouse import dimensions, facts
 from tillhouse.warehouse.backfill import backfill
@@ -39,7 +40,11 @@ LATER = {
     "orders": [(10, 1, MAY), (13, 1, LAST_YEAR)],
     "order_items": [(10, 2, 3), (13, 2, 1)],
 }
-FACTS_AFTER_BOTH = [(10, 2, 1, MAY, 60, 3), (11, 3, None, JUNE, 20, 4), (13, 2, 1, LAST_YEAR, 20, 1)]
+FACTS_AFTER_BOTH = [
+    (10, 2, 1, MAY, 60, 3),
+    (11, 3, None, JUNE, 20, 4),
+    (13, 2, 1, LAST_YEAR, 20, 1),
+]
 
 
 def load(spark, root, values, **options):
@@ -53,7 +58,8 @@ def fail(*_):
 def test_second_load_updates_what_is_resent_and_keeps_the_rest(spark, root):
     load(spark, root, FIRST)
     draft = open_draft(spark, root)
-    dimensions.override_regions(draft, frame(spark, REGION_OVERRIDES.types, [(1, "West"), (2, "x")]))
+    overrides = frame(spark, REGION_OVERRIDES.types, [(1, "West"), (2, "Moon")])
+    dimensions.override_regions(draft, overrides)
     draft.publish()
 
     warehouse = load(spark, root, LATER, strict=True, rules={"Office": ("desk",)})
@@ -148,7 +154,9 @@ def test_failed_refresh_leaves_all_of_staging(spark, root):
     assert rows(staged_extract(read_staging(spark, root)).customers) == FIRST["customers"]
 
 
-def test_summary_withdraws_replaced_facts(spark, root):
+def test_summary_withdraws_replaced_facts(spark, root, monkeypatch):
+    monkeypatch.setattr(revisions, "REWRITE_BELOW_ROWS", 1)
+
     def refresh(*values):
         return refresh_monthly_product_sales(frame(spark, FACTS.types, values), root)
 

@@ -69,9 +69,10 @@ def test_violations_name_every_offender(spark):
     regions = frame(spark, DIM_REGION.types, [(1, "North")])
     customers = [(1, "a", None, 1), (1, "b", None, 9), (2, "c", None, 9), (3, "d", None, None)]
     stored = frame(spark, DIM_CUSTOMER.types, customers)
+    violations = constraints.table_violations(stored, DIM_CUSTOMER, lambda _: regions)
 
     with pytest.raises(constraints.ConstraintViolation, match="dim_customer") as raised:
-        constraints.require_none(constraints.table_violations(stored, DIM_CUSTOMER, lambda _: regions))
+        constraints.require_none(violations)
 
     assert rows(raised.value.violations) == [
         ("dim_customer", "foreign_key", '{"region_id":9}', 2),

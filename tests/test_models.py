@@ -44,7 +44,7 @@ def test_daily_forecast_expects_a_yearly_promotion(spark):
         spark,
         products=[(1, "Hub", 1)],
         orders=[(n, None, day) for n, day in enumerate(days)],
-        order_items=[(n, 1, 300 if (d.month, d.day) == (7, 4) else 100) for n, d in enumerate(days)],
+        order_items=[(n, 1, 300 if f"{d:%m%d}" == "0704" else 100) for n, d in enumerate(days)],
     )
     forecast = table(forecasts.forecast_daily_sales(ExtractMart(shop)).rows)
 
@@ -70,10 +70,12 @@ def test_demand_forecast_beats_repeating_the_last_weeks(spark, medium_dir):
     assert metrics == pytest.approx({"model_rmsle": error, "baseline_rmsle": baseline})
 
 
-@pytest.mark.parametrize("model", [forecasts.forecast_daily_sales, forecasts.forecast_product_demand])
+@pytest.mark.parametrize(
+    "model", [forecasts.forecast_daily_sales, forecasts.forecast_product_demand]
+)
 def test_forecasts_ignore_the_held_out_days(spark, sample_dir, model):
     shop = first_extract(spark, sample_dir)
-    held_out = [row[0] for row in ask(sample_dir, f"SELECT order_id FROM {AGED_SALES} WHERE age < 28")]
+    [(held_out,)] = ask(sample_dir, f"SELECT list(order_id) FROM {AGED_SALES} WHERE age < 28")
     inflated = F.when(F.col("order_id").isin(held_out), 50).otherwise(F.col("quantity"))
     altered = shop.replacing(order_items=shop.order_items.withColumn("quantity", inflated))
 
@@ -139,7 +141,8 @@ def test_segments_are_compact(spark, medium_dir):
 
 def test_suggestions_are_new_and_hit_more_often_than_best_sellers(spark, medium_dir):
     owned, later, baskets = defaultdict(set), defaultdict(set), defaultdict(int)
-    for customer, product, age in ask(medium_dir, f"SELECT customer_id, product_id, age FROM {AGED_SALES}"):
+    sales = ask(medium_dir, f"SELECT customer_id, product_id, age FROM {AGED_SALES}")
+    for customer, product, age in sales:
         (owned if age >= 90 else later)[customer].add(product)
         baskets[product] += age >= 90
     del owned[None]

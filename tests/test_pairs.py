@@ -10,6 +10,7 @@ import pytest
 
 from tests.support import frame, rows
 from tillhouse.operators import pairs
+from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.components import connected_groups
 from tillhouse.operators.pagerank import basket_pagerank
 from tillhouse.operators.pairs import Threshold
@@ -18,7 +19,8 @@ SMALL_BLOCK = 4
 
 
 def members_of(spark, baskets):
-    return frame(spark, "basket item", [(n, item) for n, held in enumerate(baskets) for item in held])
+    members = [(n, item) for n, held in enumerate(baskets) for item in held]
+    return frame(spark, "basket item", members)
 
 
 def count_pairs(baskets):
@@ -34,8 +36,8 @@ def baskets():
 
 
 @pytest.fixture(scope="module")
-def tiered(spark, baskets):
-    return pairs.tier_baskets(members_of(spark, baskets), SMALL_BLOCK)
+def stored(spark, baskets):
+    return Baskets(members_of(spark, baskets), SMALL_BLOCK)
 
 
 @pytest.mark.parametrize(
@@ -50,7 +52,7 @@ def tiered(spark, baskets):
     ],
     ids=str,
 )
-def test_frequent_pairs_are_complete_and_exact(baskets, tiered, threshold):
+def test_frequent_pairs_are_complete_and_exact(baskets, stored, threshold):
     support = Counter(item for held in baskets for item in set(held))
     expected = [
         (a, b, together, support[a], support[b])
@@ -60,16 +62,16 @@ def test_frequent_pairs_are_complete_and_exact(baskets, tiered, threshold):
         and min(support[a], support[b]) >= threshold.support
     ]
     assert expected
-    assert rows(pairs.frequent_pairs(tiered, threshold, SMALL_BLOCK)) == sorted(expected)
+    assert rows(pairs.frequent_pairs(stored, threshold)) == sorted(expected)
 
 
-def test_top_partners_include_those_met_only_in_a_bulk_basket(baskets, tiered):
+def test_top_partners_include_those_met_only_in_a_bulk_basket(baskets, stored):
     partners = defaultdict(list)
     for (a, b), together in count_pairs(baskets).items():
         partners[a].append((-together, b))
         partners[b].append((-together, a))
 
-    assert rows(pairs.top_partners(tiered, 5)) == sorted(
+    assert rows(pairs.top_partners(stored, 5)) == sorted(
         (item, place, partner, -negated)
         for item, theirs in partners.items()
         for place, (negated, partner) in enumerate(sorted(theirs)[:5], start=1)
@@ -93,25 +95,25 @@ def test_top_pairs_do_not_depend_on_the_leaders(spark, baskets, leaders, n):
 def test_a_basket_with_billions_of_pairs_is_affordable(spark):
     size = 100_000
     giant = spark.range(size).selectExpr("-1L AS basket", "id AS item")
-    tiered = pairs.tier_baskets(giant.union(members_of(spark, [[70, 90], [70, 90, 95]])))
+    stored = Baskets(giant.union(members_of(spark, [[70, 90], [70, 90, 95]])))
 
-    assert rows(pairs.frequent_pairs(tiered, Threshold(3))) == [(70, 90, 3, 3, 3)]
-    partners = pairs.top_partners(tiered, 3).where("item IN (1, 95)")
-    assert rows(partners, "item", "place", "partner") == [
+    assert rows(pairs.frequent_pairs(stored, Threshold(3))) == [(70, 90, 3, 3, 3)]
+    partners = pairs.top_partners(stored, 3).where("item_1 IN (1, 95)")
+    assert rows(partners, "item_1", "place", "item_2") == [
         *[(1, 1, 0), (1, 2, 2), (1, 3, 3)],
         *[(95, 1, 70), (95, 2, 90), (95, 3, 0)],
     ]
-    assert basket_pagerank(tiered).count() == size
+    assert basket_pagerank(stored).count() == size
 
 
-def test_pagerank_is_within_its_tolerance_of_the_solved_system(baskets, tiered):
+def test_pagerank_is_within_its_tolerance_of_the_solved_system(baskets, stored):
     links = count_pairs(baskets)
     items = sorted({item for pair in links for item in pair})
     weights = np.array([[links[min(a, b), max(a, b)] for b in items] for a in items])
     system = np.eye(len(items)) - 0.85 * weights / weights.sum(axis=0)
     exact = np.linalg.solve(system, np.full(len(items), 0.15 / len(items)))
 
-    ranked_items, totals, scores = zip(*rows(basket_pagerank(tiered)))
+    ranked_items, totals, scores = zip(*rows(basket_pagerank(stored)))
 
     assert list(ranked_items) == items
     assert list(totals) == list(weights.sum(axis=0))

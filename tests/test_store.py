@@ -1,16 +1,19 @@
 """Publishing tables, and the scratch folder."""
 
 from dataclasses import replace
+from itertools import pairwise
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.support import frame, rows
 from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.schemas import Table
-from tillhouse.scratch import scratch_folder
+from tillhouse.scratch import materialize, scratch_folder, scratch_scope
 from tillhouse.session import in_parallel, tune
+from tillhouse.sources import revisions, store
 from tillhouse.sources.store import OvertakenError, open_draft, publish_table, read_release
 
 SCORES = Table("scores", {"id": "bigint", "score": "int"}, key=("id",), clustered=True)
@@ -59,6 +62,46 @@ def test_merge_rewrites_only_the_files_with_a_changed_key(spark, root):
     assert after.row_count(SCORES) == 801
 
 
+def test_lookup_reads_only_the_files_near_its_keys(spark, root):
+    draft = open_draft(spark, root)
+    for start in (0, 100, 200):
+        draft.append(SCORES, frame(spark, "id score", [(start + n, 0) for n in range(100)]))
+
+    near = draft.read_near(SCORES, frame(spark, "id", [(120,), (130,)]))
+
+    assert len(near.collect()) == 11
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 100
+
+
+def test_appended_small_files_are_packed(spark, root, monkeypatch):
+    monkeypatch.setattr(store, "MAX_SMALL_FILES", 2)
+    draft, file_counts = open_draft(spark, root), []
+    for n in range(4):
+        draft.append(SCORES, frame(spark, "id score", [(n, n)]))
+        file_counts.append(len(draft.paths("scores")))
+
+    assert file_counts == [1, 2, 1, 2]
+    assert (rows(draft.read(SCORES)), draft.row_count(SCORES)) == ([(n, n) for n in range(4)], 4)
+
+
+def test_revisions_supersede_rows_until_they_are_folded_in(spark, root, monkeypatch):
+    monkeypatch.setattr(revisions, "REWRITE_BELOW_ROWS", 1)
+    table, expected, settled_files = revisions.RevisedTable(SCORES), {}, []
+    batches = [dict.fromkeys(range(20), 0), {1: 5, 30: 5}, {1: None}, {2: 7, 3: 7, 4: 7}, {2: 8}]
+    for batch in batches:
+        draft = open_draft(spark, root)
+        table.upsert(draft, frame(spark, "id score", batch.items()))
+        release = draft.publish()
+        expected |= batch
+        settled_files.append(release.paths("scores"))
+
+        assert rows(table.read(release)) == sorted(expected.items())
+        assert rows(table.matching(release, frame(spark, "id", [(1,)]))) == [(1, expected[1])]
+
+    assert [a != b for a, b in pairwise(settled_files)] == [False, False, True, False]
+
+
 def test_small_table_stays_in_one_file(spark, root):
     log, draft = replace(SCORES, small=True, clustered=False), open_draft(spark, root)
     for n in range(3):
@@ -86,6 +129,18 @@ def test_scratch_lies_in_the_configured_checkpoint_folder(spark, tmp_path):
     assert scratch_folder(session, "step").startswith(f"{tmp_path}/")
 
 
+def test_a_scope_removes_its_own_scratch_tables_only(spark):
+    def stored_file():
+        return Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path)
+
+    outside = stored_file()
+    with scratch_scope(spark):
+        inside = [stored_file(), *in_parallel(spark, stored_file)]
+        assert all(path.exists() for path in inside)
+
+    assert outside.exists() and not any(path.exists() for path in inside)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = Mock(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

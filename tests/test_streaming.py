@@ -9,6 +9,7 @@ from tillhouse.ingest.csv_import import QUARANTINE
 from tillhouse.plans import streams
 from tillhouse.plans.sql import statement
 from tillhouse.schemas import ORDER_FEED, ORDER_ITEMS, ORDERS, PRODUCTS
+from tillhouse.sources import revisions
 from tillhouse.sources.delivery import stream_csv_folder
 from tillhouse.sources.replay import stream_table
 from tillhouse.sources.store import Draft, read_release
@@ -48,6 +49,7 @@ def test_lateness_and_redeliveries_change_nothing(spark, rough_dir, deliver, mon
         return (deliver(table, values[start::3]) for start in range(3))
 
     monkeypatch.setattr(streams, "replay_table", scattered)
+    monkeypatch.setattr(revisions, "REWRITE_BELOW_ROWS", 1)
     _, expected = run_sql(rough_dir, statement(name))
     assert_same_rows(rows(getattr(streams, name)(spark, rough_dir)), in_fixed_order(expected))
 
@@ -116,7 +118,7 @@ def test_baskets_are_recounted_only_when_an_unwatched_product_could_rank(
     monkeypatch.setattr(pair_ranking, "_recount", lambda *a: recounts.append(1) or recount(*a))
 
     def arrive(orders, products):
-        events = [(0, None, order, None, None, product, 1) for order in orders for product in products]
+        events = [(0, None, order, None, None, item, 1) for order in orders for item in products]
         catch_up(pair_ranking.track_top_pairs(deliver(ORDER_FEED, events), root, n=1, watch=2))
         return rows(pair_ranking.read_top_pairs(read_release(spark, root))), len(recounts)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,9 @@ from tillhouse.reports.export import REPORTS, export_reports
 from tillhouse.schemas import REGION_OVERRIDES
 from tillhouse.session import build_session
 from tillhouse.sources.extract import read_extract
-from tillhouse.sources.store import OvertakenError, Release, open_draft
+from tillhouse.sources.store import OvertakenError, Release, open_draft, read_release
+from tillhouse.streaming.batches import catch_up
+from tillhouse.streaming.catalogue import STREAMING_JOBS, LiveInputs
 from tillhouse.warehouse.backfill import backfill
 from tillhouse.warehouse.dimensions import override_regions
 from tillhouse.warehouse.load import LOAD_AUDIT, load_from_staging, read_warehouse, register_views
@@ -75,6 +77,17 @@ def _export(spark: SparkSession, options: Namespace) -> None:
     _print_reports(export_reports(spark, options.warehouse, options.output))
 
 
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Run a streaming job on what has landed in an inbox since it last ran."""
+    inputs = LiveInputs(spark, options.inbox, options.warehouse)
+    writer = STREAMING_JOBS[options.name](inputs, options.output)
+    if options.every:
+        writer.trigger(processingTime=options.every).start().awaitTermination()
+    else:
+        catch_up(writer)
+    _print_tables(read_release(spark, options.output))
+
+
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Query the warehouse tables by name with Spark SQL."""
     register_views(read_warehouse(spark, options.warehouse))
@@ -91,11 +104,13 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, job: Callable, *positionals: str) -> ArgumentParser:
+    def command(name: str, job: Callable, *paths: str, of: Collection[str] = ()) -> ArgumentParser:
         added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         added.set_defaults(job=job)
-        for positional in positionals:
-            added.add_argument(positional)
+        if of:
+            added.add_argument("name", choices=of, metavar="name", help="one of %(choices)s")
+        for path in paths:
+            added.add_argument(path)
         return added
 
     run = command("run", _run, "csv_folder", "output")
@@ -108,10 +123,12 @@ def _parser() -> ArgumentParser:
     years.add_argument("--max-years", type=int, help="stop after this many years")
     command("set-regions", _set_regions, "overrides", "warehouse")
     command("export", _export, "warehouse", "output")
-    plan = command("plan", _plan)
-    plan.add_argument("name", choices=available_plans(), metavar="name", help="one of %(choices)s")
-    plan.add_argument("data_dir")
-    for query in (plan, command("sql", _sql, "warehouse", "statement")):
+    stream = command("stream", _stream, "inbox", "output", of=STREAMING_JOBS)
+    stream.add_argument("--warehouse", help="where the products and loaded facts come from")
+    stream.add_argument("--every", help="keep running, with a batch this often, as in '1 minute'")
+    sql = command("sql", _sql, "warehouse")
+    sql.add_argument("statement")
+    for query in (sql, command("plan", _plan, "data_dir", of=available_plans())):
         query.add_argument("--output", help="write the whole result to this new Parquet folder")
         query.add_argument("--show", type=int, default=20, help="rows to print otherwise")
     return parser

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.models.evaluation import Evaluated, with_age
+from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.frames import join_summary, union_all
-from tillhouse.operators.pairs import Threshold, frequent_pairs, tier_baskets
+from tillhouse.operators.pairs import Threshold, both_ways, frequent_pairs
 from tillhouse.operators.running import running_sums
 from tillhouse.scratch import materialize
 from tillhouse.session import in_parallel
@@ -40,10 +41,11 @@ def recommend_products(mart: Mart, n: int = 10, held_out_days: int = 90) -> Eval
         lines.sparkSession, lambda: _learn(history), lambda: _purchases(history)
     )
     candidates = materialize(_candidates(owned, popularity, companions, n))
-    suggested, best_sellers = (_first_per_customer(candidates, by, n) for by in ("score", "share"))
-    suggested = materialize(suggested)
+    suggested = materialize(_first_per_customer(candidates, "score", n))
 
     later = lines.where(F.col("age") < held_out_days)
+    testable = candidates.join(later, "customer_id", "left_semi")
+    best_sellers = _first_per_customer(testable, "share", n)
     model_hits, baseline_hits = in_parallel(
         lines.sparkSession, lambda: _hits(suggested, later), lambda: _hits(best_sellers, later)
     )
@@ -52,26 +54,22 @@ def recommend_products(mart: Mart, n: int = 10, held_out_days: int = 90) -> Eval
 
 def _learn(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each product's `share` of baskets and `sales_place`, and the `uplift` of its companions."""
-    tiered = tier_baskets(history.selectExpr("order_id AS basket", "product_id AS item"))
-    counts = tiered.groupBy(F.col("item").alias("product_id")).count()
-    baskets, placed, pairs = in_parallel(
+    baskets = Baskets(history.selectExpr("order_id AS basket", "product_id AS item"))
+    counts = baskets.items().groupBy(F.col("item").alias("product_id")).count()
+    total, placed, pairs = in_parallel(
         history.sparkSession,
-        tiered.select("basket").distinct().count,
+        baskets.count,
         lambda: running_sums(counts, [], [F.desc("count"), "product_id"], sales_place=F.lit(1)),
-        lambda: frequent_pairs(tiered, _COMPANION_BASKETS),
+        lambda: frequent_pairs(baskets, _COMPANION_BASKETS),
     )
-    companions = pairs.selectExpr(
-        """stack(2, item_1, support_1, item_2, support_2, item_2, support_2, item_1, support_1)
-           AS (product_id, support, companion_id, companion_support)""",
-        "together",
-    ).selectExpr(
-        "product_id",
-        "companion_id",
-        f"together / (support + {_PRIOR_BASKETS}) - companion_support / {baskets} AS uplift",
+    companions = both_ways(pairs).selectExpr(
+        "item_1 AS product_id",
+        "item_2 AS companion_id",
+        f"together / (support_1 + {_PRIOR_BASKETS}) - support_2 / {total} AS uplift",
     )
     return (
-        placed.selectExpr("product_id", "sales_place", f"count / {baskets} AS share"),
-        companions.where(F.col("uplift") >= _COMPANION_UPLIFT),
+        materialize(placed.selectExpr("product_id", "sales_place", f"count / {total} AS share")),
+        materialize(companions.where(F.col("uplift") >= _COMPANION_UPLIFT)),
     )
 
 
@@ -80,7 +78,9 @@ def _purchases(history: DataFrame) -> DataFrame:
     return materialize(bought.agg(F.count("*").alias("purchases")))
 
 
-def _candidates(owned: DataFrame, popularity: DataFrame, companions: DataFrame, n: int) -> DataFrame:
+def _candidates(
+    owned: DataFrame, popularity: DataFrame, companions: DataFrame, n: int
+) -> DataFrame:
     """Score every new product that can be among a customer's best `n`.
 
     These are the companions of what they own, and the best sellers. Someone who owns k products
@@ -89,13 +89,12 @@ def _candidates(owned: DataFrame, popularity: DataFrame, companions: DataFrame,
     customers = owned.groupBy("customer_id").agg(
         F.expr(f"count(*) + {n} AS depth"), F.expr(f"sum(purchases) + {_PRIOR_PURCHASES} AS total")
     )
+    # Places are listed in pages, so that those of a house account are spread over tasks.
     best_sellers = (
         customers.selectExpr("*", f"explode(sequence(1, depth, {_PLACES_PER_PAGE})) AS first")
         .repartition("customer_id", "first")
-        .selectExpr(
-            "customer_id",
-            f"explode(sequence(first, least(depth, first + {_PLACES_PER_PAGE - 1}))) AS sales_place",
-        )
+        .selectExpr("*", f"least(depth, first + {_PLACES_PER_PAGE - 1}) AS last")
+        .selectExpr("customer_id", "explode(sequence(first, last)) AS sales_place")
         .join(popularity, "sales_place")
         .selectExpr("customer_id", "product_id", "0D AS affinity")
     )

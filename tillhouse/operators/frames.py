@@ -6,14 +6,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def empty_frame(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
     """A typed frame that the optimizer knows to be empty, so that joins with it vanish."""
-    nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items()]
-    return spark.range(0).selectExpr(*nulls).limit(0)
+    nulls = ", ".join(f"CAST(NULL AS {kind})" for kind in types.values())
+    return spark.sql(f"SELECT * FROM VALUES ({nulls}) WHERE false").toDF(*types)
 
 
 def literal_frame(
@@ -29,6 +29,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def within_range_of(rows: DataFrame, column: str) -> Column:
+    """Whether `column` lies between its least and greatest value in `rows`.
+
+    The two are fetched first, because only constants let Parquet skip files and pages.
+    """
+    low, high = rows.selectExpr(f"min({column})", f"max({column})").first()
+    return F.col(column).between(low, high)
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -14,21 +14,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import join_summary, union_all
-from tillhouse.operators.pairs import ordinary_links
+from tillhouse.operators.baskets import Baskets, pairs_between
+from tillhouse.operators.frames import join_summary
 from tillhouse.scratch import materialize, materialize_measured
 
 _MAX_PASSES = 200
 
 
-def basket_pagerank(tiered: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """item, total link `weight` and `score` of each item of `tier_baskets` that has a link.
+def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """item, total link `weight` and `score` of each item that has a link.
 
     The scores sum to 1, and each is within `tolerance` of its exact value, relatively.
     """
-    links = materialize(ordinary_links(tiered))
-    bulk = materialize(tiered.where("tier > 0").drop("tier"))
-    ones = tiered.select("item").distinct().selectExpr("item", "1L AS share")
+    listed = pairs_between(baskets.ordinary, "items", "items", "item_1 != item_2")
+    links, bulk = materialize(listed.groupBy("item_1", "item_2").count()), baskets.bulk
+    ones = baskets.items().select("item").distinct().selectExpr("item", "1L AS share")
     weights, graph = materialize_measured(
         _received(ones, links, bulk).selectExpr("item", "received AS weight"),
         items=F.count("*"),
@@ -74,12 +74,13 @@ def basket_pagerank(tiered: DataFrame, damping: float = 0.85, tolerance: float =
 
 def _received(shares: DataFrame, links: DataFrame, bulk: DataFrame) -> DataFrame:
     """What each item has `received` when all send their `share` along every link, per weight."""
-    senders = shares.withColumnRenamed("item", "partner")
-    along_links = links.join(senders, "partner").selectExpr("item", "together * share AS received")
+    sent = links.join(shares.withColumnRenamed("item", "item_1"), "item_1")
     paid_in = bulk.join(shares, "item")
     pools = paid_in.groupBy("basket").agg(F.expr("sum(share) AS pool"))
-    from_pools = join_summary(paid_in, pools, "basket").selectExpr("item", "pool - share AS received")
-    return union_all([along_links, from_pools]).groupBy("item").agg(F.expr("sum(received) AS received"))
+    arrivals = sent.selectExpr("item_2 AS item", "count * share AS amount").unionByName(
+        join_summary(paid_in, pools, "basket").selectExpr("item", "pool - share AS amount")
+    )
+    return arrivals.groupBy("item").agg(F.expr("sum(amount) AS received"))
 
 
 def _advance(state: DataFrame, carry: float, step: float) -> DataFrame:

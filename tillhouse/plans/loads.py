@@ -51,15 +51,15 @@ def warehouse_load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
         outcome = "rejected"
 
     published = read_release(spark, root)
-    summed = {DIM_CUSTOMER: "NULL", DIM_PRODUCT: "price", DIM_DATE: "NULL", FACT_SALES: "total_amount"}
+    totals = {DIM_PRODUCT: "sum(price)", FACT_SALES: "sum(total_amount)"}
     return union_all(
         published.read(table).selectExpr(
             f"'{table.name}' AS table_name",
             f"'{outcome}' AS outcome",
             "count(*) AS row_count",
-            f"CAST(sum({column}) AS {MONEY}) AS total",
+            f"CAST({totals.get(table, 'NULL')} AS {MONEY}) AS total",
         )
-        for table, column in summed.items()
+        for table in (DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE, FACT_SALES)
     )
 
 
@@ -70,7 +70,8 @@ def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def seen_by_readers(phase: str) -> DataFrame:
         facts = WarehouseMart(read_release(spark, root)).facts()
-        return facts.groupBy(F.lit(phase).alias("phase"), F.col("order_date").alias("full_date")).agg(
+        days = facts.groupBy(F.lit(phase).alias("phase"), F.col("order_date").alias("full_date"))
+        return days.agg(
             F.count("*").alias("facts"),
             money_sum("amount").alias("revenue"),
             F.sum("units").alias("units"),
@@ -88,11 +89,14 @@ def warehouse_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     backfill(spark, history, root, max_years=1)
     warehouse = backfill(spark, history, root)
 
-    orders = warehouse.read(FACT_SALES).groupBy("date_id", "order_id")
     days = (
-        orders.agg(F.count("*").alias("facts"), F.sum("total_amount").alias("amount"))
+        warehouse.read(FACT_SALES)
         .groupBy("date_id")
-        .agg(F.sum("facts").alias("facts"), F.count("*").alias("orders"), F.sum("amount").alias("amount"))
+        .agg(
+            F.count("*").alias("facts"),
+            F.count_distinct("order_id").alias("orders"),
+            F.sum("total_amount").alias("amount"),
+        )
     )
     return (
         warehouse.read(DIM_DATE)

@@ -3,7 +3,8 @@ WITH cells (entity, id, load_no, place, column_name, text) AS (
     UNION ALL SELECT 'customers', customer_id, load_no, 2, 'email', email FROM all_customers
     UNION ALL SELECT 'products', product_id, load_no, 1, 'name', name FROM all_products
     UNION ALL SELECT 'products', product_id, load_no, 2, 'price', price::TEXT FROM all_products
-    UNION ALL SELECT 'orders', order_id, load_no, 1, 'customer_id', customer_id::TEXT FROM all_orders
+    UNION ALL SELECT 'orders', order_id, load_no, 1, 'customer_id', customer_id::TEXT
+        FROM all_orders
     UNION ALL SELECT 'orders', order_id, load_no, 2, 'order_date', order_date::TEXT FROM all_orders
 ),
 compared AS (

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, customer_id IS NOT NULL AND month = min(month) OVER (PARTITION BY customer_id) AS is_new
+    SELECT *,
+        customer_id IS NOT NULL AND month = min(month) OVER (PARTITION BY customer_id) AS is_new
     FROM sales
 )
 SELECT month, count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS buyers,

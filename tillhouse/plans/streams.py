@@ -9,27 +9,18 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.plans.inputs import first_mart, input_table, next_extract
 from tillhouse.schemas import ORDER_FEED, ORDER_ITEMS, ORDERS, PRODUCT_FEED, Table
 from tillhouse.scratch import scratch_folder
-from tillhouse.sources.delivery import CSV_LINES
-from tillhouse.sources.replay import replay_delivery, replay_table
+from tillhouse.sources.replay import replay_table
 from tillhouse.sources.store import Release, read_release
 from tillhouse.streaming import landing, live_reports, matching, pair_ranking, upserts
 from tillhouse.streaming.batches import catch_up
 from tillhouse.warehouse.mart import FACTS
 
 
-def stream_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger of accepted and rejected lines after importing the order line files."""
-    lines = input_table(spark, data_dir, CSV_LINES).where(F.col("entity") == ORDER_ITEMS.name)
-    stored = _replay(spark, landing.import_order_line_files, replay_delivery(lines))
-    return stored.read(landing.FILE_LEDGER)
-
-
 def stream_order_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table of the order feed, with every event exactly once."""
     return _replay(spark, landing.land_feed, _feed(spark, data_dir, ORDER_FEED)).read(ORDER_FEED)
@@ -44,7 +35,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         loaded_facts=first_mart(spark, data_dir).facts(),
         products=next_extract(spark, data_dir).products,
     )
-    return stored.read(upserts.LIVE_FACTS).select(*FACTS.columns)
+    return upserts.LIVE_FACTS.read(stored).select(*FACTS.columns)
 
 
 def stream_dim_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +46,7 @@ def stream_dim_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         _feed(spark, data_dir, PRODUCT_FEED),
         loaded_products=first_mart(spark, data_dir).products(),
     )
-    products = stored.read(upserts.LIVE_PRODUCTS)
+    products = upserts.LIVE_PRODUCTS.read(stored)
     return products.drop("event_id").withColumnRenamed("event_time", "updated_at")
 
 

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import category_of, rules_matched
 from tillhouse.operators.frames import union_all
-from tillhouse.plans.inputs import both_extracts, first_extract, first_mart, input_table, next_extract
+from tillhouse.plans.inputs import (
+    both_extracts,
+    first_extract,
+    first_mart,
+    input_table,
+    next_extract,
+)
 from tillhouse.schemas import (
     DIM_CATEGORY,
     DIM_CUSTOMER,
@@ -71,9 +77,8 @@ def load_lookup_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     before, after = _load_in_turn(spark, data_dir, load)
-    return union_all(
-        [members("region", DIM_REGION, DIM_CUSTOMER), members("category", DIM_CATEGORY, DIM_PRODUCT)]
-    )
+    regions = members("region", DIM_REGION, DIM_CUSTOMER)
+    return regions.unionByName(members("category", DIM_CATEGORY, DIM_PRODUCT))
 
 
 def load_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,6 +185,6 @@ def _load_in_turn(
 
 
 def _with_previous_ids(before: Release, after: Release, dimension: Table) -> DataFrame:
-    earlier = before.read(dimension).withColumnRenamed(dimension.key[0], "previous_id")
     natural_key = list(dimension.unique)
-    return after.read(dimension).join(earlier.select(*natural_key, "previous_id"), natural_key, "left")
+    earlier = before.read(dimension).selectExpr(*natural_key, f"{dimension.key[0]} AS previous_id")
+    return after.read(dimension).join(earlier, natural_key, "left")

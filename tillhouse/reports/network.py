@@ -7,9 +7,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.components import connected_groups
 from tillhouse.operators.pagerank import basket_pagerank
-from tillhouse.operators.pairs import PAIR, Threshold, frequent_pairs, tier_baskets
+from tillhouse.operators.pairs import PAIR, Threshold, frequent_pairs
 from tillhouse.reports.baskets import basket_members
 from tillhouse.session import in_parallel
 from tillhouse.warehouse.mart import Mart
@@ -20,9 +21,9 @@ STRONG_LINK = Threshold(together=3, similarity=Fraction(1, 10))
 
 def product_families(mart: Mart, link: Threshold = STRONG_LINK) -> DataFrame:
     """Group the sold products that chains of strong links connect."""
-    tiered = tier_baskets(basket_members(mart))
-    sold = tiered.selectExpr("item AS product_id").distinct()
-    return connected_groups(sold, frequent_pairs(tiered, link).select(*PAIR))
+    baskets = Baskets(basket_members(mart))
+    sold = baskets.items().selectExpr("item AS product_id").distinct()
+    return connected_groups(sold, frequent_pairs(baskets, link).select(*PAIR))
 
 
 def product_centrality(mart: Mart) -> DataFrame:
@@ -31,11 +32,11 @@ def product_centrality(mart: Mart) -> DataFrame:
     A product's link weight counts each partner once per shared basket. Taking off the repeats
     leaves the number of partners, so pairs that met only once need not be listed.
     """
-    tiered = tier_baskets(basket_members(mart))
+    baskets = Baskets(basket_members(mart))
     scores, repeated = in_parallel(
-        tiered.sparkSession,
-        lambda: basket_pagerank(tiered),
-        lambda: frequent_pairs(tiered, Threshold(2)),
+        baskets.bulk.sparkSession,
+        lambda: basket_pagerank(baskets),
+        lambda: frequent_pairs(baskets, Threshold(2)),
     )
     repeats = (
         repeated.select(F.explode(F.array(*PAIR)).alias("item"), "together")

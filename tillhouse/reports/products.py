@@ -129,7 +129,8 @@ def revenue_at_order_time_price(
     )
     repricings = product_feed.select("product_id", *EVENT_ORDER, "price")
     listed = products.select("product_id", "price")
-    current = upsert(listed, latest_per_key(repricings, ["product_id"], EVENT_ORDER), ["product_id"])
+    latest = latest_per_key(repricings, ["product_id"], EVENT_ORDER)
+    current = upsert(listed, latest, ["product_id"])
     prices = current.withColumnRenamed("price", "price_now").join(listed, "product_id", "left")
     return (
         as_of_join(lines, repricings, "product_id", ["ordered_at", "order_id"], EVENT_ORDER)

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import atexit
 import tempfile
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -19,6 +21,7 @@ from tillhouse.sources.files import FileSystem
 
 _RUN_FOLDER_NAME = f"tillhouse-{uuid4().hex}"
 _run_folders: dict[str, FileSystem] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -26,7 +29,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     run_folder = f"{_shared_root(spark).rstrip('/')}/{_RUN_FOLDER_NAME}"
     if run_folder not in _run_folders:
         _run_folders[run_folder] = FileSystem(spark, run_folder)
-    return f"{run_folder}/{label}-{uuid4().hex[:12]}"
+    return f"{_scope_folder.get() or run_folder}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made within the block as soon as it ends."""
+    folder = scratch_folder(spark, "scope")
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        FileSystem(spark, folder).remove(folder)
 
 
 def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:

@@ -26,7 +26,6 @@ CSV_LINES = Table(
 )
 
 _FILE = ["entity", "file_name"]
-_LINES_PER_PART = 500_000
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,28 +63,6 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return lines.where("line_no = 1").groupBy(*_FILE).agg(F.min("line_text").alias("header"))
 
 
-def write_csv_parts(
-    lines: DataFrame, headers: DataFrame, folder: str, lines_per_part: int = _LINES_PER_PART
-) -> None:
-    """Add lines to a delivery folder, as parts of bounded size under their file's header."""
-    records = lines.where("line_no != 1").selectExpr(
-        *_FILE, f"line_no div {lines_per_part} AS part", "line_no", "line_text"
-    )
-    part = [*_FILE, "part"]
-    tops = records.select(*part).distinct().join(headers, _FILE, "left")
-    (
-        records.unionByName(tops.selectExpr(*part, "NULL AS line_no", "header AS line_text"))
-        .repartition(*part)
-        .sortWithinPartitions(*part, F.asc_nulls_first("line_no"))
-        # A stray line end is written as its visible symbol, so that one line stays one line.
-        .select(*part, F.translate("line_text", "\r\n", "␍␊"))
-        .write.mode("append")
-        .option("maxRecordsPerFile", 0)
-        .partitionBy(*part)
-        .text(folder)
-    )
-
-
 def _located(text: DataFrame) -> DataFrame:
     def folder_value(name: str) -> str:
         # Escaped once in the folder's name and once more in the path's URI.

@@ -16,11 +16,6 @@ class Extract:
     def __init__(self, read: Callable[[Table], DataFrame]):
         self.read = cache(read)
 
-    @classmethod
-    def of(cls, **tables: DataFrame) -> Extract:
-        """An extract of DataFrames, given by table name."""
-        return cls(lambda table: tables[table.name])
-
     def replacing(self, **tables: DataFrame) -> Extract:
         """This extract with some of its tables exchanged."""
         return Extract(lambda t: tables[t.name] if t.name in tables else self.read(t))

@@ -18,12 +18,12 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def names(self, pattern: str) -> list[str]:
-        """The sorted names of the files that match a glob pattern."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The names of the files that match a glob pattern, with their lengths in bytes."""
+        return {status.getPath().getName(): status.getLen() for status in self._matches(pattern)}
 
     def last_name(self, pattern: str) -> str | None:
-        """The greatest of `names(pattern)`, without fetching the others."""
+        """The greatest name that matches a glob pattern, without fetching the others."""
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if len(matches) else None
 

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.schemas import Table
 from tillhouse.scratch import scratch_folder
-from tillhouse.sources.delivery import file_headers, stream_csv_folder, write_csv_parts
-
-INSTALMENTS = 3
 
 
 def stream_table(spark: SparkSession, folder: str, table: Table, **options: str) -> DataFrame:
@@ -20,27 +17,16 @@ def stream_table(spark: SparkSession, folder: str, table: Table, **options: str)
     return spark.readStream.schema(table.ddl).options(**options).parquet(folder)
 
 
-def replay_table(
-    archive: DataFrame, table: Table, arrival: str, instalments: int = INSTALMENTS
-) -> Iterator[DataFrame]:
+def replay_table(archive: DataFrame, table: Table, arrival: str) -> Iterator[DataFrame]:
     """Land all rows in a new inbox, in instalments by `arrival`, yielding its stream after each."""
     spark = archive.sparkSession
     inbox = scratch_folder(spark, f"{table.name}-inbox")
-    for rows in _instalments(archive, arrival, instalments):
+    for rows in instalments(archive, arrival):
         rows.write.mode("append").parquet(inbox)
         yield stream_table(spark, inbox, table)
 
 
-def replay_delivery(lines: DataFrame, instalments: int = INSTALMENTS) -> Iterator[DataFrame]:
-    """Land archived CSV lines in a new inbox as headed files, yielding its stream after each lot."""
-    spark = lines.sparkSession
-    inbox = scratch_folder(spark, "csv-inbox")
-    for rows in _instalments(lines, "line_id", instalments):
-        write_csv_parts(rows, file_headers(lines), inbox)
-        yield stream_csv_folder(spark, inbox)
-
-
-def _instalments(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
+def instalments(rows: DataFrame, arrival: str, count: int = 3) -> list[DataFrame]:
     """Split the rows into ranges of similar size of a non-null integer column."""
     shares = [step / count for step in range(1, count + 1)]
     ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or [0] * count

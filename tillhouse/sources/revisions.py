@@ -1,0 +1,68 @@
+"""Upserts whose cost follows their own size rather than that of the table.
+
+Corrections reach back years, so even a small batch has a key in most files of a large table, and
+rewriting those would rewrite it all. The batch's rows are therefore stored beside the table, where
+they supersede the rows with their keys, and are folded in once enough of them have gathered.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.operators.frames import within_range_of
+from tillhouse.operators.merge import latest_per_key, upsert
+from tillhouse.schemas import Table
+from tillhouse.sources.store import Combine, Draft, Release
+
+# A table with fewer rows is simply rewritten.
+REWRITE_BELOW_ROWS = 100_000
+# Folding at this share of the table keeps the rows rewritten per row upserted at five or fewer.
+_FOLD_SHARE = 0.25
+
+
+@dataclass(frozen=True)
+class RevisedTable:
+    """A keyed table that takes frequent upserts. Read it through this class only."""
+
+    table: Table
+
+    def read(self, release: Release) -> DataFrame:
+        """The current row of every key."""
+        if release.is_empty(self._revisions):
+            return release.read(self.table)
+        latest = latest_per_key(release.read(self._revisions), self.table.key, ["release_no"])
+        return upsert(release.read(self.table), latest, self.table.key)
+
+    def matching(self, release: Release, rows: DataFrame) -> DataFrame:
+        """The current rows of the keys in `rows`."""
+        key = list(self.table.key)
+        near = self.read(release).where(within_range_of(rows, key[0]))
+        return near.join(rows.select(*key), key, "left_semi")
+
+    def upsert(self, draft: Draft, rows: DataFrame) -> None:
+        """Add `rows`, each replacing the current row with its key."""
+        if draft.row_count(self.table) < REWRITE_BELOW_ROWS:
+            self._rewrite(draft, upsert(self.read(draft), rows, self.table.key))
+            return
+        draft.append(self._revisions, rows.withColumn("release_no", F.lit(draft.number)))
+        if draft.row_count(self._revisions) > _FOLD_SHARE * draft.row_count(self.table):
+            self._rewrite(draft, self.read(draft))
+
+    def merge(self, draft: Draft, changes: DataFrame, combine: Combine) -> None:
+        """Upsert `combine(current, changes, key)` for the keys in `changes`."""
+        if draft.row_count(self.table) < REWRITE_BELOW_ROWS:
+            self._rewrite(draft, combine(self.read(draft), changes, self.table.key))
+        else:
+            self.upsert(draft, combine(self.matching(draft, changes), changes, self.table.key))
+
+    @property
+    def _revisions(self) -> Table:
+        types = {**self.table.types, "release_no": "int"}
+        return Table(f"{self.table.name}_revisions", types, key=self.table.key)
+
+    def _rewrite(self, draft: Draft, rows: DataFrame) -> None:
+        draft.replace(self.table, rows)
+        draft.clear(self._revisions)

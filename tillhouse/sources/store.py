@@ -11,7 +11,7 @@ see the work of a job that failed or is still running. Nothing is overwritten or
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 from urllib.parse import quote
@@ -21,13 +21,18 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import constraints
-from tillhouse.operators.frames import empty_frame
+from tillhouse.operators.frames import empty_frame, within_range_of
 from tillhouse.operators.merge import upsert
 from tillhouse.schemas import Table
 from tillhouse.sources.files import FileSystem
 
 Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
+# A stream appends small files for ever, so now and then they are packed into large ones.
+MAX_SMALL_FILES = 100
+_SMALL_FILE_BYTES = 16 << 20
+_PACKED_FILE_BYTES = 128 << 20
+
 
 class OvertakenError(RuntimeError):
     """Another job published after this one began, so this one must start again."""
@@ -37,18 +42,19 @@ class OvertakenError(RuntimeError):
 class Release:
     """The tables under `root` at one moment. Number 0 is the state before anything is published.
 
-    `notes` carry a job's progress, such as the last batch applied, and change with the tables.
+    `files` gives each table's files with their sizes. `notes` carry a job's progress, such as the
+    last batch applied, and so change in step with the tables.
     """
 
     spark: SparkSession
     root: str
     number: int = 0
-    files: dict[str, list[str]] = field(default_factory=dict)
+    files: dict[str, dict[str, int]] = field(default_factory=dict)
     row_counts: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
     def paths(self, name: str) -> list[str]:
-        return [f"{self.root}/{file}" for file in self.files.get(name, [])]
+        return [f"{self.root}/{file}" for file in self.files.get(name, {})]
 
     def row_count(self, table: Table) -> int:
         return self.row_counts.get(table.name, 0)
@@ -58,16 +64,13 @@ class Release:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows. A table that was never written is empty and has its declared types."""
-        return self._read_files(table, self.files.get(table.name, []))
+        return self._read_files(table, self.files.get(table.name, {}))
 
     def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The part of the table that can share a key with `rows`.
-
-        Parquet statistics skip the files and pages outside the range of their first key column.
-        """
-        leading = table.key[0]
-        low, high = (rows.agg(extreme(leading)).scalar() for extreme in (F.min, F.max))
-        return self.read(table).where(F.col(leading).between(low, high))
+        """The part of the table that can share a key with `rows`."""
+        if self.is_empty(table) or table.small:
+            return self.read(table)
+        return self.read(table).where(within_range_of(rows, table.key[0]))
 
     def matching(self, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The stored rows that agree with one of `rows` in the key, or in its first columns."""
@@ -78,7 +81,7 @@ class Release:
         """Those of `rows` whose key is not stored yet."""
         return rows.join(self.matching(table, rows), list(table.key), "left_anti")
 
-    def _read_files(self, table: Table, files: Sequence[str]) -> DataFrame:
+    def _read_files(self, table: Table, files: Collection[str]) -> DataFrame:
         if not files:
             return empty_frame(self.spark, table.types)
         return self.spark.read.schema(table.ddl).parquet(*(f"{self.root}/{f}" for f in files))
@@ -87,12 +90,17 @@ class Release:
 class Draft(Release):
     """The next release. It reads its own writes, which stay invisible until `publish`.
 
-    Different tables of one draft may be written from different threads.
+    A value too large for its column raises `ConstraintViolation`. Different tables of one draft
+    may be written from different threads.
     """
 
+    def clear(self, table: Table) -> None:
+        """Leave the table without rows."""
+        self.files[table.name], self.row_counts[table.name] = {}, 0
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._write(table, _arranged(table, rows), kept_files=[], kept_rows=0)
+        self._write(table, _arranged(table, rows), instead_of=self.files.get(table.name, {}))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows` to the table. A small table is kept in one file."""
@@ -100,21 +108,19 @@ class Draft(Release):
         if table.small:
             self.replace(table, self.read(table).unionByName(rows))
         else:
-            rows = rows.sortWithinPartitions(*table.key) if table.key else rows
-            self._write(table, rows, self.files.get(table.name, []), self.row_count(table))
+            self._write(table, rows.sortWithinPartitions(*table.key) if table.key else rows)
+            self._pack_small_files(table)
 
     def merge(self, table: Table, changes: DataFrame, combine: Combine = upsert) -> None:
         """Store `combine(stored, changes, key)`, rewriting only the files with a changed key.
 
         `changes` is read more than once, so materialize it if it is costly to compute.
         """
-        files = self.files.get(table.name, [])
-        touched = self._files_holding(table, changes) if len(files) > 1 else set(files)
-        stored = self._read_files(table, sorted(touched))
-        kept_files = [file for file in files if file not in touched]
-        kept_rows = self.row_count(table) - stored.count() if kept_files else 0
-        merged = combine(stored, changes, table.key)
-        self._write(table, _arranged(table, merged), kept_files, kept_rows)
+        files = self.files.get(table.name, {})
+        touched = self._files_holding(table, changes) if len(files) > 1 else files
+        merged = combine(self._read_files(table, touched), changes, table.key)
+        self._write(table, _arranged(table, merged), instead_of=touched)
+        self._pack_small_files(table)
 
     def save(self, label: str) -> None:
         """Record the work so far for `open_draft(..., resume=label)`, without publishing it."""
@@ -138,8 +144,15 @@ class Draft(Release):
         names = {hit.file_name for hit in hits.collect()}
         return {file for file in self.files[table.name] if file.rpartition("/")[2] in names}
 
-    def _write(self, table: Table, rows: DataFrame, kept_files: list[str], kept_rows: int) -> None:
-        """Write `rows` as new files. A value too large for its column is an error."""
+    def _pack_small_files(self, table: Table) -> None:
+        small = {f: size for f, size in self.files[table.name].items() if size < _SMALL_FILE_BYTES}
+        if len(small) > MAX_SMALL_FILES:
+            order, count = table.key or table.columns, sum(small.values()) // _PACKED_FILE_BYTES + 1
+            packed = self._read_files(table, small).repartitionByRange(count, *order)
+            self._write(table, packed.sortWithinPartitions(*order), instead_of=small)
+
+    def _write(self, table: Table, rows: DataFrame, instead_of: Collection[str] = ()) -> None:
+        """Write `rows` as new files of the table, and take the files `instead_of` off its list."""
         observation = Observation()
         observed = rows.observe(
             observation,
@@ -152,8 +165,15 @@ class Draft(Release):
         seen = observation.get
         if seen["overflows"]:
             constraints.require_none(constraints.type_violations(rows, table))
-        names = FileSystem(self.spark, self.root).names(f"{self.root}/{folder}/*.parquet")
-        self.files[table.name] = kept_files + [f"{folder}/{n}" for n in names if seen["rows"]]
+
+        files = self.files.get(table.name, {})
+        kept = {file: size for file, size in files.items() if file not in instead_of}
+        kept_rows = self.row_count(table) if kept else 0
+        if kept and instead_of:
+            kept_rows -= self._read_files(table, instead_of).count()
+        sizes = FileSystem(self.spark, self.root).sizes(f"{self.root}/{folder}/*.parquet")
+        written = {f"{folder}/{name}": size for name, size in sizes.items() if seen["rows"]}
+        self.files[table.name] = kept | written
         self.row_counts[table.name] = kept_rows + seen["rows"]
 
 
@@ -178,9 +198,9 @@ def open_draft(spark: SparkSession, root: str, resume: str | None = None) -> Dra
     return Draft(spark, root, number, latest.files, latest.row_counts, latest.notes)
 
 
-def publish_table(rows: DataFrame, root: str, name: str, key: Sequence[str] = ()) -> DataFrame:
+def publish_table(rows: DataFrame, root: str, name: str) -> DataFrame:
     """Publish `rows` as table `name`, in place of any earlier version, and read them back."""
-    table = Table(name, dict(rows.dtypes), key=tuple(key))
+    table = Table(name, dict(rows.dtypes))
     draft = open_draft(rows.sparkSession, root)
     draft.replace(table, rows)
     return draft.publish().read(table)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.schemas import Table
+from tillhouse.scratch import scratch_scope
 from tillhouse.sources.store import Draft, open_draft
 
 
@@ -30,7 +31,8 @@ def publishing_writer(
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         draft = open_draft(batch.sparkSession, root)
         if batch_id > draft.notes.get("batch_id", -1):
-            apply_batch(batch, draft)
+            with scratch_scope(draft.spark):
+                apply_batch(batch, draft)
             draft.notes["batch_id"] = batch_id
             draft.publish()
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.dates import hour_of
@@ -16,7 +15,7 @@ from tillhouse.scratch import materialize
 from tillhouse.session import in_parallel
 from tillhouse.sources.store import Draft, Release
 from tillhouse.streaming.batches import publishing_writer
-from tillhouse.streaming.upserts import LIVE_FACTS, fact_revisions, price_events
+from tillhouse.streaming.upserts import LIVE_FACTS, newer_facts, price_events
 from tillhouse.warehouse.summaries import SalesSummary
 
 _DAILY_SALES = SalesSummary("daily_sales", {"full_date": ("date", "order_date")}, small=True)
@@ -36,8 +35,9 @@ def track_daily_sales(events: DataFrame, root: str, products: DataFrame) -> Data
     """Keep revenue and units per day, a correction replacing the line it corrects."""
 
     def track_batch(batch: DataFrame, draft: Draft) -> None:
-        revisions = fact_revisions(draft, materialize(price_events(batch, products)))
-        _DAILY_SALES.upsert_facts(draft, LIVE_FACTS, revisions)
+        priced = price_events(batch, products)
+        changes = newer_facts(priced, stored=LIVE_FACTS.matching(draft, batch))
+        _DAILY_SALES.upsert_facts(draft, LIVE_FACTS, changes)
 
     return publishing_writer(events, root, track_batch)
 
@@ -56,8 +56,8 @@ def track_hourly_activity(
     categories = products.select("product_id", category_of("name", rules).alias("category_name"))
 
     def track_batch(batch: DataFrame, draft: Draft) -> None:
-        placed = batch.join(categories, "product_id").withColumn("hour_start", hour_of("event_time"))
-        placed = materialize(placed.select("event_id", "order_id", *_CELL))
+        known = batch.join(categories, "product_id").withColumn("hour_start", hour_of("event_time"))
+        placed = materialize(known.select("event_id", "order_id", *_CELL))
 
         def first_seen(counted: Table) -> DataFrame:
             fresh = materialize(draft.absent(counted, placed.select(*counted.columns)).distinct())

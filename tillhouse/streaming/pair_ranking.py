@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.operators.baskets import BLOCK
 from tillhouse.operators.merge import add_up
-from tillhouse.operators.pairs import BLOCK, PAIR, best_pairs, find_leaders, pairs_among, top_pairs
+from tillhouse.operators.pairs import PAIR, best_pairs, find_leaders, pairs_among, top_pairs
 from tillhouse.schemas import Table
 from tillhouse.scratch import materialize
 from tillhouse.session import in_parallel

@@ -17,22 +17,23 @@ from tillhouse.operators.merge import is_newer, latest_per_key, paired, upsert_n
 from tillhouse.schemas import EVENT_ORDER, EVENT_TYPES, LINE_KEY, MONEY, ORDER_FEED, PRICE, Table
 from tillhouse.scratch import materialize
 from tillhouse.session import in_parallel
+from tillhouse.sources.revisions import RevisedTable
 from tillhouse.sources.store import Draft
 from tillhouse.streaming.batches import publishing_writer, start_from
 from tillhouse.warehouse.mart import FACTS
 
+_PRODUCT_TYPES = {
+    "product_id": "bigint",
+    "product_name": "string",
+    "category_name": "string",
+    "price": PRICE,
+}
 # The event columns are null in rows that no event has touched.
-LIVE_FACTS = Table("live_facts", {**FACTS.types, **EVENT_TYPES}, key=LINE_KEY, clustered=True)
-LIVE_PRODUCTS = Table(
-    "live_products",
-    {
-        "product_id": "bigint",
-        "product_name": "string",
-        "category_name": "string",
-        "price": PRICE,
-        **EVENT_TYPES,
-    },
-    key=("product_id",),
+LIVE_FACTS = RevisedTable(
+    Table("live_facts", {**FACTS.types, **EVENT_TYPES}, key=LINE_KEY, clustered=True)
+)
+LIVE_PRODUCTS = RevisedTable(
+    Table("live_products", {**_PRODUCT_TYPES, **EVENT_TYPES}, key=("product_id",))
 )
 EVENT_QUARANTINE = Table(
     "event_quarantine", {**ORDER_FEED.types, "reason": "string"}, key=ORDER_FEED.key
@@ -51,12 +52,11 @@ def price_events(events: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def fact_revisions(stored: Release, priced_events: DataFrame) -> DataFrame:
+def newer_facts(priced_events: DataFrame, stored: DataFrame) -> DataFrame:
     """Each line's latest usable event as struct `new`, if it is newer than the stored `old`."""
-    usable = priced_events.where("reason IS NULL").select(*LIVE_FACTS.columns)
+    usable = priced_events.where("reason IS NULL").select(*LIVE_FACTS.table.columns)
     latest = latest_per_key(usable, LINE_KEY, EVENT_ORDER)
-    both = paired(stored.matching(LIVE_FACTS, usable), latest, LINE_KEY, "right")
-    return both.where(is_newer(EVENT_ORDER))
+    return paired(stored, latest, LINE_KEY, "right").where(is_newer(EVENT_ORDER))
 
 
 def upsert_facts(
@@ -75,25 +75,27 @@ def upsert_facts(
             draft.append(EVENT_QUARANTINE, draft.absent(EVENT_QUARANTINE, unusable).distinct())
 
         def merge() -> None:
-            revised = fact_revisions(draft, priced).select(*LINE_KEY, "new.*")
-            draft.merge(LIVE_FACTS, materialize(revised))
+            # Only recently changed facts can be newer than an event, so most files are skipped.
+            is_recent = F.col("event_time") >= priced.agg(F.min("event_time")).scalar()
+            rivals = LIVE_FACTS.matching(draft, priced).where(is_recent)
+            LIVE_FACTS.upsert(draft, newer_facts(priced, rivals).select(*LINE_KEY, "new.*"))
 
         in_parallel(draft.spark, quarantine, merge)
 
-    start_from(loaded_facts, LIVE_FACTS, root)
+    start_from(loaded_facts, LIVE_FACTS.table, root)
     return publishing_writer(events, root, upsert_batch)
 
 
 def upsert_products(
     events: DataFrame, root: str, loaded_products: DataFrame, rules: CategoryRules = CATEGORY_RULES
 ) -> DataStreamWriter:
-    """Start from a mart's products and upsert the product feed. A rename can change the category."""
+    """Start from a mart's products and upsert the product feed, reclassifying renamed ones."""
 
     def upsert_batch(batch: DataFrame, draft: Draft) -> None:
-        latest = latest_per_key(batch, LIVE_PRODUCTS.key, EVENT_ORDER).withColumns(
+        latest = latest_per_key(batch, ["product_id"], EVENT_ORDER).withColumns(
             {"product_name": F.col("name"), "category_name": category_of("name", rules)}
         )
-        draft.merge(LIVE_PRODUCTS, latest, partial(upsert_newer, version=EVENT_ORDER))
+        LIVE_PRODUCTS.merge(draft, latest, partial(upsert_newer, version=EVENT_ORDER))
 
-    start_from(loaded_products, LIVE_PRODUCTS, root)
+    start_from(loaded_products, LIVE_PRODUCTS.table, root)
     return publishing_writer(events, root, upsert_batch)

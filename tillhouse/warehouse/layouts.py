@@ -37,7 +37,7 @@ class DateLayout:
 
     def latest(self, days: int) -> DataFrame:
         """The facts of the `days` days that end on the latest fact date."""
-        folders = FileSystem(self.spark, self.folder).names(f"{self.folder}/shard=*")
+        folders = FileSystem(self.spark, self.folder).sizes(f"{self.folder}/shard=*")
         last_month = max((int(name.removeprefix("shard=")) for name in folders), default=0)
         newest = _read(self.spark, self.folder, F.col("shard") == last_month)
         last = F.date_from_unix_date(F.lit(newest.agg(F.unix_date(F.max("order_date"))).first()[0]))

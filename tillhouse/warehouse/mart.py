@@ -34,7 +34,6 @@ FACTS = Table(
         "units": "bigint",
     },
     key=LINE_KEY,
-    clustered=True,
 )
 
 
@@ -115,7 +114,8 @@ class WarehouseMart(Mart):
 
     def customers(self) -> DataFrame:
         region_name = Lookup(self._warehouse, DIM_REGION).name()
-        return self._warehouse.read(DIM_CUSTOMER).select("customer_id", "customer_name", region_name)
+        stored = self._warehouse.read(DIM_CUSTOMER)
+        return stored.select("customer_id", "customer_name", region_name)
 
     def products(self) -> DataFrame:
         category_name = Lookup(self._warehouse, DIM_CATEGORY).name()

@@ -6,16 +6,15 @@ known amounts and units, which is how a sum can return to null when the last of
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.operators.merge import add_up, paired
-from tillhouse.schemas import MONEY, Table
+from tillhouse.schemas import LINE_KEY, MONEY, Table
 from tillhouse.scratch import materialize
 from tillhouse.session import in_parallel
+from tillhouse.sources.revisions import RevisedTable
 from tillhouse.sources.store import Draft, Release, open_draft
 from tillhouse.warehouse.mart import FACTS
 
@@ -35,29 +34,29 @@ class SalesSummary:
     """
 
     def __init__(self, name: str, groups: Mapping[str, tuple[str, str]], small: bool = False):
-        key_types = {column: kind for column, (kind, _) in groups.items()}
-        types = {**key_types, **_FIGURES}
-        self.table = Table(name, types, key=tuple(groups), small=small, clustered=not small)
+        self._key = tuple(groups)
         self._groups = [f"{sql} AS {column}" for column, (_, sql) in groups.items()]
+        types = {column: kind for column, (kind, _) in groups.items()} | _FIGURES
+        self._stored = RevisedTable(Table(name, types, key=self._key, small=small))
 
     def read(self, release: Release) -> DataFrame:
         """The key columns, facts, revenue and units. A sum of nothing but nulls is null."""
-        return release.read(self.table).selectExpr(
-            *self.table.key,
+        occupied = self._stored.read(release).where("facts > 0")
+        return occupied.selectExpr(
+            *self._key,
             "facts",
             "if(known_amounts > 0, revenue, NULL) AS revenue",
             "if(known_units > 0, units, NULL) AS units",
         )
 
-    def upsert_facts(self, draft: Draft, fact_table: Table, revisions: DataFrame) -> None:
-        """Store revised facts and move the summary with them.
+    def upsert_facts(self, draft: Draft, facts: RevisedTable, changes: DataFrame) -> None:
+        """Store new and changed facts, and move the summary with them.
 
-        `revisions` has the fact key, and the stored and incoming fact as structs `old` and `new`.
+        `changes` has the fact key, and the stored and incoming fact as structs `old` and `new`.
         """
-        revisions = materialize(revisions)
-        added = revisions.selectExpr(*fact_table.key, "new.*", "1L AS sign")
-        replaced = revisions.where("old IS NOT NULL")
-        withdrawn = replaced.selectExpr(*fact_table.key, "old.*", "-1L AS sign")
+        changes = materialize(changes)
+        added = changes.selectExpr(*LINE_KEY, "new.*", "1L AS sign")
+        withdrawn = changes.where("old IS NOT NULL").selectExpr(*LINE_KEY, "old.*", "-1L AS sign")
         moves = added.unionByName(withdrawn).selectExpr(
             *self._groups,
             "sign AS facts",
@@ -68,20 +67,21 @@ class SalesSummary:
         )
         in_parallel(
             draft.spark,
-            partial(draft.merge, fact_table, added),
-            partial(draft.merge, self.table, moves, _add_up_and_drop_empty),
+            lambda: facts.upsert(draft, added),
+            lambda: self._stored.merge(draft, moves, add_up),
         )
 
     def compare(self, before: Release, after: Release) -> DataFrame:
         """The summary of `after`, and whether each row is new or has `changed` since `before`."""
-        both = paired(self.read(before), self.read(after), self.table.key, "right")
-        return both.selectExpr(*self.table.key, "new.*", "NOT old <=> new AS changed")
+        both = paired(self.read(before), self.read(after), self._key, "right")
+        return both.selectExpr(*self._key, "new.*", "NOT old <=> new AS changed")
 
 
 MONTHLY_PRODUCT_SALES = SalesSummary(
     "monthly_product_sales",
     {"month": ("date", "trunc(order_date, 'month')"), "product_id": ("bigint", "product_id")},
 )
+_COUNTED_FACTS = RevisedTable(FACTS)
 
 
 def refresh_monthly_product_sales(facts: DataFrame, root: str) -> Release:
@@ -90,10 +90,6 @@ def refresh_monthly_product_sales(facts: DataFrame, root: str) -> Release:
     The facts counted so far are published with it, so applying a load twice changes nothing.
     """
     draft = open_draft(facts.sparkSession, root)
-    revisions = paired(draft.read(FACTS), facts.select(*FACTS.columns), FACTS.key, "right")
-    MONTHLY_PRODUCT_SALES.upsert_facts(draft, FACTS, revisions.where("NOT old <=> new"))
+    both = paired(_COUNTED_FACTS.read(draft), facts.select(*FACTS.columns), LINE_KEY, "right")
+    MONTHLY_PRODUCT_SALES.upsert_facts(draft, _COUNTED_FACTS, both.where("NOT old <=> new"))
     return draft.publish()
-
-
-def _add_up_and_drop_empty(stored: DataFrame, moves: DataFrame, key: Sequence[str]) -> DataFrame:
-    return add_up(stored, moves, key).where("facts > 0")
