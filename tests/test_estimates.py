@@ -2,10 +2,17 @@
 
 from bisect import bisect_left, bisect_right
 
+import pytest
+
 from tests.support import ask, in_fixed_order, rows
 from tillhouse.plans import analytics, baskets
 
 
+@pytest.fixture(params=["rough_dir", "large_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def assert_estimates(estimated, exact, exact_columns):
     """The first columns are equal, and the others off by at most 5% or 2."""
     assert len(estimated) == len(exact) > 0
@@ -15,19 +22,19 @@ def assert_estimates(estimated, exact, exact_columns):
             assert abs(estimate - count) <= max(2, 0.05 * count)
 
 
-def test_buyers_per_category_and_month(spark, large_dir):
+def test_buyers_per_category_and_month(spark, data_dir):
     exact = ask(
-        large_dir,
+        data_dir,
         """SELECT category_name, month, count(*), count(DISTINCT customer_id)
            FROM sales JOIN first_products USING (product_id)
            WHERE customer_id IS NOT NULL GROUP BY ROLLUP (category_name, month)""",
     )
-    assert_estimates(rows(analytics.approx_buyers_rollup(spark, large_dir)), exact, 3)
+    assert_estimates(rows(analytics.approx_buyers_rollup(spark, data_dir)), exact, 3)
 
 
-def test_rolling_active_customers(spark, medium_dir):
+def test_rolling_active_customers(spark, data_dir):
     exact = ask(
-        medium_dir,
+        data_dir,
         """WITH known AS (FROM src_orders WHERE customer_id IS NOT NULL)
            SELECT today, count(*) FILTER (order_date = today),
                count(DISTINCT customer_id) FILTER (order_date > today - 30),
@@ -35,19 +42,19 @@ def test_rolling_active_customers(spark, medium_dir):
            FROM (SELECT DISTINCT order_date AS today FROM known)
            JOIN known ON order_date BETWEEN today - 364 AND today GROUP BY today""",
     )
-    assert_estimates(rows(analytics.approx_rolling_active_customers(spark, medium_dir)), exact, 2)
+    assert_estimates(rows(analytics.approx_rolling_active_customers(spark, data_dir)), exact, 2)
 
 
-def test_quantiles_are_order_values_of_nearly_the_right_rank(spark, large_dir):
+def test_quantiles_are_order_values_of_nearly_the_right_rank(spark, data_dir):
     values_by_month = dict(
         ask(
-            large_dir,
+            data_dir,
             """SELECT month, list(amount ORDER BY amount)
                FROM (SELECT month, order_id, sum(amount) AS amount FROM sales GROUP BY ALL)
                GROUP BY month""",
         )
     )
-    estimated = rows(analytics.approx_order_value_quantiles(spark, large_dir))
+    estimated = rows(analytics.approx_order_value_quantiles(spark, data_dir))
 
     assert len(estimated) == len(values_by_month)
     for month, orders, *quantiles in estimated:

@@ -4,7 +4,7 @@ import csv
 import shutil
 from collections import Counter
 from datetime import date
-from decimal import Decimal
+from uuid import uuid4
 
 import pytest
 
@@ -47,7 +47,8 @@ def csv_folder(tmp_path):
 
 @pytest.fixture(scope="module")
 def warehouse_root(spark, rough_dir, tmp_path_factory):
-    staging, warehouse = (str(tmp_path_factory.mktemp(name)) for name in ("staging", "warehouse"))
+    shop = tmp_path_factory.mktemp("shop")
+    staging, warehouse = str(shop / "staging"), str(shop / "warehouse")
     assert main(["stage", rough_dir, staging, "--prefix", "src_"]) == 0
     assert main(["load", staging, warehouse]) == 0
     return warehouse
@@ -134,15 +135,21 @@ def test_exported_reports_are_verbatim_and_in_order(spark, rough_dir, warehouse_
     assert rows(exported_figures(export)) == in_fixed_order(figures)
 
 
-def test_sql_and_plans_run_from_the_command_line(spark, rough_dir, warehouse_root, tmp_path):
-    by_sql, by_plan = str(tmp_path / "sql"), str(tmp_path / "plan")
-    query = "SELECT year, sum(total_amount) total FROM fact_sales NATURAL JOIN dim_date GROUP BY 1"
-    assert main(["sql", warehouse_root, query, "--output", by_sql]) == 0
-    assert main(["plan", "yoy_growth", rough_dir, "--output", by_plan]) == 0
+def test_sql_and_plans_agree_from_the_command_line(spark, rough_dir, warehouse_root, tmp_path):
+    def result(*arguments):
+        output = str(tmp_path / uuid4().hex)
+        assert main([*arguments, "--output", output]) == 0
+        return rows(spark.read.parquet(output), "year", "yearly_sales")
 
-    years = rows(spark.read.parquet(by_plan), "year", "yearly_sales")
-    assert rows(spark.read.parquet(by_sql)) == years
-    assert all(isinstance(total, Decimal) for _, total in years)
+    total = "sum(total_amount) AS yearly_sales"
+    loaded = f"SELECT year, {total} FROM fact_sales JOIN dim_date USING (date_id) GROUP BY year"
+    staged = f"SELECT year(order_date) year, {total} FROM transformed_sales GROUP BY year"
+    staging = warehouse_root.removesuffix("warehouse") + "staging"
+
+    years = result("plan", "yoy_growth", rough_dir)
+    assert result("sql", warehouse_root, loaded) == years
+    *dated, (no_year, _) = result("sql", warehouse_root, staged, "--staging", staging)
+    assert (dated, no_year) == (years, None)
 
 
 @pytest.mark.parametrize("job", STREAMING_JOBS)

@@ -52,6 +52,19 @@ def test_daily_forecast_expects_a_yearly_promotion(spark):
     np.testing.assert_allclose(forecast.forecast, forecast.actual.astype(float), rtol=0.1)
 
 
+def test_a_shop_with_one_sale_still_gets_every_model(spark):
+    shop = extract(
+        spark, products=[(1, "Hub", 5)], orders=[(1, 1, date(2024, 1, 1))], order_items=[(1, 1, 2)]
+    )
+    mart = ExtractMart(shop)
+
+    days = rows(forecasts.forecast_daily_sales(mart).rows, "actual", "forecast")
+    assert days == [(0, 0.0)] * 27 + [(10, 0.0)]
+    assert rows(customers.segment_customers(mart)) == [(1, 0, 1, 10, 0)]
+    suggested = categories.suggest_categories(shop.products).rows
+    assert rows(suggested) == [(1, "Hubs", "train", "Hubs", 1.0)]
+
+
 def test_demand_forecast_beats_repeating_the_last_weeks(spark, medium_dir):
     result, metrics = forecasts.forecast_product_demand(first_mart(spark, medium_dir))
 

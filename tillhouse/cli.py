@@ -10,11 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.end_to_end import run_csv_folder
-from tillhouse.ingest.staging import read_staging, refresh_staging, staged_extract
+from tillhouse.ingest.staging import STAGING_TABLES, read_staging, refresh_staging, staged_extract
 from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.plans import available_plans
 from tillhouse.reports.export import REPORTS, export_reports
-from tillhouse.schemas import REGION_OVERRIDES
+from tillhouse.schemas import REGION_OVERRIDES, WAREHOUSE_TABLES
 from tillhouse.session import build_session
 from tillhouse.sources.extract import read_extract
 from tillhouse.sources.store import OvertakenError, Release, open_draft, read_release
@@ -22,7 +22,8 @@ from tillhouse.streaming.batches import catch_up
 from tillhouse.streaming.catalogue import STREAMING_JOBS, LiveInputs
 from tillhouse.warehouse.backfill import backfill
 from tillhouse.warehouse.dimensions import override_regions
-from tillhouse.warehouse.load import LOAD_AUDIT, load_from_staging, read_warehouse, register_views
+from tillhouse.warehouse.facts import register_sales_view
+from tillhouse.warehouse.load import LOAD_AUDIT, LOAD_LOG, load_from_staging, read_warehouse
 
 _log = logging.getLogger("tillhouse")
 
@@ -90,7 +91,12 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Query the warehouse tables by name with Spark SQL."""
-    register_views(read_warehouse(spark, options.warehouse))
+    warehouse = read_warehouse(spark, options.warehouse)
+    warehouse.register_views([*WAREHOUSE_TABLES, LOAD_LOG, LOAD_AUDIT])
+    if options.staging:
+        staging = read_staging(spark, options.staging)
+        staging.register_views(STAGING_TABLES.values())
+        register_sales_view(staged_extract(staging))
     _deliver(spark.sql(options.statement), options)
 
 
@@ -128,6 +134,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--every", help="keep running, with a batch this often, as in '1 minute'")
     sql = command("sql", _sql, "warehouse")
     sql.add_argument("statement")
+    sql.add_argument("--staging", help="also offer these stg_ tables and transformed_sales")
     for query in (sql, command("plan", _plan, "data_dir", of=available_plans())):
         query.add_argument("--output", help="write the whole result to this new Parquet folder")
         query.add_argument("--show", type=int, default=20, help="rows to print otherwise")

@@ -29,7 +29,7 @@ def forecast_daily_sales(mart: Mart, horizon: int = HORIZON_DAYS) -> Evaluated:
     The baseline repeats the mean of the two horizons before. It also stands in for the model if
     there are too few days to learn from.
     """
-    days = with_age(daily_revenue(mart), "full_date").selectExpr(
+    days = with_age(daily_revenue(mart, min_days=3 * horizon), "full_date").selectExpr(
         "*", f"if(age >= {horizon} AND revenue > 0, ln(revenue), NULL) AS label"
     )
     history = days.selectExpr(

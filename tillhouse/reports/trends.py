@@ -17,11 +17,17 @@ from tillhouse.sources.extract import Extract
 from tillhouse.warehouse.mart import ExtractMart, Mart, totals
 
 
-def daily_revenue(mart: Mart) -> DataFrame:
-    """full_date and revenue of every calendar day from the first sale to the last."""
-    next_sale = F.lead("order_date").over(Window.orderBy("order_date"))
-    spans = mart.day_totals().withColumn("until", F.coalesce(next_sale - 1, "order_date"))
-    days = spans.withColumn("full_date", F.explode(F.sequence("order_date", "until")))
+def daily_revenue(mart: Mart, min_days: int = 1) -> DataFrame:
+    """full_date and revenue of every calendar day from the first sale to the last.
+
+    If those are fewer than `min_days`, the series starts earlier.
+    """
+    by_date = Window.orderBy("order_date")
+    last_sale = F.max("order_date").over(Window.partitionBy())
+    start = F.least("order_date", last_sale - (min_days - 1))
+    since = F.coalesce(F.lag("order_date").over(by_date) + 1, start)
+    spans = mart.day_totals().withColumn("since", since)
+    days = spans.withColumn("full_date", F.explode(F.sequence("since", "order_date")))
     revenue = money_or_zero(F.expr("if(full_date = order_date, amount, NULL)"))
     return days.select("full_date", revenue.alias("revenue"))
 

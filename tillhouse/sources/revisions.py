@@ -33,7 +33,7 @@ class RevisedTable:
         """The current row of every key."""
         if release.is_empty(self._revisions):
             return release.read(self.table)
-        latest = latest_per_key(release.read(self._revisions), self.table.key, ["release_no"])
+        latest = latest_per_key(release.read(self._revisions), self.table.key, ["sequence"])
         return upsert(release.read(self.table), latest, self.table.key)
 
     def matching(self, release: Release, rows: DataFrame) -> DataFrame:
@@ -47,7 +47,8 @@ class RevisedTable:
         if draft.row_count(self.table) < REWRITE_BELOW_ROWS:
             self._rewrite(draft, upsert(self.read(draft), rows, self.table.key))
             return
-        draft.append(self._revisions, rows.withColumn("release_no", F.lit(draft.number)))
+        sequence = F.lit(draft.row_count(self._revisions))
+        draft.append(self._revisions, rows.withColumn("sequence", sequence))
         if draft.row_count(self._revisions) > _FOLD_SHARE * draft.row_count(self.table):
             self._rewrite(draft, self.read(draft))
 
@@ -60,7 +61,7 @@ class RevisedTable:
 
     @property
     def _revisions(self) -> Table:
-        types = {**self.table.types, "release_no": "int"}
+        types = {**self.table.types, "sequence": "bigint"}
         return Table(f"{self.table.name}_revisions", types, key=self.table.key)
 
     def _rewrite(self, draft: Draft, rows: DataFrame) -> None:

@@ -11,7 +11,7 @@ see the work of a job that failed or is still running. Nothing is overwritten or
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 from urllib.parse import quote
@@ -66,6 +66,11 @@ class Release:
         """The table's rows. A table that was never written is empty and has its declared types."""
         return self._read_files(table, self.files.get(table.name, {}))
 
+    def register_views(self, tables: Iterable[Table]) -> None:
+        """Make tables available to Spark SQL under their names, as they are in this release."""
+        for table in tables:
+            self.read(table).createOrReplaceTempView(table.name)
+
     def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
         """The part of the table that can share a key with `rows`."""
         if self.is_empty(table) or table.small:
@@ -107,9 +112,11 @@ class Draft(Release):
         rows = rows.select(*table.columns)
         if table.small:
             self.replace(table, self.read(table).unionByName(rows))
-        else:
-            self._write(table, rows.sortWithinPartitions(*table.key) if table.key else rows)
-            self._pack_small_files(table)
+            return
+        if table.key and not table.clustered:
+            rows = rows.sortWithinPartitions(*table.key)
+        self._write(table, _arranged(table, rows))
+        self._pack_small_files(table)
 
     def merge(self, table: Table, changes: DataFrame, combine: Combine = upsert) -> None:
         """Store `combine(stored, changes, key)`, rewriting only the files with a changed key.

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import empty_frame
 from tillhouse.operators.merge import changed_rows, insert_if_absent, surrogate_keys, upsert
 from tillhouse.schemas import Table
 from tillhouse.scratch import materialize_measured
@@ -49,6 +50,9 @@ def upsert_changed(
         inserted=F.expr("count_if(action = 'inserted')"),
         updated=F.expr("count_if(action = 'updated')"),
     )
-    if seen["inserted"] or seen["updated"]:
-        draft.merge(table, changed.drop("action"), combine)
+    changed = changed.drop("action")
+    if seen["updated"]:
+        draft.merge(table, changed, combine)
+    elif seen["inserted"]:
+        draft.append(table, combine(empty_frame(draft.spark, table.types), changed, table.key))
     return Changes(**seen)

@@ -173,9 +173,3 @@ def read_warehouse(spark: SparkSession, root: str) -> Release:
     if "load_no" not in warehouse.notes:
         raise FileNotFoundError(f"no warehouse is published under {root}")
     return warehouse
-
-
-def register_views(warehouse: Release) -> None:
-    """Make the tables of one release, its log and its audits available to SQL by name."""
-    for table in (*WAREHOUSE_TABLES, LOAD_LOG, LOAD_AUDIT):
-        warehouse.read(table).createOrReplaceTempView(table.name)
