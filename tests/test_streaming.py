@@ -84,6 +84,13 @@ def test_a_crashed_batch_is_imported_exactly_once(spark, tmp_path, root, monkeyp
     assert rows(stored.read(QUARANTINE), "line_no", "reason") == [(4, "bad_value")]
 
 
+def test_tables_refuse_a_checkpoint_that_did_not_build_them(deliver, root, tmp_path):
+    writer = landing.land_feed(deliver(ORDER_FEED, rough_shop.tables()["order_feed"]), root)
+    catch_up(writer)
+    with pytest.raises(StreamingQueryException, match="not built with this checkpoint"):
+        catch_up(writer.option("checkpointLocation", str(tmp_path / "another")))
+
+
 def test_unusable_events_are_quarantined_once(spark, deliver, root):
     shop = rough_shop.tables()
     events, known = shop["order_feed"], {product[0] for product in shop["next_products"]}

@@ -15,35 +15,12 @@ from tillhouse.ingest.staging import consolidate_order_lines
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.merge import latest_per_key, paired, upsert
 from tillhouse.operators.running import greatest_before
-from tillhouse.schemas import CUSTOMERS, EVENT_ORDER, LINE_KEY, ORDERS, PRODUCTS, WIDE_MONEY, Table
+from tillhouse.schemas import CUSTOMERS, EVENT_ORDER, LINE_KEY, ORDERS, PRODUCTS, Table
 from tillhouse.sources.extract import Extract
+from tillhouse.warehouse.facts import load_totals
 from tillhouse.warehouse.mart import ExtractMart, Mart
 
 
-def load_totals(amounts: DataFrame, dates: DataFrame, staged: Extract) -> DataFrame:
-    """One row of sanity figures, from a column of all fact amounts and one of all order dates.
-
-    A `difference` between fact and staged revenue is no error: facts outlive their source rows,
-    and lines without a dated order never become facts.
-    """
-    sold = staged.order_items.groupBy("product_id").agg(F.expr("sum(quantity) AS units"))
-    parts = union_all(
-        [
-            amounts.toDF("amount").selectExpr("count(*) AS fact_rows", "sum(amount) AS facts"),
-            sold.join(staged.prices, "product_id").selectExpr("sum(units * price) AS staged"),
-            dates.toDF("day").selectExpr("min(day) AS min_date", "max(day) AS max_date"),
-        ]
-    )
-    return parts.selectExpr(
-        "max(fact_rows) AS fact_rows",
-        f"CAST(max(facts) AS {WIDE_MONEY}) AS fact_total",
-        f"CAST(max(staged) AS {WIDE_MONEY}) AS staging_total",
-        f"CAST(max(facts) - max(staged) AS {WIDE_MONEY}) AS difference",
-        "max(min_date) AS min_date",
-        "max(max_date) AS max_date",
-    )
-
-
 def totals_after_each_load(extracts: Sequence[Extract]) -> DataFrame:
     """The `load_totals` that loading these extracts in turn into an empty warehouse would give."""
     audits, facts = [], None

@@ -10,10 +10,11 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Have Spark split the join partition of a best seller, a house account or a wholesale order. By
-# default it does not when the next step could reuse the partitioning, nor below 256 MB, which is
-# some thirty million of these narrow rows.
+# Order lines compress to a few bytes each, so Spark's default sizes stand for very many rows.
 _RUNTIME_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "512KB",
+    # Split the join partition of a best seller, a house account or a wholesale order, even when
+    # the next step could have reused the partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",

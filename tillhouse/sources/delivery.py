@@ -33,9 +33,9 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     return number_lines(_located(spark.read.text(folder, recursiveFileLookup=True)))
 
 
-def stream_csv_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+def stream_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of files as they land in a folder. Pass each batch to `number_lines`."""
-    return _located(spark.readStream.options(**options).text(folder, recursiveFileLookup=True))
+    return _located(spark.readStream.text(folder, recursiveFileLookup=True))
 
 
 def number_lines(located: DataFrame) -> DataFrame:

@@ -12,9 +12,9 @@ from tillhouse.schemas import Table
 from tillhouse.scratch import scratch_folder
 
 
-def stream_table(spark: SparkSession, folder: str, table: Table, **options: str) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The Parquet files that land in a folder, read with the table's declared schema."""
-    return spark.readStream.schema(table.ddl).options(**options).parquet(folder)
+    return spark.readStream.schema(table.ddl).parquet(folder)
 
 
 def replay_table(archive: DataFrame, table: Table, arrival: str) -> Iterator[DataFrame]:

@@ -30,6 +30,10 @@ def publishing_writer(
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         draft = open_draft(batch.sparkSession, root)
+        # A new checkpoint numbers its batches from 0 again, and they would pass for repeats.
+        query_id = draft.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if draft.notes.setdefault("query_id", query_id) != query_id:
+            raise RuntimeError(f"the tables under {root} were not built with this checkpoint")
         if batch_id > draft.notes.get("batch_id", -1):
             with scratch_scope(draft.spark):
                 apply_batch(batch, draft)

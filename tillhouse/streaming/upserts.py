@@ -75,9 +75,8 @@ def upsert_facts(
             draft.append(EVENT_QUARANTINE, draft.absent(EVENT_QUARANTINE, unusable).distinct())
 
         def merge() -> None:
-            # Only recently changed facts can be newer than an event, so most files are skipped.
-            is_recent = F.col("event_time") >= priced.agg(F.min("event_time")).scalar()
-            rivals = LIVE_FACTS.matching(draft, priced).where(is_recent)
+            # Only a fact from the feed can be newer than an event. Parquet skips the others.
+            rivals = LIVE_FACTS.matching(draft, priced).where("event_id IS NOT NULL")
             LIVE_FACTS.upsert(draft, newer_facts(priced, rivals).select(*LINE_KEY, "new.*"))
 
         in_parallel(draft.spark, quarantine, merge)

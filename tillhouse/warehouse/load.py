@@ -18,7 +18,6 @@ from tillhouse.operators.constraints import (
     table_violations,
 )
 from tillhouse.operators.frames import literal_frame
-from tillhouse.quality.audits import load_totals
 from tillhouse.schemas import (
     DIM_DATE,
     DIMENSIONS,
@@ -156,7 +155,8 @@ class WarehouseLoad:
     def _audit(self, load_no: int) -> DataFrame:
         amounts = self._draft.read(FACT_SALES).select("total_amount")
         dates = self._draft.read(DIM_DATE).select("full_date")
-        return load_totals(amounts, dates, self._extract).withColumn("load_no", F.lit(load_no))
+        totals = facts.load_totals(amounts, dates, self._extract)
+        return totals.withColumn("load_no", F.lit(load_no))
 
 
 def load_from_staging(spark: SparkSession, staging_root: str, warehouse_root: str) -> Release:
