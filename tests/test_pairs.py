@@ -12,6 +12,7 @@ from tests.support import frame, rows
 from tillhouse.operators import pairs
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.components import connected_groups
+from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.pagerank import basket_pagerank
 from tillhouse.operators.pairs import Threshold
 
@@ -106,6 +107,27 @@ def test_a_basket_with_billions_of_pairs_is_affordable(spark):
     assert basket_pagerank(stored).count() == size
 
 
+def test_frequent_sets_of_every_size_are_found(baskets, stored):
+    held, expected = [set(items) for items in baskets], []
+    items = sorted(set().union(*held))
+    pending = [[item] for item in items]
+    while pending:
+        itemset = pending.pop()
+        if (together := sum(basket.issuperset(itemset) for basket in held)) >= 4:
+            pending += [[*itemset, item] for item in items if item > itemset[-1]]
+            expected += [(itemset, together)] if len(itemset) > 1 else []
+
+    assert max(len(itemset) for itemset, _ in expected) >= 4
+    assert rows(frequent_itemsets(stored, 4)) == sorted(expected)
+
+
+def test_frequent_sets_survive_a_basket_of_thousands_of_frequent_items(spark):
+    triples = [[n, n + 1, n + 2] for n in range(0, 3000, 3)]
+    stored = Baskets(members_of(spark, [*triples * 4, range(3000)]))
+    parts = [list(pair) for triple in triples for pair in combinations(triple, 2)]
+    assert rows(frequent_itemsets(stored, 5)) == [(found, 5) for found in sorted(triples + parts)]
+
+
 def test_pagerank_is_within_its_tolerance_of_the_solved_system(baskets, stored):
     links = count_pairs(baskets)
     items = sorted({item for pair in links for item in pair})

@@ -18,10 +18,10 @@ from tillhouse.scratch import materialize
 from tillhouse.session import in_parallel
 from tillhouse.warehouse.mart import Mart
 
-# A companion is in at least three baskets with a product, and beside it in at least a fiftieth
+# A companion is in at least three baskets with a product, and beside it in at least a twentieth
 # more of its baskets than elsewhere.
 _COMPANION_BASKETS = Threshold(3)
-_COMPANION_UPLIFT = 0.02
+_COMPANION_UPLIFT = 0.05
 # Imagined extra baskets and purchases that temper the evidence of short histories.
 _PRIOR_BASKETS = 5
 _PRIOR_PURCHASES = 3

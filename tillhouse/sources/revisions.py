@@ -38,6 +38,8 @@ class RevisedTable:
 
     def matching(self, release: Release, rows: DataFrame) -> DataFrame:
         """The current rows of the keys in `rows`."""
+        if release.is_empty(self.table):
+            return self.read(release)
         key = list(self.table.key)
         near = self.read(release).where(within_range_of(rows, key[0]))
         return near.join(rows.select(*key), key, "left_semi")

@@ -30,7 +30,7 @@ Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 # A stream appends small files for ever, so now and then they are packed into large ones.
 MAX_SMALL_FILES = 100
-_SMALL_FILE_BYTES = 16 << 20
+_SMALL_FILE_BYTES = 4 << 20
 _PACKED_FILE_BYTES = 128 << 20
 
 

@@ -90,6 +90,9 @@ def refresh_monthly_product_sales(facts: DataFrame, root: str) -> Release:
     The facts counted so far are published with it, so applying a load twice changes nothing.
     """
     draft = open_draft(facts.sparkSession, root)
-    both = paired(_COUNTED_FACTS.read(draft), facts.select(*FACTS.columns), LINE_KEY, "right")
+    facts = facts.select(*FACTS.columns)
+    if not draft.is_empty(FACTS):
+        facts = materialize(facts)
+    both = paired(_COUNTED_FACTS.matching(draft, facts), facts, LINE_KEY, "right")
     MONTHLY_PRODUCT_SALES.upsert_facts(draft, _COUNTED_FACTS, both.where("NOT old <=> new"))
     return draft.publish()
