@@ -124,6 +124,11 @@ def test_publishing_again_removes_nothing(spark, root):
     assert earlier_files < set(Path(root).rglob("*"))
 
 
+def test_a_location_that_reads_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        open_draft(spark, str(tmp_path / "shop[1]"))
+
+
 def test_scratch_lies_in_the_configured_checkpoint_folder(spark, tmp_path):
     session = Mock(sparkContext=spark.sparkContext, conf={"spark.checkpoint.dir": str(tmp_path)})
     assert scratch_folder(session, "step").startswith(f"{tmp_path}/")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.models.evaluation import Evaluated, evaluate, feature_vector, with_age
+from tillhouse.operators.frames import union_all
 from tillhouse.reports.customers import purchase_history
 from tillhouse.scratch import materialize_measured
 from tillhouse.warehouse.mart import Mart
@@ -18,13 +19,15 @@ _MIN_EXAMPLES_PER_OUTCOME = 10
 def predict_repeat_purchase(orders: DataFrame, horizon: int = 90) -> Evaluated:
     """The `probability` that a customer orders within `horizon` days, as of `horizon` days ago.
 
-    A logistic regression learns from the same question asked one horizon earlier, so it sees
-    nothing of the days it is scored on. The baseline ranks customers by `recency_days` alone.
+    A logistic regression learns from the same question asked one horizon earlier and, for the
+    season's sake, one year earlier. So it sees nothing of the days it is scored on. The baseline
+    ranks customers by `recency_days` alone.
     """
     known = orders.where("order_date IS NOT NULL AND customer_id IS NOT NULL")
     visits = with_age(known.select("customer_id", "order_date"), "order_date")
+    days_earlier = sorted({horizon, max(horizon, 365)})
     training, seen = materialize_measured(
-        _habits(visits, 2 * horizon, horizon),
+        union_all(_habits(visits, horizon + days, horizon) for days in days_earlier),
         returned=F.count_if("bought_again"),
         stayed_away=F.expr("count_if(NOT bought_again)"),
     )

@@ -6,11 +6,15 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_GLOB_CHARACTERS = frozenset("*?[]{}")
+
 
 class FileSystem:
     """The file system that holds `location`, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
+        if _GLOB_CHARACTERS.intersection(location):
+            raise ValueError(f"Spark would read {location} as a pattern and miss its files")
         context = spark.sparkContext
         self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
