@@ -19,7 +19,7 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     `nodes` has one column of distinct ids and `links` two columns of such ids.
     """
     (node,) = nodes.columns
-    members = _stars(links).selectExpr(f"high AS {node}", "low AS group_id")
+    members = links_to_lowest(links).selectExpr(f"high AS {node}", "low AS group_id")
     sizes = members.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
     linked = join_summary(members, sizes, "group_id").unionByName(
         sizes.withColumn(node, F.col("group_id"))
@@ -29,7 +29,7 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _stars(links: DataFrame) -> DataFrame:
+def links_to_lowest(links: DataFrame) -> DataFrame:
     """Rewire the links until each goes from a node (`high`) to the lowest of its group (`low`)."""
     pending = (
         links.toDF("a", "b")
