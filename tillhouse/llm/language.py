@@ -130,6 +130,12 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     return annotate(docs, lambda texts: shared.value.describe(texts), schema)
 
 
+def drop_rejected(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
+    """The rows that `identify_languages` does not reject, with the columns that they came with."""
+    judged = identify_languages(docs.selectExpr("struct(*) AS doc", "text"), identifier)
+    return judged.where("NOT rejected").select("doc.*")
+
+
 def _entropies(models: KneserNeyModels, symbols: Sequences) -> tuple[np.ndarray, np.ndarray]:
     """Nats per character under each language, and the number of characters."""
     return -models.log_likelihoods(symbols) / symbols.lengths.clip(1)[:, None], symbols.lengths

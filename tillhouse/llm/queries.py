@@ -6,11 +6,25 @@ learn only from documents that are not held out, so their results show how well
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import language, quality, toxicity, urls
+from tillhouse.llm import (
+    decontamination,
+    embeddings,
+    jaccard,
+    language,
+    maxent,
+    packing,
+    pii,
+    quality,
+    toxicity,
+    urls,
+)
 from tillhouse.llm.frames import store
+from tillhouse.llm.pii_examples import made_up_examples
 from tillhouse.session import tune
 
 URL_RULES = (
@@ -31,6 +45,11 @@ def held_out(folds: int = 4, fold: int = 2) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds == fold).alias("held_out")
 
 
+def tokenizer_file(folder: str | None = None) -> str:
+    """The vocabulary for packing, in `folder` or else the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page: by the rules, else by trees trained on weak labels."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
@@ -61,3 +80,60 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", held_out(), "text")
     labels = read_table(spark, data_dir, "labels").where(~held_out())
     return toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs, labels)).drop("text")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in windows of 4096 tokens, with a checksum of its ids."""
+    pieces = packing.pack(read_table(spark, data_dir, "documents"), tokenizer_file())
+    return pieces.selectExpr(
+        "doc_id",
+        "start",
+        "length",
+        "crc32(token_ids) AS ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "source",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log-probability of every document under the maximum-entropy model and a unigram one."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", held_out(5, 1), "text")
+    return maxent.score_texts(docs, maxent.fit_maxent_model(docs.where("NOT held_out")))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the counts and a digest of its base spans, and a list of all its spans."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = pii.find_pii(docs, pii.fit_pii_model(made_up_examples(spark)))
+
+    def listed(spans: str) -> str:
+        rank = f"array_position(array{pii.KINDS}, s.kind)"
+        ordered = f"sort_array(transform({spans}, s -> struct({rank} AS rank, s AS s))).s"
+        return f"array_join(transform({ordered}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    counts = [
+        f"bigint(size(filter(pii, s -> s.is_base AND s.kind = '{kind}'))) AS n_{kind}"
+        for kind in pii.BASE_KINDS
+    ]
+    digest = f"sha2({listed('filter(pii, s -> s.is_base)')}, 256) AS base_sha256"
+    return found.selectExpr("doc_id", *counts, digest, f"{listed('pii')} AS spans")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of links at a cosine of 0.95, its class, and whether it is the one kept."""
+    return embeddings.link_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row for each benchmark item in each document, with its edit distance and its place."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    marked = decontamination.mark_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    return marked.select("doc_id", F.inline("leaks"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class under a Jaccard similarity of 0.75 on shingles of five words."""
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard.similarity_classes(jaccard.index_documents(docs))
