@@ -149,9 +149,8 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
 
 def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     """Put a tag such as `[EMAIL]` in place of each span in `text`, and change nothing else."""
-    found = find_pii(docs.selectExpr("struct(*) AS doc", "text"), model)
-    redacted = with_fields(found, F.struct(F.expr(replace_spans("text", "pii"))), ["redacted"])
-    return redacted.select(F.col("doc").withField("text", F.col("redacted")).alias("doc")).select("doc.*")
+    redacted = let("pii", _spans("text", model), replace_spans("text", "pii"))
+    return docs.withColumn("text", F.expr(redacted))
 
 
 def _hinted(text: str, kind: str, spans: str) -> str:

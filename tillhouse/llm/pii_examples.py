@@ -54,7 +54,7 @@ _TEMPLATES = (
 
 # What may stand before the lead-in, and after the value.
 _OPENINGS = ("", "Thanks. ", "and then the ", "Note 3: ", "as we said before, ")
-_ENDINGS = ("", ".", ", and so on", " for now", '"', ")", "\nNext", "!!")
+_ENDINGS = ("", ".", ", and so on", " for now", '"', ")", "\nNext", "!!", " 12.5 kg", " 310.4.77")
 
 
 def made_up_examples(spark: SparkSession, count: int = 6_000) -> DataFrame:
