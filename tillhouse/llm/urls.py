@@ -18,6 +18,7 @@ from tillhouse.llm.frames import ascii_lower, sample_rows, store
 # Words that mark the hosts of gambling, adult, pharmacy and advertising sites.
 SPAM_WORDS = ("ads", "adult", "bet", "bets", "casino", "pills", "poker", "porn", "spam", "xxx")
 
+_LEAST_SUFFIX_URLS = 10
 _URL_PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 
 
@@ -167,10 +168,10 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return found
 
 
-def _suffix_statistics(examples: DataFrame, limit: int, smoothing: int = 20) -> DataFrame:
+def _suffix_statistics(examples: DataFrame, limit: int) -> DataFrame:
     """For each suffix, its URLs and how far its share of blocked ones exceeds the usual share.
 
-    Smoothing pulls rare suffixes to zero, so that they do not give away their own labels.
+    A rare suffix is treated as unseen, since it would give away the labels of its own URLs.
     """
     usual = examples.agg(F.avg(F.col("blocked").cast("double"))).first()[0] or 0.0
     suffixes = ", ".join(f"xxhash64({suffix})" for suffix in _SUFFIXES.values())
@@ -179,10 +180,8 @@ def _suffix_statistics(examples: DataFrame, limit: int, smoothing: int = 20) ->
         _parsed(examples)
         .selectExpr(f"explode(array({suffixes})) AS suffix", "blocked")
         .groupBy("suffix")
-        .agg(
-            urls.alias("urls"),
-            ((F.count_if("blocked") - usual * urls) / (urls + smoothing)).alias("lift"),
-        )
+        .agg(urls.alias("urls"), (F.count_if("blocked") / urls - usual).alias("lift"))
+        .where(F.col("urls") >= _LEAST_SUFFIX_URLS)
         .orderBy(F.desc("urls"), "suffix")
         .limit(limit)
     )
