@@ -9,6 +9,7 @@ and still come to lie within any occurrence.
 
 from __future__ import annotations
 
+import math
 import random
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
@@ -49,12 +50,13 @@ class WindowIndex:
         self.hasher = WalkHasher.create(window, _walks_needed(items, window, self.stride, recall))
 
         words = _words_of(item.words for item in items)
-        self._item_of, starts = _windows(words, window, 1)
+        item_of, starts = _windows(words, window, 1)
         keys = self.hasher.keys(words.values, starts).ravel()
-        order = np.argsort(keys)
-        distinct, firsts = np.unique(keys[order], return_index=True)
+        distinct, bucket_of = np.unique(keys, return_inverse=True)
+        filed = np.unique(bucket_of * len(items) + np.resize(item_of, len(keys)))
+        buckets, members = np.divmod(filed, len(items))
         self._buckets = SortedHashes(distinct)
-        self._members = Sequences((order % len(starts)).astype(np.int32), np.append(firsts, len(keys)))
+        self._members = Sequences.of_lengths(members.astype(np.int32), np.bincount(buckets))
         # Almost no key of a document is in the index, and its leading bits mostly tell so.
         self._shift = 64 - min(len(distinct).bit_length() + 5, 26)
         self._occupied = np.zeros(1 << 64 - self._shift, bool)
@@ -70,7 +72,7 @@ class WindowIndex:
         for key, bucket in zip(likely[buckets >= 0].tolist(), buckets[buckets >= 0].tolist()):
             window = key % len(starts)
             text = int(text_of[window])
-            for item in set(self._item_of[self._members[bucket]].tolist()):
+            for item in self._members[bucket].tolist():
                 found[text, item].add(int(starts[window] - texts.offsets[text]))
         return found
 
@@ -158,7 +160,7 @@ def _index_by_class(items: Sequence[Item], recall: float) -> list[WindowIndex]:
 def _walks_needed(items: Sequence[Item], window: int, stride: int, recall: float) -> int:
     """Plant items with their most edits in random text, and count the walks that find enough."""
     chance = random.Random(0)
-    tried = chance.choices(items, k=_TRIALS)
+    tried = [_excerpt(item, 3 * window) for item in chance.choices(items, k=_TRIALS)]
     originals = _words_of(item.words for item in tried)
     planted = _words_of(_edited(item, window, chance) for item in tried)
     walks = 16
@@ -174,6 +176,12 @@ def _walks_needed(items: Sequence[Item], window: int, stride: int, recall: float
     raise ValueError(f"{_MAX_WALKS} walks do not reach a recall of {recall}; allow fewer edits")
 
 
+def _excerpt(item: Item, words: int) -> Item:
+    """A stand-in for a long item in trials. It has fewer windows, and so is harder to find."""
+    share = min(words / len(item.words), 1)
+    return Item(item.item_id, item.words[:words], math.ceil(item.max_edits * share))
+
+
 def _edited(item: Item, margin: int, chance: random.Random) -> list[int]:
     def noise(count: int) -> list[int]:
         return [chance.getrandbits(64) for _ in range(count)]
