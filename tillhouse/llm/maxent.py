@@ -180,10 +180,9 @@ def score_texts(docs: DataFrame, model: MaxentModel) -> DataFrame:
         gains = tokens.sum(np.log10(1 + counts / PSEUDO_COUNT))
         return [tokens.lengths, tokens.sum(logs) / np.log(10), gains, tokens.where(counts == 0).to_arrow()]
 
+    # The other columns wait in a struct, where no working column can clash with them.
+    rows = docs.selectExpr("struct(0 AS text, * EXCEPT (text)) AS doc", "text")
     # Both scores take a token for unknown at first, and add a gain for its count.
-    rows = docs.withColumn("text", F.col("text").cast("string")).selectExpr(
-        "struct(0 AS text, * EXCEPT (text)) AS doc", "text"
-    )
     partial = annotate(rows, describe, "n long, context double, gain double, rare array<long>")
     partial = store(partial.drop("text").withColumn("row", F.monotonically_increasing_id()))
     joined = (

@@ -7,6 +7,7 @@ learn only from documents that are not held out, so their results show how well
 from __future__ import annotations
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from tillhouse.llm.frames import store
 from tillhouse.llm.pii_examples import made_up_examples
 from tillhouse.session import tune
 
+NEAR_DUPLICATES_SQL = files(__package__).joinpath("near_duplicates.sql").read_text("utf-8")
+
 URL_RULES = (
     urls.Rule("allow", "com", "/"),
     urls.Rule("block", "example.com", "/en/"),
