@@ -196,7 +196,8 @@ def _postings(members: DataFrame) -> DataFrame:
     return (
         groups.agg(F.min("doc_id").alias("first"))
         .selectExpr("*", "posexplode(prefix) AS (place, shingle)")
-        .selectExpr("shingle", "group", "size", "size - own - place AS reach", "rarest", "first")
+        .withColumn("reach", F.expr("size - own - place"))
+        .drop("prefix", "place")
     )
 
 
@@ -207,16 +208,16 @@ def _passing(postings: DataFrame, others: DataFrame, percent: int) -> DataFrame:
 
 
 def _pairs_with_leaders(index: PrefixIndex) -> DataFrame:
-    """Each member with the first of its group, and that one with the leaders of its shingles.
+    """Each member with the first of its own group, and of the groups that lead its shingles.
 
     A shingle's leader is the group with the least that is rarer: among near copies, the original.
     """
-    merit = F.expr("struct(reach / size AS share, rarest, first, size, reach)")
+    merit = F.expr("struct(reach / size AS share, -own AS commonness, rarest, first, size, reach)")
     leaders = index.postings.groupBy("shingle").agg(F.max(merit).alias("leader"))
     led = _passing(index.postings, store(leaders.select("shingle", "leader.*")), index.percent)
-    firsts = index.members.groupBy("group").agg(F.min("doc_id").alias("other_id"))
-    grouped = join_summary(index.members, firsts, "group").select("doc_id", "other_id")
-    return grouped.union(led.select("a.first", "b.first")).where("doc_id != other_id").distinct()
+    partners = led.select("a.group", "b.first").union(index.postings.select("group", "first"))
+    pairs = join_summary(index.members, partners.distinct(), "group").where("doc_id != first")
+    return pairs.selectExpr("doc_id", "first AS other_id")
 
 
 def _groups_across_classes(index: PrefixIndex, classed: DataFrame) -> DataFrame:
@@ -226,7 +227,7 @@ def _groups_across_classes(index: PrefixIndex, classed: DataFrame) -> DataFrame:
     spares the join all the pairs within that class.
     """
     parts = classed.select("group.id", "group.class").distinct().toDF("group", "class")
-    postings = store(join_summary(index.postings, parts, "group").drop("rarest", "first"))
+    postings = store(join_summary(index.postings, parts, "group").drop("own", "rarest", "first"))
     largest = (
         postings.groupBy("shingle", "class")
         .count()
