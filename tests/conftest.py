@@ -6,6 +6,7 @@ from contextlib import ExitStack
 import pytest
 
 from tests import rough_shop
+from tests.event_log import EventLog
 from tillhouse.session import build_session
 
 
@@ -44,24 +45,35 @@ def many_tasks(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def event_log(spark, tmp_path):
+    return EventLog(spark, tmp_path / "event-log")
+
+
 @pytest.fixture
 def root(tmp_path):
     return str(tmp_path / "tables")
 
 
+def data_dir(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return data_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")

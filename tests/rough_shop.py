@@ -10,12 +10,19 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tillhouse.schemas import ORDER_FEED, PRODUCT_FEED, REGION_OVERRIDES, SOURCE_TABLES
+from tillhouse.schemas import (
+    CANCELLED_ORDERS,
+    ORDER_FEED,
+    PRODUCT_FEED,
+    REGION_OVERRIDES,
+    SOURCE_TABLES,
+)
 from tillhouse.sources.delivery import CSV_LINES
 
 INPUT_TABLES = {
     **{f"{prefix}_{table.name}": table for prefix in ("src", "next") for table in SOURCE_TABLES},
     **{table.name: table for table in (REGION_OVERRIDES, CSV_LINES, ORDER_FEED, PRODUCT_FEED)},
+    CANCELLED_ORDERS.name: CANCELLED_ORDERS,
 }
 
 _ARROW_TYPES = {
@@ -126,6 +133,7 @@ def tables(seed=7):
         "csv_lines": [(line_id, *line) for line_id, line in enumerate(lines)],
         "order_feed": _feed(pick, 400, lambda: _order_event(pick)),
         "product_feed": _feed(pick, 80, lambda: _product(pick, _popular_product(pick))),
+        "cancelled_orders": [_order(pick, pick.randrange(90, 220))[::2] for _ in range(40)],
     }
 
 

@@ -39,6 +39,13 @@ def run_sql(data_dir, statement):
         return [column[0] for column in cursor.description], cursor.fetchall()
 
 
+def sql_types(data_dir, statement):
+    """The names and types of a statement's columns, as Spark spells them."""
+    spelling = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
+    _, columns = run_sql(data_dir, f"DESCRIBE {statement}")
+    return [(name, spelling.get(kind.lower(), kind.lower())) for name, kind, *_ in columns]
+
+
 def ask(data_dir, query):
     """The rows of a DuckDB query that may use the plans' shared relations."""
     return run_sql(data_dir, with_shared_relations(query))[1]

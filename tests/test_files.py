@@ -4,16 +4,24 @@ import csv
 import shutil
 from collections import Counter
 from datetime import date
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
 
 from tests.support import assert_same_rows, frame, in_fixed_order, rows, run_sql
 from tillhouse.cli import main
-from tillhouse.ingest.csv_import import import_delivery, quarantine_of, screen_lines
+from tillhouse.end_to_end import run_csv_folder
+from tillhouse.ingest.csv_import import (
+    FILE_QUARANTINE,
+    import_delivery,
+    quarantine_of,
+    screen_lines,
+)
+from tillhouse.plans.ingest import warehouse_refresh_run
 from tillhouse.plans.sql import statement
 from tillhouse.reports.export import REPORTS, exported_figures, read_report
-from tillhouse.schemas import CUSTOMERS, ORDERS
+from tillhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.sources.delivery import CSV_LINES, read_csv_folder
 from tillhouse.sources.extract import read_table
 from tillhouse.sources.store import read_release
@@ -31,8 +39,7 @@ DELIVERY = {
 
 
 def read_records(export, name):
-    (path,) = export.paths(name)
-    with open(path, newline="", encoding="utf-8") as file:
+    with open(f"{export.root}/{name}.csv", newline="", encoding="utf-8") as file:
         return list(csv.reader(file))
 
 
@@ -120,6 +127,69 @@ def test_whole_job_gives_the_same_files_when_run_again(spark, csv_folder, root):
     assert run() == first
 
 
+def test_odd_files_are_imported_or_quarantined_and_a_huge_line_is_loaded(spark, csv_folder, root):
+    # More made-up files: two with unusual names, and three that cannot be read by position.
+    more = {
+        "Customers.csv": "Customer_ID, Name, Email\n2,Bo,\n",
+        "2025_products.csv": "product_id,name,price\n3,Rack,5000\n",
+        "order_items_2.csv": "order_id,product_id,quantity\n1,3,2000000000\n1,3,2000000000\n",
+        "order_items_swapped.csv": "order_id,quantity,product_id\n1,2,1\n",
+        "order_items_headless.csv": "1,1,7\n1,2,7\n",
+        "lines.csv": "order_id,product_id,quantity\n1,1,7\n",
+    }
+    for name, text in more.items():
+        Path(csv_folder, name).write_text(text)
+
+    run = run_csv_folder(spark, csv_folder, root, date(2025, 1, 31))
+
+    assert (run.sources.row_count(CUSTOMERS), run.sources.row_count(PRODUCTS)) == (2, 3)
+    assert rows(run.sources.read(FILE_QUARANTINE).groupBy("file_name", "reason").count()) == [
+        ("lines.csv", "unknown_file", 2),
+        ("notes.txt", "unknown_file", 2),
+        ("order_items_headless.csv", "bad_header", 2),
+        ("order_items_swapped.csv", "bad_header", 2),
+    ]
+    may = ["2024", "5", "20000000000031.50", "4000000003"]
+    assert read_records(run.reports, "monthly_sales")[1] == may
+
+
+def test_each_refresh_replaces_the_reports_by_those_of_all_that_is_stored(spark, rough_dir):
+    expected, all_products = [], "(SELECT *, product_name AS name FROM merged_products)"
+    for name, report in REPORTS.items():
+        shared, marker, first = statement(name).partition(")\nSELECT * FROM (")
+        merged = first.replace("first_", "merged_").replace("src_products", all_products)
+        merged_shared = shared.replace("    FROM first_facts", "    FROM merged_facts")
+        for run_no, sql in enumerate([shared + marker + first, merged_shared + marker + merged], 1):
+            columns, records = run_sql(rough_dir, sql)
+            figure = columns.index(report.figure)
+            for row_no, record in enumerate(records, start=1):
+                label = "|".join("" if field is None else str(field) for field in record[:figure])
+                label = None if name == "avg_items_per_order" else label
+                expected.append((run_no, name, row_no, label, record[figure]))
+
+    assert rows(warehouse_refresh_run(spark, rough_dir)) == in_fixed_order(expected)
+
+
+def test_upkeep_runs_from_the_command_line(spark, rough_dir, tmp_path):
+    warehouse, output = str(tmp_path / "warehouse"), str(tmp_path / "output")
+    staging, notices = f"{warehouse}/_intake/staging", f"{rough_dir}/cancelled_orders.parquet"
+    for arguments in (
+        ["refresh", rough_dir, warehouse, output, "--prefix", "src_", "--enforce", "--hold-lines"],
+        ["cancel", warehouse, rough_dir, notices, "--prefix", "src_"],
+        ["retry", warehouse],
+        ["audit", warehouse, staging, f"{output}/audit"],
+        ["lookup", warehouse, "--dates", "1900-01-01", "2100-01-01", "--output", f"{output}/facts"],
+        ["train", "categories", staging, f"{output}/model"],
+    ):
+        assert main(arguments) == 0
+
+    stored, audit = (
+        read_release(spark, root).row_counts for root in (warehouse, f"{output}/audit")
+    )
+    assert spark.read.parquet(f"{output}/facts").count() == stored["fact_sales_by_date"] > 0
+    assert audit["mismatches"] == stored["withdrawn_facts"] > 0
+
+
 def test_exported_reports_are_verbatim_and_in_order(spark, rough_dir, warehouse_root, root):
     assert main(["export", warehouse_root, root]) == 0
     export, figures = read_release(spark, root), []
@@ -132,7 +202,7 @@ def test_exported_reports_are_verbatim_and_in_order(spark, rough_dir, warehouse_
         figure = columns.index(report.figure)
         figures += [(name, row_no, row[figure]) for row_no, row in enumerate(expected, start=1)]
 
-    assert rows(exported_figures(export)) == in_fixed_order(figures)
+    assert rows(exported_figures(export).drop("label")) == in_fixed_order(figures)
 
 
 def test_sql_and_plans_agree_from_the_command_line(spark, rough_dir, warehouse_root, tmp_path):
@@ -165,7 +235,7 @@ def test_streaming_jobs_run_from_the_command_line(spark, rough_dir, warehouse_ro
     assert main(["stream", job, str(inbox), output, "--warehouse", warehouse_root]) == 0
 
     stored = read_release(spark, output)
-    assert stored.notes["batch_id"] == 0
+    assert [progress["batch_id"] for progress in stored.notes["streams"].values()] == [0]
     assert any(stored.row_counts.values())
 
 

@@ -16,11 +16,9 @@ from tillhouse.schemas import (
     FACT_SALES,
     REGION_OVERRIDES,
 )
-from tillhouse.sources import revisions
 from tillhouse.sources.store import open_draft, read_release
 from tillhouse.warehouse import dimensions, facts
 from tillhouse.warehouse.backfill import backfill
-from tillhouse.warehouse.layouts import DateLayout, KeyLayout
 from tillhouse.warehouse.load import LOAD_AUDIT, LOAD_LOG, WarehouseLoad, load_from_staging
 from tillhouse.warehouse.mart import FACTS, WarehouseMart
 from tillhouse.warehouse.summaries import MONTHLY_PRODUCT_SALES, refresh_monthly_product_sales
@@ -95,10 +93,11 @@ def loaded(spark, tmp_path_factory):
     [
         ({"order_items": [(13, 2, 1)] * 2}, ("order_items", "primary_key")),
         ({"order_items": [(13, 2, 500_000_000)]}, ("fact_sales", "column_type")),
-        ({"customers": [(5, "A", None), (5, "B", None)]}, ("dim_customer", "primary_key")),
-        ({"orders": [(13, 1, MAY), (13, 2, MAY)]}, ("fact_sales", "primary_key")),
+        ({"customers": [(5, "A", None), (5, "B", None)]}, ("customers", "primary_key")),
+        ({"orders": [(13, 1, MAY), (13, 2, MAY)]}, ("orders", "primary_key")),
+        ({"products": LATER["products"] * 2}, ("products", "primary_key")),
     ],
-    ids=["repeated line", "amount overflows", "repeated customer", "repeated order"],
+    ids=["line", "amount overflows", "customer", "order", "product"],
 )
 def test_rejected_load_reports_offenders_and_publishes_nothing(spark, loaded, flaw, reported):
     with pytest.raises(ConstraintViolation) as raised:
@@ -108,6 +107,23 @@ def test_rejected_load_reports_offenders_and_publishes_nothing(spark, loaded, fl
     assert read_release(spark, loaded.root) == loaded
 
 
+@pytest.mark.parametrize(
+    "flaw",
+    [
+        {"customers": LATER["customers"] * 2},
+        {"products": LATER["products"] * 2},
+        {"orders": [(10, 1, MAY), (10, 1, LAST_YEAR)]},
+    ],
+    ids=["customer", "product", "order in two years"],
+)
+def test_a_repeated_source_key_stops_a_first_load_and_a_backfill(spark, root, flaw):
+    with pytest.raises(ConstraintViolation, match="primary_key"):
+        load(spark, root, LATER | flaw)
+    with pytest.raises(ConstraintViolation, match="primary_key"):
+        backfill(spark, extract(spark, **LATER | flaw), root)
+    assert read_release(spark, root).number == 0
+
+
 def test_restart_picks_up_after_the_dimensions(spark, root, tmp_path, monkeypatch):
     before = load(spark, root, FIRST)
     staging = refresh_staging(spark, extract(spark, **LATER), str(tmp_path / "staging")).root
@@ -154,9 +170,7 @@ def test_failed_refresh_leaves_all_of_staging(spark, root):
     assert rows(staged_extract(read_staging(spark, root)).customers) == FIRST["customers"]
 
 
-def test_summary_withdraws_replaced_facts(spark, root, monkeypatch):
-    monkeypatch.setattr(revisions, "REWRITE_BELOW_ROWS", 1)
-
+def test_summary_withdraws_replaced_facts(spark, root):
     def refresh(*values):
         return refresh_monthly_product_sales(frame(spark, FACTS.types, values), root)
 
@@ -167,19 +181,3 @@ def test_summary_withdraws_replaced_facts(spark, root, monkeypatch):
     figures = [(MAY, 7, 1, None, None), (JUNE, 7, 1, 6, 2), (JUNE, 8, 1, 9, 1)]
     assert rows(MONTHLY_PRODUCT_SALES.compare(before, after)) == [(*f, True) for f in figures]
     assert rows(MONTHLY_PRODUCT_SALES.compare(after, again)) == [(*f, False) for f in figures]
-
-
-def test_lookups_open_only_the_folders_they_need(spark, tmp_path):
-    values = [(n, n % 40, n % 7 or None, date(2024, n % 12 + 1, 15), 1, 1) for n in range(240)]
-    by_date = DateLayout(spark, str(tmp_path / "date"))
-    by_product = KeyLayout(spark, str(tmp_path / "product"), "product_id")
-    for layout in (by_date, by_product):
-        layout.write(frame(spark, FACTS.types, values))
-
-    for fetched, expected, folders in [
-        (by_date.between(MAY, JUNE), [fact for fact in values if fact[3].month == 5], 2),
-        (by_product.fetch([3]), [fact for fact in values if fact[1] == 3], 1),
-    ]:
-        assert sorted(fetched.collect()) == expected
-        scan = fetched._jdf.queryExecution().executedPlan().collectLeaves().head()
-        assert scan.metrics().apply("numPartitions").value() == folders

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.support import frame, rows
-from tillhouse.operators import pairs
+from tillhouse.operators import pairs, partners
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.components import connected_groups
 from tillhouse.operators.itemsets import frequent_itemsets
@@ -67,14 +67,14 @@ def test_frequent_pairs_are_complete_and_exact(baskets, stored, threshold):
 
 
 def test_top_partners_include_those_met_only_in_a_bulk_basket(baskets, stored):
-    partners = defaultdict(list)
+    met = defaultdict(list)
     for (a, b), together in count_pairs(baskets).items():
-        partners[a].append((-together, b))
-        partners[b].append((-together, a))
+        met[a].append((-together, b))
+        met[b].append((-together, a))
 
-    assert rows(pairs.top_partners(stored, 5)) == sorted(
+    assert rows(partners.top_partners(stored, 5)) == sorted(
         (item, place, partner, -negated)
-        for item, theirs in partners.items()
+        for item, theirs in met.items()
         for place, (negated, partner) in enumerate(sorted(theirs)[:5], start=1)
     )
 
@@ -88,7 +88,9 @@ def test_top_pairs_do_not_depend_on_the_leaders(spark, baskets, leaders, n):
     members = members_of(spark, baskets)
     ranked = sorted(count_pairs(baskets).items(), key=lambda entry: (-entry[1], entry[0]))
 
-    best = pairs.top_pairs(members, pairs.find_leaders(members.groupBy("item").count(), leaders), n)
+    best = partners.top_pairs(
+        members, pairs.find_leaders(members.groupBy("item").count(), leaders), n
+    )
 
     assert rows(best) == sorted((*pair, together) for pair, together in ranked[:n])
 
@@ -99,14 +101,37 @@ def test_a_basket_with_billions_of_pairs_is_affordable(spark):
     stored = Baskets(giant.union(members_of(spark, [[70, 90], [70, 90, 95]])))
 
     assert rows(pairs.frequent_pairs(stored, Threshold(3))) == [(70, 90, 3, 3, 3)]
-    partners = pairs.top_partners(stored, 3).where("item_1 IN (1, 95)")
-    assert rows(partners, "item_1", "place", "item_2") == [
+    best = partners.top_partners(stored, 3).where("item_1 IN (1, 95)")
+    assert rows(best, "item_1", "place", "item_2") == [
         *[(1, 1, 0), (1, 2, 2), (1, 3, 3)],
         *[(95, 1, 70), (95, 2, 90), (95, 3, 0)],
     ]
     assert basket_pagerank(stored).count() == size
 
 
+def test_overlapping_giant_baskets_give_exact_partners_repeats_and_groups(spark, baskets):
+    giants = [range(30, 100)] * 2 + [range(60, 130), range(0, 300, 4), [*range(90, 125), 5]]
+    everything = [*baskets, *giants, *([n] for n in range(60, 100) for _ in range(n % 7))]
+    members, counts = members_of(spark, everything), count_pairs(everything)
+    stored, link = Baskets(members, SMALL_BLOCK), Threshold(3, Fraction(1, 2))
+    support = Counter(item for held in everything for item in set(held))
+    met, repeats, strong = defaultdict(list), Counter(), []
+    for (a, b), together in counts.items():
+        met[a].append((-together, b))
+        met[b].append((-together, a))
+        repeats += {a: together - 1, b: together - 1}
+        strong += [(a, b)] * (together >= 3 and 3 * together >= support[a] + support[b])
+
+    assert rows(partners.top_partners(stored, 3), "item_1", "item_2", "together") == sorted(
+        (item, partner, -negated) for item in met for negated, partner in sorted(met[item])[:3]
+    )
+    assert dict(rows(partners.repeat_meetings(stored))) == repeats
+    nodes = members.select("item").distinct()
+    assert rows(connected_groups(nodes, partners.spanning_links(stored, link))) == rows(
+        connected_groups(nodes, frame(spark, "a b", strong))
+    )
+
+
 def test_frequent_sets_of_every_size_are_found(baskets, stored):
     held, expected = [set(items) for items in baskets], []
     items = sorted(set().union(*held))

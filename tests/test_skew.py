@@ -1,11 +1,15 @@
 """With a third of the rows on one key and nothing broadcast, Spark still spreads the work."""
 
+from functools import partial
+
 import pytest
 
 from tests.support import rows
+from tillhouse.models.recommendations import recommend_products
 from tillhouse.operators.constraints import with_holders
 from tillhouse.plans import reports
-from tillhouse.reports import standard, trends
+from tillhouse.reports import baskets, network, standard, trends
+from tillhouse.session import in_parallel
 from tillhouse.sources.extract import Extract
 from tillhouse.warehouse.mart import ExtractMart
 
@@ -64,6 +68,48 @@ def test_every_join_on_a_busy_key_is_split(shop, configure, report, skewed_joins
     assert run_and_count_split_joins(report(ExtractMart(shop))) == (expected, skewed_joins)
 
 
+def test_no_task_of_a_basket_report_gets_the_huge_order_to_itself(
+    spark, shop, configure, event_log
+):
+    configure(CLUSTER_IN_MINIATURE)
+    mart = ExtractMart(shop)
+    analyses = [baskets.pair_rules, baskets.similar_products, standard.top_product_pairs]
+    with event_log.recording():
+        in_parallel(spark, *(lambda report=report: report(mart).count() for report in analyses))
+
+    assert max(map(max, event_log.shuffled_rows_by_stage())) < LINES / 6
+
+
+def test_three_identical_orders_of_the_whole_catalogue_are_affordable(spark):
+    size = 20_000
+    tables = {
+        "products": spark.range(size + 1).selectExpr("id", "'Hub'", "CAST(1 AS decimal(10,2))"),
+        "orders": spark.range(5).selectExpr("id", "id", "DATE '2024-01-01' + if(id < 4, 0, 200)"),
+        "order_items": spark.range(3 * size + 2).selectExpr(
+            f"if(id < {3 * size}, id div {size}, id % {size} + 3)",
+            f"if(id < {3 * size}, id % {size}, {size})",
+            "1",
+        ),
+    }
+    mart = ExtractMart(Extract(lambda table: tables[table.name].toDF(*table.columns)))
+    analyses = [baskets.also_bought, network.product_centrality, network.product_families]
+
+    also, central, families, pairs, suggested = in_parallel(
+        spark, *(
+            partial(job, mart)
+            for job in [*analyses, standard.top_product_pairs, recommend_products]
+        )
+    )
+
+    assert rows(also.where("product_id = 2"), "partner_id", "together") == [
+        (n, 3) for n in (0, 1, 3, 4, 5)
+    ]
+    assert rows(central.groupBy("partners").count()) == [(size - 1, size)]
+    assert rows(families.drop("product_id").distinct()) == [(0, size), (size, 1)]
+    assert rows(pairs, "times_ordered_together") == [(3,)] * 20
+    assert rows(suggested.rows.where("customer_id = 3"), "product_id") == [(n,) for n in range(10)]
+
+
 def test_a_join_back_to_an_aggregate_is_split(shop, configure):
     configure(CLUSTER_IN_MINIATURE)
     counted = with_holders(shop.customers, "email", "holders", among=shop.customers)

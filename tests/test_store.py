@@ -1,7 +1,6 @@
 """Publishing tables, and the scratch folder."""
 
 from dataclasses import replace
-from itertools import pairwise
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -10,13 +9,14 @@ import pytest
 
 from tests.support import frame, rows
 from tillhouse.operators.constraints import ConstraintViolation
-from tillhouse.schemas import Table
+from tillhouse.schemas import Blocks, Table
 from tillhouse.scratch import materialize, scratch_folder, scratch_scope
 from tillhouse.session import in_parallel, tune
-from tillhouse.sources import revisions, store
-from tillhouse.sources.store import OvertakenError, open_draft, publish_table, read_release
+from tillhouse.sources.store import OvertakenError, open_draft, publish_tables, read_release
 
-SCORES = Table("scores", {"id": "bigint", "score": "int"}, key=("id",), clustered=True)
+SCORES = Table(
+    "scores", {"id": "bigint", "score": "int"}, key=("id",), blocks=Blocks("id", 7), summed="score"
+)
 
 
 def publish(spark, root, values):
@@ -51,59 +51,50 @@ def test_the_slower_of_two_writers_is_refused(spark, root):
     assert rows(read_release(spark, root).read(SCORES)) == [(1, 1)]
 
 
-@pytest.mark.usefixtures("many_tasks")
-def test_merge_rewrites_only_the_files_with_a_changed_key(spark, root):
+def test_merge_rewrites_only_the_partitions_with_a_changed_key(spark, root):
     before = publish(spark, root, [(n, 0) for n in range(800)])
     after = publish(spark, root, [(5, 1), (900, 1)])
 
-    assert len(before.paths("scores")) == 8
+    assert (len(before.paths("scores")), len(after.paths("scores"))) == (7, 8)
     assert len(set(before.paths("scores")) - set(after.paths("scores"))) == 1
     assert rows(after.read(SCORES)) == [(n, int(n in (5, 900))) for n in [*range(800), 900]]
-    assert after.row_count(SCORES) == 801
+    assert (after.row_count(SCORES), after.total(SCORES)) == (801, 2)
 
 
-def test_lookup_reads_only_the_files_near_its_keys(spark, root):
-    draft = open_draft(spark, root)
-    for start in (0, 100, 200):
-        draft.append(SCORES, frame(spark, "id score", [(start + n, 0) for n in range(100)]))
-
-    near = draft.read_near(SCORES, frame(spark, "id", [(120,), (130,)]))
-
-    assert len(near.collect()) == 11
-    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() <= 100
+def test_lookup_of_an_old_and_a_new_key_reads_only_their_partitions(spark, root):
+    stored = publish(spark, root, [(n, 0) for n in range(-128, 800)])
+    for found in (
+        stored.matching(SCORES, frame(spark, "id", [(-1,), (799,)])),
+        stored.fetch(SCORES, [-1, 799]),
+    ):
+        assert rows(found, "id") == [(-1,), (799,)]
+        assert len(found.inputFiles()) == 2
 
 
-def test_appended_small_files_are_packed(spark, root, monkeypatch):
-    monkeypatch.setattr(store, "MAX_SMALL_FILES", 2)
-    draft, file_counts = open_draft(spark, root), []
-    for n in range(4):
-        draft.append(SCORES, frame(spark, "id score", [(n, n)]))
-        file_counts.append(len(draft.paths("scores")))
+def test_a_release_grows_with_neither_the_files_nor_the_spread_of_ids(spark, root):
+    session = spark.newSession()
+    session.conf.set("spark.tillhouse.maxPartitions", "3")
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "2")
+    scattered = [(n**9, None) for n in range(60)]
 
-    assert file_counts == [1, 2, 1, 2]
-    assert (rows(draft.read(SCORES)), draft.row_count(SCORES)) == ([(n, n) for n in range(4)], 4)
+    stored = publish(session, root, scattered)
 
+    assert len(stored.read(SCORES).inputFiles()) >= 30
+    assert len(stored.paths("scores")) == 3 and stored.total(SCORES) is None
+    assert Path(root, "_releases", "0000000001.json").stat().st_size < 600
+    # The layout stays with the table, whatever a later session has set.
+    assert publish(spark, root, [(59**9, 1)]).row_count(SCORES) == 60
 
-def test_revisions_supersede_rows_until_they_are_folded_in(spark, root, monkeypatch):
-    monkeypatch.setattr(revisions, "REWRITE_BELOW_ROWS", 1)
-    table, expected, settled_files = revisions.RevisedTable(SCORES), {}, []
-    batches = [dict.fromkeys(range(20), 0), {1: 5, 30: 5}, {1: None}, {2: 7, 3: 7, 4: 7}, {2: 8}]
-    for batch in batches:
-        draft = open_draft(spark, root)
-        table.upsert(draft, frame(spark, "id score", batch.items()))
-        release = draft.publish()
-        expected |= batch
-        settled_files.append(release.paths("scores"))
 
-        assert rows(table.read(release)) == sorted(expected.items())
-        assert rows(table.matching(release, frame(spark, "id", [(1,)]))) == [(1, expected[1])]
-
-    assert [a != b for a, b in pairwise(settled_files)] == [False, False, True, False]
+def test_widened_columns_take_larger_values_beside_the_stored_ones(spark, root):
+    draft = open_draft(spark, publish(spark, root, [(1, 1)]).root)
+    draft.widen(SCORES, score="bigint")
+    draft.publish()
+    assert rows(publish(spark, root, [(999, 2**40)]).read(SCORES)) == [(1, 1), (999, 2**40)]
 
 
 def test_small_table_stays_in_one_file(spark, root):
-    log, draft = replace(SCORES, small=True, clustered=False), open_draft(spark, root)
+    log, draft = replace(SCORES, small=True, blocks=None), open_draft(spark, root)
     for n in range(3):
         draft.append(log, frame(spark, "id score", [(n, n)]))
     assert (len(draft.paths(log.name)), draft.row_count(log)) == (1, 3)
@@ -117,10 +108,10 @@ def test_overflow_is_refused_whatever_the_cast_mode(spark, configure, root, ansi
 
 
 def test_publishing_again_removes_nothing(spark, root):
-    publish_table(frame(spark, "id", [(1,)]), root, "ids")
+    publish_tables(root, ids=frame(spark, "id", [(1,)]))
     earlier_files = set(Path(root).rglob("*"))
 
-    assert rows(publish_table(frame(spark, "id", [(2,)]), root, "ids")) == [(2,)]
+    assert rows(publish_tables(root, ids=frame(spark, "id", [(2,)]))["ids"]) == [(2,)]
     assert earlier_files < set(Path(root).rglob("*"))
 
 

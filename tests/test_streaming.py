@@ -1,21 +1,24 @@
 """Streaming jobs reach the batch result in any arrival order, and across crashes."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import rough_shop
 from tests.support import assert_same_rows, frame, in_fixed_order, rows, run_sql
+from tests.test_load import FIRST, JUNE, MAY, load
 from tillhouse.ingest.csv_import import QUARANTINE
 from tillhouse.plans import streams
 from tillhouse.plans.sql import statement
-from tillhouse.schemas import ORDER_FEED, ORDER_ITEMS, ORDERS, PRODUCTS
-from tillhouse.sources import revisions
+from tillhouse.reports import standard
+from tillhouse.schemas import ORDER_FEED, ORDER_ITEMS, ORDERS, PRODUCT_FEED, PRODUCTS
 from tillhouse.sources.delivery import stream_csv_folder
 from tillhouse.sources.replay import stream_table
 from tillhouse.sources.store import Draft, read_release
-from tillhouse.streaming import landing, matching, pair_ranking, upserts
+from tillhouse.streaming import landing, live_reports, matching, pair_ranking, upserts
 from tillhouse.streaming.batches import catch_up
-from tillhouse.warehouse.mart import FACTS
+from tillhouse.warehouse.mart import WarehouseMart
 
 
 @pytest.fixture
@@ -36,6 +39,7 @@ def deliver(spark, tmp_path):
         "stream_order_feed_landing",
         "stream_fact_upsert",
         "stream_dim_product_upsert",
+        "stream_warehouse_run",
         "stream_daily_sales",
         "stream_hourly_category_activity",
         "stream_transformed_sales",
@@ -49,7 +53,6 @@ def test_lateness_and_redeliveries_change_nothing(spark, rough_dir, deliver, mon
         return (deliver(table, values[start::3]) for start in range(3))
 
     monkeypatch.setattr(streams, "replay_table", scattered)
-    monkeypatch.setattr(revisions, "REWRITE_BELOW_ROWS", 1)
     _, expected = run_sql(rough_dir, statement(name))
     assert_same_rows(rows(getattr(streams, name)(spark, rough_dir)), in_fixed_order(expected))
 
@@ -97,7 +100,7 @@ def test_unusable_events_are_quarantined_once(spark, deliver, root):
     products = frame(spark, PRODUCTS.types, shop["next_products"])
     for _ in range(2):
         stream = deliver(ORDER_FEED, events)
-        catch_up(upserts.upsert_facts(stream, root, frame(spark, FACTS.types, []), products))
+        catch_up(upserts.upsert_facts(stream, root, products))
 
     quarantined = read_release(spark, root).read(upserts.EVENT_QUARANTINE)
     unusable = {(event[0],) for event in events if event[4] is None or event[5] not in known}
@@ -110,12 +113,54 @@ def test_lines_wait_for_their_order(spark, deliver, root):
     def arrive(orders, lines):
         both = deliver(ORDERS, orders), deliver(ORDER_ITEMS, lines)
         catch_up(matching.match_sales(*both, root, products))
-        stored = read_release(spark, root)
-        return rows(stored.read(matching.MATCHED_SALES)), rows(stored.read(matching.WAITING_LINES))
+        return rows(matching.read_matched_sales(read_release(spark, root)))
+
+    first, second = (1, None, 7, None, 8, 4), (2, 5, 7, None, 4, 2)
+    assert arrive([], [(1, 7, 3), (2, 7, 1)]) == []
+    assert arrive([(1, None, None)], [(1, 7, 1), (2, 7, 1)]) == [first]
+    assert arrive([(1, 9, None), (2, 5, None)], []) == [first, second]
+
+
+def test_reports_see_a_streamed_line_once_its_product_arrives(spark, deliver, root, monkeypatch):
+    noon, publish = datetime(2024, 6, 1, 12), Draft.publish
+    load(spark, root, FIRST)
+
+    def arrive(lines, products):
+        catch_up(
+            upserts.follow_feeds(deliver(ORDER_FEED, lines), deliver(PRODUCT_FEED, products), root)
+        )
+        return rows(standard.daily_sales(WarehouseMart(read_release(spark, root))))
+
+    def publish_and_crash(draft):
+        publish(draft)
+        raise OSError("lost the connection")
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(Draft, "publish", publish_and_crash)
+        arrive([(2, noon, 20, 1, JUNE, 9, 2)], [(1, noon, 2, "Mouse", 99)])
+    assert arrive([(1, noon, 20, 1, MAY, 9, 50)], []) == [(MAY, 30, 3), (JUNE, 20, 4)]
+    assert arrive([], [(2, noon, 9, "Hub", 7)]) == [(MAY, 30, 3), (JUNE, 34, 6)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [upserts.upsert_facts, live_reports.track_daily_sales, live_reports.track_hourly_activity],
+)
+def test_a_batch_with_an_old_and_a_new_key_does_not_read_the_history(
+    spark, deliver, root, event_log, job
+):
+    products, noon = frame(spark, PRODUCTS.types, [(7, "Hub", 2)]), datetime(2024, 6, 1, 12)
+
+    def events(first_id, orders):
+        values = [(first_id + n, noon, n << 10, None, MAY, 7, first_id) for n in orders]
+        return deliver(ORDER_FEED, values)
+
+    catch_up(job(events(0, range(4_000)), root, products))
+    corrections = events(5_000, [0, 4_000])
+    with event_log.recording():
+        catch_up(job(corrections, root, products))
 
-    assert arrive([], [(1, 7, 3), (2, 7, 1)]) == ([], [(1, 7, 6, 3), (2, 7, 2, 1)])
-    matched, waiting = arrive([(1, None, None)], [(1, 7, 1), (2, 7, 1)])
-    assert (matched, waiting) == ([(1, None, 7, None, 8, 4)], [(2, 7, 4, 2)])
+    assert 0 < event_log.rows_scanned() < 400
 
 
 def test_baskets_are_recounted_only_when_an_unwatched_product_could_rank(

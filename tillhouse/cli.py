@@ -9,12 +9,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.end_to_end import run_csv_folder
+from tillhouse.end_to_end import Outputs, refresh_warehouse, run_csv_folder
 from tillhouse.ingest.staging import STAGING_TABLES, read_staging, refresh_staging, staged_extract
+from tillhouse.models.catalogue import MODELS
 from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.plans import available_plans
-from tillhouse.reports.export import REPORTS, export_reports
-from tillhouse.schemas import REGION_OVERRIDES, WAREHOUSE_TABLES
+from tillhouse.quality.reconciliation import reconcile
+from tillhouse.reports.export import REPORTS, export_reports, report_path
+from tillhouse.schemas import CANCELLED_ORDERS, REGION_OVERRIDES, WAREHOUSE_TABLES
 from tillhouse.session import build_session
 from tillhouse.sources.extract import read_extract
 from tillhouse.sources.store import OvertakenError, Release, open_draft, read_release
@@ -23,7 +25,10 @@ from tillhouse.streaming.catalogue import STREAMING_JOBS, LiveInputs
 from tillhouse.warehouse.backfill import backfill
 from tillhouse.warehouse.dimensions import override_regions
 from tillhouse.warehouse.facts import register_sales_view
+from tillhouse.warehouse.held_lines import HELD_LINES, retry_held_lines
 from tillhouse.warehouse.load import LOAD_AUDIT, LOAD_LOG, load_from_staging, read_warehouse
+from tillhouse.warehouse.lookups import facts_between, facts_by
+from tillhouse.warehouse.withdrawals import WITHDRAWN_FACTS, withdraw_facts
 
 _log = logging.getLogger("tillhouse")
 
@@ -43,10 +48,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Import a folder of CSV files, stage them, load the warehouse and export the reports."""
-    outputs = run_csv_folder(spark, options.csv_folder, options.output, options.run_date)
-    _print_tables(outputs.sources)
-    _print_warehouse(outputs.warehouse)
-    _print_reports(outputs.reports)
+    choices = {"enforce": options.enforce, **_load_options(options)}
+    _print_run(
+        run_csv_folder(spark, options.csv_folder, options.output, options.run_date, **choices)
+    )
+
+
+def _refresh(spark: SparkSession, options: Namespace) -> None:
+    """Stage a folder's four Parquet source tables, load them and replace the report files."""
+    sources = read_extract(spark, options.sources, options.prefix)
+    choices = {"enforce": options.enforce, **_load_options(options)}
+    _print_run(refresh_warehouse(spark, sources, options.warehouse, options.output, **choices))
 
 
 def _stage(spark: SparkSession, options: Namespace) -> None:
@@ -57,7 +69,46 @@ def _stage(spark: SparkSession, options: Namespace) -> None:
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Merge the staging tables into the warehouse."""
-    _print_warehouse(load_from_staging(spark, options.staging, options.warehouse))
+    choices = _load_options(options)
+    _print_warehouse(load_from_staging(spark, options.staging, options.warehouse, **choices))
+
+
+def _cancel(spark: SparkSession, options: Namespace) -> None:
+    """Archive the facts of cancelled orders, and of lines that the sources have removed."""
+    notices = spark.read.schema(CANCELLED_ORDERS.ddl).parquet(options.cancellations)
+    sources = read_extract(spark, options.sources, options.prefix)
+    _print_tables(withdraw_facts(options.warehouse, sources, notices))
+
+
+def _retry(spark: SparkSession, options: Namespace) -> None:
+    """Load those held lines whose product, order and date are known by now."""
+    _print_tables(retry_held_lines(spark, options.warehouse))
+
+
+def _audit(spark: SparkSession, options: Namespace) -> None:
+    """Reconcile the published facts with staging, and publish what is missing or different."""
+    staged = staged_extract(read_staging(spark, options.staging))
+    report = reconcile(read_warehouse(spark, options.warehouse), staged, options.output)
+    report["totals"].show()
+    report["verdicts"].groupBy("verdict").sum("facts").show()
+
+
+def _lookup(spark: SparkSession, options: Namespace) -> None:
+    """Fetch the facts of a range of dates, of some products or of some customers."""
+    warehouse = read_warehouse(spark, options.warehouse)
+    if options.dates:
+        _deliver(facts_between(warehouse, *options.dates), options)
+    else:
+        lookup = "product" if options.products else "customer"
+        _deliver(facts_by(warehouse, lookup, options.products or options.customers), options)
+
+
+def _train(spark: SparkSession, options: Namespace) -> None:
+    """Train a model on the staged history, and publish its predictions and held-out metrics."""
+    MODELS[options.name](staged_extract(read_staging(spark, options.staging))).publish(
+        options.output
+    )
+    _print_tables(read_release(spark, options.output))
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
@@ -80,7 +131,7 @@ def _export(spark: SparkSession, options: Namespace) -> None:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job on what has landed in an inbox since it last ran."""
-    inputs = LiveInputs(spark, options.inbox, options.warehouse)
+    inputs = LiveInputs(spark, options.inbox, options.warehouse or options.output)
     writer = STREAMING_JOBS[options.name](inputs, options.output)
     if options.every:
         writer.trigger(processingTime=options.every).start().awaitTermination()
@@ -92,7 +143,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Query the warehouse tables by name with Spark SQL."""
     warehouse = read_warehouse(spark, options.warehouse)
-    warehouse.register_views([*WAREHOUSE_TABLES, LOAD_LOG, LOAD_AUDIT])
+    warehouse.register_views([*WAREHOUSE_TABLES, LOAD_LOG, LOAD_AUDIT, HELD_LINES, WITHDRAWN_FACTS])
     if options.staging:
         staging = read_staging(spark, options.staging)
         staging.register_views(STAGING_TABLES.values())
@@ -122,25 +173,45 @@ def _parser() -> ArgumentParser:
     run = command("run", _run, "csv_folder", "output")
     run.add_argument("--run-date", type=date.fromisoformat, help="date for undated order files")
     stage = command("stage", _stage, "sources", "staging")
-    stage.add_argument("--prefix", default="", help="what the source tables' names start with")
     stage.add_argument("--strict", action="store_true", help="reject repeated order lines")
-    command("load", _load, "staging", "warehouse")
+    load = command("load", _load, "staging", "warehouse")
+    refresh = command("refresh", _refresh, "sources", "warehouse", "output")
+    cancel = command("cancel", _cancel, "warehouse", "sources", "cancellations")
+    for job in (stage, refresh, cancel):
+        job.add_argument("--prefix", default="", help="what the source tables' names start with")
+    for job in (run, refresh):
+        job.add_argument("--enforce", action="store_true", help="set aside rows that break a rule")
+    for job in (run, refresh, load):
+        job.add_argument("--hold-lines", action="store_true", help="keep unloadable lines to retry")
+        job.add_argument("--no-lookups", action="store_true", help="start no copies for lookups")
+    command("retry", _retry, "warehouse")
+    command("audit", _audit, "warehouse", "staging", "output")
+    command("train", _train, "staging", "output", of=MODELS)
     years = command("backfill", _backfill, "staging", "warehouse")
     years.add_argument("--max-years", type=int, help="stop after this many years")
     command("set-regions", _set_regions, "overrides", "warehouse")
     command("export", _export, "warehouse", "output")
     stream = command("stream", _stream, "inbox", "output", of=STREAMING_JOBS)
-    stream.add_argument("--warehouse", help="where the products and loaded facts come from")
+    stream.add_argument("--warehouse", help="where the products come from, if not the output")
     stream.add_argument("--every", help="keep running, with a batch this often, as in '1 minute'")
     sql = command("sql", _sql, "warehouse")
     sql.add_argument("statement")
     sql.add_argument("--staging", help="also offer these stg_ tables and transformed_sales")
-    for query in (sql, command("plan", _plan, "data_dir", of=available_plans())):
+    lookup = command("lookup", _lookup, "warehouse")
+    wanted = lookup.add_mutually_exclusive_group(required=True)
+    wanted.add_argument("--dates", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
+    wanted.add_argument("--products", nargs="+", type=int, metavar="ID")
+    wanted.add_argument("--customers", nargs="+", type=int, metavar="ID")
+    for query in (sql, lookup, command("plan", _plan, "data_dir", of=available_plans())):
         query.add_argument("--output", help="write the whole result to this new Parquet folder")
         query.add_argument("--show", type=int, default=20, help="rows to print otherwise")
     return parser
 
 
+def _load_options(options: Namespace) -> dict[str, bool]:
+    return {"hold_lines": options.hold_lines, "lookups": not options.no_lookups}
+
+
 def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -161,4 +232,11 @@ def _print_warehouse(warehouse: Release) -> None:
 
 def _print_reports(export: Release) -> None:
     for name in REPORTS:
-        print(*export.paths(name))
+        print(report_path(export.root, name))
+
+
+def _print_run(outputs: Outputs) -> None:
+    for screening in filter(None, [outputs.sources, outputs.enforced]):
+        _print_tables(screening)
+    _print_warehouse(outputs.warehouse)
+    _print_reports(outputs.reports)

@@ -10,21 +10,28 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import literal_frame
 from tillhouse.scratch import materialize_measured
+from tillhouse.sources.store import publish_tables
 
 _log = logging.getLogger(__name__)
 
 
 class Evaluated(NamedTuple):
-    """A model's output, and how it and a naive baseline fared on held-out data."""
+    """A model's output, and how it and a naive baseline fared on held-out data.
+
+    The metric `training_rows`, where there is one, is 0 if no model could be fitted.
+    """
 
     rows: DataFrame
     metrics: Mapping[str, float | None]
 
-    def report(self, model_name: str) -> DataFrame:
-        """Log the metrics and return the rows."""
-        _log.info("%s: %s", model_name, ", ".join(f"{k}={v}" for k, v in self.metrics.items()))
-        return self.rows
+    def publish(self, root: str) -> DataFrame:
+        """Publish the tables `predictions` and `metrics` under `root`, and return the former."""
+        _log.info("%s: %s", root, ", ".join(f"{k}={v}" for k, v in self.metrics.items()))
+        scores = [(name, F.lit(value).cast("double")) for name, value in self.metrics.items()]
+        metrics = literal_frame(self.rows.sparkSession, ["metric", "value"], scores)
+        return publish_tables(root, predictions=self.rows, metrics=metrics)["predictions"]
 
 
 def evaluate(rows: DataFrame, **metrics: Column) -> Evaluated:

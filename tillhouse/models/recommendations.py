@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.models.evaluation import Evaluated, with_age
-from tillhouse.operators.baskets import Baskets
+from tillhouse.operators.baskets import Baskets, count_baskets
 from tillhouse.operators.frames import join_summary, union_all
 from tillhouse.operators.pairs import Threshold, both_ways, frequent_pairs
 from tillhouse.operators.running import running_sums
@@ -19,7 +19,7 @@ from tillhouse.session import in_parallel
 from tillhouse.warehouse.mart import Mart
 
 # A companion is in at least three baskets with a product, and beside it in at least a twentieth
-# more of its baskets than elsewhere.
+# more of its baskets than elsewhere. Sharing nothing but giant wholesale orders makes none.
 _COMPANION_BASKETS = Threshold(3)
 _COMPANION_UPLIFT = 0.05
 # Imagined extra baskets and purchases that temper the evidence of short histories.
@@ -34,8 +34,7 @@ def recommend_products(mart: Mart, n: int = 10, held_out_days: int = 90) -> Eval
     The metrics count the customers who went on to buy a suggestion, for the model and for the
     baseline of the `n` best sellers that are new to the customer.
     """
-    lines = mart.lines().select("order_id", "product_id", "customer_id", "order_date")
-    lines = with_age(lines, "order_date")
+    lines = with_age(mart.purchases(), "order_date")
     history = lines.where(F.col("age") >= held_out_days)
     (popularity, companions), owned = in_parallel(
         lines.sparkSession, lambda: _learn(history), lambda: _purchases(history)
@@ -54,13 +53,14 @@ def recommend_products(mart: Mart, n: int = 10, held_out_days: int = 90) -> Eval
 
 def _learn(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each product's `share` of baskets and `sales_place`, and the `uplift` of its companions."""
-    baskets = Baskets(history.selectExpr("order_id AS basket", "product_id AS item"))
-    counts = baskets.items().groupBy(F.col("item").alias("product_id")).count()
+    members = history.selectExpr("order_id AS basket", "product_id AS item")
+    baskets = Baskets(members, least_support=_COMPANION_BASKETS.together)
+    counts = history.groupBy("product_id").count()
     total, placed, pairs = in_parallel(
         history.sparkSession,
-        baskets.count,
+        lambda: count_baskets(members),
         lambda: running_sums(counts, [], [F.desc("count"), "product_id"], sales_place=F.lit(1)),
-        lambda: frequent_pairs(baskets, _COMPANION_BASKETS),
+        lambda: frequent_pairs(baskets, _COMPANION_BASKETS, outside_giants=True),
     )
     companions = both_ways(pairs).selectExpr(
         "item_1 AS product_id",

@@ -8,14 +8,14 @@ from tillhouse.plans.inputs import first_extract, first_mart, input_table
 from tillhouse.reports import customers, estimates, products, trends
 from tillhouse.schemas import ORDER_FEED, PRODUCT_FEED, REGION_OVERRIDES
 from tillhouse.scratch import scratch_folder
-from tillhouse.sources.store import publish_table
+from tillhouse.sources.store import publish_tables
 from tillhouse.warehouse.mart import ExtractMart
 
 
 def dashboard_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish sales for every combination of year, region and category."""
     cube = trends.sales_cube(first_mart(spark, data_dir))
-    return publish_table(cube, scratch_folder(spark, "dashboard"), "sales_cube")
+    return publish_tables(scratch_folder(spark, "dashboard"), sales_cube=cube)["sales_cube"]
 
 
 def monthly_order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def product_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFra
 def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each product's demand, reach, repeat buying and solo sales."""
     features = products.product_features(first_mart(spark, data_dir))
-    return publish_table(features, scratch_folder(spark, "features"), "product_features")
+    return publish_tables(scratch_folder(spark, "products"), features=features)["features"]
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def customer_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each customer's recency, frequency, spend and favourite category."""
     features = customers.customer_features(first_mart(spark, data_dir))
-    return publish_table(features, scratch_folder(spark, "features"), "customer_features")
+    return publish_tables(scratch_folder(spark, "customers"), features=features)["features"]
 
 
 def customer_order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:

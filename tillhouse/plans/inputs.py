@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import Table
+from tillhouse.scratch import scratch_folder
 from tillhouse.session import tune
 from tillhouse.sources.extract import Extract, read_extract, read_table
+from tillhouse.sources.store import Release, open_draft
+from tillhouse.warehouse import dimensions, facts, lookups
 from tillhouse.warehouse.mart import ExtractMart
 
 FIRST_PREFIX = "src_"
@@ -36,3 +39,17 @@ def both_extracts(spark: SparkSession, data_dir: str) -> tuple[Extract, Extract]
 def first_mart(spark: SparkSession, data_dir: str) -> ExtractMart:
     """The sales of the first extract."""
     return ExtractMart(first_extract(spark, data_dir))
+
+
+def stored_facts(extract: Extract, *copies: str, after: Release | None = None) -> Release:
+    """A warehouse with just the dates and facts of an extract, for plans that need no more.
+
+    No total is too large for it. It has the named lookup `copies`, and may build on an earlier one.
+    """
+    spark = extract.orders.sparkSession
+    draft = open_draft(spark, after.root if after else scratch_folder(spark, "warehouse"))
+    lookups.widen_facts(draft)
+    dimensions.load_dates(draft, extract.orders)
+    facts.load_facts(draft, extract)
+    lookups.keep_lookups(draft, copies)
+    return draft.publish()

@@ -10,15 +10,25 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import money_sum
 from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.operators.frames import union_all
-from tillhouse.plans.inputs import both_extracts, first_extract
-from tillhouse.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, LINE_KEY, MONEY
+from tillhouse.plans.inputs import both_extracts, first_extract, input_table
+from tillhouse.schemas import (
+    CANCELLED_ORDERS,
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_PRODUCT,
+    FACT_SALES,
+    LINE_KEY,
+    MONEY,
+)
 from tillhouse.scratch import scratch_folder
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.store import Release, read_release
 from tillhouse.warehouse.backfill import backfill
 from tillhouse.warehouse.dimensions import join_calendar
+from tillhouse.warehouse.held_lines import LAST_RETRY, retry_held_lines
 from tillhouse.warehouse.load import LOAD_LOG, WarehouseLoad
 from tillhouse.warehouse.mart import WarehouseMart
+from tillhouse.warehouse.withdrawals import WITHDRAWN_FACTS, withdraw_facts
 
 _log = logging.getLogger(__name__)
 
@@ -112,10 +122,27 @@ def warehouse_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _load(spark: SparkSession, *extracts: Extract) -> Release:
+def warehouse_cancel_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kept and the archived facts, after both loads and the withdrawal of what is void."""
+    first, later = both_extracts(spark, data_dir)
+    notices = input_table(spark, data_dir, CANCELLED_ORDERS)
+    warehouse = withdraw_facts(_load(spark, first, later).root, later, notices)
+    kept = warehouse.read(FACT_SALES).withColumn("status", F.lit("kept"))
+    both = join_calendar(union_all([kept, warehouse.read(WITHDRAWN_FACTS)]), warehouse, "date_id")
+    figures = ["total_amount", "total_quantity"]
+    return both.select(*LINE_KEY, "customer_id", "full_date", *figures, "status", "cancelled_on")
+
+
+def warehouse_retry_held_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of the lines that either load had to hold, when they are tried again."""
+    loaded = _load(spark, *both_extracts(spark, data_dir), hold_lines=True)
+    return retry_held_lines(spark, loaded.root).read(LAST_RETRY)
+
+
+def _load(spark: SparkSession, *extracts: Extract, **options: bool) -> Release:
     root = scratch_folder(spark, "warehouse")
     for extract in extracts:
-        WarehouseLoad(spark, extract, root).run()
+        WarehouseLoad(spark, extract, root, **options).run()
     return read_release(spark, root)
 
 

@@ -1,27 +1,29 @@
-"""Plans that train a model and return its output. Scores on held-out data go to the log."""
+"""Plans that train a model and return its output. Held-out scores are stored beside it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import categories, customers, forecasts, recommendations
+from tillhouse.models.evaluation import Evaluated
 from tillhouse.plans.inputs import first_extract, first_mart
+from tillhouse.scratch import scratch_folder
 
 
 def forecast_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast and actual revenue of the latest four weeks."""
-    return forecasts.forecast_daily_sales(first_mart(spark, data_dir)).report("daily sales")
+    return _published(forecasts.forecast_daily_sales(first_mart(spark, data_dir)))
 
 
 def forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast and actual units of each product in the latest four weeks."""
-    return forecasts.forecast_product_demand(first_mart(spark, data_dir)).report("product demand")
+    return _published(forecasts.forecast_product_demand(first_mart(spark, data_dir)))
 
 
 def predict_repeat_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each customer was to order in the latest 90 days, and whether they did."""
     orders = first_extract(spark, data_dir).orders
-    return customers.predict_repeat_purchase(orders).report("repeat purchases")
+    return _published(customers.predict_repeat_purchase(orders))
 
 
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,10 +33,14 @@ def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new products to suggest to each customer."""
-    return recommendations.recommend_products(first_mart(spark, data_dir)).report("suggestions")
+    return _published(recommendations.recommend_products(first_mart(spark, data_dir)))
 
 
 def suggest_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned category for every product, also those that no keyword places."""
     products = first_extract(spark, data_dir).products
-    return categories.suggest_categories(products).report("product categories")
+    return _published(categories.suggest_categories(products))
+
+
+def _published(model: Evaluated) -> DataFrame:
+    return model.publish(scratch_folder(model.rows.sparkSession, "model"))

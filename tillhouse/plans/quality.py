@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.ingest.staging import refresh_staging, staged_extract
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.inputs import (
     FIRST_PREFIX,
@@ -13,11 +14,17 @@ from tillhouse.plans.inputs import (
     first_mart,
     input_table,
     next_extract,
+    stored_facts,
 )
 from tillhouse.quality import audits, checks
 from tillhouse.quality.identity import identity_groups
 from tillhouse.quality.profile import profile_extract
+from tillhouse.quality.reconciliation import reconcile
 from tillhouse.schemas import ORDER_FEED
+from tillhouse.scratch import scratch_folder
+from tillhouse.sources.store import Release
+from tillhouse.warehouse.facts import stored_totals
+from tillhouse.warehouse.load import WarehouseLoad, load_from_staging
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +67,25 @@ def extract_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_load_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact count, fact against staged revenue, and date coverage after each of the two loads."""
-    return audits.totals_after_each_load(both_extracts(spark, data_dir))
+    totals, warehouse = [], None
+    for load_no, extract in enumerate(both_extracts(spark, data_dir), start=1):
+        warehouse = stored_facts(extract, after=warehouse)
+        totals.append(stored_totals(warehouse, extract).selectExpr(f"{load_no} AS load_no", "*"))
+    return union_all(totals)
+
+
+def audit_stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published facts against the staged next extract, before and after it is loaded."""
+    first, later = both_extracts(spark, data_dir)
+    root = scratch_folder(spark, "warehouse")
+    staging = refresh_staging(spark, later, scratch_folder(spark, "staging"))
+
+    def verdicts(phase: str, warehouse: Release) -> DataFrame:
+        report = reconcile(warehouse, staged_extract(staging), scratch_folder(spark, "audit"))
+        return report["verdicts"].selectExpr(f"'{phase}' AS phase", "*")
+
+    before = verdicts("before", WarehouseLoad(spark, first, root).run())
+    return before.union(verdicts("after", load_from_staging(spark, staging.root, root)))
 
 
 def audit_dropped_lines(spark: SparkSession, data_dir: str) -> DataFrame:

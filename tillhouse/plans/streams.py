@@ -9,16 +9,20 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.plans.inputs import first_mart, input_table, next_extract
+from tillhouse.functions.money import money_sum
+from tillhouse.plans.inputs import first_extract, input_table, next_extract, stored_facts
 from tillhouse.schemas import ORDER_FEED, ORDER_ITEMS, ORDERS, PRODUCT_FEED, Table
 from tillhouse.scratch import scratch_folder
 from tillhouse.sources.replay import replay_table
-from tillhouse.sources.store import Release, read_release
+from tillhouse.sources.store import Release, open_draft, read_release
 from tillhouse.streaming import landing, live_reports, matching, pair_ranking, upserts
 from tillhouse.streaming.batches import catch_up
-from tillhouse.warehouse.mart import FACTS
+from tillhouse.warehouse.dimensions import load_products
+from tillhouse.warehouse.load import WarehouseLoad
+from tillhouse.warehouse.mart import WarehouseMart
 
 
 def stream_order_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,22 +36,33 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         upserts.upsert_facts,
         _feed(spark, data_dir, ORDER_FEED),
-        loaded_facts=first_mart(spark, data_dir).facts(),
+        into=stored_facts(first_extract(spark, data_dir)),
         products=next_extract(spark, data_dir).products,
     )
-    return upserts.LIVE_FACTS.read(stored).select(*FACTS.columns)
+    return WarehouseMart(stored).facts()
 
 
 def stream_dim_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first extract's products after upserting the product feed."""
-    stored = _replay(
-        spark,
-        upserts.upsert_products,
-        _feed(spark, data_dir, PRODUCT_FEED),
-        loaded_products=first_mart(spark, data_dir).products(),
+    draft = open_draft(spark, scratch_folder(spark, "warehouse"))
+    load_products(draft, first_extract(spark, data_dir).products)
+    events = _feed(spark, data_dir, PRODUCT_FEED)
+    stored = _replay(spark, upserts.upsert_products, events, into=draft.publish())
+    updates = stored.read(upserts.PRODUCT_UPDATES)
+    return WarehouseMart(stored).products().join(updates, "product_id", "left")
+
+
+def stream_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per day and category, after both feeds have streamed into the loaded warehouse."""
+    load = WarehouseLoad(spark, first_extract(spark, data_dir), scratch_folder(spark, "warehouse"))
+    feeds = [_feed(spark, data_dir, feed) for feed in (ORDER_FEED, PRODUCT_FEED)]
+    warehouse = _replay(spark, upserts.follow_feeds, *feeds, into=load.run())
+    sales = WarehouseMart(warehouse).category_lines()
+    return sales.groupBy(F.col("order_date").alias("full_date"), "category_name").agg(
+        F.count("*").alias("facts"),
+        money_sum("amount").alias("revenue"),
+        F.sum("units").alias("units_sold"),
     )
-    products = upserts.LIVE_PRODUCTS.read(stored)
-    return products.drop("event_id").withColumnRenamed("event_time", "updated_at")
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +100,7 @@ def stream_transformed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         replay_table(extract.order_items, ORDER_ITEMS, arrival="product_id"),
         products=extract.products,
     )
-    return stored.read(matching.MATCHED_SALES)
+    return matching.read_matched_sales(stored)
 
 
 def stream_top_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +117,10 @@ def _replay(
     spark: SparkSession,
     job: Callable[..., DataStreamWriter],
     *replays: Iterable[DataFrame],
+    into: Release | None = None,
     **static_tables: DataFrame,
 ) -> Release:
-    root = scratch_folder(spark, "stream")
+    root = into.root if into else scratch_folder(spark, "stream")
     for streams in zip(*replays, strict=True):
         catch_up(job(*streams, root, **static_tables))
     return read_release(spark, root)

@@ -5,16 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import category_of, rules_matched
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.inputs import (
     both_extracts,
     first_extract,
-    first_mart,
     input_table,
     next_extract,
+    stored_facts,
 )
 from tillhouse.schemas import (
     DIM_CATEGORY,
@@ -26,14 +25,16 @@ from tillhouse.schemas import (
     REGION_OVERRIDES,
     Table,
 )
-from tillhouse.scratch import materialize, scratch_folder
+from tillhouse.scratch import scratch_folder
 from tillhouse.session import in_parallel
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.store import Draft, Release, open_draft
-from tillhouse.warehouse import dimensions, facts, summaries
-from tillhouse.warehouse.layouts import DateLayout, KeyLayout
+from tillhouse.warehouse import dimensions, facts, lookups, summaries
+from tillhouse.warehouse.load import WarehouseLoad
 from tillhouse.warehouse.mart import ExtractMart, WarehouseMart, place_customers
 
+_MART_NAMES = {"total_amount": "amount", "total_quantity": "units"}
+
 
 def classify_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's keyword category, and how many of the rules its name matches."""
@@ -140,26 +141,26 @@ def load_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_date_range_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all facts by date and fetch those of the last 30 days."""
-    layout = DateLayout(spark, scratch_folder(spark, "facts-by-date"))
-    layout.write(first_mart(spark, data_dir).facts())
-    return layout.latest(days=30).withColumnRenamed("order_date", "full_date")
+    warehouse = stored_facts(first_extract(spark, data_dir), "date")
+    found = lookups.facts_between(warehouse, *lookups.latest_days(warehouse, 30))
+    return found.withColumnsRenamed(_MART_NAMES)
 
 
 def fact_key_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all facts by product and by customer, and fetch the busiest and quietest of each."""
-    all_facts = materialize(first_mart(spark, data_dir).facts())
+    warehouse = stored_facts(first_extract(spark, data_dir), "product", "customer")
+    return _facts_of_extremes(warehouse, chosen_in=warehouse).withColumnsRenamed(_MART_NAMES)
 
-    def extremes(lookup: str) -> DataFrame:
-        column = f"{lookup}_id"
-        layout = KeyLayout(spark, scratch_folder(spark, f"facts-by-{lookup}"), column)
-        layout.write(all_facts)
-        counts = all_facts.where(F.isnotnull(column)).groupBy(column).count()
-        picks = [f"min_by({column}, struct({size}, {column}))" for size in ("-count", "count")]
-        fetched = layout.fetch(counts.selectExpr(*picks).first())
-        return fetched.selectExpr(f"'{lookup}' AS lookup", "*")
 
-    both = in_parallel(spark, lambda: extremes("product"), lambda: extremes("customer"))
-    return union_all(both).withColumnRenamed("order_date", "full_date")
+def refresh_fact_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After the second load, look up the last 30 days and the extreme ids of the first."""
+    root = scratch_folder(spark, "warehouse")
+    before, after = (
+        WarehouseLoad(spark, extract, root, lookups=True).run()
+        for extract in both_extracts(spark, data_dir)
+    )
+    dated = lookups.facts_between(after, *lookups.latest_days(before, 30))
+    return dated.selectExpr("'date' AS lookup", "*").union(_facts_of_extremes(after, before))
 
 
 def refresh_monthly_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,6 +173,16 @@ def refresh_monthly_product_sales(spark: SparkSession, data_dir: str) -> DataFra
     return summaries.MONTHLY_PRODUCT_SALES.compare(before, after)
 
 
+def _facts_of_extremes(warehouse: Release, chosen_in: Release) -> DataFrame:
+    def fetch(lookup: str) -> DataFrame:
+        found = lookups.facts_by(warehouse, lookup, lookups.busiest_and_quietest(chosen_in, lookup))
+        return found.selectExpr(f"'{lookup}' AS lookup", "*")
+
+    return union_all(
+        in_parallel(warehouse.spark, lambda: fetch("product"), lambda: fetch("customer"))
+    )
+
+
 def _load_in_turn(
     spark: SparkSession, data_dir: str, load: Callable[[Draft, Extract], object]
 ) -> list[Release]:

@@ -13,39 +13,32 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import money_or_zero, money_sum
 from tillhouse.ingest.staging import consolidate_order_lines
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.merge import latest_per_key, paired, upsert
+from tillhouse.operators.merge import latest_per_key, paired
 from tillhouse.operators.running import greatest_before
 from tillhouse.schemas import CUSTOMERS, EVENT_ORDER, LINE_KEY, ORDERS, PRODUCTS, Table
 from tillhouse.sources.extract import Extract
-from tillhouse.warehouse.facts import load_totals
 from tillhouse.warehouse.mart import ExtractMart, Mart
 
 
-def totals_after_each_load(extracts: Sequence[Extract]) -> DataFrame:
-    """The `load_totals` that loading these extracts in turn into an empty warehouse would give."""
-    audits, facts = [], None
-    for load_no, extract in enumerate(extracts, start=1):
-        incoming = ExtractMart(extract).facts()
-        facts = incoming if facts is None else upsert(facts, incoming, LINE_KEY)
-        dates = union_all(loaded.orders.select("order_date") for loaded in extracts[:load_no])
-        figures = load_totals(facts.select("amount"), dates, extract)
-        audits.append(figures.selectExpr(f"{load_no} AS load_no", "*"))
-    return union_all(audits)
-
-
-def dropped_lines(extract: Extract) -> DataFrame:
-    """The order lines that give no fact, and why. Their amounts are the gap in the load totals."""
-    products = extract.products.selectExpr("product_id", "price", "true AS product_known")
-    orders = extract.orders.selectExpr("order_id", "order_date", "true AS order_known")
+def with_obstacle(lines: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add each line's price, customer_id and order_date, and any `reason` why it gives no fact."""
     reason = F.expr(
         """CASE WHEN product_known IS NULL THEN 'unknown_product'
                 WHEN order_known IS NULL THEN 'unknown_order'
                 WHEN order_date IS NULL THEN 'undated_order' END"""
     )
+    prices = products.selectExpr("product_id", "price", "true AS product_known")
     return (
-        extract.order_items.join(products, "product_id", "left")
-        .join(orders, "order_id", "left")
+        lines.join(prices, "product_id", "left")
+        .join(orders.selectExpr("*", "true AS order_known"), "order_id", "left")
         .withColumn("reason", reason)
+    )
+
+
+def dropped_lines(extract: Extract) -> DataFrame:
+    """The order lines that give no fact, and why. Their amounts are the gap in the load totals."""
+    return (
+        with_obstacle(extract.order_items, extract.products, extract.orders)
         .where("reason IS NOT NULL")
         .groupBy(*LINE_KEY, "reason")
         .agg(

@@ -5,13 +5,14 @@ from __future__ import annotations
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.components import connected_groups
 from tillhouse.operators.pagerank import basket_pagerank
-from tillhouse.operators.pairs import PAIR, Threshold, frequent_pairs
+from tillhouse.operators.pairs import Threshold
+from tillhouse.operators.partners import repeat_meetings, spanning_links
 from tillhouse.reports.baskets import basket_members
+from tillhouse.scratch import materialize
 from tillhouse.session import in_parallel
 from tillhouse.warehouse.mart import Mart
 
@@ -21,9 +22,9 @@ STRONG_LINK = Threshold(together=3, similarity=Fraction(1, 10))
 
 def product_families(mart: Mart, link: Threshold = STRONG_LINK) -> DataFrame:
     """Group the sold products that chains of strong links connect."""
-    baskets = Baskets(basket_members(mart))
-    sold = baskets.items().selectExpr("item AS product_id").distinct()
-    return connected_groups(sold, frequent_pairs(baskets, link).select(*PAIR))
+    members = materialize(basket_members(mart))
+    links = spanning_links(Baskets(members, least_support=link.least_support), link)
+    return connected_groups(members.selectExpr("item AS product_id").distinct(), links)
 
 
 def product_centrality(mart: Mart) -> DataFrame:
@@ -32,16 +33,11 @@ def product_centrality(mart: Mart) -> DataFrame:
     A product's link weight counts each partner once per shared basket. Taking off the repeats
     leaves the number of partners, so pairs that met only once need not be listed.
     """
-    baskets = Baskets(basket_members(mart))
-    scores, repeated = in_parallel(
+    baskets = Baskets(materialize(basket_members(mart)))
+    scores, repeats = in_parallel(
         baskets.bulk.sparkSession,
         lambda: basket_pagerank(baskets),
-        lambda: frequent_pairs(baskets, Threshold(2)),
-    )
-    repeats = (
-        repeated.select(F.explode(F.array(*PAIR)).alias("item"), "together")
-        .groupBy("item")
-        .agg(F.expr("sum(together - 1) AS repeats"))
+        lambda: repeat_meetings(baskets),
     )
     return scores.join(repeats, "item", "left").selectExpr(
         "item AS product_id", "weight - coalesce(repeats, 0) AS partners", "score"

@@ -4,6 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
+
+
+class Blocks(NamedTuple):
+    """Partitioning by an id: runs of 2 ** `bits` ids are dealt in turn to the partitions.
+
+    New ids so gather in a few partitions, and any ids at all make only a fixed number of them.
+    """
+
+    column: str
+    bits: int
 
 
 @dataclass(frozen=True, eq=False)
@@ -12,7 +23,8 @@ class Table:
 
     `references` maps a column to the table whose key of the same name it must match. `small`
     marks a table that does not grow with the sales volume, such as a lookup or a calendar.
-    A `clustered` table is stored in files of disjoint key ranges, so that upserts touch few files.
+    A table with `blocks` is partitioned, so that an upsert rewrites only part of it. The total of
+    the `summed` column is recorded for each partition as it is written.
     """
 
     name: str
@@ -22,7 +34,8 @@ class Table:
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     references: Mapping[str, Table] = field(default_factory=dict)
     small: bool = False
-    clustered: bool = False
+    blocks: Blocks | None = None
+    summed: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -41,6 +54,9 @@ PRICE = "decimal(10,2)"
 MONEY = "decimal(22,2)"
 WIDE_MONEY = "decimal(31,2)"
 LINE_KEY = ("order_id", "product_id")
+BY_ORDER = Blocks("order_id", 16)
+BY_CUSTOMER = Blocks("customer_id", 16)
+BY_PRODUCT = Blocks("product_id", 14)
 
 CUSTOMERS = Table(
     "customers",
@@ -73,6 +89,7 @@ SOURCE_TABLES = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)
 REGION_OVERRIDES = Table(
     "region_overrides", {"customer_id": "bigint", "region_name": "string"}, key=("customer_id",)
 )
+CANCELLED_ORDERS = Table("cancelled_orders", {"order_id": "bigint", "cancelled_on": "date"})
 
 # Of two events about the same thing, the one that is greater in these columns is the later.
 EVENT_ORDER = ("event_time", "event_id")
@@ -115,12 +132,14 @@ DIM_CUSTOMER = Table(
     {"customer_id": "bigint", "customer_name": "string", "email": "string", "region_id": "int"},
     key=("customer_id",),
     references={"region_id": DIM_REGION},
+    blocks=BY_CUSTOMER,
 )
 DIM_PRODUCT = Table(
     "dim_product",
     {"product_id": "bigint", "product_name": "string", "category_id": "int", "price": PRICE},
     key=("product_id",),
     references={"category_id": DIM_CATEGORY},
+    blocks=BY_PRODUCT,
 )
 FACT_SALES = Table(
     "fact_sales",
@@ -134,7 +153,8 @@ FACT_SALES = Table(
     },
     key=LINE_KEY,
     references={"date_id": DIM_DATE},
-    clustered=True,
+    blocks=BY_ORDER,
+    summed="total_amount",
 )
 DIMENSIONS = (DIM_REGION, DIM_CATEGORY, DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT)
 WAREHOUSE_TABLES = (*DIMENSIONS, FACT_SALES)

@@ -1,8 +1,9 @@
 """CSV deliveries as frames of numbered lines: entity, file_name, line_no and line_text.
 
 A delivery arrives either as a table of such lines or as a folder of headed files. In a folder, a
-file's name starts with its entity, as in `orders.csv` or `order_items_0007.csv`. A sender that
-writes in parallel can instead put headed parts into `entity=<entity>/file_name=<name>/`.
+file's entity is the first word of its name, in any case, as in `Orders.csv` or `2025_products.csv`;
+it is empty if the name tells none. A sender that writes in parallel can instead put headed parts
+into `entity=<entity>/file_name=<name>/`.
 """
 
 from __future__ import annotations
@@ -69,7 +70,7 @@ def _located(text: DataFrame) -> DataFrame:
         return f"url_decode(url_decode(replace({escaped}, '+', '%252B')))"
 
     entities = "|".join(table.name for table in SOURCE_TABLES)
-    named_entity = f"regexp_extract(_metadata.file_name, '^({entities})')"
+    named_entity = f"regexp_extract(lower(_metadata.file_name), '^[^a-z]*({entities})')"
     return text.selectExpr(
         f"coalesce({folder_value('entity')}, {named_entity}) AS entity",
         f"coalesce({folder_value('file_name')}, _metadata.file_name) AS file_name",

@@ -22,13 +22,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def sizes(self, pattern: str) -> dict[str, int]:
-        """The names of the files that match a glob pattern, with their lengths in bytes."""
-        return {status.getPath().getName(): status.getLen() for status in self._matches(pattern)}
-
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern, without fetching the others."""
-        matches = self._matches(pattern)
+        matches = self._hadoop.globStatus(self._path(pattern)) or []
         return matches[len(matches) - 1].getPath().getName() if len(matches) else None
 
     def read_text(self, path: str) -> str:
@@ -60,6 +56,3 @@ class FileSystem:
     def remove(self, path: str) -> None:
         """Remove a file or folder. Only for what this process has created itself."""
         self._hadoop.delete(self._path(path), True)
-
-    def _matches(self, pattern: str):
-        return self._hadoop.globStatus(self._path(pattern)) or []

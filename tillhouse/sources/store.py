@@ -1,11 +1,11 @@
 """Sets of Parquet tables that are published together or not at all.
 
-Parquet files cannot be changed in place, so a job writes new ones beside the old and then adds one
-numbered JSON list of the files that make up each table. Readers follow the highest number and never
-see the work of a job that failed or is still running. Nothing is overwritten or deleted.
+A job writes new partition folders beside the old ones, and then adds one numbered pointer that
+names the current folder of every partition. Readers follow the highest number and never see the
+work of a job that failed or is still running. Nothing is overwritten or deleted.
 
     <root>/_releases/0000000002.json
-    <root>/<table>/<write id>/part-*.parquet
+    <root>/<table>/<write id>/part=17/*.parquet
 """
 
 from __future__ import annotations
@@ -13,25 +13,25 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field
+from decimal import Decimal
 from typing import Any
 from urllib.parse import quote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import constraints
-from tillhouse.operators.frames import empty_frame, within_range_of
+from tillhouse.operators.frames import empty_frame
 from tillhouse.operators.merge import upsert
 from tillhouse.schemas import Table
 from tillhouse.sources.files import FileSystem
 
 Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
-# A stream appends small files for ever, so now and then they are packed into large ones.
-MAX_SMALL_FILES = 100
-_SMALL_FILE_BYTES = 4 << 20
-_PACKED_FILE_BYTES = 128 << 20
+# These settings are read when a partitioned table is first written, and then stay with it.
+MAX_PARTITIONS_SETTING = "spark.tillhouse.maxPartitions"
+BLOCK_BITS_SETTING = "spark.tillhouse.blockBits.{column}"
 
 
 class OvertakenError(RuntimeError):
@@ -42,54 +42,95 @@ class OvertakenError(RuntimeError):
 class Release:
     """The tables under `root` at one moment. Number 0 is the state before anything is published.
 
-    `files` gives each table's files with their sizes. `notes` carry a job's progress, such as the
-    last batch applied, and so change in step with the tables.
+    `partitions` gives, by table and partition, the `folder`, its `rows` and the `total` of the
+    table's summed column. `layouts` has the block bits and partition count of partitioned tables,
+    and `widened` the columns that are wider than declared. `notes` carry a job's progress, such as
+    the last batch applied, and so change in step with the tables.
     """
 
     spark: SparkSession
     root: str
     number: int = 0
-    files: dict[str, dict[str, int]] = field(default_factory=dict)
-    row_counts: dict[str, int] = field(default_factory=dict)
+    partitions: dict[str, dict[str, dict[str, Any]]] = field(default_factory=dict)
+    layouts: dict[str, list[int]] = field(default_factory=dict)
+    widened: dict[str, dict[str, str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def row_counts(self) -> dict[str, int]:
+        return {name: self.row_count(Table(name, {})) for name in self.partitions}
+
     def paths(self, name: str) -> list[str]:
-        return [f"{self.root}/{file}" for file in self.files.get(name, {})]
+        return [f"{self.root}/{part['folder']}" for part in self.partitions.get(name, {}).values()]
 
     def row_count(self, table: Table) -> int:
-        return self.row_counts.get(table.name, 0)
+        return sum(part["rows"] for part in self._parts(table).values())
+
+    def total(self, table: Table) -> Decimal | None:
+        """The sum of the table's `summed` column, without reading it. Null if no value is known."""
+        totals = [Decimal(part["total"]) for part in self._parts(table).values() if part["total"]]
+        return sum(totals) if totals else None
 
     def is_empty(self, table: Table) -> bool:
-        return not self.row_count(table)
+        return not self._parts(table)
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows. A table that was never written is empty and has its declared types."""
-        return self._read_files(table, self.files.get(table.name, {}))
+        return self._read(table, self._parts(table))
 
     def register_views(self, tables: Iterable[Table]) -> None:
         """Make tables available to Spark SQL under their names, as they are in this release."""
         for table in tables:
             self.read(table).createOrReplaceTempView(table.name)
 
-    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The part of the table that can share a key with `rows`."""
-        if self.is_empty(table) or table.small:
-            return self.read(table)
-        return self.read(table).where(within_range_of(rows, table.key[0]))
+    def fetch(self, table: Table, ids: Collection[int]) -> DataFrame:
+        """The rows that have one of a few ids in the column that partitions the table."""
+        bits, count = self._layout(table)
+        near = self._read(table, {str((one >> bits) % count) for one in ids})
+        return near.where(F.col(table.blocks.column).isin(list(ids)))
 
     def matching(self, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """The stored rows that agree with one of `rows` in the key, or in its first columns."""
+        """The stored rows that agree with one of `rows` in the key, or in the columns `on`."""
+        if self.is_empty(table):
+            return self.read(table)
         on = list(on or table.key)
-        return self.read_near(table, rows).join(rows.select(*on), on, "left_semi")
+        return self._read(table, self._near(table, rows)).join(rows.select(*on), on, "left_semi")
+
+    def _parts(self, table: Table) -> dict[str, dict[str, Any]]:
+        return self.partitions.get(table.name, {})
+
+    def _types(self, table: Table) -> dict[str, str]:
+        return {**table.types, **self.widened.get(table.name, {})}
+
+    def _layout(self, table: Table) -> list[int]:
+        if table.name in self.layouts:
+            return self.layouts[table.name]
+        setting = self.spark.conf.get
+        bits = setting(
+            BLOCK_BITS_SETTING.format(column=table.blocks.column), str(table.blocks.bits)
+        )
+        return [int(bits), int(setting(MAX_PARTITIONS_SETTING, "1024"))]
+
+    def _partition_of(self, table: Table) -> Column:
+        bits, count = self._layout(table)
+        return F.expr(
+            f"int(pmod(shiftright(bigint(nvl({table.blocks.column}, 0)), {bits}), {count}))"
+        )
 
-    def absent(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Those of `rows` whose key is not stored yet."""
-        return rows.join(self.matching(table, rows), list(table.key), "left_anti")
+    def _near(self, table: Table, rows: DataFrame) -> Collection[str]:
+        """The partitions to which some of `rows` belong, stored or not."""
+        if not table.blocks:
+            return list(self._parts(table))
+        return [
+            str(part) for (part,) in rows.select(self._partition_of(table)).distinct().collect()
+        ]
 
-    def _read_files(self, table: Table, files: Collection[str]) -> DataFrame:
-        if not files:
-            return empty_frame(self.spark, table.types)
-        return self.spark.read.schema(table.ddl).parquet(*(f"{self.root}/{f}" for f in files))
+    def _read(self, table: Table, names: Collection[str]) -> DataFrame:
+        stored, types = self._parts(table), self._types(table)
+        folders = [f"{self.root}/{stored[name]['folder']}" for name in names if name in stored]
+        if not folders:
+            return empty_frame(self.spark, types)
+        return self.spark.read.schema(Table(table.name, types).ddl).parquet(*folders)
 
 
 class Draft(Release):
@@ -99,35 +140,36 @@ class Draft(Release):
     may be written from different threads.
     """
 
-    def clear(self, table: Table) -> None:
-        """Leave the table without rows."""
-        self.files[table.name], self.row_counts[table.name] = {}, 0
+    def widen(self, table: Table, **types: str) -> None:
+        """Give columns wider types from now on. Parquet reads the rows already stored as these."""
+        self.widened.setdefault(table.name, {}).update(types)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._write(table, _arranged(table, rows), instead_of=self.files.get(table.name, {}))
+        self._write(table, rows, instead_of=self._parts(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add `rows` to the table. A small table is kept in one file."""
+        """Add `rows`, as a partition of their own unless the table is small or split by id."""
         rows = rows.select(*table.columns)
-        if table.small:
-            self.replace(table, self.read(table).unionByName(rows))
-            return
-        if table.key and not table.clustered:
-            rows = rows.sortWithinPartitions(*table.key)
-        self._write(table, _arranged(table, rows))
-        self._pack_small_files(table)
+        if table.small or table.blocks:
+            self.rewrite(table, rows, rows.unionByName)
+        else:
+            self._write(table, rows, instead_of=())
 
     def merge(self, table: Table, changes: DataFrame, combine: Combine = upsert) -> None:
-        """Store `combine(stored, changes, key)`, rewriting only the files with a changed key.
+        """Store `combine(stored, changes, key)`. `changes` is read twice or more."""
+        self.rewrite(table, changes, lambda stored: combine(stored, changes, table.key))
+
+    def rewrite(
+        self, table: Table, near: DataFrame, edit: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the partitions to which rows of `near` belong by `edit` of their rows.
 
-        `changes` is read more than once, so materialize it if it is costly to compute.
+        All rows that `edit` returns must belong to these partitions. The others stay as they are.
         """
-        files = self.files.get(table.name, {})
-        touched = self._files_holding(table, changes) if len(files) > 1 else files
-        merged = combine(self._read_files(table, touched), changes, table.key)
-        self._write(table, _arranged(table, merged), instead_of=touched)
-        self._pack_small_files(table)
+        touched = () if self.is_empty(table) else self._near(table, near)
+        if touched or self.is_empty(table):
+            self._write(table, edit(self._read(table, touched)), instead_of=touched)
 
     def save(self, label: str) -> None:
         """Record the work so far for `open_draft(..., resume=label)`, without publishing it."""
@@ -142,46 +184,45 @@ class Draft(Release):
         return read_release(self.spark, self.root, self.number)
 
     def _record(self, path: str) -> None:
-        listing = {"files": self.files, "row_counts": self.row_counts, "notes": self.notes}
-        FileSystem(self.spark, self.root).create_text(path, json.dumps(listing, indent=1))
-
-    def _files_holding(self, table: Table, rows: DataFrame) -> set[str]:
-        located = self.read_near(table, rows).select(*table.key, "_metadata.file_name")
-        hits = located.join(rows, list(table.key), "left_semi").select("file_name").distinct()
-        names = {hit.file_name for hit in hits.collect()}
-        return {file for file in self.files[table.name] if file.rpartition("/")[2] in names}
-
-    def _pack_small_files(self, table: Table) -> None:
-        small = {f: size for f, size in self.files[table.name].items() if size < _SMALL_FILE_BYTES}
-        if len(small) > MAX_SMALL_FILES:
-            order, count = table.key or table.columns, sum(small.values()) // _PACKED_FILE_BYTES + 1
-            packed = self._read_files(table, small).repartitionByRange(count, *order)
-            self._write(table, packed.sortWithinPartitions(*order), instead_of=small)
-
-    def _write(self, table: Table, rows: DataFrame, instead_of: Collection[str] = ()) -> None:
-        """Write `rows` as new files of the table, and take the files `instead_of` off its list."""
-        observation = Observation()
-        observed = rows.observe(
-            observation,
-            F.count("*").alias("rows"),
-            F.count_if(constraints.overflows(rows, table.types)).alias("overflows"),
-        )
-        folder = f"{table.name}/{uuid4().hex}"
-        casts = [f"try_cast({name} AS {kind}) AS {name}" for name, kind in table.types.items()]
-        observed.selectExpr(*casts).write.parquet(f"{self.root}/{folder}")
-        seen = observation.get
-        if seen["overflows"]:
-            constraints.require_none(constraints.type_violations(rows, table))
-
-        files = self.files.get(table.name, {})
-        kept = {file: size for file, size in files.items() if file not in instead_of}
-        kept_rows = self.row_count(table) if kept else 0
-        if kept and instead_of:
-            kept_rows -= self._read_files(table, instead_of).count()
-        sizes = FileSystem(self.spark, self.root).sizes(f"{self.root}/{folder}/*.parquet")
-        written = {f"{folder}/{name}": size for name, size in sizes.items() if seen["rows"]}
-        self.files[table.name] = kept | written
-        self.row_counts[table.name] = kept_rows + seen["rows"]
+        pointer = {
+            name: getattr(self, name) for name in ("partitions", "layouts", "widened", "notes")
+        }
+        FileSystem(self.spark, self.root).create_text(path, json.dumps(pointer, indent=1))
+
+    def _write(self, table: Table, rows: DataFrame, instead_of: Collection[str]) -> None:
+        """Write `rows` to new folders, which take the place of the partitions `instead_of`."""
+        rows, stored_as = rows.select(*table.columns), Table(table.name, self._types(table))
+        if table.blocks:
+            self.layouts[table.name] = self._layout(table)
+            # Rebalancing merges small partitions into one task, and splits large ones over many.
+            dealt = rows.withColumn("part", self._partition_of(table)).hint("rebalance", "part")
+            arranged = dealt.sortWithinPartitions("part", table.blocks.column, *table.key)
+        else:
+            arranged = rows.coalesce(1) if table.small else rows
+        figures = [
+            F.expr("count(*) AS rows"), F.expr(f"string(sum({table.summed or 'NULL'})) AS total")
+        ]
+        overflows = F.count_if(constraints.overflows(rows, stored_as.types)).alias("overflows")
+        casts = {name: F.col(name).try_cast(kind) for name, kind in stored_as.types.items()}
+
+        observation, write_id = Observation(), uuid4().hex
+        folder = f"{table.name}/{write_id}"
+        typed = arranged.observe(observation, overflows, *figures).withColumns(casts)
+        typed.write.parquet(f"{self.root}/{folder}", partitionBy="part" if table.blocks else None)
+        seen = dict(observation.get)
+        if seen.pop("overflows"):
+            constraints.require_none(constraints.type_violations(rows, stored_as))
+
+        parts = {name: part for name, part in self._parts(table).items() if name not in instead_of}
+        if seen["rows"] and table.blocks:
+            written = self.spark.read.schema(typed.schema).parquet(f"{self.root}/{folder}")
+            for part, count, total in written.groupBy("part").agg(*figures).collect():
+                parts[str(part)] = {
+                    "folder": f"{folder}/part={part}", "rows": count, "total": total
+                }
+        elif seen["rows"]:
+            parts[write_id] = {"folder": folder, **seen}
+        self.partitions[table.name] = parts
 
 
 def read_release(spark: SparkSession, root: str, number: int | None = None) -> Release:
@@ -190,8 +231,8 @@ def read_release(spark: SparkSession, root: str, number: int | None = None) -> R
     if number is None:
         latest = file_system.last_name(f"{root}/_releases/*.json")
         number = int(latest.removesuffix(".json")) if latest else 0
-    listing = json.loads(file_system.read_text(_release_path(root, number))) if number else {}
-    return Release(spark, root, number, **listing)
+    pointer = json.loads(file_system.read_text(_release_path(root, number))) if number else {}
+    return Release(spark, root, number, **pointer)
 
 
 def open_draft(spark: SparkSession, root: str, resume: str | None = None) -> Draft:
@@ -202,22 +243,17 @@ def open_draft(spark: SparkSession, root: str, resume: str | None = None) -> Dra
         file_system, saved = FileSystem(spark, root), _saved_draft_path(root, number, resume)
         if file_system.exists(saved):
             return Draft(spark, root, number, **json.loads(file_system.read_text(saved)))
-    return Draft(spark, root, number, latest.files, latest.row_counts, latest.notes)
-
-
-def publish_table(rows: DataFrame, root: str, name: str) -> DataFrame:
-    """Publish `rows` as table `name`, in place of any earlier version, and read them back."""
-    table = Table(name, dict(rows.dtypes))
-    draft = open_draft(rows.sparkSession, root)
-    draft.replace(table, rows)
-    return draft.publish().read(table)
+    return Draft(**vars(latest) | {"number": number})
 
 
-def _arranged(table: Table, rows: DataFrame) -> DataFrame:
-    rows = rows.select(*table.columns)
-    if table.clustered:
-        return rows.repartitionByRange(*table.key).sortWithinPartitions(*table.key)
-    return rows.coalesce(1) if table.small else rows
+def publish_tables(root: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Publish frames under their names, in place of any earlier versions, and read them back."""
+    declared = {name: Table(name, dict(rows.dtypes)) for name, rows in tables.items()}
+    draft = open_draft(next(iter(tables.values())).sparkSession, root)
+    for name, rows in tables.items():
+        draft.replace(declared[name], rows)
+    release = draft.publish()
+    return {name: release.read(table) for name, table in declared.items()}
 
 
 def _release_path(root: str, number: int) -> str:

@@ -1,8 +1,7 @@
 """Apply a stream to stored tables, each micro-batch exactly once.
 
-The feeds promise no limit on lateness, so no watermark could ever release Spark's own state. The
-jobs keep their memory in sorted Parquet tables instead, which executors do not have to hold, and
-look up only the keys of the batch at hand.
+What a job must remember of earlier events lies in Spark's state store, so a batch looks up only its
+own keys. The feeds promise no limit on lateness, so there is no watermark and that state is kept.
 
 Each job returns a `DataStreamWriter`: give it a trigger and start it, or pass it to `catch_up`.
 """
@@ -14,42 +13,40 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.schemas import Table
-from tillhouse.scratch import scratch_scope
+from tillhouse.scratch import scratch_folder, scratch_scope
 from tillhouse.sources.store import Draft, open_draft
 
 
 def publishing_writer(
-    stream: DataFrame, root: str, apply_batch: Callable[[DataFrame, Draft], None]
+    stream: DataFrame, root: str, job: str, apply_batch: Callable[[DataFrame, Draft], None]
 ) -> DataStreamWriter:
     """A writer that publishes one release under `root` for each batch.
 
-    The batch's number is published with its effects. If Spark repeats a batch after a failure, it
-    is therefore either skipped or applied to tables that hold nothing of the first attempt.
+    The batch's number is published with its effects, under the name of the `job`. If Spark repeats
+    a batch after a failure, it is therefore either skipped or applied to tables that hold nothing
+    of the first attempt. `apply_batch` gets the batch as a stored table, to read many times.
     """
+    spark = stream.sparkSession
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        draft = open_draft(batch.sparkSession, root)
+        draft = open_draft(spark, root)
         # A new checkpoint numbers its batches from 0 again, and they would pass for repeats.
-        query_id = draft.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if draft.notes.setdefault("query_id", query_id) != query_id:
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        streams = draft.notes.setdefault("streams", {})
+        progress = streams.setdefault(job, {"query_id": query_id, "batch_id": -1})
+        if progress["query_id"] != query_id:
             raise RuntimeError(f"the tables under {root} were not built with this checkpoint")
-        if batch_id > draft.notes.get("batch_id", -1):
-            with scratch_scope(draft.spark):
-                apply_batch(batch, draft)
-            draft.notes["batch_id"] = batch_id
-            draft.publish()
+        with scratch_scope(spark):
+            # Even a batch that is skipped must run, or Spark would not commit its state.
+            folder = scratch_folder(spark, "batch")
+            batch.write.parquet(folder)
+            if batch_id > progress["batch_id"]:
+                apply_batch(spark.read.schema(batch.schema).parquet(folder), draft)
+                progress["batch_id"] = batch_id
+                draft.publish()
 
     writer = stream.writeStream.foreachBatch(apply_once)
-    return writer.option("checkpointLocation", f"{root}/_checkpoint")
-
-
-def start_from(rows: DataFrame, table: Table, root: str) -> None:
-    """Publish the rows that a job begins with, unless it has begun already."""
-    draft = open_draft(rows.sparkSession, root)
-    if table.name not in draft.files:
-        draft.replace(table, draft.read(table).unionByName(rows, allowMissingColumns=True))
-        draft.publish()
+    return writer.option("checkpointLocation", f"{root}/_checkpoints/{job}")
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -8,28 +8,27 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.schemas import ORDER_FEED, ORDER_ITEMS, ORDERS, PRODUCT_FEED, Table
+from tillhouse.schemas import DIM_PRODUCT, ORDER_FEED, ORDER_ITEMS, ORDERS, PRODUCT_FEED, Table
 from tillhouse.sources.delivery import stream_csv_folder
 from tillhouse.sources.replay import stream_table
 from tillhouse.streaming.landing import import_order_line_files, land_feed
 from tillhouse.streaming.live_reports import track_daily_sales, track_hourly_activity
 from tillhouse.streaming.matching import match_sales
 from tillhouse.streaming.pair_ranking import track_top_pairs
-from tillhouse.streaming.upserts import upsert_facts, upsert_products
+from tillhouse.streaming.upserts import follow_feeds, upsert_facts, upsert_products
 from tillhouse.warehouse.load import read_warehouse
-from tillhouse.warehouse.mart import Mart, WarehouseMart
 
 
 @dataclass(frozen=True)
 class LiveInputs:
     """CSV files land in `<inbox>/csv`, and Parquet files in `<inbox>/<table name>`.
 
-    The warehouse is opened only by the jobs that need its products or facts.
+    The warehouse is opened only by the jobs that need its products.
     """
 
     spark: SparkSession
     inbox: str
-    warehouse_root: str | None
+    warehouse_root: str
 
     def files(self) -> DataFrame:
         return stream_csv_folder(self.spark, f"{self.inbox}/csv")
@@ -37,23 +36,19 @@ class LiveInputs:
     def stream(self, table: Table) -> DataFrame:
         return stream_table(self.spark, f"{self.inbox}/{table.name}", table)
 
-    def mart(self) -> Mart:
-        if self.warehouse_root is None:
-            raise FileNotFoundError("this job needs a warehouse")
-        return WarehouseMart(read_warehouse(self.spark, self.warehouse_root))
-
     def products(self) -> DataFrame:
-        return self.mart().products().selectExpr("product_id", "product_name AS name", "price")
+        stored = read_warehouse(self.spark, self.warehouse_root).read(DIM_PRODUCT)
+        return stored.selectExpr("product_id", "product_name AS name", "price")
 
 
+# Each takes the inputs and where to publish. For the upserts and the feeds, that is the warehouse.
 STREAMING_JOBS: dict[str, Callable[[LiveInputs, str], DataStreamWriter]] = {
     "import-files": lambda live, root: import_order_line_files(live.files(), root),
     "land-orders": lambda live, root: land_feed(live.stream(ORDER_FEED), root),
-    "upsert-facts": lambda live, root: upsert_facts(
-        live.stream(ORDER_FEED), root, live.mart().facts(), live.products()
-    ),
-    "upsert-products": lambda live, root: upsert_products(
-        live.stream(PRODUCT_FEED), root, live.mart().products()
+    "upsert-facts": lambda live, root: upsert_facts(live.stream(ORDER_FEED), root, live.products()),
+    "upsert-products": lambda live, root: upsert_products(live.stream(PRODUCT_FEED), root),
+    "follow-feeds": lambda live, root: follow_feeds(
+        live.stream(ORDER_FEED), live.stream(PRODUCT_FEED), root
     ),
     "match-sales": lambda live, root: match_sales(
         live.stream(ORDERS), live.stream(ORDER_ITEMS), root, live.products()

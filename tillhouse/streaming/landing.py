@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.ingest.csv_import import QUARANTINE, screen_lines
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.merge import add_up
 from tillhouse.schemas import ORDER_FEED, ORDER_ITEMS, Table
 from tillhouse.scratch import materialize
@@ -27,10 +28,15 @@ FILE_LEDGER = Table(
 
 
 def import_order_line_files(files: DataFrame, root: str) -> DataStreamWriter:
-    """Import the order line files of `stream_csv_folder`, with a ledger of what each brought."""
+    """Import the order line files of `stream_csv_folder`, with a ledger of what each brought.
+
+    Files of the other entities are left alone, and those whose name tells none are quarantined.
+    """
 
     def import_batch(batch: DataFrame, draft: Draft) -> None:
-        screened = materialize(screen_lines(number_lines(batch), ORDER_ITEMS))
+        lines = number_lines(batch)
+        strays = lines.where("entity = ''").withColumn("reason", F.lit("unknown_file"))
+        screened = materialize(union_all([screen_lines(lines, ORDER_ITEMS), strays]))
         entries = screened.groupBy("file_name").agg(
             F.expr("count_if(reason IS NULL) AS accepted"),
             F.expr("count(reason) AS rejected"),
@@ -43,13 +49,13 @@ def import_order_line_files(files: DataFrame, root: str) -> DataStreamWriter:
             partial(draft.merge, FILE_LEDGER, entries, add_up),
         )
 
-    return publishing_writer(files, root, import_batch)
+    return publishing_writer(files, root, "files", import_batch)
 
 
 def land_feed(events: DataFrame, root: str, table: Table = ORDER_FEED) -> DataStreamWriter:
     """Append each event of a feed once, however late it comes and however often it is resent."""
 
     def land_batch(batch: DataFrame, draft: Draft) -> None:
-        draft.append(table, draft.absent(table, batch).dropDuplicates(list(table.key)))
+        draft.append(table, batch)
 
-    return publishing_writer(events, root, land_batch)
+    return publishing_writer(events.dropDuplicates(list(table.key)), root, table.name, land_batch)

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillhouse.functions.dates import hour_of
 from tillhouse.functions.rules import CATEGORY_RULES, CategoryRules, category_of
 from tillhouse.operators.merge import add_up
-from tillhouse.schemas import Table
-from tillhouse.scratch import materialize
-from tillhouse.session import in_parallel
+from tillhouse.schemas import LINE_KEY, MONEY, Table
 from tillhouse.sources.store import Draft, Release
 from tillhouse.streaming.batches import publishing_writer
-from tillhouse.streaming.upserts import LIVE_FACTS, newer_facts, price_events
+from tillhouse.streaming.upserts import price_events
 from tillhouse.warehouse.summaries import SalesSummary
 
-_DAILY_SALES = SalesSummary("daily_sales", {"full_date": ("date", "order_date")}, small=True)
+_DAILY_SALES = SalesSummary("daily_sales", {"full_date": ("date", "date_from_unix_date(day)")})
+_SALE = f"day int, amount {MONEY}, units bigint"
 
 _CELL = {"hour_start": "timestamp_ntz", "category_name": "string"}
 HOURLY_ACTIVITY = Table(
@@ -27,19 +29,31 @@ HOURLY_ACTIVITY = Table(
     key=tuple(_CELL),
     small=True,
 )
-_COUNTED_EVENTS = Table("counted_events", {"event_id": "bigint", **_CELL}, key=("event_id",))
-_COUNTED_ORDERS = Table("counted_orders", {"order_id": "bigint", **_CELL}, key=("order_id", *_CELL))
 
 
 def track_daily_sales(events: DataFrame, root: str, products: DataFrame) -> DataStreamWriter:
     """Keep revenue and units per day, a correction replacing the line it corrects."""
 
-    def track_batch(batch: DataFrame, draft: Draft) -> None:
-        priced = price_events(batch, products)
-        changes = newer_facts(priced, stored=LIVE_FACTS.matching(draft, batch))
-        _DAILY_SALES.upsert_facts(draft, LIVE_FACTS, changes)
+    def track_batch(moves: DataFrame, draft: Draft) -> None:
+        _DAILY_SALES.move(
+            draft, moves.select("sign", F.inline(F.array(F.from_json("sale", _SALE))))
+        )
 
-    return publishing_writer(events, root, track_batch)
+    # As text, times, cents and nulls pass through Python unharmed.
+    sales = price_events(events, products).where("reason IS NULL").selectExpr(
+        *LINE_KEY,
+        "string(event_time) AS moment",
+        "event_id",
+        "to_json(struct(unix_date(order_date) AS day, amount, units)) AS sale",
+    )
+    moves = sales.groupBy(*LINE_KEY).applyInPandasWithState(
+        _supersede,
+        "sale string, sign bigint",
+        "moment string, event_id bigint, sale string",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    return publishing_writer(moves, root, "daily_sales", track_batch)
 
 
 def read_daily_sales(release: Release) -> DataFrame:
@@ -53,23 +67,27 @@ def track_hourly_activity(
     events: DataFrame, root: str, products: DataFrame, rules: CategoryRules = CATEGORY_RULES
 ) -> DataStreamWriter:
     """Keep exact counts of distinct events and orders per hour and category of known products."""
-    categories = products.select("product_id", category_of("name", rules).alias("category_name"))
-
-    def track_batch(batch: DataFrame, draft: Draft) -> None:
-        known = batch.join(categories, "product_id").withColumn("hour_start", hour_of("event_time"))
-        placed = materialize(known.select("event_id", "order_id", *_CELL))
 
-        def first_seen(counted: Table) -> DataFrame:
-            fresh = materialize(draft.absent(counted, placed.select(*counted.columns)).distinct())
-            draft.append(counted, fresh)
-            return fresh
-
-        new_events, new_orders = in_parallel(
-            draft.spark, partial(first_seen, _COUNTED_EVENTS), partial(first_seen, _COUNTED_ORDERS)
-        )
-        increments = new_events.selectExpr(*_CELL, "1L AS events", "0L AS orders").unionByName(
-            new_orders.selectExpr(*_CELL, "0L AS events", "1L AS orders")
-        )
+    def track_batch(increments: DataFrame, draft: Draft) -> None:
         draft.merge(HOURLY_ACTIVITY, increments, add_up)
 
-    return publishing_writer(events, root, track_batch)
+    categories = products.select("product_id", category_of("name", rules).alias("category_name"))
+    known = events.join(categories, "product_id").withColumn("hour_start", hour_of("event_time"))
+    # An event offers itself and its order to be counted, and only the first offer of each passes.
+    offers = known.selectExpr(
+        *_CELL, "stack(2, event_id, 1, 0, order_id, 0, 1) AS (id, events, orders)"
+    )
+    return publishing_writer(offers.dropDuplicates(), root, "hourly_activity", track_batch)
+
+
+def _supersede(
+    _line: tuple, arrivals: Iterator[pd.DataFrame], counted: GroupState
+) -> Iterator[pd.DataFrame]:
+    """If a line has a newer event than the one counted, count that and take the old one back."""
+    columns = ("moment", "event_id", "sale")
+    latest = max(max(zip(*(part[name].tolist() for name in columns))) for part in arrivals)
+    former = counted.getOption
+    if former is None or latest[:2] > former[:2]:
+        counted.update(latest)
+        moves = [(latest[2], 1), *([(former[2], -1)] if former else [])]
+        yield pd.DataFrame(moves, columns=["sale", "sign"])

@@ -2,75 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.operators.frames import union_all
-from tillhouse.operators.merge import add_up
-from tillhouse.schemas import LINE_KEY, ORDERS, WIDE_MONEY, Table
-from tillhouse.scratch import materialize
-from tillhouse.session import in_parallel
-from tillhouse.sources.store import Draft
+from tillhouse.schemas import WIDE_MONEY, Table
+from tillhouse.sources.store import Draft, Release
 from tillhouse.streaming.batches import publishing_writer
 
-_TOTALS = {"total_amount": WIDE_MONEY, "total_quantity": "bigint"}
-WAITING_LINES = Table(
-    "waiting_lines", {"order_id": "bigint", "product_id": "bigint", **_TOTALS}, key=LINE_KEY
-)
+_SALE = {
+    "order_id": "bigint", "customer_id": "bigint", "product_id": "bigint", "order_date": "date"
+}
+# What each batch has matched. Lines of one order and product that came apart have a row each.
 MATCHED_SALES = Table(
-    "matched_sales",
-    {
-        "order_id": "bigint",
-        "customer_id": "bigint",
-        "product_id": "bigint",
-        "order_date": "date",
-        **_TOTALS,
-    },
-    key=LINE_KEY,
-    clustered=True,
+    "matched_sales", {**_SALE, "total_amount": WIDE_MONEY, "total_quantity": "bigint"}
 )
 
 
 def match_sales(
-    orders: DataFrame, order_items: DataFrame, root: str, products: DataFrame
+    orders: DataFrame, order_items: DataFrame, root: str, products: DataFrame, spread: int = 4
 ) -> DataStreamWriter:
-    """Keep a table of priced sales per order and product. Lines of unknown products are left out.
+    """Append priced sales as lines meet their orders. Lines of unknown products are left out.
 
-    A line waits in a stored table until its order arrives, however long that takes. Of several
-    headers of one order, one from the earliest batch holds.
+    A line waits in the state store until its order arrives, however long that takes. Of several
+    headers of one order, one from the earliest batch holds. An order's lines are dealt to `spread`
+    tasks, each with a copy of its header; that number must stay the same for a checkpoint.
     """
 
-    def match_batch(batch: DataFrame, draft: Draft) -> None:
-        headers = batch.where("is_header").select(*ORDERS.columns)
-        draft.append(ORDERS, draft.absent(ORDERS, headers).dropDuplicates(["order_id"]))
-
-        priced = batch.where("NOT is_header").join(products, "product_id")
-        arrived = priced.selectExpr(
-            *LINE_KEY, "quantity * price AS total_amount", "quantity AS total_quantity"
-        )
-        released = draft.matching(WAITING_LINES, headers, on=["order_id"])
-        known = draft.read_near(ORDERS, batch).selectExpr("*", "true AS matched")
-        lines = materialize(arrived.unionByName(released).join(known, "order_id", "left"))
-        in_parallel(
-            draft.spark,
-            partial(draft.merge, MATCHED_SALES, lines.where("matched"), _add_sales),
-            partial(draft.merge, WAITING_LINES, lines, _still_waiting),
+    def match_batch(matched: DataFrame, draft: Draft) -> None:
+        priced = matched.join(products, "product_id").selectExpr(
+            *_SALE, "quantity * price AS total_amount", "quantity AS total_quantity"
         )
+        draft.append(MATCHED_SALES, _totalled(priced))
 
-    both = [
-        orders.selectExpr("*", "true AS is_header"),
-        order_items.selectExpr("*", "false AS is_header"),
-    ]
-    return publishing_writer(union_all(both), root, match_batch)
+    salts = F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))
+    headers = orders.dropDuplicates(["order_id"]).withColumn("salt", salts)
+    lines = order_items.withColumn("salt", F.pmod(F.hash("product_id"), F.lit(spread)))
+    return publishing_writer(lines.join(headers, ["order_id", "salt"]), root, "sales", match_batch)
 
 
-def _add_sales(stored: DataFrame, matched: DataFrame, key: Sequence[str]) -> DataFrame:
-    return add_up(stored, matched, [*key, "customer_id", "order_date"])
+def read_matched_sales(release: Release) -> DataFrame:
+    """The sales that `match_sales` has stored, with one row per order and product."""
+    return _totalled(release.read(MATCHED_SALES))
 
 
-def _still_waiting(stored: DataFrame, lines: DataFrame, key: Sequence[str]) -> DataFrame:
-    unreleased = stored.join(lines.where("matched"), list(key), "left_anti")
-    return add_up(unreleased, lines.where("matched IS NULL"), key)
+def _totalled(sales: DataFrame) -> DataFrame:
+    return sales.groupBy(*_SALE).agg(
+        F.sum("total_amount").cast(WIDE_MONEY).alias("total_amount"),
+        F.sum("total_quantity").alias("total_quantity"),
+    )

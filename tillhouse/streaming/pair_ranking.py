@@ -2,7 +2,8 @@
 
 Counts are kept only for pairs within a watch list of best sellers, and each batch adds to them
 from the baskets it touches. They give the exact ranking as long as no other product is in as many
-baskets as the last ranked pair. Only when one is are the stored baskets read again in full.
+baskets as the last ranked pair. Only when one is are the stored baskets read again in full. The
+list reaches far below that bar, so that this takes a product that was nowhere near the top.
 """
 
 from __future__ import annotations
@@ -13,17 +14,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.operators.baskets import BLOCK
 from tillhouse.operators.merge import add_up
-from tillhouse.operators.pairs import PAIR, best_pairs, find_leaders, pairs_among, top_pairs
-from tillhouse.schemas import Table
-from tillhouse.scratch import materialize
+from tillhouse.operators.pairs import PAIR, best_pairs, find_leaders, pairs_among
+from tillhouse.operators.partners import top_pairs
+from tillhouse.schemas import BY_ORDER, BY_PRODUCT, LINE_KEY, Table
 from tillhouse.session import in_parallel
 from tillhouse.sources.store import Draft, Release
 from tillhouse.streaming.batches import publishing_writer
 
-_MEMBERS = Table("basket_members", {"basket": "bigint", "item": "bigint"}, key=("basket", "item"))
-_SUPPORT = Table("product_baskets", {"item": "bigint", "count": "bigint"}, key=("item",))
+_MEMBERS = Table("basket_members", dict.fromkeys(LINE_KEY, "bigint"), key=LINE_KEY, blocks=BY_ORDER)
+_SUPPORT = Table(
+    "product_baskets",
+    {"product_id": "bigint", "count": "bigint"},
+    ("product_id",),
+    blocks=BY_PRODUCT,
+)
 _WATCHED_PAIRS = Table(
     "watched_pairs", dict.fromkeys([*PAIR, "together"], "bigint"), key=tuple(PAIR), small=True
 )
@@ -31,27 +36,26 @@ _RANKING = _WATCHED_PAIRS.named("pair_ranking")
 
 
 def track_top_pairs(
-    events: DataFrame, root: str, n: int = 20, watch: int = BLOCK
+    events: DataFrame, root: str, n: int = 20, watch: int = 1024
 ) -> DataStreamWriter:
     """Keep the `n` pairs that most orders hold, watching `watch` products between recounts.
 
     An order's basket is every product that any of its events names.
     """
 
-    def track_batch(batch: DataFrame, draft: Draft) -> None:
-        members = batch.selectExpr("order_id AS basket", "product_id AS item")
-        fresh = materialize(draft.absent(_MEMBERS, members).distinct())
-        earlier = draft.matching(_MEMBERS, fresh, on=["basket"])
+    def track_batch(fresh: DataFrame, draft: Draft) -> None:
+        earlier = _as_members(draft.matching(_MEMBERS, fresh, on=["order_id"]))
         in_parallel(
             draft.spark,
             partial(draft.append, _MEMBERS, fresh),
-            partial(draft.merge, _SUPPORT, fresh.selectExpr("item", "1L AS count"), add_up),
-            partial(_count_watched_pairs, draft, earlier, fresh),
+            partial(draft.merge, _SUPPORT, fresh.withColumn("count", F.lit(1)), add_up),
+            partial(_count_watched_pairs, draft, earlier, _as_members(fresh)),
         )
         ranking = _ranking_if_certain(draft, n)
         draft.replace(_RANKING, _recount(draft, n, watch) if ranking is None else ranking)
 
-    return publishing_writer(events, root, track_batch)
+    first_mentions = events.select(*LINE_KEY).dropDuplicates()
+    return publishing_writer(first_mentions, root, "top_pairs", track_batch)
 
 
 def read_top_pairs(release: Release) -> DataFrame:
@@ -60,6 +64,10 @@ def read_top_pairs(release: Release) -> DataFrame:
     return ranking.toDF("product_id_1", "product_id_2", "times_ordered_together")
 
 
+def _as_members(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("order_id AS basket", "product_id AS item")
+
+
 def _count_watched_pairs(draft: Draft, earlier: DataFrame, fresh: DataFrame) -> None:
     """Count the touched baskets as they are now, less what they had contributed before."""
     if watched := draft.notes.get("watched"):
@@ -73,14 +81,15 @@ def _ranking_if_certain(draft: Draft, n: int) -> DataFrame | None:
     if not watched:
         return None
     ranking, bar = best_pairs(draft.read(_WATCHED_PAIRS), n)
-    rivals = draft.read(_SUPPORT).where((F.col("count") >= bar) & ~F.col("item").isin(watched))
+    unwatched = f"product_id NOT IN ({', '.join(map(str, watched))})"
+    rivals = draft.read(_SUPPORT).where(f"count >= {bar} AND {unwatched}")
     return ranking if rivals.isEmpty() else None
 
 
 def _recount(draft: Draft, n: int, watch: int) -> DataFrame:
     """Renew the watch list and rank the pairs of all stored baskets."""
-    members = draft.read(_MEMBERS)
-    leaders = find_leaders(draft.read(_SUPPORT), watch)
+    members = _as_members(draft.read(_MEMBERS))
+    leaders = find_leaders(draft.read(_SUPPORT).toDF("item", "count"), watch)
     draft.notes["watched"] = leaders.items
     draft.replace(_WATCHED_PAIRS, pairs_among(members, leaders.items))
     return top_pairs(members, leaders, n, leader_pairs=draft.read(_WATCHED_PAIRS))

@@ -1,49 +1,58 @@
-"""Keep facts and products current from their feeds.
+"""Keep the published warehouse current from the order and product feeds.
 
-An event carries the whole state of a line or product. Stored rows remember the event they came
-from, so a late or resent event never undoes a newer one.
+An event carries the whole state of a line or product. The state store remembers the latest event
+of each, so a late or resent event never undoes a newer one. Every batch is one release of the
+warehouse, which reports and SQL then read like that of any load.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.functions.rules import CATEGORY_RULES, CategoryRules, category_of
-from tillhouse.operators.merge import is_newer, latest_per_key, paired, upsert_newer
-from tillhouse.schemas import EVENT_ORDER, EVENT_TYPES, LINE_KEY, MONEY, ORDER_FEED, PRICE, Table
+from tillhouse.functions.rules import CATEGORY_RULES, CategoryRules
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.merge import latest_per_key, upsert
+from tillhouse.schemas import (
+    BY_PRODUCT,
+    DIM_PRODUCT,
+    EVENT_ORDER,
+    LINE_KEY,
+    MONEY,
+    ORDER_FEED,
+    Blocks,
+    Table,
+)
 from tillhouse.scratch import materialize
 from tillhouse.session import in_parallel
-from tillhouse.sources.revisions import RevisedTable
 from tillhouse.sources.store import Draft
-from tillhouse.streaming.batches import publishing_writer, start_from
-from tillhouse.warehouse.mart import FACTS
-
-_PRODUCT_TYPES = {
-    "product_id": "bigint",
-    "product_name": "string",
-    "category_name": "string",
-    "price": PRICE,
-}
-# The event columns are null in rows that no event has touched.
-LIVE_FACTS = RevisedTable(
-    Table("live_facts", {**FACTS.types, **EVENT_TYPES}, key=LINE_KEY, clustered=True)
-)
-LIVE_PRODUCTS = RevisedTable(
-    Table("live_products", {**_PRODUCT_TYPES, **EVENT_TYPES}, key=("product_id",))
-)
+from tillhouse.streaming.batches import publishing_writer
+from tillhouse.warehouse.dimensions import load_products
+from tillhouse.warehouse.facts import upsert_sales
+
 EVENT_QUARANTINE = Table(
-    "event_quarantine", {**ORDER_FEED.types, "reason": "string"}, key=ORDER_FEED.key
+    "event_quarantine",
+    {**ORDER_FEED.types, "reason": "string"},
+    key=ORDER_FEED.key,
+    blocks=Blocks("event_id", 20),
+)
+PRODUCT_UPDATES = Table(
+    "product_updates",
+    {"product_id": "bigint", "updated_at": "timestamp_ntz"},
+    key=("product_id",),
+    blocks=BY_PRODUCT,
 )
+# The latest dated event of each line, filed by product for when that appears or is repriced.
+FEED_LINES = replace(ORDER_FEED, name="feed_lines", key=LINE_KEY, blocks=BY_PRODUCT)
 
 
 def price_events(events: DataFrame, products: DataFrame) -> DataFrame:
     """Order events with `amount` and `units`, and the `reason` why one cannot become a fact."""
     prices = products.selectExpr("product_id", "price", "true AS known")
-    return events.join(prices, "product_id", "left").selectExpr(
+    return events.select(*ORDER_FEED.columns).join(prices, "product_id", "left").selectExpr(
         *ORDER_FEED.columns,
         f"CAST(quantity * price AS {MONEY}) AS amount",
         "bigint(quantity) AS units",
@@ -52,49 +61,75 @@ def price_events(events: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def newer_facts(priced_events: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each line's latest usable event as struct `new`, if it is newer than the stored `old`."""
-    usable = priced_events.where("reason IS NULL").select(*LIVE_FACTS.table.columns)
-    latest = latest_per_key(usable, LINE_KEY, EVENT_ORDER)
-    return paired(stored, latest, LINE_KEY, "right").where(is_newer(EVENT_ORDER))
-
-
-def upsert_facts(
-    events: DataFrame, root: str, loaded_facts: DataFrame, products: DataFrame
-) -> DataStreamWriter:
-    """Start from a mart's facts and upsert the order feed, at the prices in `products`.
+def upsert_facts(events: DataFrame, root: str, products: DataFrame) -> DataStreamWriter:
+    """Upsert the order feed into the warehouse under `root`, at the prices in `products`.
 
     Events without a date or with an unknown product change nothing and are quarantined once each.
     """
 
     def upsert_batch(batch: DataFrame, draft: Draft) -> None:
-        priced = materialize(price_events(batch, products))
+        in_parallel(
+            draft.spark,
+            lambda: draft.merge(EVENT_QUARANTINE, batch.where("reason IS NOT NULL")),
+            lambda: upsert_sales(draft, batch.where("reason IS NULL")),
+        )
 
-        def quarantine() -> None:
-            unusable = priced.where("reason IS NOT NULL")
-            draft.append(EVENT_QUARANTINE, draft.absent(EVENT_QUARANTINE, unusable).distinct())
+    latest = _latest_or_unusable(price_events(events, products))
+    return publishing_writer(latest, root, "facts", upsert_batch).outputMode("update")
 
-        def merge() -> None:
-            # Only a fact from the feed can be newer than an event. Parquet skips the others.
-            rivals = LIVE_FACTS.matching(draft, priced).where("event_id IS NOT NULL")
-            LIVE_FACTS.upsert(draft, newer_facts(priced, rivals).select(*LINE_KEY, "new.*"))
 
-        in_parallel(draft.spark, quarantine, merge)
+def upsert_products(
+    events: DataFrame, root: str, rules: CategoryRules = CATEGORY_RULES
+) -> DataStreamWriter:
+    """Upsert the product feed into the warehouse under `root`, reclassifying renamed products."""
+
+    def upsert_batch(batch: DataFrame, draft: Draft) -> None:
+        _store_products(draft, batch, rules)
 
-    start_from(loaded_facts, LIVE_FACTS.table, root)
-    return publishing_writer(events, root, upsert_batch)
+    latest = latest_per_key(events, ["product_id"], EVENT_ORDER)
+    return publishing_writer(latest, root, "products", upsert_batch).outputMode("update")
 
 
-def upsert_products(
-    events: DataFrame, root: str, loaded_products: DataFrame, rules: CategoryRules = CATEGORY_RULES
+def follow_feeds(
+    order_events: DataFrame,
+    product_events: DataFrame,
+    root: str,
+    rules: CategoryRules = CATEGORY_RULES,
 ) -> DataStreamWriter:
-    """Start from a mart's products and upsert the product feed, reclassifying renamed ones."""
+    """Apply both feeds to the warehouse under `root`, whichever runs ahead of the other.
 
-    def upsert_batch(batch: DataFrame, draft: Draft) -> None:
-        latest = latest_per_key(batch, ["product_id"], EVENT_ORDER).withColumns(
-            {"product_name": F.col("name"), "category_name": category_of("name", rules)}
+    Facts from the feed follow their product's latest price, while loaded facts keep their amounts.
+    An order event waits until its product is known, and one without a date is quarantined.
+    """
+
+    def follow_batch(batch: DataFrame, draft: Draft) -> None:
+        products = batch.where("order_id IS NULL")
+        lines = batch.where("order_date IS NOT NULL").select(*FEED_LINES.columns)
+        earlier = draft.matching(FEED_LINES, products, on=["product_id"])
+        in_parallel(
+            draft.spark,
+            lambda: _store_products(draft, products, rules),
+            lambda: draft.merge(FEED_LINES, lines),
+            lambda: draft.merge(EVENT_QUARANTINE, batch.where("reason IS NOT NULL")),
         )
-        LIVE_PRODUCTS.merge(draft, latest, partial(upsert_newer, version=EVENT_ORDER))
+        priced = price_events(upsert(earlier, lines, LINE_KEY), draft.matching(DIM_PRODUCT, batch))
+        upsert_sales(draft, materialize(priced.where("reason IS NULL")))
 
-    start_from(loaded_products, LIVE_PRODUCTS.table, root)
-    return publishing_writer(events, root, upsert_batch)
+    reason = F.expr("if(order_date IS NULL, 'undated_order', NULL)")
+    both = union_all([order_events.withColumn("reason", reason), product_events])
+    writer = publishing_writer(_latest_or_unusable(both), root, "feeds", follow_batch)
+    return writer.outputMode("update")
+
+
+def _latest_or_unusable(events: DataFrame) -> DataFrame:
+    """The latest usable event of each line. An event with a `reason` competes with no other."""
+    apart = events.withColumn("apart", F.expr("nvl2(reason, event_id, NULL)"))
+    return latest_per_key(apart, [*LINE_KEY, "apart"], EVENT_ORDER)
+
+
+def _store_products(draft: Draft, latest: DataFrame, rules: CategoryRules) -> None:
+    in_parallel(
+        draft.spark,
+        lambda: load_products(draft, latest, rules),
+        lambda: draft.merge(PRODUCT_UPDATES, latest.withColumnRenamed("event_time", "updated_at")),
+    )

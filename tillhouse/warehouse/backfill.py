@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.scratch import materialize
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.store import Release, read_release
-from tillhouse.warehouse.load import WarehouseLoad
+from tillhouse.warehouse.load import WarehouseLoad, require_source_keys
 
 
 def backfill(
@@ -29,6 +29,8 @@ def backfill(
     if not due:
         return warehouse
 
+    # An order that repeats in two years would pass the check of each single load.
+    require_source_keys(history)
     # Lines carry no date. Filing them by year once spares each load a pass over all of them.
     order_years = orders.where(F.col("year").isin(due)).select("order_id", "year")
     lines = materialize(history.order_items.join(order_years, "order_id"), "year")
@@ -38,5 +40,6 @@ def backfill(
             order_items=lines.where(F.col("year") == year).drop("year"),
         )
         finished = [*finished, year]
-        warehouse = WarehouseLoad(spark, one_year, root).run(backfilled_years=finished)
+        load = WarehouseLoad(spark, one_year, root, orders_only=year != due[0])
+        warehouse = load.run(backfilled_years=finished)
     return warehouse

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import empty_frame
-from tillhouse.operators.merge import changed_rows, insert_if_absent, surrogate_keys, upsert
+from tillhouse.operators.merge import changed_rows, insert_if_absent, surrogate_keys
 from tillhouse.schemas import Table
 from tillhouse.scratch import materialize_measured
-from tillhouse.sources.store import Combine, Draft
+from tillhouse.sources.store import Draft
 
 
 class Changes(NamedTuple):
@@ -33,26 +34,25 @@ def upsert_changed(
     draft: Draft,
     table: Table,
     incoming: DataFrame,
-    combine: Combine = upsert,
+    store: Callable[[DataFrame], None] | None = None,
     compare_with: DataFrame | None = None,
 ) -> Changes:
     """Merge the incoming rows that differ from the stored ones. Resent rows cause no writing.
 
-    `compare_with` narrows the stored rows to those that can have an incoming key.
+    `store` writes these rows, if a plain upsert will not do. `compare_with` has the stored rows
+    that can have an incoming key, if there is a cheaper way to them than through `incoming`.
     """
+    store = store or partial(draft.merge, table)
     if draft.is_empty(table):
-        draft.merge(table, incoming, combine)
+        store(incoming)
         return Changes(inserted=draft.row_count(table), updated=0)
 
-    stored = draft.read(table) if compare_with is None else compare_with
+    stored = draft.matching(table, incoming) if compare_with is None else compare_with
     changed, seen = materialize_measured(
         changed_rows(stored, incoming, table.key),
         inserted=F.expr("count_if(action = 'inserted')"),
         updated=F.expr("count_if(action = 'updated')"),
     )
-    changed = changed.drop("action")
-    if seen["updated"]:
-        draft.merge(table, changed, combine)
-    elif seen["inserted"]:
-        draft.append(table, combine(empty_frame(draft.spark, table.types), changed, table.key))
+    if any(seen.values()):
+        store(changed.drop("action"))
     return Changes(**seen)

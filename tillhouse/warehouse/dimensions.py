@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,9 +87,10 @@ def load_customers(draft: Draft, customers: DataFrame) -> dict[str, Changes]:
         return merged.withColumn("region_id", F.coalesce("region_id", by_rule))
 
     incoming = customers.selectExpr("customer_id", "name AS customer_name", "email")
+    store = partial(draft.merge, DIM_CUSTOMER, combine=upsert_and_place)
     return {
         DIM_REGION.name: seeded,
-        DIM_CUSTOMER.name: upsert_changed(draft, DIM_CUSTOMER, incoming, upsert_and_place),
+        DIM_CUSTOMER.name: upsert_changed(draft, DIM_CUSTOMER, incoming, store),
     }
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.merge import merge_action, paired
-from tillhouse.schemas import FACT_SALES, LINE_KEY, WIDE_MONEY
+from tillhouse.schemas import DIM_DATE, FACT_SALES, LINE_KEY, WIDE_MONEY
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.store import Draft, Release
 from tillhouse.warehouse.changes import Changes, upsert_changed
-from tillhouse.warehouse.dimensions import join_calendar
+from tillhouse.warehouse.dimensions import join_calendar, load_dates
+from tillhouse.warehouse.lookups import edit_facts
 
 
 def transformed_sales(extract: Extract) -> DataFrame:
@@ -45,9 +46,7 @@ def register_sales_view(extract: Extract, name: str = "transformed_sales") -> Da
 
 def fact_rows(extract: Extract, warehouse: Release) -> DataFrame:
     """The extract's dated sales as rows of fact_sales. Its dates must be loaded already."""
-    sales = transformed_sales(extract).withColumnRenamed("order_date", "full_date")
-    dated = join_calendar(sales.where("full_date IS NOT NULL"), warehouse, "full_date")
-    return dated.select(*FACT_SALES.columns)
+    return _with_date_ids(transformed_sales(extract).where("order_date IS NOT NULL"), warehouse)
 
 
 def facts_of_orders(warehouse: Release, orders: DataFrame) -> DataFrame:
@@ -57,31 +56,35 @@ def facts_of_orders(warehouse: Release, orders: DataFrame) -> DataFrame:
 
 def load_facts(draft: Draft, extract: Extract) -> dict[str, Changes]:
     """Upsert the extract's facts. Resent ones are repriced, and those it lacks are kept."""
-    incoming, stored = fact_rows(extract, draft), facts_of_orders(draft, extract.orders)
-    return {FACT_SALES.name: upsert_changed(draft, FACT_SALES, incoming, compare_with=stored)}
+    return {FACT_SALES.name: _upsert(draft, fact_rows(extract, draft), extract.orders)}
+
 
+def upsert_sales(draft: Draft, sales: DataFrame) -> Changes:
+    """Add the unseen dates of some stored, dated sales, and upsert these as facts.
+
+    A sale has the key, `customer_id`, `order_date`, `amount` and `units`.
+    """
+    load_dates(draft, sales)
+    totals = sales.withColumnsRenamed({"amount": "total_amount", "units": "total_quantity"})
+    return _upsert(draft, _with_date_ids(totals, draft), sales)
 
-def load_totals(amounts: DataFrame, dates: DataFrame, staged: Extract) -> DataFrame:
-    """One row of sanity figures, from a column of all fact amounts and one of all order dates.
+
+def stored_totals(warehouse: Release, staged: Extract) -> DataFrame:
+    """One row of sanity figures. Those of the facts were taken as their partitions were written.
 
     A `difference` between fact and staged revenue is no error: facts outlive their source rows,
     and lines without a dated order never become facts.
     """
     sold = staged.order_items.groupBy("product_id").agg(F.expr("sum(quantity) AS units"))
-    parts = union_all(
-        [
-            amounts.toDF("amount").selectExpr("count(*) AS fact_rows", "sum(amount) AS facts"),
-            sold.join(staged.prices, "product_id").selectExpr("sum(units * price) AS staged"),
-            dates.toDF("day").selectExpr("min(day) AS min_date", "max(day) AS max_date"),
-        ]
-    )
-    return parts.selectExpr(
-        "max(fact_rows) AS fact_rows",
-        f"CAST(max(facts) AS {WIDE_MONEY}) AS fact_total",
-        f"CAST(max(staged) AS {WIDE_MONEY}) AS staging_total",
-        f"CAST(max(facts) - max(staged) AS {WIDE_MONEY}) AS difference",
-        "max(min_date) AS min_date",
-        "max(max_date) AS max_date",
+    amounts = sold.join(staged.prices, "product_id").selectExpr("units * price AS amount")
+    fact_total = F.lit(warehouse.total(FACT_SALES)).cast(WIDE_MONEY)
+    return union_all([amounts, warehouse.read(DIM_DATE).select("full_date")]).select(
+        F.lit(warehouse.row_count(FACT_SALES)).cast("bigint").alias("fact_rows"),
+        fact_total.alias("fact_total"),
+        F.sum("amount").cast(WIDE_MONEY).alias("staging_total"),
+        (fact_total - F.sum("amount")).cast(WIDE_MONEY).alias("difference"),
+        F.min("full_date").alias("min_date"),
+        F.max("full_date").alias("max_date"),
     )
 
 
@@ -95,3 +98,17 @@ def merge_actions(before: Release, after: Release, extract: Extract) -> DataFram
     both = paired(before.read(FACT_SALES), after.read(FACT_SALES), key, "right")
     labelled = both.withColumn("action", merge_action()).join(resent, key, "left")
     return labelled.selectExpr(*key, "new.*", "if(resent, action, 'kept') AS action")
+
+
+def _with_date_ids(sales: DataFrame, warehouse: Release) -> DataFrame:
+    dated = join_calendar(
+        sales.withColumnRenamed("order_date", "full_date"), warehouse, "full_date"
+    )
+    return dated.select(*FACT_SALES.columns)
+
+
+def _upsert(draft: Draft, incoming: DataFrame, orders: DataFrame) -> Changes:
+    def store(changed: DataFrame) -> None:
+        edit_facts(draft, changed, written=changed)
+
+    return upsert_changed(draft, FACT_SALES, incoming, store, facts_of_orders(draft, orders))

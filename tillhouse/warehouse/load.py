@@ -6,6 +6,8 @@ leaves the published warehouse as it was.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,20 +19,22 @@ from tillhouse.operators.constraints import (
     require_none,
     table_violations,
 )
-from tillhouse.operators.frames import literal_frame
+from tillhouse.operators.frames import literal_frame, union_all
 from tillhouse.schemas import (
-    DIM_DATE,
     DIMENSIONS,
     FACT_SALES,
     ORDER_ITEMS,
+    SOURCE_TABLES,
     WAREHOUSE_TABLES,
     WIDE_MONEY,
     Table,
 )
 from tillhouse.session import in_parallel
 from tillhouse.sources.extract import Extract
-from tillhouse.sources.store import Release, open_draft, publish_table, read_release
-from tillhouse.warehouse import dimensions, facts
+from tillhouse.sources.store import Release, open_draft, publish_tables, read_release
+from tillhouse.warehouse import dimensions, facts, held_lines
+from tillhouse.warehouse.changes import Changes
+from tillhouse.warehouse.lookups import keep_lookups, widen_facts
 
 LOAD_LOG = Table(
     "load_log",
@@ -62,8 +66,13 @@ class WarehouseLoad:
     """One load of an extract into the warehouse under `root`, which need not exist yet.
 
     `extract_id` names an extract that will not change. A stopped load of the same id is then
-    picked up after its dimensions instead of from the start. If `strict`, repeated order lines
-    reject the load instead of being added up.
+    picked up after its dimensions instead of from the start. A repeated customer, product or order
+    rejects the load. So do repeated order lines if `strict`; otherwise they are added up.
+
+    With `lookups`, the warehouse keeps copies of the facts for quick access, and with `wide` it
+    stores totals of any size instead of rejecting them; both then hold for all later loads. With
+    `hold_lines`, lines that cannot become facts are kept for `retry_held_lines`. With
+    `orders_only`, the extract's customers and products are taken to be loaded already.
     """
 
     def __init__(
@@ -74,15 +83,24 @@ class WarehouseLoad:
         *,
         extract_id: str | None = None,
         strict: bool = False,
+        lookups: bool = False,
+        wide: bool = False,
+        hold_lines: bool = False,
+        orders_only: bool = False,
         rules: CategoryRules = CATEGORY_RULES,
     ):
         self._spark = spark
         self._extract = extract
         self._extract_id = extract_id
         self._strict = strict
+        self._lookups = lookups
+        self._hold_lines = hold_lines
+        self._orders_only = orders_only
         self._rules = rules
         self._draft = open_draft(spark, root, resume=extract_id)
         self._changes = self._draft.notes.setdefault("changes_so_far", {})
+        if wide:
+            widen_facts(self._draft)
 
     def run(self, **notes: object) -> Release:
         """Do what remains to be done and publish, adding `notes` to those of the warehouse.
@@ -91,13 +109,14 @@ class WarehouseLoad:
         published as table `violations` under `<root>/_rejected`.
         """
         try:
-            if self._strict:
-                require_none(key_violations(self._extract.order_items, ORDER_ITEMS))
-            self.write_dimensions()
+            check_keys = partial(require_source_keys, self._extract, self._strict)
+            in_parallel(self._spark, check_keys, self.write_dimensions)
             in_parallel(self._spark, self._verify_dimensions, self._write_facts)
         except ConstraintViolation as rejection:
-            report_root = f"{self._draft.root}/_rejected"
-            rejection.violations = publish_table(rejection.violations, report_root, "violations")
+            report = publish_tables(
+                f"{self._draft.root}/_rejected", violations=rejection.violations
+            )
+            rejection.violations = report["violations"]
             raise
         del self._draft.notes["changes_so_far"]
         self._draft.notes.update(notes)
@@ -108,12 +127,12 @@ class WarehouseLoad:
         if self._changes:
             return
         draft, extract = self._draft, self._extract
-        for changes in in_parallel(
-            self._spark,
-            lambda: dimensions.load_customers(draft, extract.customers),
-            lambda: dimensions.load_products(draft, extract.products, self._rules),
-            lambda: dimensions.load_dates(draft, extract.orders),
-        ):
+        loads = [partial(dimensions.load_dates, draft, extract.orders)]
+        if not self._orders_only:
+            loads.append(partial(dimensions.load_customers, draft, extract.customers))
+            loads.append(partial(dimensions.load_products, draft, extract.products, self._rules))
+        untouched = {table.name: Changes(inserted=0, updated=0) for table in DIMENSIONS}
+        for changes in (untouched, *in_parallel(self._spark, *loads)):
             self._changes.update(changes)
         if self._extract_id is not None:
             draft.save(self._extract_id)
@@ -130,12 +149,17 @@ class WarehouseLoad:
             else facts.facts_of_orders(draft, self._extract.orders)
         )
         load_no = draft.notes["load_no"] = draft.notes.get("load_no", 0) + 1
-        in_parallel(
-            self._spark,
-            lambda: self._verify(FACT_SALES, unverified),
-            lambda: draft.append(LOAD_LOG, self._log(load_no)),
-            lambda: draft.append(LOAD_AUDIT, self._audit(load_no)),
-        )
+        audit = facts.stored_totals(draft, self._extract).withColumn("load_no", F.lit(load_no))
+        jobs = [
+            partial(self._verify, FACT_SALES, unverified),
+            partial(draft.append, LOAD_LOG, self._log(load_no)),
+            partial(draft.append, LOAD_AUDIT, audit),
+        ]
+        if self._lookups:
+            jobs.append(partial(keep_lookups, draft))
+        if self._hold_lines:
+            jobs.append(partial(held_lines.hold_lines, draft, self._extract, load_no))
+        in_parallel(self._spark, *jobs)
 
     def _verify_dimensions(self) -> None:
         for table in DIMENSIONS:
@@ -152,19 +176,20 @@ class WarehouseLoad:
         ]
         return literal_frame(self._spark, LOAD_LOG.columns, entries)
 
-    def _audit(self, load_no: int) -> DataFrame:
-        amounts = self._draft.read(FACT_SALES).select("total_amount")
-        dates = self._draft.read(DIM_DATE).select("full_date")
-        totals = facts.load_totals(amounts, dates, self._extract)
-        return totals.withColumn("load_no", F.lit(load_no))
+
+def require_source_keys(extract: Extract, lines_too: bool = False) -> None:
+    """Raise `ConstraintViolation` if a key repeats, since joins on it would multiply revenue."""
+    keyed = [table for table in SOURCE_TABLES if lines_too or table is not ORDER_ITEMS]
+    require_none(union_all(key_violations(extract.read(table), table) for table in keyed))
 
 
-def load_from_staging(spark: SparkSession, staging_root: str, warehouse_root: str) -> Release:
+def load_from_staging(
+    spark: SparkSession, staging_root: str, warehouse_root: str, **options: bool
+) -> Release:
     """Load what staging holds now, finishing a stopped load of it if there is one."""
     staging = read_staging(spark, staging_root)
-    extract_id = staging.notes["extract_id"]
-    load = WarehouseLoad(spark, staged_extract(staging), warehouse_root, extract_id=extract_id)
-    return load.run()
+    extract, extract_id = staged_extract(staging), staging.notes["extract_id"]
+    return WarehouseLoad(spark, extract, warehouse_root, extract_id=extract_id, **options).run()
 
 
 def read_warehouse(spark: SparkSession, root: str) -> Release:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import CATEGORY_RULES, REGIONS, CategoryRules, category_of, region_of
 from tillhouse.schemas import (
+    BY_ORDER,
     DIM_CATEGORY,
     DIM_CUSTOMER,
     DIM_PRODUCT,
@@ -34,6 +35,7 @@ FACTS = Table(
         "units": "bigint",
     },
     key=LINE_KEY,
+    blocks=BY_ORDER,
 )
 
 
@@ -66,6 +68,10 @@ class Mart(ABC):
         """Like `facts`, but a fact may be spread over several rows whose figures add up to it."""
         return self.facts()
 
+    def purchases(self) -> DataFrame:
+        """`facts` without their figures: the key, customer_id and order_date."""
+        return self.facts().drop("amount", "units")
+
     def category_lines(self) -> DataFrame:
         """`lines` with category_name."""
         categories = self.products().select("product_id", "category_name")
@@ -172,6 +178,12 @@ class ExtractMart(Mart):
     def lines(self) -> DataFrame:
         return self._priced(self._extract.prices).join(self._extract.dated_orders, "order_id")
 
+    def purchases(self) -> DataFrame:
+        # Repeats go first. They compress to nothing, and would hide a huge order from Spark.
+        distinct = self._extract.order_items.select(*LINE_KEY).distinct()
+        known = distinct.join(self._extract.products.select("product_id"), "product_id")
+        return known.join(self._extract.dated_orders, "order_id")
+
     def category_lines(self) -> DataFrame:
         priced = self._priced(self.products(), "category_name")
         return priced.join(self._extract.dated_orders, "order_id")

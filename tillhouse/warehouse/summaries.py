@@ -11,10 +11,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.merge import add_up, paired
-from tillhouse.schemas import LINE_KEY, MONEY, Table
+from tillhouse.schemas import BY_PRODUCT, LINE_KEY, MONEY, Blocks, Table
 from tillhouse.scratch import materialize
 from tillhouse.session import in_parallel
-from tillhouse.sources.revisions import RevisedTable
 from tillhouse.sources.store import Draft, Release, open_draft
 from tillhouse.warehouse.mart import FACTS
 
@@ -30,18 +29,21 @@ _FIGURES = {
 class SalesSummary:
     """Facts, revenue and units per group.
 
-    `groups` gives each key column's type and the SQL that derives it from a fact.
+    `groups` gives each key column's type and the SQL that derives it from a fact. A summary that
+    grows with the shop needs `blocks`.
     """
 
-    def __init__(self, name: str, groups: Mapping[str, tuple[str, str]], small: bool = False):
+    def __init__(
+        self, name: str, groups: Mapping[str, tuple[str, str]], blocks: Blocks | None = None
+    ):
         self._key = tuple(groups)
         self._groups = [f"{sql} AS {column}" for column, (_, sql) in groups.items()]
         types = {column: kind for column, (kind, _) in groups.items()} | _FIGURES
-        self._stored = RevisedTable(Table(name, types, key=self._key, small=small))
+        self._stored = Table(name, types, key=self._key, small=not blocks, blocks=blocks)
 
     def read(self, release: Release) -> DataFrame:
         """The key columns, facts, revenue and units. A sum of nothing but nulls is null."""
-        occupied = self._stored.read(release).where("facts > 0")
+        occupied = release.read(self._stored).where("facts > 0")
         return occupied.selectExpr(
             *self._key,
             "facts",
@@ -49,15 +51,9 @@ class SalesSummary:
             "if(known_units > 0, units, NULL) AS units",
         )
 
-    def upsert_facts(self, draft: Draft, facts: RevisedTable, changes: DataFrame) -> None:
-        """Store new and changed facts, and move the summary with them.
-
-        `changes` has the fact key, and the stored and incoming fact as structs `old` and `new`.
-        """
-        changes = materialize(changes)
-        added = changes.selectExpr(*LINE_KEY, "new.*", "1L AS sign")
-        withdrawn = changes.where("old IS NOT NULL").selectExpr(*LINE_KEY, "old.*", "-1L AS sign")
-        moves = added.unionByName(withdrawn).selectExpr(
+    def move(self, draft: Draft, facts: DataFrame) -> None:
+        """Add the facts whose `sign` is 1, and withdraw those whose sign is -1."""
+        moves = facts.selectExpr(
             *self._groups,
             "sign AS facts",
             "if(sign > 0, amount, -amount) AS revenue",
@@ -65,11 +61,7 @@ class SalesSummary:
             "sign * units AS units",
             "if(units IS NULL, 0, sign) AS known_units",
         )
-        in_parallel(
-            draft.spark,
-            lambda: facts.upsert(draft, added),
-            lambda: self._stored.merge(draft, moves, add_up),
-        )
+        draft.merge(self._stored, moves, add_up)
 
     def compare(self, before: Release, after: Release) -> DataFrame:
         """The summary of `after`, and whether each row is new or has `changed` since `before`."""
@@ -80,8 +72,8 @@ class SalesSummary:
 MONTHLY_PRODUCT_SALES = SalesSummary(
     "monthly_product_sales",
     {"month": ("date", "trunc(order_date, 'month')"), "product_id": ("bigint", "product_id")},
+    BY_PRODUCT,
 )
-_COUNTED_FACTS = RevisedTable(FACTS)
 
 
 def refresh_monthly_product_sales(facts: DataFrame, root: str) -> Release:
@@ -93,6 +85,13 @@ def refresh_monthly_product_sales(facts: DataFrame, root: str) -> Release:
     facts = facts.select(*FACTS.columns)
     if not draft.is_empty(FACTS):
         facts = materialize(facts)
-    both = paired(_COUNTED_FACTS.matching(draft, facts), facts, LINE_KEY, "right")
-    MONTHLY_PRODUCT_SALES.upsert_facts(draft, _COUNTED_FACTS, both.where("NOT old <=> new"))
+    both = paired(draft.matching(FACTS, facts), facts, LINE_KEY, "right")
+    changes = materialize(both.where("NOT old <=> new"))
+    added = changes.selectExpr(*LINE_KEY, "new.*", "1L AS sign")
+    withdrawn = changes.where("old IS NOT NULL").selectExpr(*LINE_KEY, "old.*", "-1L AS sign")
+    in_parallel(
+        draft.spark,
+        lambda: draft.merge(FACTS, added),
+        lambda: MONTHLY_PRODUCT_SALES.move(draft, added.unionByName(withdrawn)),
+    )
     return draft.publish()
