@@ -1,6 +1,7 @@
 """Frequent item sets, grown one item at a time from the frequent pairs.
 
 MLlib's FP-growth is no option here: it recurses once per item of a basket, and fails on a bulk one.
+Baskets and the sets that they hold stay one row each, so no row grows with a basket or a product.
 """
 
 from __future__ import annotations
@@ -10,50 +11,45 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.pairs import Threshold, frequent_pairs
+from tillhouse.operators.pairs import Threshold, both_ways, frequent_pairs
 from tillhouse.scratch import materialize, materialize_measured
 
 
 def frequent_itemsets(baskets: Baskets, min_baskets: int) -> DataFrame:
     """Each ascending `itemset` of two or more items that are `together` in `min_baskets`."""
-    pairs = frequent_pairs(baskets, Threshold(min_baskets))
-    pairs = materialize(pairs.selectExpr("array(item_1, item_2) AS itemset", "together"))
-    # Arrays hold only frequent items, which number at most all members divided by `min_baskets`.
-    followers = materialize(
-        pairs.groupBy(F.expr("itemset[0] AS item")).agg(F.expr("collect_list(itemset[1]) AS after"))
-    )
-    bulk = (
-        baskets.bulk.join(pairs.selectExpr("explode(itemset) AS item"), "item", "left_semi")
-        .groupBy("basket")
-        .agg(F.expr("collect_list(item) AS items"))
-    )
-    mixes = union_all([baskets.ordinary, bulk]).where("size(items) > 2").groupBy("items").count()
+    # Sets grow from their rarest item, so a best seller's many baskets are never multiplied.
+    pairs = both_ways(frequent_pairs(baskets, Threshold(min_baskets)))
+    pairs = materialize(pairs.where("(support_1, item_1) < (support_2, item_2)"))
+    followers = pairs.selectExpr("item_1 AS last", "item_2 AS item")
+    members = baskets.items().select("basket", "item")
 
-    # A row of `held` stands for `count` baskets that hold `itemset` and could add one of `rest`.
-    held = mixes.selectExpr("slice(items, 1, 0) AS itemset", "items AS rest", "count")
-    held = materialize(_narrow(_extend(_narrow(_extend(held), followers)), followers))
-    levels = [pairs]
+    def holding(held: DataFrame, candidates: DataFrame) -> DataFrame:
+        tried = held.join(candidates, "itemset").join(members, ["basket", "item"], "left_semi")
+        return tried.selectExpr("basket", "array_append(itemset, item) AS itemset")
+
+    levels, held = [pairs.selectExpr("array(item_1, item_2) AS itemset", "together")], None
     while True:
-        extended = _extend(held)
-        counted = extended.groupBy("itemset").agg(F.expr("sum(count) AS together"))
-        level, seen = materialize_measured(
-            counted.where(F.col("together") >= min_baskets), sets=F.count("*")
+        candidates, seen = materialize_measured(
+            _candidates(levels[-1], followers), sets=F.count("*")
         )
-        levels.append(level)
-        # A frequent set of the next size would have that many frequent subsets in this level.
-        if seen["sets"] < len(levels) + 2:
-            return union_all(levels)
-        held = _narrow(extended.join(level, "itemset", "left_semi"), followers)
-
-
-def _extend(held: DataFrame) -> DataFrame:
-    added = held.withColumn("item", F.explode("rest"))
-    return added.withColumn("itemset", F.expr("array_append(itemset, item)"))
-
-
-def _narrow(extended: DataFrame, followers: DataFrame) -> DataFrame:
-    """Keep in `rest` the higher items that form a frequent pair with the item just added."""
-    narrowed = extended.join(followers, "item").selectExpr(
-        "itemset", "array_intersect(rest, after) AS rest", "count"
+        if not seen["sets"]:
+            return union_all(levels).withColumn("itemset", F.sort_array("itemset"))
+        if held is None:
+            starts = candidates.selectExpr("array(itemset[0]) AS itemset", "itemset[1] AS item")
+            singles = members.selectExpr("basket", "array(item) AS itemset")
+            held = holding(singles, materialize(starts.distinct()))
+        held = materialize(holding(held, candidates))
+        counted = held.groupBy("itemset").agg(F.count("*").alias("together"))
+        levels.append(materialize(counted.where(F.col("together") >= min_baskets)))
+
+
+def _candidates(level: DataFrame, followers: DataFrame) -> DataFrame:
+    """Each `itemset` with an `item` that is frequent with its last item and with the others."""
+    split = level.selectExpr(
+        "itemset",
+        "slice(itemset, 1, size(itemset) - 1) AS others",
+        "element_at(itemset, -1) AS last",
     )
-    return narrowed.where("size(rest) > 0")
+    siblings = split.selectExpr("others", "last AS item")
+    extended = split.join(followers, "last").join(siblings, ["others", "item"], "left_semi")
+    return extended.select("itemset", "item")
