@@ -1,11 +1,15 @@
 """Estimates stay within their stated errors of the exact figures."""
 
 from bisect import bisect_left, bisect_right
+from datetime import date
+from decimal import Decimal
 
 import pytest
 
-from tests.support import ask, in_fixed_order, rows
+from tests.support import ask, extract, in_fixed_order, rows
 from tillhouse.plans import analytics, baskets
+from tillhouse.reports.estimates import order_value_quantiles
+from tillhouse.warehouse.mart import ExtractMart
 
 
 @pytest.fixture(params=["rough_dir", "large_dir"])
@@ -66,6 +70,17 @@ def test_quantiles_are_order_values_of_nearly_the_right_rank(spark, data_dir):
             assert bisect_right(values, value) / orders >= share - 0.005
 
 
+def test_a_quantile_keeps_the_cents_of_a_huge_order(spark):
+    shop = extract(
+        spark,
+        products=[(1, None, Decimal("99999999.99"))],
+        orders=[(1, None, date(2024, 1, 1))],
+        order_items=[(1, 1, 123456789)],
+    )
+    quantiles = rows(order_value_quantiles(ExtractMart(shop)), "p50", "p90", "p99")
+    assert quantiles == [(Decimal("12345678898765432.11"),) * 3]
+
+
 def test_partners_are_counted_exactly_without_listing_them(spark, rough_dir):
     exact = ask(rough_dir, "SELECT product_id, count(*) FROM partners GROUP BY ALL ORDER BY ALL")
     assert rows(baskets.copurchase_rank(spark, rough_dir), "product_id", "partners") == exact

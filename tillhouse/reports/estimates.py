@@ -49,12 +49,19 @@ def rolling_active_customers(orders: DataFrame, spans: Sequence[int] = (30, 365)
 def order_value_quantiles(mart: Mart) -> DataFrame:
     """The estimated median, 90th and 99th percentile of order value in each month.
 
-    Each is the value of an actual order, to the cent for values of up to fifteen digits.
+    Each is the value of an actual order. The sketch works in doubles, which lose the cents of very
+    large values, so its estimates are traced back to the orders that they came from.
     """
-    quantiles = F.percentile_approx(money_or_zero("amount"), [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
-    return (
-        mart.order_totals()
-        .groupBy(month_of("order_date").alias("month"))
-        .agg(F.count("*").alias("orders"), quantiles.alias("at"))
-        .selectExpr("month", "orders", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99")
+    values = materialize(
+        mart.order_totals().select(
+            month_of("order_date").alias("month"), money_or_zero("amount").alias("value")
+        )
     )
+    rough = F.col("value").cast("double")
+    quantiles = F.percentile_approx(rough, [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
+    months = values.groupBy("month").agg(F.count("*").alias("orders"), quantiles.alias("at"))
+    exact = [
+        F.min(F.when(rough == F.col("at")[place], F.col("value"))).alias(name)
+        for place, name in enumerate(["p50", "p90", "p99"])
+    ]
+    return values.join(F.broadcast(months), "month").groupBy("month", "orders").agg(*exact)
