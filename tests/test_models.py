@@ -12,6 +12,7 @@ from tests.support import ask, extract, rows
 from tillhouse.models import categories, customers, forecasts
 from tillhouse.models.recommendations import recommend_products
 from tillhouse.plans.inputs import first_extract, first_mart
+from tillhouse.sources.store import read_release
 from tillhouse.warehouse.mart import ExtractMart
 
 AGED_SALES = "(SELECT *, max(order_date) OVER () - order_date AS age FROM sales)"
@@ -35,9 +36,27 @@ def test_daily_forecast_beats_the_recent_mean(spark, large_dir):
     error = (days.forecast - days.actual.astype(float)).abs().mean()
     assert list(days.actual) == revenue[-28:]
     assert error <= 0.8 * baseline
+    assert metrics.pop("training_rows") == sum(amount > 0 for amount in revenue[:-28])
     assert metrics == pytest.approx({"model_mae": error, "baseline_mae": baseline})
 
 
+def test_daily_forecast_learns_the_week_even_from_a_fortnight(spark, root):
+    days = [date(2024, 1, 1) + timedelta(n) for n in range(42)]
+    shop = extract(
+        spark,
+        products=[(1, "Hub", 1)],
+        orders=[(n, None, day) for n, day in enumerate(days)],
+        order_items=[(n, 1, 300 if day.weekday() == 5 else 100) for n, day in enumerate(days)],
+    )
+    model = forecasts.forecast_daily_sales(ExtractMart(shop))
+
+    assert model.metrics["training_rows"] == 14
+    assert model.metrics["model_mae"] < 0.3 * model.metrics["baseline_mae"]
+    assert rows(model.publish(root)) == rows(model.rows)
+    stored = spark.read.parquet(*read_release(spark, root).paths("metrics"))
+    assert dict(rows(stored)) == model.metrics
+
+
 def test_daily_forecast_expects_a_yearly_promotion(spark):
     days = [date(2021, 1, 1) + timedelta(n) for n in range(930)]
     shop = extract(
@@ -58,8 +77,9 @@ def test_a_shop_with_one_sale_still_gets_every_model(spark):
     )
     mart = ExtractMart(shop)
 
-    days = rows(forecasts.forecast_daily_sales(mart).rows, "actual", "forecast")
-    assert days == [(0, 0.0)] * 27 + [(10, 0.0)]
+    days, metrics = forecasts.forecast_daily_sales(mart)
+    assert rows(days, "actual", "forecast") == [(0, 0.0)] * 27 + [(10, 0.0)]
+    assert metrics["training_rows"] == 0
     assert rows(customers.segment_customers(mart)) == [(1, 0, 1, 10, 0)]
     suggested = categories.suggest_categories(shop.products).rows
     assert rows(suggested) == [(1, "Hubs", "train", "Hubs", 1.0)]
@@ -80,6 +100,7 @@ def test_demand_forecast_beats_repeating_the_last_weeks(spark, medium_dir):
     )
     assert products.forecast.min() >= 0
     assert error <= 0.9 * baseline
+    assert metrics.pop("training_rows") > 0
     assert metrics == pytest.approx({"model_rmsle": error, "baseline_rmsle": baseline})
 
 

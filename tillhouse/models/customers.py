@@ -13,15 +13,14 @@ from tillhouse.reports.customers import purchase_history
 from tillhouse.scratch import materialize_measured
 from tillhouse.warehouse.mart import Mart
 
-_MIN_EXAMPLES_PER_OUTCOME = 10
-
 
 def predict_repeat_purchase(orders: DataFrame, horizon: int = 90) -> Evaluated:
     """The `probability` that a customer orders within `horizon` days, as of `horizon` days ago.
 
     A logistic regression learns from the same question asked one horizon earlier and, for the
     season's sake, one year earlier. So it sees nothing of the days it is scored on. The baseline
-    ranks customers by `recency_days` alone.
+    ranks customers by `recency_days` alone. Only if the history lacks one of the two outcomes does
+    everyone get the same probability.
     """
     known = orders.where("order_date IS NOT NULL AND customer_id IS NOT NULL")
     visits = with_age(known.select("customer_id", "order_date"), "order_date")
@@ -32,19 +31,22 @@ def predict_repeat_purchase(orders: DataFrame, horizon: int = 90) -> Evaluated:
         stayed_away=F.expr("count_if(NOT bought_again)"),
     )
     current = _habits(visits, horizon, horizon)
-    if min(seen.values()) < _MIN_EXAMPLES_PER_OUTCOME:
-        smoothed_share = (seen["returned"] + 1) / (sum(seen.values()) + 2)
-        predicted = current.withColumn("probability", F.lit(smoothed_share))
-    else:
+    examples = sum(seen.values())
+    if is_fitted := all(seen.values()):
         regression = GeneralizedLinearRegression(
-            family="binomial", regParam=1e-4, tol=1e-3, predictionCol="probability"
+            family="binomial", regParam=1 / examples, tol=1e-3, predictionCol="probability"
         )
         predicted = regression.fit(training).transform(current)
+    else:
+        predicted = current.withColumn(
+            "probability", F.lit((seen["returned"] + 1) / (examples + 2))
+        )
 
     rows, shares = evaluate(
         predicted.select("customer_id", "recency_days", "bought_again", "probability"),
         predicted_share=F.avg("probability"),
         actual_share=F.expr("avg(int(bought_again))"),
+        training_rows=F.lit(examples if is_fitted else 0),
     )
     return Evaluated(rows, {**_areas_under_roc(rows), **shares})
 

@@ -18,7 +18,10 @@ HORIZON_DAYS = 28
 
 _YEAR_DAYS = 365.25
 _YEARLY_WAVES = 3
-_MIN_TRAINING_ROWS = 21
+# The ridge penalty, in rows of evidence. A short history so gets hardly any trend or season.
+_PRIOR_ROWS = 1.5
+# Weekdays are expected to differ more than seasons, and a larger feature is penalised less.
+_WEEKDAY_SCALE = 4
 # A day of the year is a recurring promotion if it beat the fit by this factor every time.
 _PROMOTION_FACTOR = 1.6
 
@@ -26,8 +29,8 @@ _PROMOTION_FACTOR = 1.6
 def forecast_daily_sales(mart: Mart, horizon: int = HORIZON_DAYS) -> Evaluated:
     """`actual` and `forecast` revenue of the last `horizon` days, with mean absolute errors.
 
-    The baseline repeats the mean of the two horizons before. It also stands in for the model if
-    there are too few days to learn from.
+    The baseline repeats the mean of the two horizons before. It stands in for the model only if
+    there is no earlier day with revenue.
     """
     days = with_age(daily_revenue(mart, min_days=3 * horizon), "full_date").selectExpr(
         "*", f"if(age >= {horizon} AND revenue > 0, ln(revenue), NULL) AS label"
@@ -37,15 +40,16 @@ def forecast_daily_sales(mart: Mart, horizon: int = HORIZON_DAYS) -> Evaluated:
         f"avg(double(revenue)) FILTER (WHERE age BETWEEN {horizon} AND {3 * horizon - 1}) AS mean",
     ).first()
     baseline = F.lit(history["mean"] or 0.0)
-    if history["days"] < _MIN_TRAINING_ROWS:
-        predicted = days.withColumn("forecast", baseline)
+    if history["days"]:
+        predicted = _calendar_forecast(days, horizon, history["days"])
     else:
-        predicted = _calendar_forecast(days, horizon, yearly=history["days"] >= 2 * _YEAR_DAYS)
+        predicted = days.withColumn("forecast", baseline)
     held_out = predicted.where(F.col("age") < horizon)
     return evaluate(
         held_out.selectExpr("full_date", "revenue AS actual", "forecast"),
         model_mae=F.expr("avg(abs(forecast - actual))"),
         baseline_mae=F.avg(F.abs(baseline - F.col("actual"))),
+        training_rows=F.lit(history["days"]),
     )
 
 
@@ -54,17 +58,18 @@ def forecast_product_demand(mart: Mart, horizon: int = HORIZON_DAYS) -> Evaluate
 
     One regression serves all products. It learns how sales rates over a month, a quarter, a year
     and a lifetime predicted the horizon before. Errors are root mean squares on a log scale, and
-    the baseline repeats `previous_units`.
+    the baseline repeats `previous_units`. It stands in for the model only if no product is old
+    enough to learn from.
     """
     sales = with_age(mart.lines().select("product_id", "order_date", "units"), "order_date")
     training, seen = materialize_measured(
         _demand_features(sales, 2 * horizon, horizon), rows=F.count("*")
     )
     current = _demand_features(sales, horizon, horizon)
-    if seen["rows"] < _MIN_TRAINING_ROWS:
-        predicted = current.withColumn("prediction", _log_scale("previous_units"))
+    if seen["rows"]:
+        predicted = _ridge(seen["rows"]).fit(training).transform(current)
     else:
-        predicted = _least_squares().fit(training).transform(current)
+        predicted = current.withColumn("prediction", _log_scale("previous_units"))
 
     def error(estimate: str) -> Column:
         return F.sqrt(F.avg((_log_scale(estimate) - _log_scale("actual_units")) ** 2))
@@ -74,18 +79,18 @@ def forecast_product_demand(mart: Mart, horizon: int = HORIZON_DAYS) -> Evaluate
         predicted.selectExpr("product_id", "previous_units", "actual_units", forecast),
         model_rmsle=error("forecast"),
         baseline_rmsle=error("previous_units"),
+        training_rows=F.lit(seen["rows"]),
     )
 
 
-def _calendar_forecast(days: DataFrame, horizon: int, yearly: bool) -> DataFrame:
+def _calendar_forecast(days: DataFrame, horizon: int, training_rows: int) -> DataFrame:
     """Fit log revenue to the calendar, then correct for the recent level and for promotions."""
-    features = [F.dayofweek("full_date") == weekday for weekday in range(1, 7)]
-    if yearly:
-        years = F.col("age") / _YEAR_DAYS
-        angles = [years * (math.tau * wave) for wave in range(1, _YEARLY_WAVES + 1)]
-        features += [years, *map(F.sin, angles), *map(F.cos, angles)]
+    weekdays = [F.expr(f"if(dayofweek(full_date) = {n}, {_WEEKDAY_SCALE}, 0)") for n in range(1, 8)]
+    years = F.col("age") / _YEAR_DAYS
+    angles = [years * (math.tau * wave) for wave in range(1, _YEARLY_WAVES + 1)]
+    features = [*weekdays, years, *map(F.sin, angles), *map(F.cos, angles)]
     days = days.select("*", feature_vector(features))
-    fitted = _least_squares().fit(days.where("label IS NOT NULL")).transform(days)
+    fitted = _ridge(training_rows).fit(days.where("label IS NOT NULL")).transform(days)
 
     # Held-out days have no label and so no residual.
     residual = F.col("label") - F.col("prediction")
@@ -130,6 +135,6 @@ def _log_scale(units: str) -> Column:
     return F.expr(f"log1p(greatest({units}, 0))")
 
 
-def _least_squares() -> LinearRegression:
-    """One distributed pass. The slight penalty keeps collinear features solvable."""
-    return LinearRegression(solver="normal", regParam=1e-4)
+def _ridge(rows: int) -> LinearRegression:
+    """One distributed pass. The penalty is fixed, so it fades as the evidence grows."""
+    return LinearRegression(solver="normal", regParam=_PRIOR_ROWS / rows, standardization=False)
