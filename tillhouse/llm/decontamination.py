@@ -99,7 +99,9 @@ def mark_leaks(
     """
     if not 0 <= max_edit_share < 1 or not 0 < recall < 1:
         raise ValueError("max_edit_share and recall must lie between 0 and 1")
-    marked = docs.drop("leaks").selectExpr("struct(*) AS doc", f"cast(array() AS {_LEAKS}) AS leaks")
+    marked = docs.drop("leaks").selectExpr(
+        "struct(*) AS doc", f"cast(array() AS {_LEAKS}) AS leaks"
+    )
     for number, items in enumerate(_blocks(benchmark, max_edit_share, block_words)):
         marked = _add_leaks(store(marked) if number else marked, _index_by_class(items, recall))
     return marked.select("doc.*", F.sort_array("leaks").alias("leaks"))

@@ -62,7 +62,9 @@ def closest_passage(pattern: Sequence[int], words: Sequence[int]) -> tuple[int,
     Of equally close runs, it is the one that ends first, and then the shortest.
     """
     distance, end = _closest_end(pattern, words)
-    _, length = _closest_end(pattern[::-1], words[max(end - len(pattern) - distance, 0) : end][::-1])
+    _, length = _closest_end(
+        pattern[::-1], words[max(end - len(pattern) - distance, 0) : end][::-1]
+    )
     return distance, end - length, end
 
 

@@ -54,8 +54,9 @@ class Quantiser:
 def fit_quantiser(units: np.ndarray, population: int, threshold: float, recall: float) -> Quantiser:
     """Learn from a sample of unit vectors out of `population`.
 
-    Keys get as many bits as keep buckets small. Tables are then added until `recall` of trial pairs,
-    made to lie exactly at the threshold, share a bucket. If that takes too many, keys are shortened.
+    Keys get as many bits as keep buckets small. Tables are then added until `recall` of trial
+    pairs, made to lie exactly at the threshold, share a bucket. If that takes too many tables, keys
+    are shortened.
     """
     random = np.random.default_rng(0)
     centre = units.mean(axis=0)
@@ -92,9 +93,9 @@ def link_embeddings(
     """Link the rows (`vec_id`, `embedding`) whose cosine, in double precision, reaches `threshold`.
 
     Returns for each row `vec_id`, `n_links`, `component_id` (the lowest id that links lead to) and
-    `kept` (whether that is its own). No pair below the threshold is linked. Identical vectors always
-    are, a pair right at the threshold with probability `recall`, and closer ones more surely. The
-    codes are learned from at most `max_sample` vectors, and every vector is indexed.
+    `kept` (whether that is its own). No pair below the threshold is linked. Identical vectors
+    always are, a pair right at the threshold with probability `recall`, and closer ones more
+    surely. The codes are learned from at most `max_sample` vectors, and every vector is indexed.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     nor does a row with a null id, nor do vectors of different lengths. A repeated row counts as a
@@ -111,7 +112,9 @@ def link_embeddings(
     found = store(_search(vectors, threshold, recall, max_sample))
     degrees = found.groupBy(*_VECTOR_KEY).agg(F.sum("links").alias("links"))
     components = links_to_lowest(found.select("node", "lowest")).selectExpr("high AS node", "low")
-    linked = vectors.drop("vector").join(degrees, _VECTOR_KEY, "left").join(components, "node", "left")
+    linked = vectors.drop("vector").join(degrees, _VECTOR_KEY, "left").join(
+        components, "node", "left"
+    )
     return join_summary(rows.drop("vector"), linked, _VECTOR_KEY, "left").selectExpr(
         "vec_id",
         "nvl(links, 0) + nvl(copies, 1) - 1 AS n_links",
@@ -121,7 +124,7 @@ def link_embeddings(
 
 
 def _search(vectors: DataFrame, threshold: float, recall: float, max_sample: int) -> DataFrame:
-    """For each tile and vector in it: the `links` found there, and the `lowest` node they lead to."""
+    """For each tile and vector in it: its `links` there, and the `lowest` node they lead to."""
     population, width = vectors.selectExpr("count(*)", "nvl(max(size(vector)), 1)").first()
     sample = sample_rows(vectors, max_sample, *_VECTOR_KEY).toArrow()["vector"]
     units = _unit_vectors(sample.combine_chunks(), width) if population else np.ones((1, 1))
@@ -139,14 +142,18 @@ def _search(vectors: DataFrame, threshold: float, recall: float, max_sample: int
         return _rerank(tile, radius, threshold)
 
     # Only codes go to every table. A vector follows just to the tiles where it has a candidate.
-    codes = vectors.select(*_VECTOR_KEY, F.size("vector").alias("width"), encode("vector").alias("keys"))
+    codes = vectors.select(
+        *_VECTOR_KEY, F.size("vector").alias("width"), encode("vector").alias("keys")
+    )
     tiles = _tiles(store(codes))
     return (
         tiles.groupBy(*_TILE)
         .applyInArrow(with_candidates, tiles.schema)
         .join(vectors, _VECTOR_KEY)
         .groupBy(*_TILE)
-        .applyInArrow(rerank, "vector_hash long, vector_check int, node long, links long, lowest long")
+        .applyInArrow(
+            rerank, "vector_hash long, vector_check int, node long, links long, lowest long"
+        )
     )
 
 
@@ -163,7 +170,9 @@ def _tiles(codes: DataFrame) -> DataFrame:
     return (
         join_summary(entries, sizes, ["table", "bucket"])
         .selectExpr("*", "pmod(vector_check, blocks) AS block", "explode(sequence(0, blocks - 1))")
-        .withColumns({"low_block": F.least("block", "col"), "high_block": F.greatest("block", "col")})
+        .withColumns(
+            {"low_block": F.least("block", "col"), "high_block": F.greatest("block", "col")}
+        )
         .select(*_TILE, "block", *_VECTOR_KEY, "keys")
     )
 

@@ -28,9 +28,9 @@ _SET_KEY = ["set_hash", "set_check"]
 class PrefixIndex:
     """The stored tables from which links are found.
 
-    `documents` has each row's `doc_id`, `n_shingles` and `representative_id`, the lowest id with the
-    same set. `members` has the representatives that may have a partner, each with its `size`, its
-    `group` and the shingles that it has `shared` with others. `postings` has a row for each
+    `documents` has each row's `doc_id`, `n_shingles` and `representative_id`, the lowest id with
+    the same set. `members` has the representatives that may have a partner, each with its `size`,
+    its `group` and the shingles that it has `shared` with others. `postings` has a row for each
     `shingle` in the prefix of a `group`, with `reach`: the shingles from that one on.
     """
 
@@ -61,7 +61,9 @@ def index_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Prefi
     distinct = summaries.where("size > 0").groupBy(*_SET_KEY, "size")
     representatives = store(distinct.agg(F.min("doc_id").alias("lowest")))
     documents = summaries.join(representatives, [*_SET_KEY, "size"], "left").selectExpr(
-        "doc_id", "size AS n_shingles", "nvl2(doc_id, nvl(lowest, doc_id), NULL) AS representative_id"
+        "doc_id",
+        "size AS n_shingles",
+        "nvl2(doc_id, nvl(lowest, doc_id), NULL) AS representative_id",
     )
     hopeful = _without_loners(texts, representatives, words, percent)
     members = store(_members(texts.join(hopeful, "doc_id", "left_semi"), words, percent))
@@ -88,7 +90,9 @@ def similarity_classes(index: PrefixIndex) -> DataFrame:
     for each shingle of its prefix, which unites a family of near copies at linear cost. Of all the
     other candidates, only those that are still in different classes are then expanded.
     """
-    first_links = links_to_lowest(_verified(_pairs_with_leaders(index), index)["doc_id", "other_id"])
+    first_links = links_to_lowest(
+        _verified(_pairs_with_leaders(index), index)["doc_id", "other_id"]
+    )
     classed = _follow(index.members.selectExpr("doc_id", "group", "doc_id AS class"), first_links)
     # From here on, the members of a group are taken together only if they are of one class.
     classed = store(classed.selectExpr("doc_id", "class", "struct(group AS id, class) AS group"))
@@ -98,7 +102,8 @@ def similarity_classes(index: PrefixIndex) -> DataFrame:
     )
     last_links = links_to_lowest(_verified(pairs, index)["class", "other_class"])
     classes = _follow(classed, last_links).selectExpr("doc_id AS representative_id", "class")
-    return join_summary(index.documents, classes.distinct(), "representative_id", "left").selectExpr(
+    placed = join_summary(index.documents, classes.distinct(), "representative_id", "left")
+    return placed.selectExpr(
         "doc_id", "n_shingles", "nvl(class, representative_id) AS component_id", "representative_id"
     )
 
@@ -175,14 +180,17 @@ def _members(texts: DataFrame, words: int, percent: int) -> DataFrame:
         return [_digests(sets)[0], sets.lengths, sets.to_arrow()]
 
     sets = annotate(texts, whole_sets, "set_hash long, size long, shingles array<long>")
-    shingles = store(sets.drop("text")).withColumn("shingle", F.explode("shingles")).drop("shingles")
+    shingles = store(sets.drop("text")).withColumn("shingle", F.explode("shingles"))
     frequencies = store(shingles.groupBy("shingle").count().where("count > 1"))
     ordered = (
         shingles.join(frequencies, "shingle")
         .groupBy("doc_id", "set_hash", "size")
         .agg(F.expr("sort_array(collect_list(struct(count, shingle))) AS ranked"))
         .selectExpr(
-            "doc_id", "size", "ranked[0].count AS rarest", "array_distinct(ranked.shingle) AS shared"
+            "doc_id",
+            "size",
+            "ranked[0].count AS rarest",
+            "array_distinct(ranked.shingle) AS shared",
         )
         .withColumn("own", F.expr("size - size(shared)"))
         .where(F.col("own") <= _slack(percent))
@@ -202,7 +210,7 @@ def _postings(members: DataFrame) -> DataFrame:
 
 
 def _passing(postings: DataFrame, others: DataFrame, percent: int) -> DataFrame:
-    """Postings `a` and `b` of one shingle that could link if it is the first they have in common."""
+    """Postings `a` and `b` of one shingle that could link if it is the first that they share."""
     best_case = _similar(F.least("a.reach", "b.reach"), F.expr("a.size + b.size"), percent)
     return postings.alias("a").join(others.alias("b"), "shingle").where(best_case)
 
@@ -240,7 +248,8 @@ def _groups_across_classes(index: PrefixIndex, classed: DataFrame) -> DataFrame:
         _passing(contested.where("class != largest"), contested, index.percent)
         .where("b.class = b.largest OR a.class < b.class")
         .selectExpr(
-            "struct(a.group AS id, a.class) AS group", "struct(b.group AS id, b.class) AS other_group"
+            "struct(a.group AS id, a.class) AS group",
+            "struct(b.group AS id, b.class) AS other_group",
         )
         .distinct()
     )

@@ -14,7 +14,8 @@ def fit_logistic(features: np.ndarray, targets: np.ndarray, penalty: float) -> n
 
     def loss(weights: np.ndarray) -> float:
         margins = features @ weights
-        return (np.logaddexp(0, margins) - targets * margins).sum() + penalty * weights @ weights / 2
+        errors = np.logaddexp(0, margins) - targets * margins
+        return errors.sum() + penalty * weights @ weights / 2
 
     weights = np.zeros(features.shape[1])
     for _ in range(100):

@@ -49,7 +49,7 @@ class WordTable:
     outputs: np.ndarray
 
     def look_up(self, tokens: Sequences) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's count, or 0 if it is not here, and a row of outputs that ends with its own."""
+        """Each token's count (0 if it is not here) and a row of outputs ending with its own."""
         found = self.hashes.find(tokens.values)
         outputs = np.maximum(self.outputs.take(found), (tokens.values % ENDINGS).astype(np.uint16))
         # Numbering from one tells an output from the padding before the start of a text.
@@ -96,7 +96,7 @@ class Softmax:
                 np.subtract.at(weights, (rows * WIDTH + drawn).ravel(), steps.ravel())
 
     def _levels(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For the class and then the output in it: the rows in use, the odds and the true choice."""
+        """For the class and then the output in it: weight rows, odds and the true choice."""
         classes, members = np.divmod(grams[:, -1].astype(np.int64) - 1, WIDTH)
         features = np.empty((len(FEATURES), len(grams)), np.uint64)
         for number, distances in enumerate(FEATURES):
@@ -122,7 +122,7 @@ class Softmax:
 
 @dataclass(frozen=True)
 class MaxentModel:
-    """A model of fixed size, and the whole `vocabulary` as a stored table of `token` and `count`."""
+    """A model of fixed size, and the whole `vocabulary` as a table of `token` and `count`."""
 
     words: WordTable
     softmax: Softmax
@@ -178,7 +178,12 @@ def score_texts(docs: DataFrame, model: MaxentModel) -> DataFrame:
         counts, grams = words.look_up(tokens)
         logs = softmax.log_probabilities(grams) - np.log(softmax.masses).take(grams[:, -1] - 1)
         gains = tokens.sum(np.log10(1 + counts / PSEUDO_COUNT))
-        return [tokens.lengths, tokens.sum(logs) / np.log(10), gains, tokens.where(counts == 0).to_arrow()]
+        return [
+            tokens.lengths,
+            tokens.sum(logs) / np.log(10),
+            gains,
+            tokens.where(counts == 0).to_arrow(),
+        ]
 
     # The other columns wait in a struct, where no working column can clash with them.
     rows = docs.selectExpr("struct(0 AS text, * EXCEPT (text)) AS doc", "text")
@@ -189,7 +194,10 @@ def score_texts(docs: DataFrame, model: MaxentModel) -> DataFrame:
         partial.selectExpr("row", "explode(rare) AS token")
         .join(model.vocabulary, "token")
         .groupBy("row")
-        .agg(F.count("*").alias("known"), F.sum(F.log10(1 + F.col("count") / PSEUDO_COUNT)).alias("more"))
+        .agg(
+            F.count("*").alias("known"),
+            F.sum(F.log10(1 + F.col("count") / PSEUDO_COUNT)).alias("more"),
+        )
     )
     total = model.train_tokens + PSEUDO_COUNT * (model.distinct_tokens + 1)
     counted = F.expr("gain + nvl(more, 0)") + F.col("n") * float(np.log10(PSEUDO_COUNT))
@@ -207,7 +215,7 @@ def score_texts(docs: DataFrame, model: MaxentModel) -> DataFrame:
 
 
 def tokenize(texts: list[str]) -> Sequences:
-    """A hash for each word, whose lowest bits depend on its last three characters alone, and an end."""
+    """A hash for each word, whose lowest bits follow its last three characters, and an end."""
     words = spaced_words(texts)
     last = np.maximum(words.ends[:, None] - np.arange(1, 4), words.starts[:, None])
     endings = hash_rows(words.characters.values.take(last)) % ENDINGS
@@ -269,11 +277,15 @@ def _trained(texts: DataFrame, words: WordTable, softmax: Softmax, rate: float)
         table, start = shared.value
         local = replace(start, weights=start.weights.copy())
         visits, seen = np.zeros(len(local.weights), np.int64), 0
-        for grams in _gathered((table.look_up(tokens)[1] for tokens in _tokens_of(batches)), 1 << 19):
+        for grams in _gathered(
+            (table.look_up(tokens)[1] for tokens in _tokens_of(batches)), 1 << 19
+        ):
             local.descend(grams, visits, rate)
             seen += len(grams)
         if seen:
-            for part, update in enumerate(np.array_split(local.weights - start.weights, _UPDATE_PARTS)):
+            for part, update in enumerate(
+                np.array_split(local.weights - start.weights, _UPDATE_PARTS)
+            ):
                 yield _update_row(part, seen, update)
 
     updates = texts.mapInArrow(descend, _UPDATE_SCHEMA)
@@ -292,7 +304,9 @@ def _trained(texts: DataFrame, words: WordTable, softmax: Softmax, rate: float)
 def _average(updates: pa.Table) -> pa.Table:
     """The mean of the updates to one part of the weights, by the tokens behind each."""
     tokens = updates["tokens"].to_numpy()
-    matrix = np.array([np.frombuffer(update, np.float16) for update in updates["update"].to_pylist()])
+    matrix = np.array(
+        [np.frombuffer(update, np.float16) for update in updates["update"].to_pylist()]
+    )
     mean = (tokens / tokens.sum()).astype(np.float32) @ matrix.astype(np.float32)
     return pa.Table.from_batches([_update_row(updates["part"][0].as_py(), tokens.sum(), mean)])
 

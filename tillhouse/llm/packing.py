@@ -78,7 +78,7 @@ class RoundRobin:
         return self.first_rounds[phase] + (lacking - 1) // self.quanta[phase, queues]
 
     def turns(self, queues: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
-        """Cut runs of the queues into what one turn sends: run number, place in the output, size."""
+        """Cut runs of the queues into what one turn sends: run, place in the output, size."""
         run, rounds = _spans(self.round_of(queues, starts), self.round_of(queues, ends - 1))
         before, after = self.sent_before(rounds), self.sent_before(rounds + 1)
         own = np.arange(len(run)), queues[run]

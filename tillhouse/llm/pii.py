@@ -56,7 +56,10 @@ _GENERATORS = (
     ("email", rf"(?<![\pL\d._%+-])[\pL\d._%+-]++{_AT}[\pL\d-]++(?:{_DOT}[\pL\d-]++){{1,5}}+"),
     ("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}+\p{XDigit}{1,4}+(?![\w:])"),
     ("card", r"\d(?<!\w.)(?:\d{12,18}|\d{3}([ .-])\d{4,6}\1\d{4,5}(?:\1\d{4})?)(?!\w)"),
-    ("phone", r"(?=[+(\d])(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\w)"),
+    (
+        "phone",
+        r"(?=[+(\d])(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\w)",
+    ),
     ("phone", r"[+(\d](?<!\w.)(?:[ ()./-]{0,2}\d){6,14}(?!\w)"),
     ("id", r"\d(?<!\w.)\d\d[ -]?\d\d[ -]?\d{4}(?!\w)"),
     ("secret", r"(?<![\w-])(?=[A-Za-z_-]*+\d)[\w-]{20,}+"),
@@ -133,7 +136,9 @@ def fit_pii_model(
     margins, labels, kinds = boosted.margins(features[held]), labels[held], kinds[held]
     slope, intercept = platt_scaling(margins, labels)
     chances = sigmoid(slope * margins + intercept)
-    thresholds = {kind: _best_threshold(chances[kinds == kind], labels[kinds == kind]) for kind in KINDS}
+    thresholds = {
+        kind: _best_threshold(chances[kinds == kind], labels[kinds == kind]) for kind in KINDS
+    }
     return PiiModel(boosted, slope, intercept, thresholds)
 
 
@@ -162,11 +167,16 @@ def _all_of(text: str, parts: list[str]) -> str:
     return let("has_digit", f"{text} RLIKE '[0-9]'", f"concat({', '.join(parts)})")
 
 
+def _span(place: str, kind: str, is_base: bool, probability: str) -> str:
+    verdict = f"{is_base} AS is_base, {probability} AS probability"
+    return f"struct({place}.start AS start, {place}.end AS end, {kind} AS kind, {verdict})"
+
+
 def _base_spans(text: str) -> str:
     parts = []
     for kind, (pattern, check) in _BASE_PATTERNS.items():
         valid = f"filter({matches(text, pattern)}, m -> {check})"
-        span = f"named_struct('start', m.start, 'end', m.end, 'kind', '{kind}', 'is_base', true, 'probability', 1D)"
+        span = _span("m", f"'{kind}'", is_base=True, probability="1D")
         parts.append(_hinted(text, kind, f"transform({valid}, m -> {span})"))
     return _all_of(text, parts)
 
@@ -174,19 +184,24 @@ def _base_spans(text: str) -> str:
 def _candidates(text: str) -> str:
     """What the generators propose: `start`, `end`, `kind` and `features`."""
     parts = [
-        _hinted(text, kind, f"transform({matches(text, pattern)}, m -> struct('{kind}' AS kind, m AS m))")
+        _hinted(
+            text,
+            kind,
+            f"transform({matches(text, pattern)}, m -> struct('{kind}' AS kind, m AS m))",
+        )
         for kind, pattern in _GENERATORS
     ]
     features = f"array({', '.join(_FEATURES)})"
-    described = f"named_struct('start', m.start, 'end', m.end, 'kind', kind, 'features', {features})"
-    return f"transform({_all_of(text, parts)}, p -> {let('kind', 'p.kind', let('m', 'p.m', described))})"
+    candidate = f"struct(m.start AS start, m.end AS end, kind AS kind, {features} AS features)"
+    described = let("kind", "p.kind", let("m", "p.m", candidate))
+    return f"transform({_all_of(text, parts)}, p -> {described})"
 
 
 def _spans(text: str, model: PiiModel) -> str:
     margin = let("x", "c.features", model.trees.sql([f"x[{n}]" for n in range(len(_FEATURES))]))
     probability = f"1 / (1 + exp(-({model.slope!r}D * {margin} + {model.intercept!r}D)))"
-    scored = f"""transform({_candidates(text)}, c -> named_struct(
-        'start', c.start, 'end', c.end, 'kind', c.kind, 'is_base', false, 'probability', {probability}))"""
+    span = _span("c", "c.kind", is_base=False, probability=probability)
+    scored = f"transform({_candidates(text)}, c -> {span})"
     needed = " ".join(f"WHEN '{kind}' THEN {least!r}D" for kind, least in model.thresholds.items())
     selected = f"filter({scored}, s -> s.probability >= CASE s.kind {needed} END)"
 

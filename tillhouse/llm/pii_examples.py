@@ -6,9 +6,10 @@ look like personal data, such as dates, order numbers and checksums, teach the d
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from string import ascii_letters, ascii_lowercase, digits
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.pii import luhn_sum
@@ -26,8 +27,16 @@ _ALPHABETS = {
 # Kind (empty if harmless), lead-ins and formats, each list separated by bars. A format that ends in
 # "=" gets a right Luhn check digit there, and one that ends in "!" a wrong one.
 _TEMPLATES = (
-    ("email", "|mail|write to|contact:", "~~~~~ [at] ~~~~~ [dot] com|~~~~(at)~~~~~~.org|~~ü~~@~~~~.de"),
-    ("email", "|e-mail:|reach me:", "~~~~~ at ~~~~~ dot com|~~~.~~~~ @ ~~~~.net|~~~#[at]~~~~.co.uk"),
+    (
+        "email",
+        "|mail|write to|contact:",
+        "~~~~~ [at] ~~~~~ [dot] com|~~~~(at)~~~~~~.org|~~ü~~@~~~~.de",
+    ),
+    (
+        "email",
+        "|e-mail:|reach me:",
+        "~~~~~ at ~~~~~ dot com|~~~.~~~~ @ ~~~~.net|~~~#[at]~~~~.co.uk",
+    ),
     ("ip", "|client|IP address:", "2001:^^^:^^^^:^:^^^^:^^^:^^^^:^^^^|fe80::^^^^:^^^^|2a0#:^^^::^"),
     ("card", "|card|Visa|paid with", "4##############=|5### #### #### ###=|4###.####.####.###="),
     ("card", "|Amex|card no.", "37## ###### ####=|34##-######-####=|###############="),
@@ -37,16 +46,40 @@ _TEMPLATES = (
     ("phone", "call|phone:|Telefon|cell", "%#########|%##-####|%## ### ####|0%##/#######"),
     ("id", "|SSN|social security number", "%##-##-####"),
     ("id", "SSN:|taxpayer number", "%########|%## ## ####"),
-    ("secret", 'token = "|api_key=|secret:|TOKEN = "', f"{'^' * 40}|{'&' * 40}|{'^' * 32}|{'^' * 64}"),
+    (
+        "secret",
+        'token = "|api_key=|secret:|TOKEN = "',
+        f"{'^' * 40}|{'&' * 40}|{'^' * 32}|{'^' * 64}",
+    ),
     ("secret", "Bearer|password:|access key", f"{'*' * 24}#|#{'*' * 40}|~~_~~~~_#{'*' * 28}"),
     ("", "|see|meet us|icon", "~~~~@%x.png|~~~~@%.#.#|~~~~ at %.30|~~~~~~@latest.js"),
     ("", "|at|time|ratio", "1#:3#:4#|0#:2#:1#:##|%:%:%"),
-    ("", "|order|serial|tracking", "###############!|#### #### #### ###!|%############!|%#################!"),
-    ("", "|ISBN|timestamp|order", "978##########|1############|%##########|%###########=|%#############="),
+    (
+        "",
+        "|order|serial|tracking",
+        "###############!|#### #### #### ###!|%############!|%#################!",
+    ),
+    (
+        "",
+        "|ISBN|timestamp|order",
+        "978##########|1############|%##########|%###########=|%#############=",
+    ),
     ("", "|on|date:|from", "20##-0%-1#|1#.0%.19##|0%/2#/20##|19##-20##|20##0%1#|(19##) %##-%##"),
-    ("", "|total|about|population", "%######|%#######|%########|%#########|%# ### ###|%.###.###|%.########"),
-    ("", "order|invoice|part no.|SKU|ref", "%##-%##-####|%##-##-####|%##-####|%###-######|0#########"),
-    ("", "|version|build|scores", "%.#.#####.###|%## %## %## %##|%# %# %# %#|9##.%##.%#.%##|1#.%#.%#.%#"),
+    (
+        "",
+        "|total|about|population",
+        "%######|%#######|%########|%#########|%# ### ###|%.###.###|%.########",
+    ),
+    (
+        "",
+        "order|invoice|part no.|SKU|ref",
+        "%##-%##-####|%##-##-####|%##-####|%###-######|0#########",
+    ),
+    (
+        "",
+        "|version|build|scores",
+        "%.#.#####.###|%## %## %## %##|%# %# %# %#|9##.%##.%#.%##|1#.%#.%#.%#",
+    ),
     ("", "|commit|sha256:|checksum|md5", f"{'^' * 40}|{'^' * 32}|{'^' * 64}|{'&' * 40}"),
     ("", "|uuid|see|file", "^^^^^^^^-^^^^-4^^^-a^^^-^^^^^^^^^^^^|~~~~~-~~~~~~-~~~~-~~~~~-20##"),
     ("", "|key|call|the token", "~~~~~_~~~~~~_~~~~~~~_v%"),
@@ -60,17 +93,19 @@ _ENDINGS = ("", ".", ", and so on", " for now", '"', ")", "\nNext", "!!", " 12.5
 def made_up_examples(spark: SparkSession, count: int = 6_000) -> DataFrame:
     """`count` rows of `text` and its true `spans`, the same on every call."""
     cases = [
-        "\t".join([kind, lead if lead.endswith(("=", '"')) or not lead else f"{lead} ", shape])
+        "|".join([kind, lead if lead.endswith(("=", '"')) or not lead else f"{lead} ", shape])
         for kind, leads, shapes in _TEMPLATES
         for lead in leads.split("|")
         for shape in shapes.split("|")
     ]
 
-    def one_of(choices: tuple[str, ...] | list[str], number: str) -> F.Column:
-        return F.split(F.lit("|".join(choices)), r"\|")[F.expr(f"int(pmod({number}, {len(choices)}))")]
+    def one_of(choices: Sequence[str], number: str) -> Column:
+        listed = F.split(F.lit("\t".join(choices)), "\t")
+        return listed[F.expr(f"int(pmod({number}, {len(choices)}))")]
 
     alphabet = " ".join(f"WHEN '{mark}' THEN '{chars}'" for mark, chars in _ALPHABETS.items())
-    choices = f"transform(split(rtrim('=!', shape), ''), mark -> CASE mark {alphabet} ELSE mark END)"
+    marks = "split(regexp_replace(shape, '[=!]$', ''), '')"
+    choices = f"transform({marks}, mark -> CASE mark {alphabet} ELSE mark END)"
     drawn = "substr(chars, 1 + int(pmod(xxhash64(id, place), length(chars))), 1)"
     checksum = luhn_sum("concat(regexp_replace(body, '[^0-9]', ''), '0')")
     check_digit = f"pmod(int(endswith(shape, '!')) - {checksum}, 10)"
@@ -79,13 +114,18 @@ def made_up_examples(spark: SparkSession, count: int = 6_000) -> DataFrame:
         spark.range(count, numPartitions=1 + count // 2_000)
         .withColumns(
             {
-                "parts": F.split(one_of(cases, "id"), "\t"),
+                "parts": F.split(one_of(cases, "id"), "[|]"),
                 "opening": one_of(_OPENINGS, "xxhash64(id, 'opening')"),
                 "ending": one_of(_ENDINGS, "xxhash64(id, 'ending')"),
             }
         )
-        .selectExpr("*", "parts[0] AS kind", "concat(opening, parts[1]) AS lead", "parts[2] AS shape")
+        .selectExpr(
+            "*", "parts[0] AS kind", "concat(opening, parts[1]) AS lead", "parts[2] AS shape"
+        )
         .selectExpr("*", f"array_join(transform({choices}, (chars, place) -> {drawn}), '') AS body")
         .selectExpr("*", f"if(shape RLIKE '[=!]$', concat(body, {check_digit}), body) AS value")
-        .selectExpr("concat(lead, value, ending) AS text", f"filter(array({span}), s -> kind != '') AS spans")
+        .selectExpr(
+            "concat(lead, value, ending) AS text",
+            f"filter(array({span}), s -> kind != '') AS spans",
+        )
     )

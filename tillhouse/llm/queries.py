@@ -86,7 +86,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in windows of 4096 tokens, with a checksum of its ids."""
+    """Where each piece of each document lies in windows of 4096 tokens, with its checksum."""
     pieces = packing.pack(read_table(spark, data_dir, "documents"), tokenizer_file())
     return pieces.selectExpr(
         "doc_id",
@@ -107,7 +107,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, the counts and a digest of its base spans, and a list of all its spans."""
+    """For every document, the counts and a digest of its base spans, and all its spans."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = pii.find_pii(docs, pii.fit_pii_model(made_up_examples(spark)))
 
@@ -125,7 +125,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vector's number of links at a cosine of 0.95, its class, and whether it is the one kept."""
+    """Every vector's number of links at a cosine of 0.95, its class, and whether it is kept."""
     return embeddings.link_embeddings(read_table(spark, data_dir, "embeddings"))
 
 

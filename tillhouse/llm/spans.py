@@ -19,7 +19,8 @@ def let(name: str, value: str, body: str) -> str:
 def running(values: str, combine: str) -> str:
     """Each element of an array, `a`, combined with all before it, `b`, in doubling steps."""
     behind = "i - shiftleft(1, step)"
-    one_step = f"transform(seen, (a, i) -> if({behind} < 0, a, {let('b', f'seen[{behind}]', combine)}))"
+    combined = let("b", f"seen[{behind}]", combine)
+    one_step = f"transform(seen, (a, i) -> if({behind} < 0, a, {combined}))"
     steps = "sequence(0, int(log2(greatest(size(items), 1))))"
     return let("items", values, f"aggregate({steps}, items, (seen, step) -> {one_step})")
 
@@ -45,7 +46,7 @@ def covered(spans: str) -> str:
 
 
 def replace_spans(text: str, spans: str) -> str:
-    """The text with `[KIND]` for each span. Spans are sorted by start, and overlapping ones merge."""
+    """The text with `[KIND]` for each span. Spans are sorted by start; overlapping ones merge."""
 
     # Finding a position in UTF-8 takes a scan, so pieces are cut from short chunks of the text.
     def cut(start: str, end: str) -> str:

@@ -54,7 +54,7 @@ def text_encoder(definition: str) -> TextEncoder:
 
 
 class _WordIds(dict):
-    """Packed ids by UTF-8 word. It keeps the first words it meets, which include the common ones."""
+    """Packed ids by UTF-8 word. It keeps the first words it meets, and so the common ones."""
 
     def __init__(self, encoder: TextEncoder):
         self._encoder = encoder

@@ -132,7 +132,9 @@ def judge_urls(
     columns that bear one of the new names are replaced.
     """
     others = pages.drop("host", "path", "rule", "verdict", "block_probability")
-    described = _with_features(_parsed(others.selectExpr("struct(*) AS page", "url")), model.suffixes)
+    described = _with_features(
+        _parsed(others.selectExpr("struct(*) AS page", "url")), model.suffixes
+    )
     scored = described.select(
         "page",
         "host",
