@@ -39,7 +39,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' token ids into the pieces of windows that each mirror the mix of sources."""
+    """Cut the documents' token ids into windows that each mirror the mix of sources."""
     pieces = packing.pack(docs, tokenizer_file())
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
