@@ -18,6 +18,7 @@ from tillhouse.session import tune
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, and those unlike every language that `lang` has taught."""
+    tune(spark)
     return language.drop_rejected(docs, language.fit_language_identifier(docs))
 
 
@@ -40,6 +41,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents' token ids into windows that each mirror the mix of sources."""
+    tune(spark)
     pieces = packing.pack(docs, tokenizer_file())
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
