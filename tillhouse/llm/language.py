@@ -86,7 +86,7 @@ class LanguageIdentifier:
 
 
 def fit_language_identifier(
-    docs: DataFrame, order: int = 5, max_chars: int = 4_000_000, false_rejections: float = 0.0005
+    docs: DataFrame, order: int = 5, max_chars: int = 4_000_000, false_rejections: float = 0.002
 ) -> LanguageIdentifier:
     """Learn from the `text` and `lang` of documents that have both, a `doc_id` and a letter.
 
