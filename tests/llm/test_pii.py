@@ -96,6 +96,7 @@ def test_fresh_examples_are_found_with_few_false_alarms(spark, model):
 
 def test_long_runs_and_thousands_of_spans_are_handled_whole(spark, model):
     runs = ["1" * 200_000, "1 " * 100_000, "a" * 200_000 + "@", "+1" + "-" * 200_000]
+    runs.append("commit " + "1" * 200_000 + "a")
     texts = [*runs, "x@" + "y." * 50_000 + "z", "é a@example.com, " * 5_000]
     assert redacted(spark, model, texts) == [*runs, "[EMAIL]", "é [EMAIL], " * 5_000]
 

@@ -90,7 +90,8 @@ _FEATURES = (
         f"regexp_count(m.value, r'{part}')"
         for part in (r"\d", r"\d+", "[A-Z]", "[g-zG-Z]", " ", "-", r"\.", "[()]", "/", "::")
     ),
-    *(f"length(regexp_extract(m.value, r'{part}', 0))" for part in (r"\d+", r"\d*$", r"^[+0]")),
+    *(f"length(regexp_extract(m.value, r'{part}', 0))" for part in (r"\d+", "^[+0]")),
+    r"length(regexp_extract(reverse(m.value), r'^\d*', 0))",
     r"int(m.value RLIKE r'(?i)\b(?:com|org|net|edu|gov|io|uk|de|fr|es)$')",
     "size(array_distinct(split(m.value, '')))",
     f"int(if(length({_DIGITS}) BETWEEN 13 AND 19, {_PASSES_LUHN}, false))",
