@@ -40,13 +40,15 @@ def build_session(
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs are designed for, unless the session has its own."""
-    for name, value in _RUNTIME_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    context = spark.sparkContext
+    defaults, context = dict(_RUNTIME_DEFAULTS), spark.sparkContext
     if context.master.startswith("local"):
+        # Each partition of a stream has its own state store, and one machine needs no 200 of them.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
         # Python workers must find this package. On a cluster, it is installed or sent to them.
         context.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[1]))
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
