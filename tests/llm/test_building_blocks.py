@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, prose, split_words
-from tests.support import frame
+from tests.support import frame, rows
 from tillhouse.llm.boosting import BoostedTrees
 from tillhouse.llm.edit_distance import closest_passage
 from tillhouse.llm.frames import sample_texts
@@ -69,7 +69,9 @@ def kneser_ney(counts, gram, alphabet):
     return (max(counts[gram] - discount, 0) + discount * len(following) * lower) / sum(following)
 
 
-def test_kneser_ney_tables_follow_the_recursive_definition():
+@pytest.mark.parametrize("block", [1, 4, 1000])
+def test_kneser_ney_tables_follow_the_recursive_definition(monkeypatch, block):
+    monkeypatch.setattr("tillhouse.llm.kneser_ney._SYMBOLS_AT_ONCE", block)
     classes = [letters(["abab cab", "", "ba"]), letters(["cdc dd a"])]
     models, texts = KneserNeyModels(classes, 3), letters(["abc dax", "", "z"])
 
@@ -127,9 +129,9 @@ def test_training_samples_are_bounded_balanced_and_free_of_copies(spark):
     texts = [prose(n, 20) for n in range(300)] + [prose(0, 20)] * 150
     labels = frame(spark, "doc_id label", [(n, int(0 < n < 6)) for n in range(450)])
 
-    sample = sample_texts(documents(spark, texts), labels, max_chars=10_000)
+    sample = rows(sample_texts(documents(spark, texts), labels, max_chars=10_000))
 
     assert len(set(sample)) == len(sample)
     assert 3_000 < sum(len(text) for text, label in sample if label == 0) <= 5_000
     assert {text for text, label in sample if label == 1} == set(texts[1:6])
-    assert sample_texts(documents(spark, texts).repartition(5), labels, 10_000) == sample
+    assert rows(sample_texts(documents(spark, texts).repartition(5), labels, 10_000)) == sample

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from string import ascii_lowercase, ascii_uppercase
-from typing import Any
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.text import text_chunks
 from tillhouse.operators.frames import join_summary
 from tillhouse.scratch import materialize
 
+Model = TypeVar("Model")
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # What a sampled row costs besides its text. It bounds the number of rows if texts are tiny.
@@ -56,14 +59,16 @@ def ascii_lower(text: Column) -> Column:
 
 
 def store(frame: DataFrame) -> DataFrame:
-    """Write a step to the shared checkpoint folder and free its shuffle files at once."""
-    settings = frame.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    """Write a step to the shared checkpoint folder, and free its shuffles and broadcasts."""
+    spark = frame.sparkSession
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         return materialize(frame)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+        # Spark drops a broadcast only once a garbage collection has found it unused.
+        spark.sparkContext._jvm.System.gc()
 
 
 def sample_rows(rows: DataFrame, limit: int, *keys: str) -> DataFrame:
@@ -71,8 +76,8 @@ def sample_rows(rows: DataFrame, limit: int, *keys: str) -> DataFrame:
     return rows.orderBy(F.xxhash64(*keys), *keys).limit(limit)
 
 
-def sample_texts(docs: DataFrame, labels: DataFrame, max_chars: int) -> list[tuple[str, Any]]:
-    """Distinct whole texts with their labels, of at most `max_chars` characters in all.
+def sample_texts(docs: DataFrame, labels: DataFrame, max_chars: int) -> DataFrame:
+    """Distinct rows of a whole `text` and its `label`, of at most `max_chars` characters in all.
 
     `labels` has `doc_id` and `label`. Each label gets an equal share of the characters, and a text
     longer than that share is never picked. Rows with a null id, text or label are passed over.
@@ -94,10 +99,25 @@ def sample_texts(docs: DataFrame, labels: DataFrame, max_chars: int) -> list[tup
         if taken[label] + chars <= share:
             taken[label] += chars
             picked.append({"label": label, "stratum": stratum})
-    if not picked:
-        return []
 
-    wanted = docs.sparkSession.createDataFrame(pa.Table.from_pylist(picked))
+    schema = to_arrow_schema(candidates.select("label", "stratum").schema)
+    wanted = docs.sparkSession.createDataFrame(pa.Table.from_pylist(picked, schema))
     chosen = candidates.join(F.broadcast(wanted), ["label", "stratum"], "left_semi")
-    sample = hashed.join(F.broadcast(chosen), "hash").select("hash", "text", "label").distinct()
-    return [(text, label) for _, text, label in sorted(sample.collect())]
+    return hashed.join(F.broadcast(chosen), "hash").select("text", "label").distinct()
+
+
+def fit_on_executor(sample: DataFrame, fit: Callable[[list[str], list], Model]) -> Model:
+    """Call `fit` on the texts and labels of a bounded sample, in a fixed order by label.
+
+    It runs as a task, so that only the finished model takes up memory in the calling process.
+    """
+
+    def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        model = fit([row["text"] for row in rows], [row["label"] for row in rows])
+        yield pa.record_batch({"model": [pickle.dumps(model)]})
+
+    together = sample.withColumn("text", F.make_valid_utf8("text")).repartition(1)
+    ordered = together.sortWithinPartitions("label", F.xxhash64("text"))
+    fitted = ordered.mapInArrow(fit_all, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else fit([], [])

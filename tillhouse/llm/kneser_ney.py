@@ -15,7 +15,7 @@ import numpy as np
 from tillhouse.llm.hashing import SortedHashes, hash_rows
 from tillhouse.llm.text import Sequences
 
-_SYMBOLS_AT_ONCE = 1 << 17
+_SYMBOLS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -90,12 +90,10 @@ class KneserNeyModels:
 
     def log_likelihoods(self, sequences: Sequences) -> np.ndarray:
         """The natural log of each sequence's probability, with a column for each class."""
-        grams = sequences.ngrams(len(self._tables))
-        logs = np.empty((len(grams), self._classes), np.float32)
-        for start in range(0, len(grams), _SYMBOLS_AT_ONCE):
-            part = slice(start, start + _SYMBOLS_AT_ONCE)
-            logs[part] = self.log_probabilities(grams[part])
-        return sequences.sum(logs)
+        totals = np.zeros((len(sequences), self._classes))
+        for block in _ngram_blocks(sequences, len(self._tables)):
+            totals += block.sum(self.log_probabilities(block.values))
+        return totals
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The log-probability of the last symbol of each row after the others."""
@@ -118,7 +116,7 @@ def _logs(values: np.ndarray) -> np.ndarray:
 
 def _count(classes: Sequence[Sequences], order: int) -> list[Counts]:
     """The counts of every order, lowest first."""
-    distinct = [_distinct_rows(sequences.ngrams(order)) for sequences in classes]
+    distinct = [_distinct_ngrams(sequences, order) for sequences in classes]
     orders = []
     while distinct[0][0].shape[1]:
         grams, _ = _distinct_rows(np.concatenate([rows for rows, _ in distinct]))
@@ -132,6 +130,26 @@ def _count(classes: Sequence[Sequences], order: int) -> list[Counts]:
     return orders[::-1]
 
 
+def _ngram_blocks(sequences: Sequences, order: int) -> Iterator[Sequences]:
+    """The n-grams of all sequences, a bounded number at a time, however long one of them is."""
+    for start in range(0, len(sequences.values), _SYMBOLS_AT_ONCE):
+        lead = min(start, order - 1)
+        values = sequences.values[start - lead : start + _SYMBOLS_AT_ONCE]
+        offsets = (sequences.offsets - start + lead).clip(0, len(values))
+        yield Sequences(Sequences(values, offsets).ngrams(order)[lead:], (offsets - lead).clip(0))
+
+
+def _distinct_ngrams(sequences: Sequences, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams and their counts, with no more than a block of repeats in memory."""
+    grams, counts = np.zeros((0, order), sequences.values.dtype), np.zeros(0)
+    for block in _ngram_blocks(sequences, order):
+        both = np.concatenate([grams, block.values])
+        _, first, inverse = np.unique(hash_rows(both), return_index=True, return_inverse=True)
+        grams = both[first]
+        counts = np.bincount(inverse, np.append(counts, np.ones(len(block.values))))
+    return grams, counts
+
+
 def _distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows in the order of their hashes, and how often each occurs."""
     _, first, repeats = np.unique(hash_rows(rows), return_index=True, return_counts=True)

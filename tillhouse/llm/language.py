@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import compress
 from statistics import NormalDist
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.frames import annotate, sample_texts
+from tillhouse.llm.frames import annotate, fit_on_executor, sample_texts
 from tillhouse.llm.kneser_ney import KneserNeyModels
 from tillhouse.llm.text import Sequences, letters
 
@@ -94,26 +95,7 @@ def fit_language_identifier(
     Rejection is set by cross-validation to hit about `false_rejections` of genuine texts.
     """
     sample = sample_texts(docs, docs.selectExpr("doc_id", "lang AS label"), max_chars)
-    sample = [(text, lang) for text, lang in sample if any(map(str.isalpha, text))]
-    if not sample:
-        return LanguageIdentifier()
-    sample.sort(key=lambda example: example[1])
-    symbols = [letters([text]).values for text, _ in sample]
-    languages, truth = np.unique([lang for _, lang in sample], return_inverse=True)
-
-    def among(chosen: np.ndarray) -> Sequences:
-        return Sequences.of(compress(symbols, chosen))
-
-    def estimate(used: np.ndarray | bool) -> KneserNeyModels:
-        classes = [among(used & (truth == each)) for each in range(len(languages))]
-        return KneserNeyModels(classes, order)
-
-    entropies, lengths = np.zeros((len(sample), len(languages))), np.zeros(len(sample))
-    for fold in range(_FOLDS):
-        held = np.arange(len(sample)) % _FOLDS == fold
-        entropies[held], lengths[held] = _entropies(estimate(~held), among(held))
-    calibration = Calibration.fit(entropies, lengths, truth, false_rejections)
-    return LanguageIdentifier(languages.tolist(), estimate(True), calibration)
+    return fit_on_executor(sample, partial(_fit, order=order, false_rejections=false_rejections))
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -136,6 +118,30 @@ def drop_rejected(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     return judged.where("NOT rejected").select("doc.*")
 
 
+def _fit(
+    texts: list[str], names: list[str], order: int, false_rejections: float
+) -> LanguageIdentifier:
+    has_letters = [any(map(str.isalpha, text)) for text in texts]
+    symbols = [letters([text]).values for text in compress(texts, has_letters)]
+    if not symbols:
+        return LanguageIdentifier()
+    languages, truth = np.unique(list(compress(names, has_letters)), return_inverse=True)
+
+    def among(chosen: np.ndarray) -> Sequences:
+        return Sequences.of(compress(symbols, chosen))
+
+    def estimate(used: np.ndarray | bool) -> KneserNeyModels:
+        classes = [among(used & (truth == each)) for each in range(len(languages))]
+        return KneserNeyModels(classes, order)
+
+    entropies, lengths = np.zeros((len(truth), len(languages))), np.zeros(len(truth))
+    for fold in range(_FOLDS):
+        held = np.arange(len(truth)) % _FOLDS == fold
+        entropies[held], lengths[held] = _entropies(estimate(~held), among(held))
+    calibration = Calibration.fit(entropies, lengths, truth, false_rejections)
+    return LanguageIdentifier(languages.tolist(), estimate(True), calibration)
+
+
 def _entropies(models: KneserNeyModels, symbols: Sequences) -> tuple[np.ndarray, np.ndarray]:
     """Nats per character under each language, and the number of characters."""
     return -models.log_likelihoods(symbols) / symbols.lengths.clip(1)[:, None], symbols.lengths

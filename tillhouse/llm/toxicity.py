@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import compress
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import annotate, sample_texts
+from tillhouse.llm.frames import annotate, fit_on_executor, sample_texts
 from tillhouse.llm.hashing import SortedHashes, hash_rows
 from tillhouse.llm.kneser_ney import Counts, KneserNeyModels, absolute_discount
 from tillhouse.llm.logistic import platt_scaling, sigmoid
@@ -54,25 +55,9 @@ def fit_toxicity_model(
     has no text, every document gets that share as its score; with no labels at all, one half.
     """
     known = labels.selectExpr("doc_id", "int(toxic) AS label").where("label IN (0, 1)")
-    sample = sorted(sample_texts(docs, known, max_chars), key=lambda example: example[1])
-    words = [stems([text]).values for text, _ in sample]
-    toxic = np.array([label for _, label in sample], bool)
-
-    def estimate(used: np.ndarray | bool) -> KneserNeyModels:
-        classes = [Sequences.of(compress(words, used & members)) for members in (~toxic, toxic)]
-        return KneserNeyModels(classes, order, shared_backoff_counts)
-
     overall = _log_odds(*known.agg(F.count_if(F.col("label") == 1), F.count("*")).first())
-    if toxic.all() or not toxic.any():
-        return ToxicityModel(estimate(False), 0.0, overall)
-    ratios = np.zeros(len(sample))
-    for fold in range(_FOLDS):
-        held = np.arange(len(sample)) % _FOLDS == fold
-        ratios[held] = _log_ratios(estimate(~held), Sequences.of(compress(words, held)))
-    slope, intercept = platt_scaling(_evidence(ratios), toxic)
-    intercept += overall - _log_odds(toxic.sum(), len(toxic))
-    # However little the folds show, a text that the toxic model favours never scores lower.
-    return ToxicityModel(estimate(True), max(slope, 1.0), intercept)
+    fit = partial(_fit, order=order, overall=overall)
+    return fit_on_executor(sample_texts(docs, known, max_chars), fit)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
@@ -125,6 +110,26 @@ def shared_backoff_counts(orders: Sequence[Counts]) -> Iterator[tuple[np.ndarray
         yield (pooled - discount) * leaning, np.broadcast_to(discount, leaning.shape)
 
 
+def _fit(texts: list[str], labels: list[int], order: int, overall: float) -> ToxicityModel:
+    """Fit to a balanced sample of a corpus in which the log-odds of a toxic text are `overall`."""
+    words, toxic = [stems([text]).values for text in texts], np.array(labels, bool)
+
+    def estimate(used: np.ndarray | bool) -> KneserNeyModels:
+        classes = [Sequences.of(compress(words, used & members)) for members in (~toxic, toxic)]
+        return KneserNeyModels(classes, order, shared_backoff_counts)
+
+    if toxic.all() or not toxic.any():
+        return ToxicityModel(estimate(False), 0.0, overall)
+    ratios = np.zeros(len(toxic))
+    for fold in range(_FOLDS):
+        held = np.arange(len(toxic)) % _FOLDS == fold
+        ratios[held] = _log_ratios(estimate(~held), Sequences.of(compress(words, held)))
+    slope, intercept = platt_scaling(_evidence(ratios), toxic)
+    intercept += overall - _log_odds(toxic.sum(), len(toxic))
+    # However little the folds show, a text that the toxic model favours never scores lower.
+    return ToxicityModel(estimate(True), max(slope, 1.0), intercept)
+
+
 def _own_leaning(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The probability that each row is partisan, and its counts relative to an even split."""
     sizes = counts.sum(axis=0) + 1
