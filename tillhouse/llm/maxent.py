@@ -80,7 +80,8 @@ class Softmax:
         in for the latter without bias, so a step touches two weights of a row and not all.
         """
         random = np.random.default_rng(len(grams))
-        grams, weights = grams[random.permutation(len(grams))], self.weights.reshape(-1)
+        grams = np.ascontiguousarray(grams).take(random.permutation(len(grams)), axis=0)
+        weights = self.weights.reshape(-1)
         accumulate = np.triu(np.ones((WIDTH, WIDTH), np.float32))
         for start in range(0, len(grams), _BATCH_TOKENS):
             for rows, odds, chosen in self._levels(grams[start : start + _BATCH_TOKENS]):
@@ -91,7 +92,8 @@ class Softmax:
                 np.add.at(visits, rows.ravel(), 1)
                 after = visits.take(rows)
                 # A row that many tokens of a batch share must not be pushed by all of them in full.
-                steps = (1 / (np.sqrt(after + 16) / rate + (after - before) / 2)).astype(np.float32)
+                crowding = (after - before).astype(np.float32) / 2
+                steps = 1 / (np.sqrt(after + 16, dtype=np.float32) / np.float32(rate) + crowding)
                 np.add.at(weights, (rows * WIDTH + chosen).ravel(), steps.ravel())
                 np.subtract.at(weights, (rows * WIDTH + drawn).ravel(), steps.ravel())
 
@@ -304,10 +306,8 @@ def _trained(texts: DataFrame, words: WordTable, softmax: Softmax, rate: float)
 def _average(updates: pa.Table) -> pa.Table:
     """The mean of the updates to one part of the weights, by the tokens behind each."""
     tokens = updates["tokens"].to_numpy()
-    matrix = np.array(
-        [np.frombuffer(update, np.float16) for update in updates["update"].to_pylist()]
-    )
-    mean = (tokens / tokens.sum()).astype(np.float32) @ matrix.astype(np.float32)
+    parts = (np.frombuffer(update.as_buffer(), np.float16) for update in updates["update"])
+    mean = sum(share * part for share, part in zip(tokens / tokens.sum(), parts))
     return pa.Table.from_batches([_update_row(updates["part"][0].as_py(), tokens.sum(), mean)])
 
 

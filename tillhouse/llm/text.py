@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tillhouse.llm.hashing import mix
+from tillhouse.llm.hashing import GOLDEN_GAMMA, mix
 
 CHUNK_BYTES = 1 << 16
 
@@ -138,11 +138,16 @@ class Words:
 
 
 def spaced_words(texts: Sequence[str]) -> Words:
-    """Words as whatever stands between ASCII white space, with A-Z in lower case."""
-    chars = characters([text.encode().lower().decode() for text in texts])
-    inside = (chars.values != 32) & ((chars.values < 9) | (chars.values > 13))
+    """Words as whatever stands between ASCII white space, with A-Z in lower case.
+
+    Here the characters are UTF-8 bytes, among which neither rule can mistake one for another.
+    """
+    encoded = [text.encode() for text in texts]
+    values = np.frombuffer(b"\n".join([*encoded, b""]).lower(), np.uint8)
+    inside = (values != 32) & ((values < 9) | (values > 13))
     edges = np.flatnonzero(np.diff(inside, prepend=False))
-    return _hash_words(chars, inside, edges[::2], edges[1::2])
+    chars = Sequences.of_lengths(values, [len(text) + 1 for text in encoded])
+    return _hash_words(chars, edges[::2], edges[1::2])
 
 
 def plain_words(texts: Sequence[str]) -> Words:
@@ -154,7 +159,7 @@ def plain_words(texts: Sequence[str]) -> Words:
     continues = joins & np.roll(joins, 1)
     starts = np.flatnonzero(inside & ~continues)
     ends = np.flatnonzero(inside & ~np.roll(continues, -1)) + 1
-    return _hash_words(chars, inside, starts, ends)
+    return _hash_words(chars, starts, ends)
 
 
 def letters(texts: Sequence[str]) -> Sequences:
@@ -167,13 +172,16 @@ def letters(texts: Sequence[str]) -> Sequences:
     return blanked.where(inside | np.roll(inside, 1))
 
 
-def _hash_words(
-    chars: Sequences, inside: np.ndarray, starts: np.ndarray, ends: np.ndarray
-) -> Words:
-    """Multilinear hashing: each place within a word has a random factor of its own."""
-    lengths = ends - starts
-    terms = (mix(np.arange(lengths.max(initial=0))) | 1).take(ranges(0, lengths))
-    terms *= chars.values[inside]
-    through = np.cumsum(terms, out=terms).take(np.cumsum(lengths) - 1)
-    hashes = mix(np.diff(through, prepend=np.uint64(0)) ^ mix(lengths))
+def _hash_words(chars: Sequences, starts: np.ndarray, ends: np.ndarray) -> Words:
+    """A word's hash is the sum of those of its blocks of eight bytes, each salted by its place."""
+    width, raw = chars.values.itemsize, chars.values.tobytes()
+    block_at = np.ndarray(len(raw), "<u8", raw + bytes(8), strides=(1,))
+    sizes = (ends - starts) * width
+    counts = (sizes + 7) >> 3
+    places, last = ranges(0, counts), np.cumsum(counts) - 1
+    blocks = block_at[np.repeat(starts * width, counts) + 8 * places]
+    # This shifts out whatever follows the word.
+    blocks[last] <<= (8 * (8 * counts - sizes)).view(np.uint64)
+    through = np.cumsum(mix(blocks + places.view(np.uint64) * GOLDEN_GAMMA)).take(last)
+    hashes = mix(np.diff(through, prepend=np.uint64(0)) + sizes.view(np.uint64))
     return Words(Sequences(hashes, np.searchsorted(starts, chars.offsets)), chars, starts, ends)
