@@ -27,6 +27,7 @@ _TILE = ["table", "bucket", "low_block", "high_block"]
 _USABLE = "forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
 
 _BUCKET_VECTORS = 64
+_MAX_BLOCK_VECTORS = 1024
 _MAX_TABLES = 128
 _ROTATION_BITS = 128
 _ROTATION_STEPS = 20
@@ -160,12 +161,14 @@ def _search(vectors: DataFrame, threshold: float, recall: float, max_sample: int
 def _tiles(codes: DataFrame) -> DataFrame:
     """Deal each bucket into blocks, and send a code to the tile of its block with every block.
 
-    Blocks grow with their bucket up to a limit, which balances the size of tiles against copying.
+    A usual bucket is one block. Those of a crowded one grow with it up to a limit, which balances
+    the size of tiles against copying.
     """
     entries = codes.selectExpr("*", "posexplode(keys) AS (table, key)").withColumn(
         "bucket", F.expr("shiftleft(bigint(width), 32) + key")
     )
-    blocks = F.expr("int(ceil(count(*) / least(greatest(8 * sqrt(count(*)), 256), 1024)))")
+    block_size = f"least(greatest(2 * sqrt(count(*)), {_BUCKET_VECTORS}), {_MAX_BLOCK_VECTORS})"
+    blocks = F.expr(f"if(count(*) <= {4 * _BUCKET_VECTORS}, 1, int(ceil(count(*) / {block_size})))")
     sizes = entries.groupBy("table", "bucket").agg(blocks.alias("blocks"))
     return (
         join_summary(entries, sizes, ["table", "bucket"])
