@@ -11,13 +11,13 @@ Customers 1 and 2 are namesakes. They and their emails are made up for the test.
 """
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from tests import rough_shop
 from tests.support import rows
-from tillhouse.plans import available_plans
+from tillhouse.plans import analytics, available_plans, quality
 
 JAN_1, JAN_2, JAN_3, JAN_4 = (date(2024, 1, day) for day in range(1, 5))
 FEB_1, NOON = date(2024, 2, 1), datetime(2024, 3, 1, 12)
@@ -134,15 +134,41 @@ EXPECTED = {
     ),
     "basket_size_distribution": ("basket_size orders revenue", [(1, 2, 110), (2, 2, 320)]),
     "category_pair_affinity": ("together lift", [(2, pytest.approx(2 * 4 / (3 * 3)))]),
+    "rolling_daily_sales": (
+        "revenue_ytd revenue_28d revenue_7d revenue",
+        [
+            (130, 130, 130, 130),
+            (230, 230, 230, 0),
+            (230, 230, 230, 100),
+            *[(240, 10, 0, 0)] * 2,
+            (240, 110, 0, 0),
+            *[(240, 240, 0, 0)] * 18,
+            *[(240, 240, 10, 0)] * 2,
+            (240, 240, 110, 0),
+            *[(240, 240, 240, 0)] * 3,
+            (240, 240, 240, 10),
+            (430, 190, 190, 190),
+        ],
+    ),
+    # A price that changes at the very moment of an order applies to it.
+    "revenue_at_order_time_price": (
+        "order_id ordered_at price_then amount_then amount_now",
+        [(10, NOON, 12, 36, 36), (20, NOON, 12, 12, 12)],
+    ),
 }
 
 
 @pytest.fixture(scope="module")
-def results(spark, tmp_path_factory):
-    data_dir, plans = rough_shop.write(tmp_path_factory.mktemp("shop"), TABLES), available_plans()
+def shop(tmp_path_factory):
+    return rough_shop.write(tmp_path_factory.mktemp("shop"), TABLES)
+
+
+@pytest.fixture(scope="module")
+def results(spark, shop):
+    plans = available_plans()
 
     def run(name):
-        return rows(plans[name](spark, data_dir), *EXPECTED[name][0].split())
+        return rows(plans[name](spark, shop), *EXPECTED[name][0].split())
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         return {name: pool.submit(run, name) for name in EXPECTED}
@@ -151,3 +177,66 @@ def results(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", EXPECTED)
 def test_plan_gives_the_rows_worked_out_by_hand(results, name):
     assert results[name].result() == EXPECTED[name][1]
+
+
+def test_the_cube_counts_an_order_once_in_each_grouping(spark, shop):
+    cube = analytics.dashboard_sales_cube(spark, shop)
+    expected = [
+        ("East", "Accessories", 1, 1, 10, 1),
+        ("East", None, 1, 1, 10, 1),
+        ("South", "Accessories", 2, 1, 20, 2),
+        ("South", "Furniture", 2, 1, 300, 3),
+        ("South", None, 2, 1, 320, 5),
+        ("West", "Furniture", 1, 1, 100, 1),
+        ("West", None, 1, 1, 100, 1),
+        (None, "Accessories", 3, 2, 30, 3),
+        (None, "Furniture", 3, 2, 400, 4),
+        (None, None, 4, 3, 430, 7),
+    ]
+    assert rows(cube) == [(year, *row) for year in (2024, None) for row in expected]
+
+
+def test_the_profile_gives_nulls_and_the_range_of_values_or_lengths(spark, shop):
+    first = quality.profile_sources(spark, shop).where("load_no = 1 AND column_name NOT LIKE '%id'")
+    assert rows(first, "column_name", "row_count", "nulls", "lowest", "highest") == [
+        ("email", 3, 1, "13", "13"),
+        ("name", 3, 0, "2", "3"),
+        ("name", 3, 0, "4", "5"),
+        ("order_date", 5, 1, "2024-01-01", "2024-02-01"),
+        ("price", 3, 0, "5.00", "100.00"),
+        ("quantity", 9, 0, "-1", "2"),
+    ]
+
+
+def test_values_pass_at_their_limits_and_fail_just_beyond(spark, tmp_path):
+    most = 2**31 - 1
+    tables = {
+        "src_customers": [(1, "é" * 100, "e" * 150), (2, "n" * 101, "e" * 151)],
+        "src_products": [(1, "p" * 200, 0), (2, "p" * 201, 100)],
+        "src_order_items": [
+            *[(10, 1, most), (11, 1, most), (11, 1, 1)],
+            *[(12, 2, 99_999_999), (13, 2, -100_000_000)],
+        ],
+    }
+    assert rows(quality.check_type_bounds(spark, rough_shop.write(tmp_path, tables))) == [
+        ("customer_email", 2, None, 151),
+        ("customer_name", 2, None, 101),
+        ("product_name", 2, None, 201),
+        ("total_amount", 13, 2, -(10**10)),
+        ("total_quantity", 11, 1, most + 1),
+    ]
+
+
+def test_a_day_is_unusual_only_beyond_twice_or_half_of_its_baseline(spark, tmp_path):
+    # The first day is too early to be judged, and too rare to move its weekday's median.
+    mice = [90, *[4] * 48, 8, 9, 2, 1, 0, 4]
+    days = [JAN_1 + timedelta(number) for number in range(len(mice))]
+    tables = TABLES | {
+        "src_orders": [(number, 1, day) for number, day in enumerate(days)],
+        "src_order_items": [(number, 1, sold) for number, sold in enumerate(mice) if sold],
+    }
+    assert rows(analytics.daily_sales_anomalies(spark, rough_shop.write(tmp_path, tables))) == [
+        (days[50], 90, 40, "spike"),
+        (days[52], 10, 40, "drop"),
+        (days[53], 0, 40, "drop"),
+    ]
