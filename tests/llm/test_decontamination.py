@@ -6,9 +6,10 @@ import pytest
 
 from tests.llm.corpus import documents, odd_documents, prose, read, with_clashes
 from tests.support import frame, rows
-from tillhouse.llm import queries
+from tillhouse.llm import decontamination, queries
 from tillhouse.llm.decontamination import decontaminate, mark_leaks
 from tillhouse.llm.edit_distance import closest_passage
+from tillhouse.llm.frames import store
 from tillhouse.llm.text import plain_words
 
 ITEM_TYPES = {"item_id": "bigint", "text": "string"}
@@ -73,6 +74,25 @@ def test_unedited_items_are_always_found_and_located_in_every_block(spark):
     ]
 
 
+def test_blocks_find_the_same_leaks_without_storing_any_text(spark, monkeypatch):
+    items = [prose(size, size, "ba de fi gu hy") for size in (20, 21, 22)]
+    texts = [" ".join(items), items[2], items[2], prose(1, 50), "", None]
+    docs = with_clashes(documents(spark, texts, doc_id=[0, 1, 1, None, 4, 5]))
+    at_once = mark_leaks(docs, benchmark(spark, items)).collect()
+    written = []
+
+    def recorded(step):
+        written.append(step.schema.simpleString())
+        return store(step)
+
+    monkeypatch.setattr(decontamination, "store", recorded)
+    in_blocks = mark_leaks(docs, benchmark(spark, items), block_words=1).collect()
+
+    assert [len(row.leaks) for row in at_once] == [3, 1, 1, 0, 0, 0]
+    assert sorted(in_blocks, key=str) == sorted(at_once, key=str)
+    assert [step for step in written if "text" in step] == ["struct<item_id:bigint,text:string>"]
+
+
 def test_odd_documents_and_items(spark):
     values = [
         (1, None), (2, ""), (3, "?!"), (4, "la lo " * 500), (4, "la lo " * 500), (None, "an id")

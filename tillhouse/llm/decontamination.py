@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from tillhouse.llm.edit_distance import WalkHasher, closest_passage
 from tillhouse.llm.frames import annotate, store
 from tillhouse.llm.hashing import SortedHashes
 from tillhouse.llm.text import Sequences, plain_words, ranges
+from tillhouse.operators.frames import union_all
 
 _LEAKS = "array<struct<item_id: long, edit_distance: int, start: long, end: long>>"
 
@@ -94,16 +96,20 @@ def mark_leaks(
 
     A null or empty text has no leaks, an item without words occurs nowhere, and a repeated item
     counts once. Every row is kept, repeated or not, and a column named `leaks` is replaced.
-    Documents are not shuffled. The items are broadcast in blocks of about `block_words` words, and
-    each block takes one pass over the documents.
+    The items are broadcast in blocks of about `block_words` words. Each block reads the texts once
+    and keeps only what it finds, and the findings of all blocks but one are joined to the rows.
     """
     if not 0 <= max_edit_share < 1 or not 0 < recall < 1:
         raise ValueError("max_edit_share and recall must lie between 0 and 1")
-    marked = docs.drop("leaks").selectExpr(
-        "struct(*) AS doc", f"cast(array() AS {_LEAKS}) AS leaks"
-    )
-    for number, items in enumerate(_blocks(benchmark, max_edit_share, block_words)):
-        marked = _add_leaks(store(marked) if number else marked, _index_by_class(items, recall))
+
+    def indexed(items: Sequence[Item]) -> Broadcast:
+        return docs.sparkSession.sparkContext.broadcast(_index_by_class(items, recall))
+
+    blocks = _blocks(benchmark, max_edit_share, block_words)
+    rows = docs.drop("leaks").selectExpr("struct(*) AS doc", "text")
+    marked = _search(rows, indexed(next(blocks, []))).drop("text")
+    if findings := [_leaks_by_text(docs, indexed(items)) for items in blocks]:
+        marked = _add_findings(marked, union_all(findings))
     return marked.select("doc.*", F.sort_array("leaks").alias("leaks"))
 
 
@@ -129,11 +135,24 @@ def find_leaks(texts: list[str], indexes: Sequence[WindowIndex]) -> list[list[tu
     return leaks
 
 
-def _add_leaks(marked: DataFrame, indexes: Sequence[WindowIndex]) -> DataFrame:
-    shared = marked.sparkSession.sparkContext.broadcast(indexes)
-    texts = marked.select("doc", "leaks", "doc.text")
-    searched = annotate(texts, lambda chunk: [find_leaks(chunk, shared.value)], f"found {_LEAKS}")
-    return searched.select("doc", F.concat("leaks", "found").alias("leaks"))
+def _search(rows: DataFrame, indexes: Broadcast) -> DataFrame:
+    return annotate(rows, lambda chunk: [find_leaks(chunk, indexes.value)], f"leaks {_LEAKS}")
+
+
+def _leaks_by_text(docs: DataFrame, indexes: Broadcast) -> DataFrame:
+    """Store each `leak` of one block with the `digest` of its text, and free the block's index."""
+    leaky = _search(docs.select("text"), indexes).where("size(leaks) > 0")
+    found = leaky.selectExpr("sha2(text, 256) AS digest", "explode(leaks) AS leak")
+    stored = store(found.distinct())
+    indexes.destroy()
+    return stored
+
+
+def _add_findings(marked: DataFrame, findings: DataFrame) -> DataFrame:
+    """As a stored table, the findings let Spark split the join of a text with many copies."""
+    by_text = store(findings.groupBy("digest").agg(F.collect_list("leak").alias("more")))
+    joined = marked.join(by_text, F.sha2("doc.text", 256) == F.col("digest"), "left")
+    return joined.selectExpr("doc", "concat(leaks, nvl(more, array())) AS leaks")
 
 
 def _blocks(benchmark: DataFrame, max_edit_share: float, block_words: int) -> Iterator[list[Item]]:
