@@ -6,7 +6,14 @@ from itertools import combinations
 import duckdb
 import pytest
 
-from tests.llm.corpus import documents, lowest_reachable, odd_documents, prose, split_words
+from tests.llm.corpus import (
+    documents,
+    lowest_reachable,
+    odd_documents,
+    prose,
+    split_words,
+    with_clashes,
+)
 from tests.support import rows
 from tillhouse.llm import jaccard, queries
 
@@ -84,6 +91,21 @@ def test_odd_rows_and_a_tie_at_the_threshold(spark):
     ]
 
 
+def test_the_row_that_stays_of_a_repeated_id_is_the_one_whose_text_sorts_last(spark):
+    values = [
+        *[(1, None), (1, "first"), (1, "second"), (1, "another")],
+        *[(2, "copied"), (3, "Copied"), (3, "Copied"), (4, None), (4, None)],
+        *[(None, "copied"), (None, "copied")],
+    ]
+    ids, texts = zip(*values)
+    docs = with_clashes(documents(spark, texts, doc_id=ids, rows=ids))
+
+    kept = jaccard.drop_near_duplicates(docs)
+
+    assert kept.dtypes == docs.dtypes
+    assert rows(kept, "doc_id", "text") == [(1, "second"), (2, "copied"), (4, None), *values[-2:]]
+
+
 def test_the_corpus_has_the_classes_of_its_sql(spark, medium_dir):
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS FROM '{medium_dir}/documents.parquet'")

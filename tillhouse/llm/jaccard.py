@@ -111,13 +111,23 @@ def similarity_classes(index: PrefixIndex) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """Keep one row of each class, that of its lowest id, with all its columns.
 
-    Of rows that repeat an id, one stays. Rows with a null id all stay.
+    Of rows that repeat an id, one stays: that whose text sorts last, a null before all others. Rows
+    with a null id all stay.
     """
     classes = similarity_classes(index_documents(docs, words, percent))
-    copies = store(classes.where("doc_id != component_id").select("doc_id"))
-    kept = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    kept = kept.join(copies, kept["doc_id"] == copies["doc_id"], "left_anti")
-    return kept.union(docs.where("doc_id IS NULL"))
+    exceptions = store(
+        classes.groupBy("doc_id")
+        .agg(F.count("*").alias("rows"), F.expr("any(doc_id != component_id) AS is_copy"))
+        .where("is_copy OR rows > 1")
+    )
+    rows = docs.selectExpr("doc_id", "struct(*) AS doc")
+    single = rows.join(exceptions, "doc_id", "left_anti")
+    repeated = (
+        rows.join(store(exceptions.where("NOT is_copy")), "doc_id", "left_semi")
+        .groupBy("doc_id")
+        .agg(F.expr("max_by(doc, struct(doc.text)) AS doc"))
+    )
+    return single.union(repeated).select("doc.*")
 
 
 def shingle_sets(texts: list[str], words: int) -> Sequences:
