@@ -53,6 +53,18 @@ def test_probabilities_add_up_to_one_after_any_context(model):
     assert model.softmax.masses.sum() == model.train_tokens + words / 2
 
 
+def test_a_word_repeated_without_end_leaves_every_probability_finite():
+    masses = np.full(maxent.WIDTH**2, 1e13)
+    softmax = maxent.Softmax(masses, np.ones((256, maxent.WIDTH), np.float32))
+    for _ in range(5):
+        softmax.descend(np.full((100_000, 4), 600, np.uint16), np.zeros(256, np.int64), rate=5.0)
+
+    grams = np.array([[600, 600, 600, output + 1] for output in range(len(masses))], np.uint16)
+    logs = softmax.log_probabilities(grams)
+
+    assert np.isfinite(logs).all() and np.exp(logs[599]) > 0.99
+
+
 def test_skip_features_learn_what_a_unigram_model_cannot(spark, model):
     docs = documents(spark, [echoing(999), echoing(999, echo=False)])
     faithful, broken = maxent.score_texts(docs, model).orderBy("doc_id").collect()

@@ -34,6 +34,9 @@ PSEUDO_COUNT = 0.5
 FEATURES = ((1,), (1, 2), (2,), (3,))
 _SPAN = 1 + max(map(max, FEATURES))
 
+# Within this bound, a count times one factor for each feature stays within single precision.
+_MAX_FACTOR = 20_000.0
+
 _BATCH_TOKENS = 2048
 _UPDATE_PARTS = 64
 _UPDATES_PER_TASK = 256
@@ -58,10 +61,13 @@ class WordTable:
 
 @dataclass(frozen=True)
 class Softmax:
-    """Weights on top of the outputs' overall frequencies, to which zero weights fall back."""
+    """Weights on top of the outputs' overall frequencies, to which zero weights fall back.
+
+    `factors` holds the exponential of each weight, so that odds are plain products.
+    """
 
     masses: np.ndarray
-    weights: np.ndarray
+    factors: np.ndarray
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The natural log of the probability of the last output in each row, given the others."""
@@ -70,7 +76,8 @@ class Softmax:
             batch = slice(start, start + _BATCH_TOKENS)
             for _, odds, chosen in self._levels(grams[batch]):
                 totals = odds @ np.ones(WIDTH, np.float32)
-                logs[batch] += np.log(odds[np.arange(len(odds)), chosen]) - np.log(totals)
+                own = odds.take(np.arange(0, odds.size, WIDTH) + chosen)
+                logs[batch] += np.log(own) - np.log(totals)
         return logs
 
     def descend(self, grams: np.ndarray, visits: np.ndarray, rate: float) -> None:
@@ -81,21 +88,23 @@ class Softmax:
         """
         random = np.random.default_rng(len(grams))
         grams = np.ascontiguousarray(grams).take(random.permutation(len(grams)), axis=0)
-        weights = self.weights.reshape(-1)
-        accumulate = np.triu(np.ones((WIDTH, WIDTH), np.float32))
+        factors = self.factors.reshape(-1)
+        accumulate = np.tril(np.ones((WIDTH, WIDTH), np.float32))
         for start in range(0, len(grams), _BATCH_TOKENS):
             for rows, odds, chosen in self._levels(grams[start : start + _BATCH_TOKENS]):
-                cumulative = odds @ accumulate
-                draws = cumulative[:, -1:] * random.random((len(odds), 1), np.float32)
-                drawn = (cumulative > draws).argmax(axis=1)
-                before = visits.take(rows)
+                cumulative = accumulate @ odds.T
+                draws = cumulative[-1] * random.random(len(odds), np.float32)
+                drawn = (cumulative[:-1] <= draws).view(np.uint8).sum(axis=0, dtype=np.uint8)
+                before = visits.take(rows, mode="clip")
                 np.add.at(visits, rows.ravel(), 1)
-                after = visits.take(rows)
+                after = visits.take(rows, mode="clip")
                 # A row that many tokens of a batch share must not be pushed by all of them in full.
                 crowding = (after - before).astype(np.float32) / 2
                 steps = 1 / (np.sqrt(after + 16, dtype=np.float32) / np.float32(rate) + crowding)
-                np.add.at(weights, (rows * WIDTH + chosen).ravel(), steps.ravel())
-                np.subtract.at(weights, (rows * WIDTH + drawn).ravel(), steps.ravel())
+                firsts, growth = rows * WIDTH, np.exp(steps).ravel()
+                np.multiply.at(factors, (firsts + chosen).ravel(), growth)
+                np.divide.at(factors, (firsts + drawn).ravel(), growth)
+        factors.clip(1 / _MAX_FACTOR, _MAX_FACTOR, out=factors)
 
     def _levels(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For the class and then the output in it: weight rows, odds and the true choice."""
@@ -111,13 +120,13 @@ class Softmax:
         in_class = (features + classes.view(np.uint64)) * GOLDEN_GAMMA
         for hashes, prior, chosen in (
             (features, masses.sum(axis=1), classes),
-            (in_class, masses.take(classes, axis=0), members),
+            (in_class, masses.take(classes, axis=0, mode="clip"), members),
         ):
-            rows = (hashes >> 65 - len(self.weights).bit_length()).view(np.int64)
-            odds = self.weights.take(rows[0], axis=0)
+            rows = (hashes >> 65 - len(self.factors).bit_length()).view(np.int64)
+            # All rows are in range, and clipping is the cheapest of numpy's checks of that.
+            odds = self.factors.take(rows[0], axis=0, mode="clip")
             for more in rows[1:]:
-                odds += self.weights.take(more, axis=0)
-            np.exp(odds.clip(-30, 30, out=odds), out=odds)
+                odds *= self.factors.take(more, axis=0, mode="clip")
             odds *= prior
             yield rows, odds, chosen
 
@@ -158,7 +167,7 @@ def fit_maxent_model(
     frequent = vocabulary.where(F.col("count") > too_rare).toArrow()
     words, masses = _assign_outputs(vocabulary, frequent)
 
-    softmax = Softmax(masses, np.zeros((1 << hash_bits, WIDTH), np.float32))
+    softmax = Softmax(masses, np.ones((1 << hash_bits, WIDTH), np.float32))
     for number in range(rounds):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number)
         softmax = _trained(share, words, softmax, rate / np.sqrt(number + 1))
@@ -277,17 +286,16 @@ def _trained(texts: DataFrame, words: WordTable, softmax: Softmax, rate: float)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, start = shared.value
-        local = replace(start, weights=start.weights.copy())
-        visits, seen = np.zeros(len(local.weights), np.int64), 0
+        local = replace(start, factors=start.factors.copy())
+        visits, seen = np.zeros(len(local.factors), np.int64), 0
         for grams in _gathered(
             (table.look_up(tokens)[1] for tokens in _tokens_of(batches)), 1 << 19
         ):
             local.descend(grams, visits, rate)
             seen += len(grams)
         if seen:
-            for part, update in enumerate(
-                np.array_split(local.weights - start.weights, _UPDATE_PARTS)
-            ):
+            changes = np.log(local.factors / start.factors)
+            for part, update in enumerate(np.array_split(changes, _UPDATE_PARTS)):
                 yield _update_row(part, seen, update)
 
     updates = texts.mapInArrow(descend, _UPDATE_SCHEMA)
@@ -295,12 +303,13 @@ def _trained(texts: DataFrame, words: WordTable, softmax: Softmax, rate: float)
     some = updates.withColumn("some", F.expr(f"spark_partition_id() DIV {_UPDATES_PER_TASK}"))
     averages = some.groupBy("part", "some").applyInArrow(_average, _UPDATE_SCHEMA)
     averages = averages.groupBy("part").applyInArrow(_average, _UPDATE_SCHEMA)
-    weights = softmax.weights.copy()
-    parts = np.array_split(weights, _UPDATE_PARTS)
+    factors = softmax.factors.copy()
+    parts = np.array_split(factors, _UPDATE_PARTS)
     for part, _, update in store(averages).collect():
-        parts[part] += np.frombuffer(update, np.float16).reshape(-1, WIDTH)
+        change = np.frombuffer(update, np.float16).reshape(-1, WIDTH)
+        parts[part] *= np.exp(change, dtype=np.float32)
     shared.destroy()
-    return replace(softmax, weights=weights)
+    return replace(softmax, factors=factors)
 
 
 def _average(updates: pa.Table) -> pa.Table:
