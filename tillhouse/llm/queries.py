@@ -26,7 +26,7 @@ from tillhouse.llm import (
 )
 from tillhouse.llm.frames import store
 from tillhouse.llm.pii_examples import made_up_examples
-from tillhouse.session import tune
+from tillhouse.llm.settings import tune_for_texts
 
 NEAR_DUPLICATES_SQL = files(__package__).joinpath("near_duplicates.sql").read_text("utf-8")
 
@@ -40,7 +40,7 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return tune(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    return tune_for_texts(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def held_out(folds: int = 4, fold: int = 2) -> Column:
