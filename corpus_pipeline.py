@@ -13,18 +13,18 @@ from tillhouse.llm import decontamination, jaccard, language, packing, pii
 from tillhouse.llm.frames import store
 from tillhouse.llm.pii_examples import made_up_examples
 from tillhouse.llm.queries import read_table, tokenizer_file
-from tillhouse.session import tune
+from tillhouse.llm.settings import tune_for_texts
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, and those unlike every language that `lang` has taught."""
-    tune(spark)
+    tune_for_texts(spark)
     return language.drop_rejected(docs, language.fit_language_identifier(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the lowest id of each group of copies and near copies."""
-    tune(spark)
+    tune_for_texts(spark)
     return jaccard.drop_near_duplicates(docs)
 
 
@@ -35,13 +35,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put tags in place of personal data, and count the characters anew."""
+    tune_for_texts(spark)
     redacted = pii.redact_pii(docs, pii.fit_pii_model(made_up_examples(spark)))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents' token ids into windows that each mirror the mix of sources."""
-    tune(spark)
+    tune_for_texts(spark)
     pieces = packing.pack(docs, tokenizer_file())
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
