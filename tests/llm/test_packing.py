@@ -14,7 +14,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, prose, read, t
 from tests.support import rows
 from tillhouse.llm import queries
 from tillhouse.llm.packing import CREDIT_PER_TOKEN, RoundRobin, assemble_windows, pack
-from tillhouse.llm.tokens import text_encoder
+from tillhouse.llm.tokens import Vocabulary
 
 FRAGMENTS = [*"aZéİßǅΣ.,!'1 \n\x1c\xa0\u0301\u030c漢\U0001f600", "J", "'s", "<|endoftext|>", "the"]
 
@@ -40,7 +40,7 @@ def assert_gapless(pieces, window):
 @settings(deadline=None, database=None, derandomize=True, max_examples=30)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=20))
 def test_cached_words_give_the_ids_of_the_whole_text(vocabulary, texts):
-    encoder = text_encoder(Path(os.environ["TOKENIZER_DIR"], vocabulary).read_text("utf-8"))
+    encoder = Vocabulary(Path(os.environ["TOKENIZER_DIR"], vocabulary).read_text("utf-8")).encoder
     assert list(map(encoder.encode, texts)) == list(map(encoder.encode_whole, texts))
 
 

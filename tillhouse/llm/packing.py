@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import store
 from tillhouse.llm.text import ranges, text_chunks
-from tillhouse.llm.tokens import text_encoder
+from tillhouse.llm.tokens import Vocabulary
 from tillhouse.operators.running import running_sums
 
 # Credit is counted in whole fractions of a token, so that all partitions agree on it exactly.
@@ -157,10 +157,10 @@ def assemble_windows(pieces: DataFrame, window: int = 4096, pad_id: int = 0) ->
 
 def _tokenize(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
     """Each document's ids, and their `place` among those of its source within its partition."""
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(definition))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(shared.value)
+        encoder = shared.value.encoder
         end, queued = encoder.packed([end_id]), Counter()
         for batch in batches:
             for rows, texts in text_chunks(batch["text"], 1 << 20):

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import re
 from array import array
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 
 from tokenizers import Tokenizer
 
@@ -47,10 +48,19 @@ class TextEncoder:
         return [piece for piece, _ in splitter.pre_tokenize_str(normal)] if splitter else [normal]
 
 
-@lru_cache(maxsize=1)
-def text_encoder(definition: str) -> TextEncoder:
-    """One encoder for each worker process, so that its cache serves one task after another."""
-    return TextEncoder(definition)
+@dataclass(frozen=True)
+class Vocabulary:
+    """A tokenizer's definition, to be broadcast.
+
+    A worker holds on to a broadcast for as long as its tasks use it. So the encoder's cache serves
+    one task after another, and is freed when the worker turns to other work.
+    """
+
+    definition: str
+
+    @cached_property
+    def encoder(self) -> TextEncoder:
+        return TextEncoder(self.definition)
 
 
 class _WordIds(dict):
