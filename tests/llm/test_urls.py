@@ -71,6 +71,26 @@ def test_trees_generalise_from_the_look_and_the_suffix_of_urls(spark):
     assert ((judged.verdict == "block") == judged.blocked).mean() > 0.98
 
 
+def test_suffixes_that_are_not_broadcast_count_all_the_same(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # The domains look alike, so only their statistics tell the blocked ones.
+    examples = [
+        (f"https://{name}.example/{page}", number % 2)
+        for number, name in enumerate("bcdfgijk")
+        for page in range(10, 40)
+    ]
+    labelled = frame(spark, LABELLED, examples)
+
+    def judged(**settings):
+        result = judge_urls(labelled, fit_url_model(labelled, trees=5, **settings))
+        return rows(result, "url", "blocked", "verdict", "block_probability")
+
+    joined = judged(max_suffixes=3)
+
+    assert sum((verdict == "block") != blocked for _, blocked, verdict, _ in joined) == 0
+    assert joined == judged()
+
+
 def test_every_page_gets_a_verdict(spark, medium_dir):
     judged = table(queries.url_verdicts(spark, medium_dir))
     assert sorted(judged.page_id) == sorted(read(medium_dir, "pages").page_id)

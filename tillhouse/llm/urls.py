@@ -1,6 +1,6 @@
 """URL filtering: explicit rules first, then gradient-boosted trees on the look of the URL.
 
-All of it is SQL, so judging URLs reads one column and shuffles nothing.
+All of it is SQL. Judging URLs shuffles nothing, unless there are too many suffixes to broadcast.
 """
 
 from __future__ import annotations
@@ -80,10 +80,14 @@ class Rule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Trees over lexical features, and the suffix statistics that some of the features need."""
+    """Trees over lexical features, and the suffix statistics that some of the features need.
+
+    `common_suffixes` is the part of `suffixes` to broadcast, or that same table if all of it fits.
+    """
 
     trees: BoostedTrees
     suffixes: DataFrame
+    common_suffixes: DataFrame
 
 
 def weak_labels(
@@ -108,16 +112,21 @@ def fit_url_model(
 ) -> UrlModel:
     """Learn from rows of `url` and boolean `blocked`. Rows with a null in either are passed over.
 
-    Suffix statistics count all rows, and those of the `max_suffixes` most common suffixes become
-    part of the model. The trees are fitted on at most `max_examples` distinct URLs. With no rows,
-    the model allows everything.
+    Suffix statistics count all rows. Those of at most `max_suffixes` suffixes are broadcast; that
+    only saves work, as the rest are joined. The trees are fitted on at most `max_examples` distinct
+    URLs. With no rows, the model allows everything.
     """
     examples = labelled.select("url", F.col("blocked").cast("boolean")).dropna()
-    suffixes = store(_suffix_statistics(examples, max_suffixes))
+    common = suffixes = store(_suffix_statistics(examples))
+    if suffixes.count() > max_suffixes:
+        common = store(suffixes.orderBy(F.desc("urls"), "suffix").limit(max_suffixes))
     sample = store(sample_rows(examples.distinct(), max_examples, "url", "blocked"))
-    table = _with_features(_parsed(sample), suffixes).select("blocked", *_FEATURES).toArrow()
+    described = _with_features(_parsed(sample), suffixes, common).select("blocked", *_FEATURES)
+    # In a fixed order, the examples give the same trees however they were joined.
+    table = described.toArrow().sort_by([(name, "ascending") for name in described.columns])
     blocked, *features = (column.to_numpy().astype(float) for column in table.columns)
-    return UrlModel(BoostedTrees.fit(np.column_stack(features), blocked, trees, depth), suffixes)
+    boosted = BoostedTrees.fit(np.column_stack(features), blocked, trees, depth)
+    return UrlModel(boosted, suffixes, common)
 
 
 def judge_urls(
@@ -132,9 +141,8 @@ def judge_urls(
     columns that bear one of the new names are replaced.
     """
     others = pages.drop("host", "path", "rule", "verdict", "block_probability")
-    described = _with_features(
-        _parsed(others.selectExpr("struct(*) AS page", "url")), model.suffixes
-    )
+    parsed = _parsed(others.selectExpr("struct(*) AS page", "url"))
+    described = _with_features(parsed, model.suffixes, model.common_suffixes)
     scored = described.select(
         "page",
         "host",
@@ -170,7 +178,7 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return found
 
 
-def _suffix_statistics(examples: DataFrame, limit: int) -> DataFrame:
+def _suffix_statistics(examples: DataFrame) -> DataFrame:
     """For each suffix, its URLs and how far its share of blocked ones exceeds the usual share.
 
     A rare suffix is treated as unseen, since it would give away the labels of its own URLs.
@@ -184,15 +192,18 @@ def _suffix_statistics(examples: DataFrame, limit: int) -> DataFrame:
         .groupBy("suffix")
         .agg(urls.alias("urls"), (F.count_if("blocked") / urls - usual).alias("lift"))
         .where(F.col("urls") >= _LEAST_SUFFIX_URLS)
-        .orderBy(F.desc("urls"), "suffix")
-        .limit(limit)
     )
 
 
-def _with_features(parsed: DataFrame, suffixes: DataFrame) -> DataFrame:
-    rows = parsed.withColumns({name: F.expr(sql) for name, sql in _LEXICAL_FEATURES.items()})
+def _with_features(rows: DataFrame, suffixes: DataFrame, common: DataFrame) -> DataFrame:
     for kind, suffix in _SUFFIXES.items():
-        names = [f"{kind}_urls", f"{kind}_lift"]
+        urls, lift = f"{kind}_urls", f"{kind}_lift"
         keyed = rows.withColumn(kind, F.xxhash64(F.expr(suffix)))
-        rows = keyed.join(F.broadcast(suffixes.toDF(kind, *names)), kind, "left").fillna(0, names)
-    return rows
+        rows = keyed.join(F.broadcast(common.toDF(kind, urls, lift)), kind, "left")
+        if common is not suffixes:
+            # Rows with a common suffix need no match, and are spread over the tasks by their URL.
+            wanted = F.expr(f"if({urls} IS NULL, {kind}, xxhash64(address)) = suffix")
+            found = {urls: F.coalesce(urls, "urls"), lift: F.coalesce(lift, "lift")}
+            rows = rows.join(suffixes, wanted, "left").withColumns(found).drop(*suffixes.columns)
+        rows = rows.fillna(0, [urls, lift])
+    return rows.withColumns({name: F.expr(sql) for name, sql in _LEXICAL_FEATURES.items()})
