@@ -210,6 +210,47 @@ def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark):
     assert rows(suggested.drop("score")) == [(1, 1, 1497), (1, 2, 1498), (1, 3, 1499)]
 
 
+def scores_from_all_pairs(baskets, products):
+    """Each customer's score for every product new to them, from (customer, products) baskets."""
+    held = np.array([np.isin(range(products), list(items)) for _, items in baskets], float)
+    together, support = held.T @ held, held.sum(axis=0)
+    uplift = together / (support[:, None] + 5) - support / len(baskets)
+    uplift[(together < 3) | (uplift < 0.05)] = 0
+    for customer in {customer for customer, _ in baskets} - {None}:
+        bought = held[[buyer == customer for buyer, _ in baskets]].sum(axis=0)
+        scores = support / len(baskets) + bought @ uplift / (bought.sum() + 3)
+        yield customer, np.where((bought == 0) & (support > 0), scores, -np.inf)
+
+
+def test_products_that_share_only_giant_orders_are_companions_like_any_other(spark):
+    pick = np.random.default_rng(5)
+    baskets = [(None, range(600))] * 3 + [(None, range(300, 900))] * 3 + [(0, range(20, 620))]
+    # Some products of the giants also sell in small orders, a few too well to be companions.
+    retail, odds = pick.permutation(range(0, 960, 12)), 1 / np.arange(1, 81)
+    baskets += [
+        (1 + number % 60, set(pick.choice(retail, 4, p=odds / odds.sum()).tolist()))
+        for number in range(150)
+    ]
+    baskets += [(100, [1]), (101, [301, 899]), (102, range(0, 300, 12)), (103, range(40))]
+    orders = [(order, customer, date(2024, 1, 1)) for order, (customer, _) in enumerate(baskets)]
+    lines = [(order, item, 1) for order, (_, items) in enumerate(baskets) for item in items]
+    shop = extract(
+        spark,
+        products=[(product, None, None) for product in range(960)],
+        orders=[*orders, (999, 1, date(2025, 1, 1))],
+        order_items=[*lines, (999, 0, 1)],
+    )
+
+    suggested = table(recommend_products(ExtractMart(shop)).rows).groupby("customer_id").agg(list)
+
+    wrong = 0
+    for customer, scores in scores_from_all_pairs(baskets, 960):
+        own = suggested.loc[customer]
+        expected = [scores[own.product_id], np.sort(scores)[::-1][:10]]
+        wrong += not np.allclose(own.score, expected, rtol=1e-9, atol=0)
+    assert (wrong, len(suggested)) == (0, 65)
+
+
 def test_categories_are_learned_without_the_keywords(spark, medium_dir):
     products = first_extract(spark, medium_dir).products
     result, metrics = categories.suggest_categories(products)

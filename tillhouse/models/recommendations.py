@@ -6,6 +6,8 @@ baskets, plus how much more often it is found beside the products of that custom
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,13 +15,14 @@ from tillhouse.models.evaluation import Evaluated, with_age
 from tillhouse.operators.baskets import Baskets, count_baskets
 from tillhouse.operators.frames import join_summary, union_all
 from tillhouse.operators.pairs import Threshold, both_ways, frequent_pairs
+from tillhouse.operators.partners import Twins
 from tillhouse.operators.running import running_sums
 from tillhouse.scratch import materialize
 from tillhouse.session import in_parallel
 from tillhouse.warehouse.mart import Mart
 
 # A companion is in at least three baskets with a product, and beside it in at least a twentieth
-# more of its baskets than elsewhere. Sharing nothing but giant wholesale orders makes none.
+# more of its baskets than elsewhere.
 _COMPANION_BASKETS = Threshold(3)
 _COMPANION_UPLIFT = 0.05
 # Imagined extra baskets and purchases that temper the evidence of short histories.
@@ -27,6 +30,24 @@ _PRIOR_BASKETS = 5
 _PRIOR_PURCHASES = 3
 _PLACES_PER_PAGE = 1024
 
+_KIND = ["twin_1", "support_1"]
+_BAND = ["twin_2", "least_confidence"]
+
+
+@dataclass(frozen=True)
+class _Wholesale:
+    """The companions that giant baskets make, without a row for each pair.
+
+    Twins of equal support are of one kind, and have the same companions there. Twins that are
+    companions of the same kinds form a band, in which any customer's scores fall as sales do.
+    `kinds` has each product's kind, and `bands` its band and `band_place`. `links` leads from kinds
+    to bands, with the `confidence` that, less a companion's share, is the uplift.
+    """
+
+    kinds: DataFrame
+    links: DataFrame
+    bands: DataFrame
+
 
 def recommend_products(mart: Mart, n: int = 10, held_out_days: int = 90) -> Evaluated:
     """`n` suggestions per customer, learned from the baskets before the last `held_out_days`.
@@ -36,10 +57,10 @@ def recommend_products(mart: Mart, n: int = 10, held_out_days: int = 90) -> Eval
     """
     lines = with_age(mart.purchases(), "order_date")
     history = lines.where(F.col("age") >= held_out_days)
-    (popularity, companions), owned = in_parallel(
+    (popularity, companions, wholesale), owned = in_parallel(
         lines.sparkSession, lambda: _learn(history), lambda: _purchases(history)
     )
-    candidates = materialize(_candidates(owned, popularity, companions, n))
+    candidates = materialize(_candidates(owned, popularity, companions, wholesale, n))
     suggested = materialize(_first_per_customer(candidates, "score", n))
 
     later = lines.where(F.col("age") < held_out_days)
@@ -51,25 +72,74 @@ def recommend_products(mart: Mart, n: int = 10, held_out_days: int = 90) -> Eval
     return Evaluated(suggested, {"model_hits": model_hits, "baseline_hits": baseline_hits})
 
 
-def _learn(history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each product's `share` of baskets and `sales_place`, and the `uplift` of its companions."""
+def _learn(history: DataFrame) -> tuple[DataFrame, DataFrame, _Wholesale | None]:
+    """Each product's `share` of baskets and `sales_place`, and the `uplift` of its companions.
+
+    What giant baskets give on their own is kept apart, and a listed pair has only the rest.
+    """
     members = history.selectExpr("order_id AS basket", "product_id AS item")
     baskets = Baskets(members, least_support=_COMPANION_BASKETS.together)
     counts = history.groupBy("product_id").count()
-    total, placed, pairs = in_parallel(
+    total, placed, pairs, twins = in_parallel(
         history.sparkSession,
         lambda: count_baskets(members),
         lambda: running_sums(counts, [], [F.desc("count"), "product_id"], sales_place=F.lit(1)),
         lambda: frequent_pairs(baskets, _COMPANION_BASKETS, outside_giants=True),
+        lambda: Twins.of(baskets, _COMPANION_BASKETS.together),
     )
-    companions = both_ways(pairs).selectExpr(
-        "item_1 AS product_id",
-        "item_2 AS companion_id",
-        f"together / (support_1 + {_PRIOR_BASKETS}) - support_2 / {total} AS uplift",
+    popularity = materialize(
+        placed.selectExpr(
+            "product_id", "sales_place", "count AS support", f"count / {total} AS share"
+        )
     )
-    return (
-        materialize(placed.selectExpr("product_id", "sales_place", f"count / {total} AS share")),
-        materialize(companions.where(F.col("uplift") >= _COMPANION_UPLIFT)),
+
+    def uplift(together: str) -> str:
+        value = f"{_confidence(together)} - support_2 / {total}"
+        return f"if({value} >= {_COMPANION_UPLIFT}D, {value}, 0)"
+
+    companions = (
+        both_ways(pairs)
+        .join(twins.side(1), "item_1", "left")
+        .join(twins.side(2), "item_2", "left")
+        .join(twins.overlaps.toDF("twin_1", "twin_2", "in_giants"), ["twin_1", "twin_2"], "left")
+        .selectExpr(
+            "item_1 AS product_id",
+            "item_2 AS companion_id",
+            f"{uplift('together')} - {uplift('in_giants')} AS uplift",
+        )
+    )
+    wholesale = None if twins.overlaps.isEmpty() else _learn_wholesale(twins, popularity)
+    return popularity, materialize(companions.where("uplift > 0")), wholesale
+
+
+def _confidence(together: str) -> str:
+    return f"{together} / (support_1 + {_PRIOR_BASKETS})"
+
+
+def _learn_wholesale(twins: Twins, popularity: DataFrame) -> _Wholesale:
+    products = materialize(popularity.join(twins.members.toDF("product_id", "twin"), "product_id"))
+    kinds = products.selectExpr("product_id", "twin AS twin_1", "support AS support_1")
+    targets = products.withColumnRenamed("twin", "twin_2")
+    reaching = materialize(
+        twins.overlaps.join(kinds.select(*_KIND).distinct(), "twin_1")
+        .selectExpr(*_KIND, "twin_2", f"{_confidence('together')} AS confidence")
+        .where(F.col("confidence") >= _COMPANION_UPLIFT)
+    )
+    needed = materialize(
+        reaching.select("twin_2", "confidence")
+        .distinct()
+        .join(targets.select("twin_2", "share").distinct(), "twin_2")
+        .where(F.expr("confidence - share") >= _COMPANION_UPLIFT)
+        .groupBy("twin_2", "share")
+        .agg(F.min("confidence").alias("least_confidence"))
+    )
+    links = reaching.join(needed.select(*_BAND).distinct(), "twin_2")
+    banded = targets.join(needed, ["twin_2", "share"])
+    bands = running_sums(banded, _BAND, ["sales_place"], band_place=F.lit(1))
+    return _Wholesale(
+        kinds,
+        materialize(links.where("confidence >= least_confidence")),
+        materialize(bands.select("product_id", *_BAND, "band_place")),
     )
 
 
@@ -79,34 +149,72 @@ def _purchases(history: DataFrame) -> DataFrame:
 
 
 def _candidates(
-    owned: DataFrame, popularity: DataFrame, companions: DataFrame, n: int
+    owned: DataFrame,
+    popularity: DataFrame,
+    companions: DataFrame,
+    wholesale: _Wholesale | None,
+    n: int,
 ) -> DataFrame:
     """Score every new product that can be among a customer's best `n`.
 
-    These are the companions of what they own, and the best sellers. Someone who owns k products
-    finds at least `n` new ones among the first k + n of those, unless the catalogue runs out.
+    These are the listed companions of what they own, and the best sellers of the shop and of each
+    band that they reach. Someone who owns k products finds at least `n` new ones among the first
+    k + n of those, unless the catalogue runs out.
     """
     customers = owned.groupBy("customer_id").agg(
         F.expr(f"count(*) + {n} AS depth"), F.expr(f"sum(purchases) + {_PRIOR_PURCHASES} AS total")
     )
+    bought = join_summary(owned, customers, "customer_id")
+    related = bought.join(companions, "product_id").selectExpr(
+        "customer_id", "companion_id AS product_id", "uplift * purchases / total AS affinity"
+    )
+    offers = [_leading(customers, popularity, [], "sales_place"), related]
+    if wholesale is None:
+        return _scored(offers, owned, popularity)
+
+    pulls, reached = _pulls(bought, wholesale), ["customer_id", *_BAND]
+    held = owned.join(wholesale.bands, "product_id").groupBy(*reached).count()
+    depths = pulls.join(held, reached, "left").withColumn("depth", F.expr(f"nvl(count, 0) + {n}"))
+    offers.append(_leading(depths, wholesale.bands, _BAND, "band_place"))
+    score = "score + nvl(pull - weight * share, 0) AS score"
+    return (
+        _scored(offers, owned, popularity)
+        .join(wholesale.bands, "product_id", "left")
+        .join(pulls, reached, "left")
+        .selectExpr("customer_id", "product_id", "share", score)
+    )
+
+
+def _pulls(bought: DataFrame, wholesale: _Wholesale) -> DataFrame:
+    """By customer and band, the terms of a product's affinity: `pull` - `weight` * its share."""
+    by_kind = (
+        bought.join(wholesale.kinds, "product_id")
+        .groupBy("customer_id", *_KIND)
+        .agg(F.expr("sum(purchases) / max(total) AS weight"))
+    )
+    return materialize(
+        by_kind.join(wholesale.links, _KIND)
+        .groupBy("customer_id", *_BAND)
+        .agg(F.expr("sum(weight * confidence) AS pull"), F.expr("sum(weight) AS weight"))
+    )
+
+
+def _leading(depths: DataFrame, ranked: DataFrame, group: list[str], place: str) -> DataFrame:
+    """For each customer and `group`, the products in its first `depth` places."""
     # Places are listed in pages, so that those of a house account are spread over tasks.
-    best_sellers = (
-        customers.selectExpr("*", f"explode(sequence(1, depth, {_PLACES_PER_PAGE})) AS first")
-        .repartition("customer_id", "first")
+    return (
+        depths.selectExpr("*", f"explode(sequence(1, depth, {_PLACES_PER_PAGE})) AS first")
+        .repartition("customer_id", *group, "first")
         .selectExpr("*", f"least(depth, first + {_PLACES_PER_PAGE - 1}) AS last")
-        .selectExpr("customer_id", "explode(sequence(first, last)) AS sales_place")
-        .join(popularity, "sales_place")
+        .selectExpr("customer_id", *group, f"explode(sequence(first, last)) AS {place}")
+        .join(ranked, [*group, place])
         .selectExpr("customer_id", "product_id", "0D AS affinity")
     )
-    related = (
-        join_summary(owned, customers, "customer_id")
-        .join(companions, "product_id")
-        .selectExpr(
-            "customer_id", "companion_id AS product_id", "uplift * purchases / total AS affinity"
-        )
-    )
+
+
+def _scored(offers: list[DataFrame], owned: DataFrame, popularity: DataFrame) -> DataFrame:
     return (
-        union_all([best_sellers, related, owned])
+        union_all([*offers, owned])
         .groupBy("customer_id", "product_id")
         .agg(F.sum("affinity").alias("affinity"), F.max("purchases").alias("purchases"))
         .where("purchases IS NULL")
