@@ -82,6 +82,30 @@ def test_windows_hold_the_target_mixture_until_a_source_runs_dry(spark):
     assert (held.unnamed > 0).idxmax() >= held.code.to_numpy().nonzero()[0].max()
 
 
+@pytest.mark.parametrize(
+    "sources",
+    [
+        ["large"] * 25 + [None, *map(str, range(49))],
+        [str(number) for number in range(70) for _ in range(1 + number % 3)],
+        ["large"] * 30 + ["other"] * 19 + ["small"],
+    ],
+    ids=["one large", "all small", "one small"],
+)
+def test_small_sources_keep_to_their_shares_in_runs(spark, ids_of, many_tasks, sources):
+    texts = [prose(n, 12) for n in range(8 * len(sources))]
+    docs = documents(spark, texts, source=sources * 8).repartition(2)
+
+    pieces = table(pack(docs, queries.tokenizer_file(), window=256, least_run=16))
+
+    assert_gapless(pieces, 256)
+    in_order = pieces.sort_values(["sequence_id", "offset"]).fillna({"source": ""})
+    assert list(in_order.groupby("doc_id").token_ids.agg(unpacked)) == list(map(ids_of, texts))
+    sent = in_order.pivot_table("length", "sequence_id", "source", "sum", fill_value=0).cumsum()
+    targets = np.outer(sent.sum(axis=1), sent.iloc[-1] / pieces.length.sum())
+    assert (sent - targets).abs().max(axis=None) < 2 * 16
+    assert in_order.groupby("source").length.mean().min() > 16 / 2
+
+
 def test_odd_rows_and_many_small_sources_are_packed_whole(spark, ids_of):
     small = documents(spark, ["tiny"] * 40, doc_id=range(100, 140), source=map(str, range(40)))
     docs = odd_documents(spark).unionByName(small, allowMissingColumns=True)

@@ -7,6 +7,10 @@ whole tokens as its credit covers. The rest is its deficit, which it carries int
 Since documents may be cut anywhere, a queue's credit after any number of rounds follows from the
 lengths of the queues alone. Each partition therefore starts with exactly the deficits that the
 partitions before it leave, without waiting for them, and no tokens are shuffled to be packed.
+
+There can be any number of sources too small for a useful run in every window. Each of these carries
+its own deficit until it covers a run, and their runs fill one turn of the round in the order in
+which they fall due. Spark works out that order and joins it to the documents of these sources.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.frames import store
 from tillhouse.llm.text import ranges, text_chunks
 from tillhouse.llm.tokens import Vocabulary
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.running import running_sums
 
 # Credit is counted in whole fractions of a token, so that all partitions agree on it exactly.
@@ -31,6 +36,8 @@ CREDIT_PER_TOKEN = 1 << 12
 
 _ID_TYPE = np.dtype("<u4")
 _DOCUMENTS_AT_ONCE = 256
+_RUNS_PER_PAGE = 1024
+_UNCUT = 1 << 62
 
 
 @dataclass(frozen=True)
@@ -39,53 +46,66 @@ class RoundRobin:
 
     It has a phase for each set of queues that still hold tokens: when one runs dry, the others
     share its part of the window. Each phase has a first round, the credit that every queue has been
-    granted before it, and every queue's quantum.
+    granted before it, and every queue's quantum. A queue sends tokens in multiples of its grain.
     """
 
     lengths: np.ndarray
+    grains: np.ndarray
     first_rounds: np.ndarray
     credits: np.ndarray
     quanta: np.ndarray
 
     @classmethod
-    def over(cls, lengths: np.ndarray, weights: np.ndarray, window: int) -> RoundRobin:
-        """Queues of weight zero wait for the others. Any other gets a token a round at least."""
+    def over(
+        cls, lengths: np.ndarray, weights: np.ndarray, window: int, grains: np.ndarray | int = 1
+    ) -> RoundRobin:
+        """Queues of weight zero wait for the others.
+
+        Any other gets a token a round at least, unless it saves up for a grain of several tokens.
+        """
+        grains = np.ones_like(lengths) * grains
+        least = np.where(grains > 1, 1 / CREDIT_PER_TOKEN, 1)
         phases, first_round, credit = [], 0, np.zeros_like(lengths)
         while (owed := (lengths * CREDIT_PER_TOKEN - credit).clip(0)).any():
             shares = weights * (owed > 0) if weights[owed > 0].any() else owed.astype(float)
             served = shares > 0
-            tokens = np.maximum(window * shares / shares.sum(), served)
+            tokens = np.maximum(window * shares / shares.sum(), served * least)
             quanta = np.rint(tokens * CREDIT_PER_TOKEN).astype(np.int64)
             phases.append((first_round, credit, quanta))
             rounds = (-(-owed[served] // quanta[served])).min()
             first_round, credit = first_round + rounds, credit + rounds * quanta
         phases.append((first_round, credit, np.zeros_like(credit)))
-        return cls(lengths, *map(np.array, zip(*phases)))
+        return cls(lengths, grains, *map(np.array, zip(*phases)))
 
     def sent_before(self, rounds: np.ndarray) -> np.ndarray:
         """A row for each round: the tokens that every queue has sent when it begins."""
         phase = np.searchsorted(self.first_rounds, rounds, side="right") - 1
         elapsed = rounds - self.first_rounds[phase]
         credit = self.credits[phase] + elapsed[:, None] * self.quanta[phase]
-        spent, _deficits = np.divmod(credit, CREDIT_PER_TOKEN)
-        return np.minimum(spent, self.lengths)
+        covered = credit // CREDIT_PER_TOKEN
+        return np.where(covered < self.lengths, covered - covered % self.grains, self.lengths)
 
     def round_of(self, queues: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The round in which each queue sends the token at the given place in it."""
-        needed = (places + 1) * CREDIT_PER_TOKEN
+        grain_ends = (places // self.grains[queues] + 1) * self.grains[queues]
+        needed = np.minimum(grain_ends, self.lengths[queues]) * CREDIT_PER_TOKEN
         phase = (self.credits[:, queues] < needed).sum(axis=0) - 1
         lacking = needed - self.credits[phase, queues]
         return self.first_rounds[phase] + (lacking - 1) // self.quanta[phase, queues]
 
     def turns(self, queues: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
         """Cut runs of the queues into what one turn sends: run, place in the output, size."""
+        # Going grain by grain skips the rounds in which a queue only saves.
+        steps = np.where(self.grains > 1, self.grains, _UNCUT)
+        whole, starts, ends = _cut(starts, ends, steps[queues])
+        queues = queues[whole]
         run, rounds = _spans(self.round_of(queues, starts), self.round_of(queues, ends - 1))
         before, after = self.sent_before(rounds), self.sent_before(rounds + 1)
         own = np.arange(len(run)), queues[run]
         had_their_turn = np.arange(len(self.lengths)) < queues[run, None]
         first, end = np.maximum(starts[run], before[own]), np.minimum(ends[run], after[own])
         place = np.where(had_their_turn, after, before).sum(axis=1) + first - before[own]
-        return [run, place, end - first]
+        return [whole[run], place, end - first]
 
 
 def pack(
@@ -99,9 +119,10 @@ def pack(
     """Cut the token ids of all documents into pieces that fill numbered windows without gaps.
 
     `mixture` gives sources their weights, and sources that it does not name come after all others.
-    By default, each source has its share of the corpus, and those that would get fewer than
-    `least_run` tokens of a window form one queue, with rows of a null source. Either way, every
-    token is packed exactly once, and only the last window can be short. Queues keep input order.
+    By default, each source has its share of the corpus, and one that would get fewer than
+    `least_run` tokens of a window saves its credit for runs of that many. Rows of a null source
+    count as one source. Either way, every token is packed exactly once, and only the last window
+    can be short. Each source keeps its input order.
 
     A piece has `doc_id`, `source`, `start` (the ids of its document before it), `length`,
     `doc_tokens`, `sequence_id`, `offset` (within that window) and `token_ids` (binary, unsigned
@@ -114,24 +135,37 @@ def pack(
     runs = store(tokenized.groupBy("slice", "origin").agg(F.sum("doc_tokens").alias("tokens")))
 
     weights = dict(mixture) if mixture else _natural_mixture(runs, least_run / window)
-    rest_weight = 0.0 if mixture else max(1 - sum(weights.values()), least_run / window)
     named = F.lit(list(weights)).cast("array<string>")
-    queue = F.coalesce(F.array_position(named, F.col("origin.source")), F.lit(0))
-    queued = runs.withColumn("queue", queue)
+    # The other sources take the last turn, where a run that was saved up for ends with the window.
+    rest = len(weights)
+    position = F.array_position(named, F.col("origin.source"))
+    queued = runs.withColumn("queue", F.when(position > 0, position - 1).otherwise(rest))
     totals = dict(queued.groupBy("queue").sum("tokens").collect())
-    lengths = np.array([totals.get(number, 0) for number in range(len(weights) + 1)], np.int64)
-    schedule = RoundRobin.over(lengths, np.array([rest_weight, *weights.values()]), window)
-
-    through = running_sums(queued, ["queue"], ["slice", "origin"], through=F.col("tokens"))
+    lengths = np.array([totals.get(number, 0) for number in range(rest + 1)], np.int64)
+    rest_weight = 0.0 if mixture else lengths[rest] / max(lengths.sum(), 1)
+    grains = np.ones_like(lengths)
+    if 0 < rest_weight < least_run / window:
+        grains[rest] = least_run
+    schedule = RoundRobin.over(lengths, np.array([*weights.values(), rest_weight]), window, grains)
+
+    through = running_sums(queued, ["origin"], ["slice"], through=F.col("tokens"))
     run_starts = store(through.selectExpr("slice", "origin", "queue", "through - tokens AS ahead"))
     placed = tokenized.join(run_starts, ["slice", "origin"]).selectExpr(
-        "doc_id", "origin.source", "queue", "ahead + place AS place", "doc_tokens", "ids"
+        "doc_id", "origin", "queue", "ahead + place AS place", "doc_tokens", "ids"
     )
+    is_rest = F.col("queue") == rest
+    sharing = queued.where(is_rest).groupBy("origin").agg(F.sum("tokens").alias("tokens"))
+    if lengths[rest] and sharing.count() > 1:
+        shared = _with_run_places(placed.where(is_rest), sharing, least_run)
+        placed = union_all([placed.where(~is_rest), shared])
+    else:
+        placed = placed.withColumn("run_places", F.lit(None).cast("array<long>"))
+    placed = placed.selectExpr("* EXCEPT (origin)", "origin.source")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), _DOCUMENTS_AT_ONCE):
-                yield _pieces(batch.slice(first, _DOCUMENTS_AT_ONCE), schedule, window)
+                yield _pieces(batch.slice(first, _DOCUMENTS_AT_ONCE), schedule, window, least_run)
 
     return placed.mapInArrow(
         cut,
@@ -187,14 +221,54 @@ def _natural_mixture(runs: DataFrame, least_share: float) -> dict[str, float]:
     return dict(sorted(shares.dropna().where(F.col("share") >= least_share).collect()))
 
 
-def _pieces(docs: pa.RecordBatch, schedule: RoundRobin, window: int) -> pa.RecordBatch:
-    """Cut documents where their queue's turn ends, and again where a window does."""
+def _due_runs(sources: DataFrame, least_run: int) -> DataFrame:
+    """Each `run` of the `tokens` of each `origin`, and the tokens that fall due `ahead` of it.
+
+    Every source earns credit in proportion to its tokens. Each starts with a different part of a
+    run, so that sources of equal size, or of a single run, do not all fall due at once.
+    """
+    page = least_run * _RUNS_PER_PAGE
+    lacking = f"pmod(xxhash64(origin), {1 << 32}) / {1 << 32}"
+    runs = store(
+        sources.selectExpr("*", f"explode(sequence(0, tokens - 1, {page})) AS first")
+        .repartition("origin", "first")
+        .selectExpr("*", f"least(tokens, first + {page}) - 1 AS last")
+        .selectExpr("origin", "tokens", f"explode(sequence(first, last, {least_run})) AS start")
+        .selectExpr("*", f"least({least_run}, tokens - start) AS size")
+        .selectExpr("*", f"(start + size * {lacking}) / tokens AS due")
+        .selectExpr("origin", f"start DIV {least_run} AS run", "size", "due")
+    )
+    through = running_sums(runs, [], ["due", "origin", "run"], through=F.col("size"))
+    return through.selectExpr("origin", "run", "through - size AS ahead")
+
+
+def _with_run_places(docs: DataFrame, sources: DataFrame, least_run: int) -> DataFrame:
+    """Add `run_places`: where in the shared queue each run starts that a document has a part in."""
+    touched = f"sequence(place DIV {least_run}, (place + doc_tokens - 1) DIV {least_run})"
+    places = store(
+        docs.selectExpr("origin", "place", f"explode({touched}) AS run")
+        .join(_due_runs(sources, least_run), ["origin", "run"])
+        .groupBy("origin", "place")
+        .agg(F.sort_array(F.collect_list("ahead")).alias("run_places"))
+    )
+    return docs.join(places, ["origin", "place"])
+
+
+def _pieces(
+    docs: pa.RecordBatch, schedule: RoundRobin, window: int, least_run: int
+) -> pa.RecordBatch:
+    """Cut documents where their source's run or queue's turn ends, and where a window does."""
     queues, starts, sizes = (docs[name].to_numpy() for name in ("queue", "place", "doc_tokens"))
-    documents, places, lengths = schedule.turns(queues, starts, starts + sizes)
+    in_runs = docs["run_places"].is_valid().to_numpy(zero_copy_only=False)
+    owners, firsts, ends = _cut(starts, starts + sizes, np.where(in_runs, least_run, _UNCUT))
+    counts, moved = ends - firsts, in_runs[owners]
+    firsts[moved] = docs["run_places"].flatten().to_numpy() + firsts[moved] % least_run
+
+    parts, places, lengths = schedule.turns(queues[owners], firsts, firsts + counts)
     turn, sequences = _spans(places // window, (places + lengths - 1) // window)
     offsets = (places[turn] - sequences * window).clip(0)
     lengths = np.minimum((places + lengths)[turn] - sequences * window, window) - offsets
-    documents = documents[turn]
+    documents = owners[parts[turn]]
 
     # The pieces follow each other through the documents, so they are slices of one buffer.
     stored = b"".join(docs["ids"].to_pylist())
@@ -215,6 +289,13 @@ def _pieces(docs: pa.RecordBatch, schedule: RoundRobin, window: int) -> pa.Recor
     )
 
 
+def _cut(starts: np.ndarray, ends: np.ndarray, steps: np.ndarray) -> list[np.ndarray]:
+    """Cut each range at the multiples of its step: position of the range, start, end."""
+    whole, numbers = _spans(starts // steps, (ends - 1) // steps)
+    firsts = numbers * steps[whole]
+    return [whole, firsts.clip(starts[whole]), np.minimum(firsts + steps[whole], ends[whole])]
+
+
 def _spans(firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every number from each first to its last, beside the position of that pair."""
     counts = lasts - firsts + 1
