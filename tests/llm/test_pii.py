@@ -85,6 +85,27 @@ def test_context_and_format_decide_about_what_the_base_patterns_miss(spark, mode
     assert redacted(spark, model, [*personal, *harmless]) == [*personal.values(), *harmless]
 
 
+def test_hints_hide_no_address_that_the_generator_would_propose(spark, monkeypatch):
+    ats = ["@", " @ ", " at ", "[at]", " (at) ", "[at)", "(at]"]
+    dots = [".", " dot ", "[dot]", " (dot) ", "[dot)"]
+    docs = documents(spark, [f"write to john{at}example{dot}com" for at in ats for dot in dots])
+
+    def proposed():
+        spans = docs.selectExpr("doc_id", f"inline({pii._candidates('text')})")
+        return rows(spans, "doc_id", "kind", "start", "end")
+
+    hinted = proposed()
+    monkeypatch.setattr(pii, "_hinted", lambda text, kind, spans: spans)
+
+    assert len(hinted) == len(ats) * len(dots)
+    assert hinted == proposed()
+
+
+def test_an_address_with_a_spelled_out_at_and_a_plain_dot_is_redacted(spark, model):
+    texts = ["write to john at example.com", "meet us at 9.30"]
+    assert redacted(spark, model, texts) == ["write to [EMAIL]", "meet us at 9.30"]
+
+
 def test_fresh_examples_are_found_with_few_false_alarms(spark, model):
     fresh = made_up_examples(spark, 7_000).offset(6_000)
     caught, alarms = pii.find_pii(fresh, model).selectExpr(

@@ -66,7 +66,7 @@ _GENERATORS = (
 )
 
 # What a text must hold for a pattern of a kind to be worth running. The default is a digit.
-_HINTS = {"email": ("@", "[at]", "(at)", "[dot]", "(dot)", " dot ")}
+_HINTS = {"email": ("@", " at ", "[at]", "(at)", "[at)", "(at]")}
 
 # Words that announce personal data of each kind, and words that announce a harmless number.
 _CUES = {
