@@ -72,6 +72,17 @@ def test_skip_features_learn_what_a_unigram_model_cannot(spark, model):
     assert faithful.base_score == pytest.approx(broken.base_score, abs=1)
 
 
+def test_uncommon_words_that_end_alike_are_different_contexts(spark):
+    common = " ".join(f"word{number}" for number in range(maxent.COMMON_WORDS))
+    training = [common] * 120 + ["walking word1", "talking word2"] * 100
+    fitted = maxent.fit_maxent_model(documents(spark, training).repartition(1), rounds=1)
+
+    docs = documents(spark, ["walking word1", "talking word1", "talking word2", "walking word2"])
+    scores = table(maxent.score_texts(docs, fitted).orderBy("doc_id")).score
+
+    assert min(scores[0] - scores[1], scores[2] - scores[3]) > 0.3
+
+
 def test_odd_rows_and_joined_rare_words_are_counted_exactly(spark, model):
     rare = documents(spark, [prose(3, 100), prose(777, 100)], doc_id=[60, 61])
     docs = odd_documents(spark).unionByName(rare, allowMissingColumns=True)

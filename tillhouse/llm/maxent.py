@@ -52,11 +52,15 @@ class WordTable:
     outputs: np.ndarray
 
     def look_up(self, tokens: Sequences) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's count (0 if it is not here) and a row of outputs ending with its own."""
+        """Each token's count (0 if it is not here), and a row of the words before and its output.
+
+        Those words are whole hashes, or 0 before the start of a text. Outputs count from one.
+        """
         found = self.hashes.find(tokens.values)
         outputs = np.maximum(self.outputs.take(found), (tokens.values % ENDINGS).astype(np.uint16))
-        # Numbering from one tells an output from the padding before the start of a text.
-        return self.counts.take(found), Sequences(outputs + 1, tokens.offsets).ngrams(_SPAN)
+        grams = tokens.ngrams(_SPAN)
+        grams[:, -1] = outputs + 1
+        return self.counts.take(found), grams
 
 
 @dataclass(frozen=True)
@@ -70,7 +74,7 @@ class Softmax:
     factors: np.ndarray
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The natural log of the probability of the last output in each row, given the others."""
+        """The natural log of the probability of the output that ends each row, given its words."""
         logs = np.zeros(len(grams))
         for start in range(0, len(grams), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
@@ -113,7 +117,7 @@ class Softmax:
         for number, distances in enumerate(FEATURES):
             features[number] = number + 1
             for distance in distances:
-                features[number] = features[number] << 16 | grams[:, -1 - distance]
+                features[number] = features[number] * GOLDEN_GAMMA + grams[:, -1 - distance]
         features = mix(features)
 
         masses = self.masses.reshape(WIDTH, WIDTH).astype(np.float32)
@@ -187,7 +191,8 @@ def score_texts(docs: DataFrame, model: MaxentModel) -> DataFrame:
     def describe(texts: list[str]) -> list:
         (words, softmax), tokens = shared.value, tokenize(texts)
         counts, grams = words.look_up(tokens)
-        logs = softmax.log_probabilities(grams) - np.log(softmax.masses).take(grams[:, -1] - 1)
+        outputs = grams[:, -1].astype(np.int64) - 1
+        logs = softmax.log_probabilities(grams) - np.log(softmax.masses).take(outputs)
         gains = tokens.sum(np.log10(1 + counts / PSEUDO_COUNT))
         return [
             tokens.lengths,
