@@ -1,5 +1,6 @@
 """Benchmark items are found verbatim and after edits, and nothing else is."""
 
+import os
 import random
 
 import pytest
@@ -93,6 +94,24 @@ def test_blocks_find_the_same_leaks_without_storing_any_text(spark, monkeypatch)
     assert [step for step in written if "text" in step] == ["struct<item_id:bigint,text:string>"]
 
 
+def test_items_are_split_into_words_and_indexed_in_tasks(spark, monkeypatch):
+    caller = os.getpid()
+
+    def only_in_tasks(function):
+        def guarded(*arguments):
+            if os.getpid() == caller:
+                raise RuntimeError(f"{function.__name__} ran outside a task")
+            return function(*arguments)
+
+        return guarded
+
+    for name in ("plain_words", "_walks_needed"):
+        monkeypatch.setattr(decontamination, name, only_in_tasks(getattr(decontamination, name)))
+    item = prose(1, 20)
+
+    assert leaks(documents(spark, [item]), benchmark(spark, [item])) == [(0, 0, 0, 0, len(item))]
+
+
 def test_odd_documents_and_items(spark):
     values = [
         (1, None), (2, ""), (3, "?!"), (4, "la lo " * 500), (4, "la lo " * 500), (None, "an id")

@@ -10,12 +10,16 @@ and still come to lie within any occurrence.
 from __future__ import annotations
 
 import math
+import pickle
 import random
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +29,7 @@ from tillhouse.llm.frames import annotate, store
 from tillhouse.llm.hashing import SortedHashes
 from tillhouse.llm.text import Sequences, plain_words, ranges
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.running import running_sums
 
 _LEAKS = "array<struct<item_id: long, edit_distance: int, start: long, end: long>>"
 
@@ -33,6 +38,7 @@ _CLASS_WORDS = (1, 2, 3, 4, 6, 9, 14, 21, 32, 48)
 
 _TRIALS = 500
 _MAX_WALKS = 512
+_PART_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -79,6 +85,21 @@ class WindowIndex:
         return found
 
 
+@dataclass(frozen=True)
+class _Block:
+    """The indexes of some items, packed by the task that built them for the tasks that search."""
+
+    packed: bytes
+
+    @classmethod
+    def of(cls, indexes: list[WindowIndex]) -> _Block:
+        return cls(zlib.compress(pickle.dumps(indexes), 1))
+
+    @cached_property
+    def indexes(self) -> list[WindowIndex]:
+        return pickle.loads(zlib.decompress(self.packed))
+
+
 def mark_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -96,19 +117,18 @@ def mark_leaks(
 
     A null or empty text has no leaks, an item without words occurs nowhere, and a repeated item
     counts once. Every row is kept, repeated or not, and a column named `leaks` is replaced.
-    The items are broadcast in blocks of about `block_words` words. Each block reads the texts once
-    and keeps only what it finds, and the findings of all blocks but one are joined to the rows.
+    Tasks index the items in blocks of about `block_words` words, which are broadcast in turn. Each
+    block reads the texts once and keeps only what it finds, and the findings of all blocks but one
+    are joined to the rows.
     """
     if not 0 <= max_edit_share < 1 or not 0 < recall < 1:
         raise ValueError("max_edit_share and recall must lie between 0 and 1")
 
-    def indexed(items: Sequence[Item]) -> Broadcast:
-        return docs.sparkSession.sparkContext.broadcast(_index_by_class(items, recall))
-
-    blocks = _blocks(benchmark, max_edit_share, block_words)
+    blocks = _blocks(benchmark, max_edit_share, recall, block_words)
+    broadcast = docs.sparkSession.sparkContext.broadcast
     rows = docs.drop("leaks").selectExpr("struct(*) AS doc", "text")
-    marked = _search(rows, indexed(next(blocks, []))).drop("text")
-    if findings := [_leaks_by_text(docs, indexed(items)) for items in blocks]:
+    marked = _search(rows, broadcast(next(blocks, _Block.of([])))).drop("text")
+    if findings := [_leaks_by_text(docs, broadcast(block)) for block in blocks]:
         marked = _add_findings(marked, union_all(findings))
     return marked.select("doc.*", F.sort_array("leaks").alias("leaks"))
 
@@ -135,16 +155,16 @@ def find_leaks(texts: list[str], indexes: Sequence[WindowIndex]) -> list[list[tu
     return leaks
 
 
-def _search(rows: DataFrame, indexes: Broadcast) -> DataFrame:
-    return annotate(rows, lambda chunk: [find_leaks(chunk, indexes.value)], f"leaks {_LEAKS}")
+def _search(rows: DataFrame, block: Broadcast) -> DataFrame:
+    return annotate(rows, lambda chunk: [find_leaks(chunk, block.value.indexes)], f"leaks {_LEAKS}")
 
 
-def _leaks_by_text(docs: DataFrame, indexes: Broadcast) -> DataFrame:
+def _leaks_by_text(docs: DataFrame, block: Broadcast) -> DataFrame:
     """Store each `leak` of one block with the `digest` of its text, and free the block's index."""
-    leaky = _search(docs.select("text"), indexes).where("size(leaks) > 0")
+    leaky = _search(docs.select("text"), block).where("size(leaks) > 0")
     found = leaky.selectExpr("sha2(text, 256) AS digest", "explode(leaks) AS leak")
     stored = store(found.distinct())
-    indexes.destroy()
+    block.destroy()
     return stored
 
 
@@ -155,20 +175,39 @@ def _add_findings(marked: DataFrame, findings: DataFrame) -> DataFrame:
     return joined.selectExpr("doc", "concat(leaks, nvl(more, array())) AS leaks")
 
 
-def _blocks(benchmark: DataFrame, max_edit_share: float, block_words: int) -> Iterator[list[Item]]:
-    """The items in order of length, so that each block has few classes."""
+def _blocks(
+    benchmark: DataFrame, max_edit_share: float, recall: float, block_words: int
+) -> Iterator[_Block]:
+    """Index all blocks side by side in tasks, and fetch the finished ones one at a time."""
+
+    def build(rows: pa.Table) -> pa.Table:
+        items = []
+        for item_id, hashes in zip(rows["item_id"].to_pylist(), rows["words"]):
+            words = hashes.values.to_numpy().view(np.uint64).tolist()
+            items.append(Item(item_id, words, int(len(words) * max_edit_share + 1e-9)))
+        packed = _Block.of(_index_by_class(items, recall)).packed
+        starts = list(range(0, len(packed), _PART_BYTES))
+        parts = [packed[start : start + _PART_BYTES] for start in starts]
+        block = pa.repeat(rows["block"][0], len(parts))
+        return pa.table({"block": block, "start": starts, "part": parts})
+
+    grouped = _items_by_block(benchmark, block_words).groupBy("block")
+    built = store(grouped.applyInArrow(build, "block long, start long, part binary"))
+    for (number,) in sorted(built.where("start = 0").select("block").collect()):
+        parts = sorted(built.where(F.col("block") == number).collect())
+        yield _Block(b"".join(row.part for row in parts))
+
+
+def _items_by_block(benchmark: DataFrame, block_words: int) -> DataFrame:
+    """Each item's `words` and `block`, in order of length, so that each block has few classes."""
     rows = benchmark.selectExpr("bigint(item_id)", "text").where("text IS NOT NULL").distinct()
-    block, held = [], 0
-    for item_id, text in store(rows.orderBy(F.length("text"), "text", "item_id")).toLocalIterator():
-        words = plain_words([text]).hashes.values.tolist()
-        if words:
-            block.append(Item(item_id, words, int(len(words) * max_edit_share + 1e-9)))
-            held += len(words)
-        if held >= block_words:
-            yield block
-            block, held = [], 0
-    if block:
-        yield block
+    split = annotate(
+        store(rows), lambda texts: [plain_words(texts).hashes.to_arrow()], "words array<long>"
+    )
+    sized = split.selectExpr("item_id", "words", "size(words) AS size", "sha2(text, 256) AS digest")
+    items = store(sized.where("size > 0"))
+    through = running_sums(items, [], ["size", "digest", "item_id"], through=F.col("size"))
+    return through.selectExpr("item_id", "words", f"(through - size) DIV {block_words} AS block")
 
 
 def _index_by_class(items: Sequence[Item], recall: float) -> list[WindowIndex]:
