@@ -3,6 +3,10 @@
 The links within a bulk basket are never listed: what an item receives through one is what the
 basket holds in total, less its own part. So a pass costs time in proportion to the basket members.
 
+The other links are shuffled only once. Items are hashed into stripes, and the links from one stripe
+to another form a *tile*, which stays in its task. A pass moves one share and one sum for each item
+and tile that it has links in, however many these are.
+
 The scores solve (I - damping * P) x = (1 - damping) / n. Links go both ways, so that system is
 symmetric when items are weighted by 1 / link weight, and conjugate gradients solve it in a third
 of the passes that power iteration needs. The variant of Chronopoulos and Gear (1989) is used, whose
@@ -11,14 +15,19 @@ two inner products come from the same pass.
 
 from __future__ import annotations
 
+from math import ceil, sqrt
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import Baskets, pairs_between
-from tillhouse.operators.frames import join_summary
-from tillhouse.scratch import materialize, materialize_measured
+from tillhouse.operators.frames import join_summary, spread, union_all
+from tillhouse.operators.pairs import PAIR
+from tillhouse.scratch import materialize_measured
 
 _MAX_PASSES = 200
+_ITEMS_PER_STRIPE = 3_000_000
 
 
 def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -26,11 +35,36 @@ def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float =
 
     The scores sum to 1, and each is within `tolerance` of its exact value, relatively.
     """
-    listed = pairs_between(baskets.ordinary, "items", "items", "item_1 != item_2")
-    links, bulk = materialize(listed.groupBy("item_1", "item_2").count()), baskets.bulk
-    ones = baskets.items().select("item").distinct().selectExpr("item", "1L AS share")
+    items = baskets.items().agg(F.approx_count_distinct("item")).first()[0]
+    cores = baskets.bulk.sparkSession.sparkContext.defaultParallelism
+    stripes = max(ceil(sqrt(cores)), ceil(items / _ITEMS_PER_STRIPE))
+    links = _tiled_links(baskets, items, stripes).persist(StorageLevel.DISK_ONLY)
+    try:
+        # Spark relies on the partitioning of a cached table only once it is filled.
+        links.count()
+        return _solve(links, stripes**2, baskets.bulk, damping, tolerance)
+    finally:
+        links.unpersist()
+
+
+def _tiled_links(baskets: Baskets, items: int, stripes: int) -> DataFrame:
+    """The `count` of ordinary baskets for each pair, both ways, in one partition per `tile`."""
+    listed = pairs_between(baskets.ordinary, "items", "items", "item_1 < item_2")
+    pairs = spread(listed, min(baskets.ordinary_pairs, items**2 // 2), *PAIR).groupBy(*PAIR).count()
+    both_ways = "stack(2, item_1, item_2, item_2, item_1) AS (item_1, item_2)"
+    links = pairs.selectExpr(both_ways, "count")
+    tile = f"int(pmod(xxhash64(item_1), {stripes}) * {stripes} + pmod(xxhash64(item_2), {stripes}))"
+    return links.withColumn("tile", F.expr(tile)).repartitionById(stripes**2, "tile")
+
+
+def _solve(
+    links: DataFrame, tiles: int, bulk: DataFrame, damping: float, tolerance: float
+) -> DataFrame:
+    in_tiles = links.groupBy("tile", F.expr("item_1 AS item")).agg(F.expr("sum(count) AS amount"))
     weights, graph = materialize_measured(
-        _received(ones, links, bulk).selectExpr("item", "received AS weight"),
+        union_all([in_tiles, _paid_out(bulk.withColumn("share", F.expr("1L")))])
+        .groupBy("item")
+        .agg(F.expr("sum(amount) AS weight"), F.expr("sort_array(collect_list(tile)) AS tiles")),
         items=F.count("*"),
         weight=F.expr("sum(double(weight))"),
     )
@@ -48,7 +82,8 @@ def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float =
     )
     previous_norm = step = None
     for _ in range(_MAX_PASSES):
-        received = _received(state.selectExpr("item", "residual / weight AS share"), links, bulk)
+        shares = state.selectExpr("item", "tiles", "residual / weight AS share")
+        received = _received(shares, links, tiles, bulk)
         image = f"residual - {damping}D * received AS image"
         allowance = f"{1 - damping}D * ({uniform}D + {lowest_density}D * weight)"
         state, seen = materialize_measured(
@@ -72,21 +107,28 @@ def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float =
     raise ArithmeticError(f"scores are not within {tolerance} after {_MAX_PASSES} passes")
 
 
-def _received(shares: DataFrame, links: DataFrame, bulk: DataFrame) -> DataFrame:
+def _received(shares: DataFrame, links: DataFrame, tiles: int, bulk: DataFrame) -> DataFrame:
     """What each item has `received` when all send their `share` along every link, per weight."""
-    sent = links.join(shares.withColumnRenamed("item", "item_1"), "item_1")
-    paid_in = bulk.join(shares, "item")
-    pools = paid_in.groupBy("basket").agg(F.expr("sum(share) AS pool"))
+    copies = shares.selectExpr("explode(tiles) AS tile", "item AS item_1", "share")
+    dealt = copies.repartitionById(tiles, "tile").hint("shuffle_hash")
+    sent = links.join(dealt, ["tile", "item_1"])
     arrivals = sent.selectExpr("item_2 AS item", "count * share AS amount").unionByName(
-        join_summary(paid_in, pools, "basket").selectExpr("item", "pool - share AS amount")
+        _paid_out(bulk.join(shares, "item"))
     )
     return arrivals.groupBy("item").agg(F.expr("sum(amount) AS received"))
 
 
+def _paid_out(paid_in: DataFrame) -> DataFrame:
+    """The `amount` that each member of a bulk basket gets from the `share` of the others."""
+    pools = paid_in.groupBy("basket").agg(F.expr("sum(share) AS pool"))
+    return join_summary(paid_in, pools, "basket").selectExpr("item", "pool - share AS amount")
+
+
 def _advance(state: DataFrame, carry: float, step: float) -> DataFrame:
     turned = state.selectExpr(
         "item",
         "weight",
+        "tiles",
         "score",
         "residual",
         f"residual + {carry}D * direction AS direction",
