@@ -1,7 +1,8 @@
 """Apply a stream to stored tables, each micro-batch exactly once.
 
-What a job must remember of earlier events lies in Spark's state store, so a batch looks up only its
-own keys. The feeds promise no limit on lateness, so there is no watermark and that state is kept.
+What a job must remember of earlier events lies in Spark's state store or in a partitioned table,
+so a batch looks up only its own keys or their partitions. The feeds promise no limit on lateness,
+so there is no watermark and that state is kept.
 
 Each job returns a `DataStreamWriter`: give it a trigger and start it, or pass it to `catch_up`.
 """

@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillhouse.functions.dates import hour_of
 from tillhouse.functions.rules import CATEGORY_RULES, CategoryRules, category_of
-from tillhouse.operators.merge import add_up
-from tillhouse.schemas import LINE_KEY, MONEY, Table
+from tillhouse.operators.merge import add_up, is_newer, latest_per_key, paired
+from tillhouse.schemas import BY_ORDER, EVENT_ORDER, EVENT_TYPES, LINE_KEY, MONEY, Table
+from tillhouse.scratch import materialize
+from tillhouse.session import in_parallel
 from tillhouse.sources.store import Draft, Release
 from tillhouse.streaming.batches import publishing_writer
 from tillhouse.streaming.upserts import price_events
 from tillhouse.warehouse.summaries import SalesSummary
 
-_DAILY_SALES = SalesSummary("daily_sales", {"full_date": ("date", "date_from_unix_date(day)")})
-_SALE = f"day int, amount {MONEY}, units bigint"
+_DAILY_SALES = SalesSummary("daily_sales", {"full_date": ("date", "order_date")})
+# What each line has added to the report, to be taken back when a newer event corrects it.
+_COUNTED_LINES = Table(
+    "daily_sales_lines",
+    {
+        **dict.fromkeys(LINE_KEY, "bigint"),
+        **EVENT_TYPES,
+        "order_date": "date",
+        "amount": MONEY,
+        "units": "bigint",
+    },
+    key=LINE_KEY,
+    blocks=BY_ORDER,
+)
 
 _CELL = {"hour_start": "timestamp_ntz", "category_name": "string"}
 HOURLY_ACTIVITY = Table(
@@ -34,26 +44,20 @@ HOURLY_ACTIVITY = Table(
 def track_daily_sales(events: DataFrame, root: str, products: DataFrame) -> DataStreamWriter:
     """Keep revenue and units per day, a correction replacing the line it corrects."""
 
-    def track_batch(moves: DataFrame, draft: Draft) -> None:
-        _DAILY_SALES.move(
-            draft, moves.select("sign", F.inline(F.array(F.from_json("sale", _SALE))))
+    def track_batch(sales: DataFrame, draft: Draft) -> None:
+        latest = latest_per_key(sales, LINE_KEY, EVENT_ORDER)
+        both = paired(draft.matching(_COUNTED_LINES, sales), latest, LINE_KEY, "right")
+        changes = materialize(both.where(is_newer(EVENT_ORDER)))
+        added = changes.selectExpr(*LINE_KEY, "new.*", "1L AS sign")
+        withdrawn = changes.where("old IS NOT NULL").selectExpr(*LINE_KEY, "old.*", "-1L AS sign")
+        in_parallel(
+            draft.spark,
+            lambda: draft.patch(_COUNTED_LINES, added, written=added),
+            lambda: _DAILY_SALES.move(draft, added.unionByName(withdrawn)),
         )
 
-    # As text, times, cents and nulls pass through Python unharmed.
-    sales = price_events(events, products).where("reason IS NULL").selectExpr(
-        *LINE_KEY,
-        "string(event_time) AS moment",
-        "event_id",
-        "to_json(struct(unix_date(order_date) AS day, amount, units)) AS sale",
-    )
-    moves = sales.groupBy(*LINE_KEY).applyInPandasWithState(
-        _supersede,
-        "sale string, sign bigint",
-        "moment string, event_id bigint, sale string",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return publishing_writer(moves, root, "daily_sales", track_batch)
+    usable = price_events(events, products).where("reason IS NULL").select(*_COUNTED_LINES.columns)
+    return publishing_writer(usable, root, "daily_sales", track_batch)
 
 
 def read_daily_sales(release: Release) -> DataFrame:
@@ -78,16 +82,3 @@ def track_hourly_activity(
         *_CELL, "stack(2, event_id, 1, 0, order_id, 0, 1) AS (id, events, orders)"
     )
     return publishing_writer(offers.dropDuplicates(), root, "hourly_activity", track_batch)
-
-
-def _supersede(
-    _line: tuple, arrivals: Iterator[pd.DataFrame], counted: GroupState
-) -> Iterator[pd.DataFrame]:
-    """If a line has a newer event than the one counted, count that and take the old one back."""
-    columns = ("moment", "event_id", "sale")
-    latest = max(max(zip(*(part[name].tolist() for name in columns))) for part in arrivals)
-    former = counted.getOption
-    if former is None or latest[:2] > former[:2]:
-        counted.update(latest)
-        moves = [(latest[2], 1), *([(former[2], -1)] if former else [])]
-        yield pd.DataFrame(moves, columns=["sale", "sign"])
