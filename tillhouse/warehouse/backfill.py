@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sieve import Sieve
 from tillhouse.scratch import materialize
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.store import Release, read_release
@@ -33,7 +34,8 @@ def backfill(
     require_source_keys(history)
     # Lines carry no date. Filing them by year once spares each load a pass over all of them.
     order_years = orders.where(F.col("year").isin(due)).select("order_id", "year")
-    lines = materialize(history.order_items.join(order_years, "order_id"), "year")
+    lines = Sieve(order_years, "order_id").passed(history.order_items)
+    lines = materialize(lines.join(order_years, "order_id"), "year")
     for year in due:
         one_year = history.replacing(
             orders=orders.where(F.col("year") == year).drop("year"),
