@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.models.evaluation import Evaluated, with_age
 from tillhouse.operators.baskets import Baskets, count_baskets
-from tillhouse.operators.frames import join_summary, union_all
+from tillhouse.operators.frames import join_summary, spread, union_all
 from tillhouse.operators.pairs import Threshold, both_ways, frequent_pairs
 from tillhouse.operators.partners import Twins
 from tillhouse.operators.running import running_sums
+from tillhouse.operators.sieve import Sieve
 from tillhouse.scratch import materialize
 from tillhouse.session import in_parallel
 from tillhouse.warehouse.mart import Mart
@@ -64,7 +65,8 @@ def recommend_products(mart: Mart, n: int = 10, held_out_days: int = 90) -> Eval
     suggested = materialize(_first_per_customer(candidates, "score", n))
 
     later = lines.where(F.col("age") < held_out_days)
-    testable = candidates.join(later, "customer_id", "left_semi")
+    returning = Sieve(later, "customer_id").passed(candidates)
+    testable = returning.join(later, "customer_id", "left_semi")
     best_sellers = _first_per_customer(testable, "share", n)
     model_hits, baseline_hits = in_parallel(
         lines.sparkSession, lambda: _hits(suggested, later), lambda: _hits(best_sellers, later)
@@ -164,21 +166,24 @@ def _candidates(
     customers = owned.groupBy("customer_id").agg(
         F.expr(f"count(*) + {n} AS depth"), F.expr(f"sum(purchases) + {_PRIOR_PURCHASES} AS total")
     )
-    bought = join_summary(owned, customers, "customer_id")
-    related = bought.join(companions, "product_id").selectExpr(
+    linked = join_summary(Sieve(companions, "product_id").passed(owned), customers, "customer_id")
+    related = linked.join(companions, "product_id").selectExpr(
         "customer_id", "companion_id AS product_id", "uplift * purchases / total AS affinity"
     )
     offers = [_leading(customers, popularity, [], "sales_place"), related]
+    fans = owned.groupBy("product_id").count().join(companions, "product_id")
+    offered = _total(customers, "depth") + _total(fans, "count")
     if wholesale is None:
-        return _scored(offers, owned, popularity)
+        return _scored(offers, offered, owned, popularity)
 
+    bought = join_summary(owned, customers, "customer_id")
     pulls, reached = _pulls(bought, wholesale), ["customer_id", *_BAND]
     held = owned.join(wholesale.bands, "product_id").groupBy(*reached).count()
     depths = pulls.join(held, reached, "left").withColumn("depth", F.expr(f"nvl(count, 0) + {n}"))
     offers.append(_leading(depths, wholesale.bands, _BAND, "band_place"))
     score = "score + nvl(pull - weight * share, 0) AS score"
     return (
-        _scored(offers, owned, popularity)
+        _scored(offers, offered + _total(depths, "depth"), owned, popularity)
         .join(wholesale.bands, "product_id", "left")
         .join(pulls, reached, "left")
         .selectExpr("customer_id", "product_id", "share", score)
@@ -207,18 +212,26 @@ def _leading(depths: DataFrame, ranked: DataFrame, group: list[str], place: str)
         .repartition("customer_id", *group, "first")
         .selectExpr("*", f"least(depth, first + {_PLACES_PER_PAGE - 1}) AS last")
         .selectExpr("customer_id", *group, f"explode(sequence(first, last)) AS {place}")
-        .join(ranked, [*group, place])
+        .join(ranked.hint("shuffle_hash"), [*group, place])
         .selectExpr("customer_id", "product_id", "0D AS affinity")
     )
 
 
-def _scored(offers: list[DataFrame], owned: DataFrame, popularity: DataFrame) -> DataFrame:
+def _total(rows: DataFrame, column: str) -> int:
+    return rows.agg(F.sum(column)).first()[0] or 0
+
+
+def _scored(
+    offers: list[DataFrame], offered: int, owned: DataFrame, popularity: DataFrame
+) -> DataFrame:
+    """Add up the `offered` rows of `offers` per customer and product that is new to them."""
+    # A best seller is offered to everyone. Its rows stream through a hash join, and need no sort.
     return (
-        union_all([*offers, owned])
+        spread(union_all([*offers, owned]), offered + owned.count(), "customer_id", "product_id")
         .groupBy("customer_id", "product_id")
         .agg(F.sum("affinity").alias("affinity"), F.max("purchases").alias("purchases"))
         .where("purchases IS NULL")
-        .join(popularity, "product_id")
+        .join(popularity.hint("shuffle_hash"), "product_id")
         .selectExpr("customer_id", "product_id", "share", "share + affinity AS score")
     )
 
