@@ -148,21 +148,22 @@ def _load(spark: SparkSession, *extracts: Extract, **options: bool) -> Release:
 
 def _described_facts(warehouse: Release) -> DataFrame:
     mart = WarehouseMart(warehouse)
-    return (
-        join_calendar(warehouse.read(FACT_SALES), warehouse, "date_id")
+    described = (
+        warehouse.read(FACT_SALES)
         .join(mart.customers(), "customer_id", "left")
         .join(mart.products(), "product_id", "left")
-        .select(
-            *LINE_KEY,
-            "customer_id",
-            "full_date",
-            "weekday",
-            "customer_name",
-            "region_name",
-            "product_name",
-            "category_name",
-            "price",
-            "total_amount",
-            "total_quantity",
-        )
+    )
+    # The calendar comes last, so that its columns are not carried through the shuffles.
+    return join_calendar(described, warehouse, "date_id").select(
+        *LINE_KEY,
+        "customer_id",
+        "full_date",
+        "weekday",
+        "customer_name",
+        "region_name",
+        "product_name",
+        "category_name",
+        "price",
+        "total_amount",
+        "total_quantity",
     )
