@@ -83,15 +83,19 @@ def refresh_monthly_product_sales(facts: DataFrame, root: str) -> Release:
     """
     draft = open_draft(facts.sparkSession, root)
     facts = facts.select(*FACTS.columns)
-    if not draft.is_empty(FACTS):
-        facts = materialize(facts)
+    if draft.is_empty(FACTS):
+        draft.replace(FACTS, facts)
+        MONTHLY_PRODUCT_SALES.move(draft, draft.read(FACTS).selectExpr("*", "1L AS sign"))
+        return draft.publish()
+
+    facts = materialize(facts)
     both = paired(draft.matching(FACTS, facts), facts, LINE_KEY, "right")
     changes = materialize(both.where("NOT old <=> new"))
     added = changes.selectExpr(*LINE_KEY, "new.*", "1L AS sign")
     withdrawn = changes.where("old IS NOT NULL").selectExpr(*LINE_KEY, "old.*", "-1L AS sign")
     in_parallel(
         draft.spark,
-        lambda: draft.merge(FACTS, added),
+        lambda: draft.patch(FACTS, added, written=added),
         lambda: MONTHLY_PRODUCT_SALES.move(draft, added.unionByName(withdrawn)),
     )
     return draft.publish()
