@@ -160,25 +160,48 @@ def weekday_sales_by_region(mart: Mart) -> DataFrame:
 def sales_cube(mart: Mart) -> DataFrame:
     """Sales to known customers for every combination of year, region and category; null is "all".
 
-    A plain cube with two distinct counts would copy every line 24 times. But an order has one
-    year and one customer, and a customer one region, so the counts can simply be added along
-    those dimensions. Each dimension's total is thus taken as late as possible, on fewer rows.
+    A plain cube with two distinct counts would copy every line 24 times. Instead, an order or a
+    customer is marked in just one of the cells that a total adds up, so that all counts can be
+    added and only the finished cells are copied.
     """
 
-    def with_total_over(rows: DataFrame, dimension: str, *others: str):
-        return rows.groupingSets([[*others, dimension], list(others)], *others, dimension)
+    def once_per(*group: str) -> Column:
+        first = Window.partitionBy(*group).orderBy("year", "category_name")
+        return (F.row_number().over(first) == 1).cast("bigint")
 
-    of_order = ["order_id", "customer_id", "year"]
-    lines = mart.category_lines().withColumn("year", F.year("order_date"))
-    orders = with_total_over(lines, "category_name", *of_order).agg(*totals())
-    buyers = with_total_over(orders, "year", "customer_id", "category_name").agg(
-        F.count("*").alias("orders"), *totals()
+    def sums(*names: str) -> list[Column]:
+        return [F.sum(name).alias(name) for name in names]
+
+    orders = (
+        mart.category_lines()
+        .groupBy("order_id", "customer_id", F.year("order_date").alias("year"), "category_name")
+        .agg(*totals())
+        .withColumn("any_orders", once_per("order_id", "customer_id", "year"))
+    )
+    buyers = orders.groupBy("customer_id", "year", "category_name").agg(
+        F.count("*").alias("orders"), *sums("any_orders"), *totals()
+    )
+    marks = {
+        "year_buyers": once_per("customer_id", "year"),
+        "category_buyers": once_per("customer_id", "category_name"),
+        "any_buyers": once_per("customer_id"),
+    }
+    dimensions = ["year", "region_name", "category_name"]
+    cells = (
+        buyers.repartition("customer_id")
+        .join(mart.customers(), "customer_id")
+        .withColumns(marks)
+        .groupBy(*dimensions)
+        .agg(F.count("*").alias("buyers"), *sums("orders", "any_orders", *marks), *totals())
     )
-    placed = buyers.join(mart.customers(), "customer_id")
-    cube = with_total_over(placed, "region_name", "year", "category_name").agg(
-        F.sum("orders").alias("orders"),
-        F.count("*").alias("buyers"),
+    all_years, all_categories = F.grouping("year") == 1, F.grouping("category_name") == 1
+    return cells.cube(*dimensions).agg(
+        F.when(all_categories, F.sum("any_orders")).otherwise(F.sum("orders")).alias("orders"),
+        F.when(all_years & all_categories, F.sum("any_buyers"))
+        .when(all_years, F.sum("category_buyers"))
+        .when(all_categories, F.sum("year_buyers"))
+        .otherwise(F.sum("buyers"))
+        .alias("buyers"),
         money_or_zero(F.sum("amount")).alias("revenue"),
         or_zero(F.sum("units")).alias("units_sold"),
     )
-    return cube.select("year", "region_name", "category_name", *cube.columns[3:])
