@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import decontamination, jaccard, language, packing, pii
-from tillhouse.llm.frames import store
+from tillhouse.llm.frames import release_memory, store
 from tillhouse.llm.pii_examples import made_up_examples
 from tillhouse.llm.queries import read_table, tokenizer_file
 from tillhouse.llm.settings import tune_for_texts
@@ -36,7 +36,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put tags in place of personal data, and count the characters anew."""
     tune_for_texts(spark)
-    redacted = pii.redact_pii(docs, pii.fit_pii_model(made_up_examples(spark)))
+    model = pii.fit_pii_model(made_up_examples(spark))
+    release_memory(spark)
+    redacted = pii.redact_pii(docs, model)
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
