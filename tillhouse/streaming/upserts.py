@@ -109,7 +109,7 @@ def follow_feeds(
         in_parallel(
             draft.spark,
             lambda: _store_products(draft, products, rules),
-            lambda: draft.merge(FEED_LINES, lines),
+            lambda: draft.amend(FEED_LINES, lines),
             lambda: draft.merge(EVENT_QUARANTINE, batch.where("reason IS NOT NULL")),
         )
         priced = price_events(upsert(earlier, lines, LINE_KEY), draft.matching(DIM_PRODUCT, batch))
