@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import union_all
 from tillhouse.schemas import BY_ORDER, FACT_SALES, LINE_KEY, Table
 from tillhouse.scratch import materialize
 from tillhouse.session import in_parallel
@@ -32,21 +33,23 @@ def withdraw_facts(root: str, extract: Extract, notices: DataFrame) -> Release:
     spark = notices.sparkSession
     draft = open_draft(spark, read_warehouse(spark, root).root)
     draft.widen(WITHDRAWN_FACTS, **draft.widened.get(FACT_SALES.name, {}))
-    resent = extract.orders.selectExpr("order_id", "false AS is_cancelled", "NULL AS cancelled_on")
-    suspects = materialize(
-        resent.unionByName(notices.selectExpr("order_id", "true AS is_cancelled", "cancelled_on"))
-        .groupBy("order_id")
-        .agg(
-            F.max("is_cancelled").alias("is_cancelled"), F.min("cancelled_on").alias("cancelled_on")
-        )
+    cancelled = materialize(
+        notices.groupBy("order_id").agg(F.min("cancelled_on").alias("cancelled_on"))
     )
-    lines = extract.order_items.selectExpr(*LINE_KEY, "true AS is_resent").distinct()
+    # Most lines of a resent order stay, so only their keys are compared.
+    removed = materialize(
+        draft.around(FACT_SALES, extract.orders)
+        .select(*LINE_KEY)
+        .join(extract.order_items, list(LINE_KEY), "left_anti")
+        .join(extract.orders, "order_id", "left_semi")
+        .join(cancelled, "order_id", "left_anti")
+    )
+    void = {
+        "cancelled": facts_of_orders(draft, cancelled).join(cancelled, "order_id"),
+        "line_removed": draft.matching(FACT_SALES, removed),
+    }
     withdrawn = materialize(
-        facts_of_orders(draft, suspects)
-        .join(suspects, "order_id")
-        .join(lines, list(LINE_KEY), "left")
-        .where("is_cancelled OR is_resent IS NULL")
-        .withColumn("status", F.expr("if(is_cancelled, 'cancelled', 'line_removed')"))
+        union_all(facts.withColumn("status", F.lit(status)) for status, facts in void.items())
     )
     in_parallel(
         spark,
