@@ -58,8 +58,10 @@ def line_outcomes(
     sources: Extract, enforced: Release, staged: Extract, warehouse: Release
 ) -> DataFrame:
     """By month, the order lines of a first load that were 'rejected', 'undated' or 'loaded'."""
-    rejected = enforced.read(rejects_of(ORDER_ITEMS)).join(sources.orders, "order_id", "left")
-    undated = staged.order_items.join(staged.orders.where("order_date IS NULL"), "order_id")
+    rejects = enforced.read(rejects_of(ORDER_ITEMS))
+    rejected = rejects.join(Sieve(rejects, "order_id").passed(sources.orders), "order_id", "left")
+    dateless = staged.orders.where("order_date IS NULL")
+    undated = Sieve(dateless, "order_id").passed(staged.order_items).join(dateless, "order_id")
     held_back = [
         lines.join(sources.prices, "product_id", "left").selectExpr(
             "order_id", "order_date", "quantity AS units", "quantity * price AS amount", outcome
