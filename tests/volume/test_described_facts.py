@@ -9,3 +9,11 @@ def test_calendar_columns_are_not_shuffled_with_the_facts(loaded, capsys):
     steps = capsys.readouterr().out.split("\n\n")
     shuffles = [step for step in steps if ") Exchange\n" in step]
     assert shuffles and not [step for step in shuffles if "weekday" in step]
+
+
+def test_regions_are_not_shuffled_with_the_facts(loaded, capsys):
+    _described_facts(loaded).explain("formatted")
+
+    steps = capsys.readouterr().out.split("\n\n")
+    shuffles = [step for step in steps if ") Exchange\n" in step]
+    assert shuffles and not [step for step in shuffles if "region" in step]

@@ -150,11 +150,11 @@ def _described_facts(warehouse: Release) -> DataFrame:
     mart = WarehouseMart(warehouse)
     described = (
         warehouse.read(FACT_SALES)
-        .join(mart.customers(), "customer_id", "left")
+        .join(mart.customers().drop("region_name"), "customer_id", "left")
         .join(mart.products(), "product_id", "left")
     )
-    # The calendar comes last, so that its columns are not carried through the shuffles.
-    return join_calendar(described, warehouse, "date_id").select(
+    # Region and calendar come last, so that their columns are not carried through the shuffles.
+    return join_calendar(mart.with_region(described), warehouse, "date_id").select(
         *LINE_KEY,
         "customer_id",
         "full_date",
